@@ -1,0 +1,14 @@
+"""Join hints that are safe at any size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 32 << 20
+
+
+def broadcast_if_small(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:
+    """Broadcast a join side that is known to have at most ``rows`` rows, if that is small enough.
+
+    A larger side is returned as it is, and the join shuffles.
+    """
+    return F.broadcast(side) if rows * row_bytes <= BROADCAST_LIMIT_BYTES else side

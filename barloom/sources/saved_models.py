@@ -1,0 +1,16 @@
+"""Logistic models on disk."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from barloom.functions.sql import quoted
+from barloom.models.logistic import INTERCEPT
+from barloom.sources.keyed_table import KeyedTable
+
+
+def model_store(spark: SparkSession, path: str, features: Sequence[str]) -> KeyedTable:
+    """A model table with one row per ticker. Weights are stored and read back by their feature's name."""
+    weights = ", ".join(f"{quoted(term)}: DOUBLE" for term in (*features, INTERCEPT))
+    schema = f"ticker STRING, train_rows LONG, objective DOUBLE, weights STRUCT<{weights}>"
+    return KeyedTable(spark, path, schema, ("ticker",))
