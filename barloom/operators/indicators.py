@@ -6,7 +6,6 @@ parameters, pass for instance ``functools.partial(sma, lengths=(50, 200))`` to
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -70,9 +69,8 @@ def stochastic_oscillator(
     The indicator places the price between its own recent extremes, from 0 to 1; the bars' highs
     and lows are not used. A flat window gives NULL.
     """
-    low, high = helper("k_low"), helper("k_high")
+    low, high = windows.rolling("min", price, length, series), f"max({quoted(price)}) {series.last(length)}"
     return [
-        *alongside(windows.rolling_min(price, length, low, series), windows.rolling_max(price, length, high, series)),
         {"k_indicator": numeric.unit_scale(quoted(price), low, high)},
         *windows.rolling_mean("k_indicator", signal_length, "k_signal", series),
         {"k_crossover": "k_indicator - k_signal"},
@@ -80,15 +78,20 @@ def stochastic_oscillator(
 
 
 def rsi(price: str, series: Series, length: int = RSI_LENGTH) -> Steps:
-    """``rsi``: the share of the last ``length`` changes' total size that was upward, from 0 to 1.
+    """``rsi``: gains as a share of gains and losses over the last ``length`` changes, from 0 to 1.
 
     The changes are not smoothed. A window that is flat or has a gap gives NULL.
     """
-    fetch, prices = windows.history(price, length + 1, series)
-    changes = [f"{later} - {earlier}" for later, earlier in pairwise(prices)]
-    upward = numeric.total(f"greatest({change}, 0D)" for change in changes)
-    travelled = numeric.total(f"abs({change})" for change in changes)
-    return [fetch, {"rsi": f"try_divide({upward}, {travelled})"}]
+    change, gains, losses = helper("rsi_change"), helper("rsi_gains"), helper("rsi_losses")
+    window = series.last(length)
+    return [
+        *windows.first_difference(price, change, series),
+        {
+            gains: f"IF(count({change}) {window} = {length}, sum({numeric.gain(change)}) {window}, NULL)",
+            losses: f"sum({numeric.loss(change)}) {window}",
+        },
+        {"rsi": f"try_divide({gains}, {gains} + {losses})"},
+    ]
 
 
 FAMILIES = (sma, macd, bollinger_bands, stochastic_oscillator, rsi)

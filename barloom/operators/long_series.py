@@ -1,7 +1,8 @@
 """Window operators for series too long for one task.
 
 Bars are shuffled by key and day, or by key and chunk, but never by key alone. What a row needs
-to know about the rest of its series comes from a summary with one row per day or chunk.
+to know about the rest of its series comes from a summary with one row per day or chunk. It is
+merged in where the rows are already partitioned and sorted for it.
 """
 
 from collections.abc import Callable, Sequence
@@ -92,7 +93,8 @@ def _with_day_facts(bars: DataFrame, price: str, series: Series, within_day: dic
     That is the number of rows before the day, the last price before it, and the series' extremes.
     """
     value, calendar = quoted(price), Series(series.keys, _DAY)
-    dated = with_columns(bars, {_DAY: f"date({quoted(series.order)})"})
+    # The join would infer this filter for one side only. On both, they share the shuffles behind ``bars``.
+    dated = with_columns(bars, {_DAY: f"date({quoted(series.order)})"}).where(f"{_DAY} IS NOT NULL")
     per_day = {"bars": "count(*)", "low": f"min({value})", "high": f"max({value})", "last": _last_present(price, series)}
     facts = {
         "_rows_before": f"coalesce(sum(bars) {calendar.before}, 0)",
@@ -101,7 +103,7 @@ def _with_day_facts(bars: DataFrame, price: str, series: Series, within_day: dic
         "_carried": f"last(last, true) {calendar.before}",
     }
     summary = dated.groupBy(*calendar.row_key).agg(*named(per_day)).select(*calendar.row_key, *named(facts))
-    return with_columns(dated, within_day).join(summary, list(calendar.row_key))
+    return with_columns(dated, within_day).join(summary.hint("merge"), list(calendar.row_key))
 
 
 def _carry_across_chunks(rows: DataFrame, columns: Sequence[str], series: Series) -> DataFrame:
@@ -116,4 +118,4 @@ def _carry_across_chunks(rows: DataFrame, columns: Sequence[str], series: Series
         )
     )
     filled = {column: f"coalesce({quoted(column)}, {quoted(carried[column])})" for column in columns}
-    return with_columns(rows.join(summary, list(chunks.row_key)), filled).drop(*carried.values())
+    return with_columns(rows.join(summary.hint("merge"), list(chunks.row_key)), filled).drop(*carried.values())

@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 from barloom.functions.sql import name_list, quoted
 
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -26,8 +30,8 @@ class Series:
 
     @property
     def whole(self) -> str:
-        """The window clause for all rows of the series."""
-        return f"OVER (PARTITION BY {name_list(self.keys)})"
+        """The window clause for all rows of the series. It is ordered to share its sort with the others."""
+        return self.sorted_by(quoted(self.order), WHOLE)
 
     @property
     def ordered(self) -> str:
@@ -37,20 +41,26 @@ class Series:
     @property
     def so_far(self) -> str:
         """The window clause for the current row and all before it."""
-        return self.sorted_by(quoted(self.order), "ROWS UNBOUNDED PRECEDING")
+        return self.sorted_by(quoted(self.order), SO_FAR)
 
     @property
     def before(self) -> str:
         """The window clause for all rows before the current one."""
-        return self.sorted_by(quoted(self.order), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        return self.sorted_by(quoted(self.order), BEFORE)
+
+    def last(self, rows: int) -> str:
+        """The window clause for the last ``rows`` rows, the current one included."""
+        if rows < 1:
+            raise ValueError(f"A window needs at least one row, not {rows}.")
+        return self.sorted_by(quoted(self.order), f"ROWS BETWEEN {rows - 1:d} PRECEDING AND CURRENT ROW")
 
     def sorted_by(self, order: str, frame: str = "") -> str:
         """A window clause over the series, in any order."""
         return f"OVER (PARTITION BY {name_list(self.keys)} ORDER BY {order} {frame})"
 
-    def lag(self, value: str, rows: int, default: str = "NULL") -> str:
-        """``value`` as it was ``rows`` rows earlier, or ``default`` before the series began."""
-        return f"lag({value}, {rows}, {default}) {self.ordered}" if rows else value
+    def lag(self, value: str, rows: int) -> str:
+        """``value`` as it was ``rows`` rows earlier."""
+        return f"lag({value}, {rows:d}) {self.ordered}" if rows else value
 
     def following(self, value: str) -> str:
         """``value`` on the next row."""

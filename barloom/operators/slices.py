@@ -46,7 +46,7 @@ def running_sums(sliced: DataFrame, keys: Sequence[str], order: Order, values: M
     )
     return (
         sliced.withColumns({name: value.over(slice_so_far) for name, value in sums.items()})
-        .join(summary, [*keys, SLICE])
+        .join(summary.hint("merge"), [*keys, SLICE])
         .withColumns({name: F.expr(f"{name} + coalesce(_{name}_before, 0)") for name in sums})
         .drop(*(f"_{name}_before" for name in sums))
     )

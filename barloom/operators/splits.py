@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from barloom.functions.sql import quoted, with_columns
-from barloom.operators.series import DAILY, Series
+from barloom.operators.series import DAILY, WHOLE, Series
 
 # The study's share of test rows and the seed of its shuffle.
 TEST_SHARE = 0.4
@@ -35,5 +35,5 @@ def _hold_out_first(rows: DataFrame, series: Series, order: str, test_share: flo
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
     share = Fraction(str(test_share))
     rows_before = f"(row_number() {series.sorted_by(order)} - 1L)"
-    all_rows = f"count(*) {series.sorted_by(order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+    all_rows = f"count(*) {series.sorted_by(order, WHOLE)}"
     return with_columns(rows, {"is_test": f"{rows_before} * {share.denominator} < {all_rows} * {share.numerator}"})

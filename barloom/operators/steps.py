@@ -1,7 +1,7 @@
 """Columns that take several dependent projections to compute.
 
 Spark walks a series once for every projection that holds window functions. Writing a column as
-a list of steps lets unrelated columns share those walks: all thirteen indicators take four.
+a list of steps lets unrelated columns share those walks: all thirteen indicators take five.
 """
 
 from itertools import zip_longest

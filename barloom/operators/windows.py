@@ -2,32 +2,25 @@
 
 Windows count rows, not days, and end at the current row. A rolling statistic is NULL unless
 every value in its window is present.
-
-They are built from ``lag`` rather than sliding frames, which Spark aggregates afresh for every
-row. Lags are shared between statistics, and the arithmetic over them is compiled.
 """
 
 import math
 
 from barloom.functions import numeric
 from barloom.functions.sql import double, quoted
-from barloom.operators.series import DAILY, Series
+from barloom.operators.series import BEFORE, DAILY, SO_FAR, Series
 from barloom.operators.steps import Steps, helper
 
-# Long sums are put together from lagged sums over this many rows.
-_BLOCK_ROWS = 20
-# Each further step of an exponential mean reaches this many times as far back.
-_WIDENING = 5
+# Long means are put together from sums over this many rows.
+_PARTIAL_SUM_ROWS = 20
 # Weights below this share of the newest value's no longer register in a double.
 _NEGLIGIBLE_WEIGHT = 1e-16
 
 
-def history(column: str, length: int, series: Series) -> tuple[dict[str, str], list[str]]:
-    """A step that fetches the last ``length`` values of ``column``, and their SQL names, newest first."""
-    if length < 1:
-        raise ValueError(f"A window needs at least one row, not {length}.")
-    step = {helper(column, "lag", back): series.lag(quoted(column), back) for back in range(length)}
-    return step, [quoted(name) for name in step]
+def rolling(function: str, column: str, length: int, series: Series = DAILY) -> str:
+    """The SQL aggregate ``function`` of the last ``length`` values, if all are present."""
+    value, window = quoted(column), series.last(length)
+    return f"IF(count({value}) {window} = {length}, {function}({value}) {window}, NULL)"
 
 
 def first_difference(column: str, alias: str, series: Series = DAILY) -> Steps:
@@ -50,43 +43,34 @@ def pct_change(column: str, alias: str, series: Series = DAILY) -> Steps:
 
 
 def rolling_mean(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
-    """The mean of the last ``length`` values."""
-    if length < 2 * _BLOCK_ROWS:
-        fetch, values = history(column, length, series)
-        return [fetch, {alias: f"{numeric.total(values)} / {length}"}]
+    """The mean of the last ``length`` values.
 
-    fetch, values = history(column, _BLOCK_ROWS, series)
-    block_sums, parts = {}, []
-    for back in range(0, length, _BLOCK_ROWS):
-        rows = min(_BLOCK_ROWS, length - back)
-        block = helper(column, "sum", rows)
-        block_sums[block] = numeric.total(values[:rows])
-        parts.append(series.lag(quoted(block), back))
-    return [fetch, block_sums, {alias: f"{numeric.total(parts)} / {length}"}]
+    Spark aggregates a sliding frame afresh for every row, so a long mean adds up lagged short sums.
+    """
+    if length < 1:
+        raise ValueError(f"A window needs at least one row, not {length}.")
+    partial_sums, parts = {}, []
+    for back in range(0, length, _PARTIAL_SUM_ROWS):
+        rows = min(_PARTIAL_SUM_ROWS, length - back)
+        partial_sum = helper(column, "sum", rows)
+        partial_sums[partial_sum] = rolling("sum", column, rows, series)
+        parts.append(series.lag(quoted(partial_sum), back))
+    return [partial_sums, {alias: f"{numeric.total(parts)} / {length}"}]
 
 
 def rolling_std(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
     """The sample standard deviation of the last ``length`` values."""
-    if length < 2:
-        raise ValueError(f"A sample deviation needs at least two rows, not {length}.")
-    fetch, values = history(column, length, series)
-    return [fetch, {alias: numeric.sample_deviation(values)}]
+    return [{alias: rolling("stddev_samp", column, length, series)}]
 
 
 def rolling_min(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
     """The least of the last ``length`` values."""
-    return _rolling_extreme("least", column, length, alias, series)
+    return [{alias: rolling("min", column, length, series)}]
 
 
 def rolling_max(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
     """The greatest of the last ``length`` values."""
-    return _rolling_extreme("greatest", column, length, alias, series)
-
-
-def _rolling_extreme(function: str, column: str, length: int, alias: str, series: Series) -> Steps:
-    fetch, values = history(column, length, series)
-    extreme = f"{function}({', '.join(values)})" if length > 1 else values[0]
-    return [fetch, {alias: f"IF({numeric.total(values)} IS NULL, NULL, {extreme})"}]
+    return [{alias: rolling("max", column, length, series)}]
 
 
 def ewm_reach(span: float) -> int:
@@ -100,32 +84,37 @@ def ewm_mean(column: str, span: float, alias: str, series: Series = DAILY) -> St
     A value i rows back weighs ``((span - 1) / (span + 1)) ** i``, and the divisor is the sum of the
     weights used. A missing value counts as distance and repeats the previous mean.
 
-    SQL has no running recurrence, so the weighted sum is widened in steps instead: five lagged
-    sums over 20 rows give the sum over 100, five of those the sum over 500, and so on until the
-    remaining weights are too small for a double to register.
+    SQL has no running recurrence, but letting newer rows weigh more turns the mean into a ratio of
+    two running sums. Such weights would overflow, so they restart in blocks of rows. A block is longer
+    than the mean's reach, which leaves only the previous block's totals to add.
     """
-    decay, reach = _decay(span), ewm_reach(span)
-    weighted, divisor = helper(alias, "weighted"), helper(alias, "divisor")
-    fetch, values = history(column, _BLOCK_ROWS, series)
-    weights = {value: double(decay**back) for back, value in enumerate(values)}
-    steps = [
-        fetch,
+    value, decay = quoted(column), _decay(span)
+    # With powers of eight, similar spans share their blocks and thereby one sort.
+    block_rows = 8 ** math.ceil(math.log(ewm_reach(span), 8))
+    row, block, weight = helper("row"), helper("block", block_rows), helper(alias, "weight")
+    weighted_sum, weight_sum, mean = helper(alias, "weighted_sum"), helper(alias, "weight_sum"), helper(alias, "mean")
+    block_so_far = Series((*series.keys, block), series.order).so_far
+    # This is the series' own order, spelled so that Spark sees that the rows are already in it.
+    so_far, before = (series.sorted_by(f"{block}, {quoted(series.order)}", frame) for frame in (SO_FAR, BEFORE))
+
+    def with_previous_block(running_sum: str) -> str:
+        block_total = f"last(IF({row} % {block_rows} = {block_rows - 1}, {quoted(running_sum)}, NULL), true)"
+        return f"{quoted(running_sum)} + {double(decay**block_rows)} * coalesce({block_total} {before}, 0D)"
+
+    ratio = f"try_divide({with_previous_block(weighted_sum)}, {with_previous_block(weight_sum)})"
+    return [
+        {row: f"row_number() {series.ordered} - 1"},
+        {
+            block: f"{row} DIV {block_rows}",
+            weight: f"IF({value} IS NULL, 0D, exp({double(-math.log(decay))} * ({row} % {block_rows})))",
+        },
         {
-            weighted: numeric.total(f"{weight} * coalesce({value}, 0D)" for value, weight in weights.items()),
-            divisor: numeric.total(f"IF({value} IS NULL, 0D, {weight})" for value, weight in weights.items()),
+            weighted_sum: f"sum({quoted(weight)} * coalesce({value}, 0D)) {block_so_far}",
+            weight_sum: f"sum({quoted(weight)}) {block_so_far}",
         },
+        {mean: f"IF({value} IS NULL, NULL, {ratio})"},
+        {alias: f"last({quoted(mean)}, true) {so_far}"},
     ]
-    width = _BLOCK_ROWS
-    while width < reach:
-        offsets = range(0, min(width * _WIDENING, reach), width)
-        steps.append({name: _widened(quoted(name), offsets, decay, series) for name in (weighted, divisor)})
-        width *= _WIDENING
-    mean = f"IF({quoted(column)} IS NULL, NULL, try_divide({quoted(weighted)}, {quoted(divisor)}))"
-    return [*steps, {alias: f"last({mean}, true) {series.so_far}"}]
-
-
-def _widened(partial_sum: str, offsets: range, decay: float, series: Series) -> str:
-    return numeric.total(f"{double(decay**back)} * {series.lag(partial_sum, back, '0D')}" for back in offsets)
 
 
 def _decay(span: float) -> float:

@@ -15,6 +15,8 @@ from barloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+WAVES = 8
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -35,7 +37,7 @@ def resume_universe_study(
     market: DataFrame,
     state_dir: str,
     output_dir: str,
-    waves: int = 8,
+    waves: int = WAVES,
     stop_after: int | None = None,
 ) -> Progress:
     """Train the tickers that have no saved results, in up to ``waves`` equal waves, saving after each.
