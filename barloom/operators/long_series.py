@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import numeric
 from barloom.functions.sql import named, quoted, with_columns
+from barloom.operators.cleaning import forward_fill
 from barloom.operators.series import INTRADAY, Series
 
 CHUNK_ROWS = 16_384
@@ -75,7 +76,7 @@ def over_chunks(
     overlapping = with_columns(placed, {_CHUNK: f"explode(sequence({own_chunk}, {last_chunk}))"})
     result = operator(overlapping, chunks).where(f"{_CHUNK} = {own_chunk}")
     if carry:
-        result = _carry_across_chunks(result, carry, series)
+        result = _carry_through_gaps(result, price, carry, series)
     return result.drop(_CHUNK, "_position")
 
 
@@ -106,16 +107,19 @@ def _with_day_facts(bars: DataFrame, price: str, series: Series, within_day: dic
     return with_columns(dated, within_day).join(summary.hint("merge"), list(calendar.row_key))
 
 
-def _carry_across_chunks(rows: DataFrame, columns: Sequence[str], series: Series) -> DataFrame:
-    chunks = Series(series.keys, _CHUNK)
-    carried = {column: f"_carried_{column}" for column in columns}
+def _carry_through_gaps(rows: DataFrame, price: str, columns: Sequence[str], series: Series) -> DataFrame:
+    """Give each row without a price the ``columns`` of the last row that had one.
+
+    What the operator put there is discarded: it may stem from a lead-in row that lacked its own history.
+    """
+    chunk, chunks = Series((*series.keys, _CHUNK), series.order), Series(series.keys, _CHUNK)
+    priced = with_columns(rows, {name: f"IF({quoted(price)} IS NULL, NULL, {quoted(name)})" for name in columns})
+    carried = {f"_carried_{name}": f"last({quoted(name)}, true) {chunks.before}" for name in columns}
     summary = (
-        rows.groupBy(*chunks.row_key)
-        .agg(*named({column: _last_present(column, series) for column in columns}))
-        .select(
-            *chunks.row_key,
-            *named({carried[column]: f"last({quoted(column)}, true) {chunks.before}" for column in columns}),
-        )
+        priced.groupBy(*chunks.row_key)
+        .agg(*named({name: _last_present(name, series) for name in columns}))
+        .select(*chunks.row_key, *named(carried))
     )
-    filled = {column: f"coalesce({quoted(column)}, {quoted(carried[column])})" for column in columns}
-    return with_columns(rows.join(summary.hint("merge"), list(chunks.row_key)), filled).drop(*carried.values())
+    joined = forward_fill(priced, columns, chunk).join(summary.hint("merge"), list(chunks.row_key))
+    filled = {name: f"coalesce({quoted(name)}, {quoted(earlier)})" for name, earlier in zip(columns, carried)}
+    return with_columns(joined, filled).drop(*carried)

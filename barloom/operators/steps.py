@@ -8,7 +8,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.sql import with_columns
+from barloom.functions.sql import quoted, with_columns
 
 # Each step maps column names to SQL and may use the columns of the steps before it.
 Steps = list[dict[str, str]]
@@ -29,8 +29,9 @@ def alongside(*columns: Steps) -> Steps:
 
 
 def derive(rows: DataFrame, *columns: Steps) -> DataFrame:
-    """Add ``columns`` to ``rows``, without their helpers."""
-    steps = alongside(*columns)
-    for step in steps:
+    """Add ``columns`` to ``rows``, in the order given and without their helpers."""
+    added = (name for steps in columns for step in steps for name in step if not name.startswith(_HELPER_PREFIX))
+    kept = dict.fromkeys([*rows.columns, *added])
+    for step in alongside(*columns):
         rows = with_columns(rows, step)
-    return rows.drop(*{name for step in steps for name in step if name.startswith(_HELPER_PREFIX)})
+    return rows.selectExpr(*map(quoted, kept))

@@ -66,7 +66,7 @@ def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled close and all thirteen indicators in one wide table."""
-    return _all_families(spark, data_dir).select(*DAILY.row_key, "scaled_close", *indicators.INDICATORS)
+    return _all_families(spark, data_dir).drop("adj_close")
 
 
 def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:

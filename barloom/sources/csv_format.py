@@ -11,8 +11,9 @@ READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
-    # Every file's header must match the schema; by default Spark would assign columns by position.
-    "enforceSchema": False,
     # An empty field is NULL regardless. Naming a marker that no field holds keeps "" an empty text.
     "nullValue": "\0",
 }
+
+# Under a declared schema, also check each file's header; Spark would otherwise assign columns by position.
+DECLARED_READ_OPTIONS = {**READ_OPTIONS, "enforceSchema": False}

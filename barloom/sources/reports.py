@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from barloom.functions.sql import named, quoted
 from barloom.operators.slices import SLICE, running_sums
-from barloom.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
+from barloom.sources.csv_format import DECLARED_READ_OPTIONS, WRITE_OPTIONS
 from barloom.sources.folders import Folder
 
 # The headings of the performance record's columns in a report. Other columns keep their names.
@@ -32,9 +32,8 @@ _REPORT_ENTRY = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 def write_report(records: DataFrame, path: str) -> None:
     """Write ``records``, replacing an older report. A folder that holds anything else is refused."""
-    for entry in Folder.at(records.sparkSession, path).entries():
-        if not _REPORT_ENTRY.fullmatch(entry.base_name):
-            raise FileExistsError(f"{path} is not a report: it holds {entry.base_name}.")
+    if not _is_free_or_report(Folder.at(records.sparkSession, path)):
+        raise FileExistsError(f"{path} exists and is not a report.")
     as_text = {
         _heading(field): f"to_json({quoted(field.name)})" if _is_array(field) else quoted(field.name)
         for field in records.schema
@@ -47,7 +46,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, *, with_posi
     stored = StructType(
         [StructField(_heading(field), StringType() if _is_array(field) else field.dataType) for field in schema]
     )
-    lines = spark.read.schema(stored).options(**READ_OPTIONS, mode="FAILFAST").csv(path)
+    lines = spark.read.schema(stored).options(**DECLARED_READ_OPTIONS, mode="FAILFAST").csv(path)
     typed = {field.name: _typed(field) for field in schema}
     if not with_position:
         return lines.select(*named(typed))
@@ -61,6 +60,13 @@ def read_report(spark: SparkSession, path: str, schema: StructType, *, with_posi
     return numbered.select(*named({"position": "int(position)", **typed}))
 
 
+def _is_free_or_report(folder: Folder) -> bool:
+    try:
+        return all(_REPORT_ENTRY.fullmatch(entry.base_name) for entry in folder.entries())
+    except NotADirectoryError:
+        return False
+
+
 def _heading(field: StructField) -> str:
     return HEADINGS.get(field.name, field.name)
 

@@ -72,7 +72,7 @@ def test_families_can_be_chosen_tuned_and_run_on_other_columns(spark):
     assert result.columns == [*bars.columns, "sma_2"]
     assert column(result, "sma_2", ["trading day"]) == [None, 1.5, 4]
     everything = indicators.add_indicators(bars, "Adj Close", series=series)
-    assert sorted(everything.columns) == sorted([*bars.columns, *indicators.INDICATORS])
+    assert everything.columns == [*bars.columns, *indicators.INDICATORS]
 
 
 @pytest.mark.parametrize("build", [windows.rolling_mean, windows.rolling_min, windows.ewm_mean])
