@@ -79,8 +79,8 @@ def _universe(call: _Call) -> None:
 
 
 def _load(call: _Call) -> None:
-    """Load a folder of ticker files into a new bar table and a new quarantine table."""
-    transfers.load_files(read_files(call.spark, call.options.ticker_folder), call.options.bars, call.options.quarantine)
+    """Load a folder of ticker files into a new table of bars, setting bad input aside."""
+    transfers.load_files(read_files(call.spark, call.options.ticker_folder), call.options.output)
 
 
 def _export(call: _Call) -> None:
@@ -151,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     universe = add(commands, "universe", _universe, "ticker_folder", *_LISTINGS, *_MARKET, "state", "output")
     universe.add_argument("--waves", type=int, default=resumable.WAVES)
     universe.add_argument("--stop-after", type=int, metavar="WAVES")
-    add(commands, "load", _load, "ticker_folder", "bars", "quarantine")
+    add(commands, "load", _load, "ticker_folder", "output")
     add(commands, "export", _export, "daily_bars", "ticker_folder", "skipped")
     add(commands, "merge", _merge, "daily_bars", "bar_store")
     features = add(commands, "features", _features, "bar_store", "watchlist", *_MARKET, "feature_store")

@@ -35,3 +35,12 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, from a mapping of name to SQL."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def with_columns_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add costly columns, so that each is computed exactly once per row.
+
+    Spark copies a projected expression into every filter that uses it, and may put it off until
+    after a later ``explode``. It does neither with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(expressions)))))

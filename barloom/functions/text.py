@@ -1,7 +1,5 @@
 """Strict readings of file names and CSV fields. Text that does not fit gives NULL."""
 
-from barloom.functions.numeric import finite
-
 DATA_FILE_ENDING = ".csv"
 
 # Spark's casts alone would also take padding, dates such as 2019-1 and numbers such as 1d or 0x1p3.
@@ -28,4 +26,5 @@ def parse_date(field: str) -> str:
 
 def parse_number(field: str) -> str:
     """A finite decimal number, with optional sign and exponent."""
-    return finite(f"IF({field} RLIKE r'{NUMBER_PATTERN}', try_cast({field} AS DOUBLE), NULL)")
+    number = f"IF({field} RLIKE r'{NUMBER_PATTERN}', try_cast({field} AS DOUBLE), NULL)"
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"

@@ -18,7 +18,7 @@ from barloom.functions.sql import name_list, named, quoted, with_columns
 from barloom.models.neighbours import DEFAULT_K, nearest
 from barloom.models.samples import ModelSpec, as_lists, as_matrix
 from barloom.operators.grouped import arrow_schema, field_list, map_series
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.distribution import broadcast_if_small
 from barloom.operators.ranking import top_rows_by_key
 from barloom.operators.series import Series
 from barloom.workspace import materialize
@@ -33,7 +33,7 @@ class CellSearch:
     """How finely to divide the rows and how widely to look. More ``probes`` find more true neighbours."""
 
     cell_rows: int = 1024
-    probes: int = 6
+    probes: int = 4
     max_branches: int = 64
     shard_rows: int = 8192
 

@@ -19,7 +19,7 @@ from barloom.functions.sql import named, quoted
 from barloom.models import newton
 from barloom.models.logistic import model_table
 from barloom.operators.grouped import arrow_schema, field_list
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.distribution import broadcast_if_small
 from barloom.workspace import materialize
 
 # ``coefficients`` and ``objective`` are the best found so far; ``trial`` is evaluated next.
@@ -121,32 +121,37 @@ def _expand_at_trials(blocks: DataFrame, key: str) -> DataFrame:
 
 
 def _advance(searches: DataFrame, expansions: DataFrame, key: str, c: float, tolerance: float) -> DataFrame:
-    """Accept each trial and step on from it, or halve the step if it made the objective worse."""
+    """Sum the blocks' expansions per model, and move each search on by one step."""
     fields = f"{field_list(searches, key)}, {_SEARCH}"
     schema = arrow_schema(fields)
 
-    def advance(search_rows: pa.Table, sums: pa.Table) -> pa.Table:
-        if not search_rows.num_rows:
-            return schema.empty_table()
-        (search,) = search_rows.to_pylist()
-        trial = np.array(search["trial"])
-        expansion = _unflat(sums.sort_by("place")["value"].to_numpy(), len(trial))
-        value = newton.objective(trial, expansion.loss, c)
-        if newton.no_worse(value, search["objective"]):
-            following, gain = newton.step(trial, expansion, c)
-            # The opening expansion is only a parabola, so it cannot prove convergence.
-            converged = bool(np.isfinite(search["objective"]) and gain <= tolerance * value)
-            search |= {"coefficients": trial, "objective": value, "trial": following, "converged": converged}
-        else:
-            search |= {"trial": (trial + search["coefficients"]) / 2, "converged": False}
-        return pa.Table.from_pylist([search], schema)
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states, sums = batch.drop_columns("expansion").to_pylist(), batch["expansion"]
+            advanced = [_next_state(state, total.values.to_numpy(), c, tolerance) for state, total in zip(states, sums)]
+            yield pa.RecordBatch.from_pylist(advanced, schema)
 
     sums = (
-        expansions.select(F.col(key).alias("_key"), F.posexplode("expansion").alias("place", "value"))
-        .groupBy("_key", "place")
-        .agg(F.sum("value").alias("value"))
+        expansions.selectExpr(quoted(key), "posexplode(expansion) AS (place, value)")
+        .groupBy(key, "place")
+        .agg(*named({"value": "sum(value)"}))
+        .groupBy(key)
+        .agg(*named({"expansion": "sort_array(collect_list(struct(place, value))).value"}))
     )
-    return searches.groupBy(key).cogroup(sums.groupBy("_key")).applyInArrow(advance, fields)
+    return searches.join(sums.hint("merge"), key).mapInArrow(advance, fields)
+
+
+def _next_state(search: dict, summed: np.ndarray, c: float, tolerance: float) -> dict:
+    """Accept the trial and step on from it, or halve the step if it made the objective worse."""
+    trial = np.array(search["trial"])
+    expansion = _unflat(summed, len(trial))
+    value = newton.objective(trial, expansion.loss, c)
+    if not newton.no_worse(value, search["objective"]):
+        return search | {"trial": (trial + search["coefficients"]) / 2, "converged": False}
+    following, gain = newton.step(trial, expansion, c)
+    # The opening expansion is only a parabola, so it cannot prove convergence.
+    converged = bool(np.isfinite(search["objective"]) and gain <= tolerance * value)
+    return search | {"coefficients": trial, "objective": value, "trial": following, "converged": converged}
 
 
 def _flat(expansion: newton.Expansion) -> np.ndarray:

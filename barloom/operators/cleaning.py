@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.numeric import finite, total
 from barloom.functions.sql import named, quoted, with_columns
 from barloom.operators.series import DAILY, Series
+from barloom.operators.windows import padded
 
 
 def nonfinite_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,7 +27,7 @@ def latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 
 def forward_fill(rows: DataFrame, columns: Sequence[str], series: Series = DAILY) -> DataFrame:
     """Replace each NULL by the latest earlier value of its series. Leading NULLs stay."""
-    return with_columns(rows, {column: f"last({quoted(column)}, true) {series.so_far}" for column in columns})
+    return with_columns(rows, {column: padded(quoted(column), series) for column in columns})
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -42,8 +42,12 @@ def macd(
     slow: int = MACD_SLOW_SPAN,
 ) -> Steps:
     """Exponential means ``ewm_<span>`` and ``macd``, the fast mean minus the slow. There is no signal line."""
-    means = (windows.ewm_mean(price, span, f"ewm_{span}", series) for span in sorted({*spans, fast, slow}))
-    return [*alongside(*means), {"macd": f"ewm_{fast} - ewm_{slow}"}]
+    means = {span: helper("ewm", span) for span in sorted({*spans, fast, slow})}
+    lines = {**{f"ewm_{span}": mean for span, mean in means.items()}, "macd": f"{means[fast]} - {means[slow]}"}
+    return [
+        *alongside(*(windows.ewm_where_present(price, span, mean, series) for span, mean in means.items())),
+        {name: windows.padded(line, series) for name, line in lines.items()},
+    ]
 
 
 def bollinger_bands(
@@ -70,10 +74,10 @@ def stochastic_oscillator(
     and lows are not used. A flat window gives NULL.
     """
     low, high = windows.rolling("min", price, length, series), f"max({quoted(price)}) {series.last(length)}"
+    signal = windows.rolling("avg", "k_indicator", signal_length, series)
     return [
         {"k_indicator": numeric.unit_scale(quoted(price), low, high)},
-        *windows.rolling_mean("k_indicator", signal_length, "k_signal", series),
-        {"k_crossover": "k_indicator - k_signal"},
+        {"k_signal": signal, "k_crossover": f"k_indicator - {signal}"},
     ]
 
 
@@ -82,20 +86,19 @@ def rsi(price: str, series: Series, length: int = RSI_LENGTH) -> Steps:
 
     The changes are not smoothed. A window that is flat or has a gap gives NULL.
     """
-    change, gains, losses = helper("rsi_change"), helper("rsi_gains"), helper("rsi_losses")
-    window = series.last(length)
+    change, window = helper("rsi_change"), series.last(length)
+    share = f"try_divide(sum({numeric.gain(change)}) {window}, sum(abs({change})) {window})"
     return [
         *windows.first_difference(price, change, series),
-        {
-            gains: f"IF(count({change}) {window} = {length}, sum({numeric.gain(change)}) {window}, NULL)",
-            losses: f"sum({numeric.loss(change)}) {window}",
-        },
-        {"rsi": f"try_divide({gains}, {gains} + {losses})"},
+        {"rsi": f"IF(count({change}) {window} = {length}, {share}, NULL)"},
     ]
 
 
 FAMILIES = (sma, macd, bollinger_bands, stochastic_oscillator, rsi)
 
+# How many bars before a present price can affect its indicators.
+LOOKBACK = max(*SMA_LENGTHS, *map(windows.ewm_reach, EWM_SPANS))
+
 # What FAMILIES add, in the order in which feature tables list them.
 INDICATORS = (
     *(f"sma_{length}" for length in SMA_LENGTHS),

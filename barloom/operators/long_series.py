@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from barloom.functions import numeric
 from barloom.functions.sql import named, quoted, with_columns
 from barloom.operators.cleaning import forward_fill
+from barloom.operators.distribution import spread
 from barloom.operators.series import INTRADAY, Series
 
-CHUNK_ROWS = 16_384
+# With its lead-in, a chunk stays within the 4,096 rows that Spark buffers for a window without a sorter.
+CHUNK_ROWS = 3_500
 
 _DAY, _CHUNK = "_day", "_chunk"
 _DAY_FACTS = ("_rows_before", "_low", "_high", "_carried")
@@ -74,7 +76,7 @@ def over_chunks(
     own_chunk, last_chunk = f"_position DIV {chunk_rows:d}", f"(_position + {lookback:d}) DIV {chunk_rows:d}"
     chunks = Series((*series.keys, _CHUNK), series.order)
     overlapping = with_columns(placed, {_CHUNK: f"explode(sequence({own_chunk}, {last_chunk}))"})
-    result = operator(overlapping, chunks).where(f"{_CHUNK} = {own_chunk}")
+    result = operator(spread(overlapping, *chunks.keys), chunks).where(f"{_CHUNK} = {own_chunk}")
     if carry:
         result = _carry_through_gaps(result, price, carry, series)
     return result.drop(_CHUNK, "_position")

@@ -1,7 +1,7 @@
 """Columns that take several dependent projections to compute.
 
 Spark walks a series once for every projection that holds window functions. Writing a column as
-a list of steps lets unrelated columns share those walks: all thirteen indicators take five.
+a list of steps lets unrelated columns share those walks: all thirteen indicators take four.
 """
 
 from itertools import zip_longest
@@ -22,10 +22,12 @@ def helper(*parts: object) -> str:
 
 
 def alongside(*columns: Steps) -> Steps:
-    """Take the steps of independent columns together. Helpers of the same name are shared."""
-    return [
-        {name: sql for step in steps for name, sql in step.items()} for steps in zip_longest(*columns, fillvalue={})
-    ]
+    """Take the steps of independent columns together. Helpers of the same name are shared.
+
+    All columns finish in the last step, so that the rows stay narrow for as long as they can.
+    """
+    backwards = zip_longest(*map(reversed, columns), fillvalue={})
+    return [{name: sql for step in steps for name, sql in step.items()} for steps in backwards][::-1]
 
 
 def derive(rows: DataFrame, *columns: Steps) -> DataFrame:

@@ -23,6 +23,11 @@ def rolling(function: str, column: str, length: int, series: Series = DAILY) ->
     return f"IF(count({value}) {window} = {length}, {function}({value}) {window}, NULL)"
 
 
+def padded(value: str, series: Series = DAILY) -> str:
+    """The SQL for the latest ``value`` so far that was present."""
+    return f"last({value}, true) {series.so_far}"
+
+
 def first_difference(column: str, alias: str, series: Series = DAILY) -> Steps:
     """The value minus the previous row's; NULL if either is missing."""
     return [{alias: f"{quoted(column)} - {series.lag(quoted(column), 1)}"}]
@@ -31,8 +36,7 @@ def first_difference(column: str, alias: str, series: Series = DAILY) -> Steps:
 def padded_pair(column: str, series: Series) -> tuple[dict[str, str], str, str]:
     """A step that fetches the latest present value as of this row and as of the one before, and their SQL names."""
     current, previous = helper(column, "padded"), helper(column, "padded_before")
-    latest = f"last({quoted(column)}, true)"
-    step = {current: f"{latest} {series.so_far}", previous: f"{latest} {series.before}"}
+    step = {current: padded(quoted(column), series), previous: f"last({quoted(column)}, true) {series.before}"}
     return step, quoted(current), quoted(previous)
 
 
@@ -47,8 +51,8 @@ def rolling_mean(column: str, length: int, alias: str, series: Series = DAILY) -
 
     Spark aggregates a sliding frame afresh for every row, so a long mean adds up lagged short sums.
     """
-    if length < 1:
-        raise ValueError(f"A window needs at least one row, not {length}.")
+    if length < 2 * _PARTIAL_SUM_ROWS:
+        return [{alias: rolling("avg", column, length, series)}]
     partial_sums, parts = {}, []
     for back in range(0, length, _PARTIAL_SUM_ROWS):
         rows = min(_PARTIAL_SUM_ROWS, length - back)
@@ -83,6 +87,13 @@ def ewm_mean(column: str, span: float, alias: str, series: Series = DAILY) -> St
 
     A value i rows back weighs ``((span - 1) / (span + 1)) ** i``, and the divisor is the sum of the
     weights used. A missing value counts as distance and repeats the previous mean.
+    """
+    mean = helper(alias, "where_present")
+    return [*ewm_where_present(column, span, mean, series), {alias: padded(quoted(mean), series)}]
+
+
+def ewm_where_present(column: str, span: float, alias: str, series: Series = DAILY) -> Steps:
+    """:func:`ewm_mean` on the rows that have a value, and NULL on the others.
 
     SQL has no running recurrence, but letting newer rows weigh more turns the mean into a ratio of
     two running sums. Such weights would overflow, so they restart in blocks of rows. A block is longer
@@ -92,16 +103,15 @@ def ewm_mean(column: str, span: float, alias: str, series: Series = DAILY) -> St
     # With powers of eight, similar spans share their blocks and thereby one sort.
     block_rows = 8 ** math.ceil(math.log(ewm_reach(span), 8))
     row, block, weight = helper("row"), helper("block", block_rows), helper(alias, "weight")
-    weighted_sum, weight_sum, mean = helper(alias, "weighted_sum"), helper(alias, "weight_sum"), helper(alias, "mean")
+    weighted_sum, weight_sum = helper(alias, "weighted_sum"), helper(alias, "weight_sum")
     block_so_far = Series((*series.keys, block), series.order).so_far
-    # This is the series' own order, spelled so that Spark sees that the rows are already in it.
-    so_far, before = (series.sorted_by(f"{block}, {quoted(series.order)}", frame) for frame in (SO_FAR, BEFORE))
 
     def with_previous_block(running_sum: str) -> str:
-        block_total = f"last(IF({row} % {block_rows} = {block_rows - 1}, {quoted(running_sum)}, NULL), true)"
-        return f"{quoted(running_sum)} + {double(decay**block_rows)} * coalesce({block_total} {before}, 0D)"
+        block_total = f"IF({row} % {block_rows} = {block_rows - 1}, {quoted(running_sum)}, NULL)"
+        previous_total = f"coalesce(last({block_total}, true) {series.before}, 0D)"
+        return f"{quoted(running_sum)} + {double(decay**block_rows)} * {previous_total}"
 
-    ratio = f"try_divide({with_previous_block(weighted_sum)}, {with_previous_block(weight_sum)})"
+    mean = f"try_divide({with_previous_block(weighted_sum)}, {with_previous_block(weight_sum)})"
     return [
         {row: f"row_number() {series.ordered} - 1"},
         {
@@ -112,8 +122,7 @@ def ewm_mean(column: str, span: float, alias: str, series: Series = DAILY) -> St
             weighted_sum: f"sum({quoted(weight)} * coalesce({value}, 0D)) {block_so_far}",
             weight_sum: f"sum({quoted(weight)}) {block_so_far}",
         },
-        {mean: f"IF({value} IS NULL, NULL, {ratio})"},
-        {alias: f"last({quoted(mean)}, true) {so_far}"},
+        {alias: f"IF({value} IS NULL, NULL, {mean})"},
     ]
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from barloom.models.samples import ModelSpec
 from barloom.operators.cleaning import drop_incomplete, forward_fill
+from barloom.operators.distribution import spread
 from barloom.operators.indicators import FAMILIES, INDICATORS, SMA_LENGTHS
 from barloom.operators.labels import look_ahead, rise_label
 from barloom.operators.scaling import minmax_by_key
 from barloom.operators.series import DAILY
 from barloom.operators.steps import derive
 from barloom.operators.windows import pct_change
-from barloom.plans.bars import ADJUSTED_MEASURES
+from barloom.plans.bars import ADJUSTED_MEASURES, STUDY_PERIOD, Period, watched_bars
 from barloom.plans.market import MARKET_SERIES, attach_market
 from barloom.sources.ticker_files import MEASURES
 
@@ -77,6 +78,13 @@ def feature_table(bars: DataFrame, market: DataFrame, features: FeatureSet) -> D
     return drop_incomplete(filled, features.names).select(*DAILY.row_key, *features.names, LABEL)
 
 
+def watched_features(
+    downloads: DataFrame, watchlist: DataFrame, market: DataFrame, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """The feature table of the watch list, from the vendor's downloads."""
+    return feature_table(spread(watched_bars(downloads, watchlist, period), "ticker"), market, VENDOR_FEATURES)
+
+
 def label_next_day(feature_rows: DataFrame) -> DataFrame:
     """Add ``next_rise`` and ``next_date`` from each ticker's following row, and drop its last."""
     return look_ahead(feature_rows, {NEXT_LABEL: LABEL, "next_date": "date"})

@@ -9,7 +9,6 @@ from barloom.operators import indicators
 from barloom.operators.cleaning import drop_incomplete
 from barloom.operators.long_series import CHUNK_ROWS, over_chunks
 from barloom.operators.series import INTRADAY, Series
-from barloom.operators.windows import ewm_reach
 
 ROLLING_FAMILIES = (indicators.sma, indicators.bollinger_bands, indicators.stochastic_oscillator, indicators.rsi)
 EXPONENTIAL_COLUMNS = (*(f"ewm_{span}" for span in indicators.EWM_SPANS), "macd")
@@ -17,9 +16,6 @@ ROLLING_COLUMNS = tuple(name for name in indicators.INDICATORS if name not in EX
 
 NEXT_BAR_FEATURES = ("macd", "k_indicator", "k_crossover", "rsi")
 
-_ROLLING_LOOKBACK = max(indicators.SMA_LENGTHS)
-_EXPONENTIAL_LOOKBACK = ewm_reach(max(indicators.EWM_SPANS))
-
 
 def distinct_closes(intraday_bars: DataFrame) -> DataFrame:
     """Each bar's key and close, once, with a non-finite close as NULL."""
@@ -32,7 +28,7 @@ def rolling_indicators(closes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataF
     def add(chunks: DataFrame, series: Series) -> DataFrame:
         return indicators.add_indicators(chunks, "close", ROLLING_FAMILIES, series)
 
-    result = over_chunks(closes, "close", add, _ROLLING_LOOKBACK, chunk_rows=chunk_rows)
+    result = over_chunks(closes, "close", add, max(indicators.SMA_LENGTHS), chunk_rows=chunk_rows)
     return result.select(*INTRADAY.row_key, *ROLLING_COLUMNS)
 
 
@@ -42,7 +38,7 @@ def exponential_indicators(closes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> D
     def add(chunks: DataFrame, series: Series) -> DataFrame:
         return indicators.add_indicators(chunks, "close", [indicators.macd], series)
 
-    result = over_chunks(closes, "close", add, _EXPONENTIAL_LOOKBACK, carry=EXPONENTIAL_COLUMNS, chunk_rows=chunk_rows)
+    result = over_chunks(closes, "close", add, indicators.LOOKBACK, carry=EXPONENTIAL_COLUMNS, chunk_rows=chunk_rows)
     return result.select(*INTRADAY.row_key, *EXPONENTIAL_COLUMNS)
 
 
@@ -56,5 +52,5 @@ def fit_next_bar_models(closes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         label = rose("close", series.lag("close", 1))
         return with_columns(indicators.add_indicators(chunks, "close", families, series), {**earlier, "rise": label})
 
-    pairs = over_chunks(closes, "close", pair_with_previous_bar, _EXPONENTIAL_LOOKBACK + 1, chunk_rows=chunk_rows)
+    pairs = over_chunks(closes, "close", pair_with_previous_bar, indicators.LOOKBACK + 1, chunk_rows=chunk_rows)
     return fit_logistic_in_blocks(drop_incomplete(pairs, NEXT_BAR_FEATURES), "ticker", NEXT_BAR_FEATURES, "rise")

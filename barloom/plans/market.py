@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import finite, from_percent
 from barloom.functions.sql import named
 from barloom.operators.cleaning import forward_fill
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.distribution import broadcast_if_small
 from barloom.operators.scaling import minmax_by_key
 from barloom.operators.series import Series
 from barloom.plans.bars import STUDY_PERIOD, Period

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions import numeric
 from barloom.functions.sql import double, named, one_row_each, with_columns
-from barloom.operators.indicators import FAMILIES, Family, add_indicators
+from barloom.operators.distribution import spread
+from barloom.operators.indicators import FAMILIES, LOOKBACK, Family, add_indicators
 from barloom.operators.labels import look_ahead, rise_label
 from barloom.operators.metrics import confusion_counts, with_scores
 from barloom.operators.ranking import top_rows_by_key
@@ -25,7 +26,8 @@ BAND_GAUGES = {"upper_band": "scaled_close - bb_upper_band", "lower_band": "bb_l
 
 def with_scaled_close(bars: DataFrame) -> DataFrame:
     """Each bar's key, its ``adj_close``, and that price scaled over its ticker as ``scaled_close``."""
-    return minmax_by_key(bars.selectExpr(*DAILY.row_key, "adj_close", "adj_close AS scaled_close"), ["scaled_close"])
+    closes = spread(bars, "ticker").selectExpr(*DAILY.row_key, "adj_close", "adj_close AS scaled_close")
+    return minmax_by_key(closes, ["scaled_close"])
 
 
 def panel_indicators(bars: DataFrame, families: Iterable[Family] = FAMILIES) -> DataFrame:
@@ -33,6 +35,17 @@ def panel_indicators(bars: DataFrame, families: Iterable[Family] = FAMILIES) ->
     return add_indicators(with_scaled_close(bars), "scaled_close", families)
 
 
+def latest_indicators(bars: DataFrame) -> DataFrame:
+    """Each ticker's last row of :func:`panel_indicators`, and its number of ``bars``.
+
+    The whole history sets the scale, but the indicators are run only over the bars that can affect that row.
+    """
+    numbered = with_columns(with_scaled_close(bars), {"bar": f"row_number() {DAILY.ordered}"})
+    extent = {"bars": f"count(*) {DAILY.whole}", "last_priced": f"max(IF(adj_close IS NULL, 0, bar)) {DAILY.whole}"}
+    recent = with_columns(numbered, extent).where(f"bar >= last_priced - {LOOKBACK}")
+    return add_indicators(recent, "scaled_close").where("bar = bars").drop("bar", "last_priced")
+
+
 def price_changes(bars: DataFrame) -> DataFrame:
     """Each bar's return ``pct_chg``, ``change``, ``gain`` and ``loss``, from unscaled adjusted closes."""
     changed = derive(bars, pct_change("adj_close", "pct_chg"), first_difference("adj_close", "change"))

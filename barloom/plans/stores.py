@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.series import DAILY
-from barloom.plans.bars import STUDY_PERIOD, Period, bar_versions, watched_bars
-from barloom.plans.features import VENDOR_FEATURES, feature_table
+from barloom.plans.bars import STUDY_PERIOD, Period, bar_versions
+from barloom.plans.features import VENDOR_FEATURES, watched_features
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import SCHEMAS
 
@@ -29,7 +29,7 @@ def build_features(
     store: KeyedTable, downloads: DataFrame, watchlist: DataFrame, market: DataFrame, period: Period = STUDY_PERIOD
 ) -> None:
     """Write the feature table afresh."""
-    features = feature_table(watched_bars(downloads, watchlist, period), market, VENDOR_FEATURES)
+    features = watched_features(downloads, watchlist, market, period)
     store.replace(features.withColumn("refreshed", F.lit(False)))
 
 

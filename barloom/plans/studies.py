@@ -15,8 +15,8 @@ from barloom.models.comparison import LOGISTIC, compare_classifiers
 from barloom.operators.metrics import performance_records
 from barloom.operators.ranking import rank_results
 from barloom.operators.splits import shuffled_split
-from barloom.plans.bars import STUDY_PERIOD, Period, watched_bars
-from barloom.plans.features import FILE_FEATURES, VENDOR_FEATURES, feature_table
+from barloom.plans.bars import STUDY_PERIOD, Period
+from barloom.plans.features import FILE_FEATURES, VENDOR_FEATURES, watched_features
 from barloom.plans.market import scaled_context
 from barloom.plans.universe import combine_listings, listed_features
 from barloom.sources.folders import read_files
@@ -73,7 +73,7 @@ def watchlist_results(
     downloads: DataFrame, watchlist: DataFrame, market: DataFrame, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Both classifiers' confusion counts for every watch-list ticker that has feature rows."""
-    features = feature_table(watched_bars(downloads, watchlist, period), market, VENDOR_FEATURES)
+    features = watched_features(downloads, watchlist, market, period)
     return compare_classifiers(shuffled_split(features), VENDOR_FEATURES.same_day)
 
 

@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame
 
+from barloom.functions.sql import with_columns
 from barloom.plans.bars import ADJUSTED_MEASURES, current_bars
 from barloom.sources.folders import write_files
 from barloom.sources.reports import write_report
-from barloom.sources.ticker_files import MEASURES, NAMEABLE, format_files, parse_bars, parse_rejects
+from barloom.sources.ticker_files import BAR_COLUMNS, MEASURES, NAMEABLE, format_files, parse_files, parse_rejects
 
 
-def load_files(files: DataFrame, bars_path: str, quarantine_path: str) -> DataFrame:
-    """Write the files' bars as a new typed table, set the rest aside, and return the written bars."""
-    quarantine_rejects(files, quarantine_path)
-    return _write_new_table(parse_bars(files), bars_path)
+def load_files(files: DataFrame, path: str) -> DataFrame:
+    """Parse the files once, write the outcome under the new folder ``path``, and return the written bars.
+
+    The typed bars go to ``outcome=bars`` and whatever was rejected to ``outcome=rejects``, in one commit.
+    """
+    outcome = {"outcome": "IF(reason IS NULL, 'bars', 'rejects')", "line": "IF(reason IS NULL, NULL, line)"}
+    parsed = with_columns(parse_files(files), outcome)
+    return _write_new_table(parsed, path, "outcome").where("outcome = 'bars'").select(*BAR_COLUMNS)
 
 
 def quarantine_rejects(files: DataFrame, path: str) -> DataFrame:
-    """Write the files and lines that give no bar as a new table, with their reasons, and return it."""
+    """Write only the files and lines that give no bar, with their reasons, as a new table, and return it."""
     return _write_new_table(parse_rejects(files), path)
 
 
@@ -26,6 +31,6 @@ def export_files(downloads: DataFrame, folder: str, skipped_report: str) -> None
     write_report(downloads.select("ticker").where(f"NOT ({NAMEABLE})").distinct(), skipped_report)
 
 
-def _write_new_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_new_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

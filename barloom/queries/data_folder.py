@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.splits import shuffled_split
-from barloom.plans.bars import current_bars, watched_bars
-from barloom.plans.features import VENDOR_FEATURES, feature_table
+from barloom.plans.bars import current_bars
+from barloom.plans.features import watched_features
 from barloom.plans.market import scaled_context
 from barloom.plans.universe import combine_listings, listed_features
 from barloom.sources.tables import read_table
@@ -37,8 +37,7 @@ class DataFolder:
 
     def watchlist_features(self) -> DataFrame:
         """The feature table of the watch list."""
-        bars = watched_bars(self.table("daily_bars"), self.table("watchlist"))
-        return feature_table(bars, self.market(), VENDOR_FEATURES)
+        return watched_features(self.table("daily_bars"), self.table("watchlist"), self.market())
 
     def watchlist_split(self) -> DataFrame:
         """The feature table of the watch list, split at random."""

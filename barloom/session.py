@@ -14,6 +14,14 @@ SETTINGS = {
     # A feature plan compiles over a hundred small classes. The default cache holds 100,
     # so a stream would compile all of them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Ticker files are small. At the default cost per file, a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streams that drop repeats remember every row, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

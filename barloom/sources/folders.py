@@ -7,6 +7,7 @@ files it writes. Here a name is data, so tasks handle those cases through PyArro
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.errors import InputError
 from barloom.sources.tables import SCHEMAS
 
+DRAFTS_PREFIX = "_drafts-"
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -48,6 +51,16 @@ class Folder:
         system, path = self.open()
         return system.get_file_info(fs.FileSelector("/".join([path, *names]), allow_not_found=True))
 
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """The name of a new subfolder, hidden from Spark's readers, that lasts as long as the block."""
+        (system, path), name = self.open(), f"{DRAFTS_PREFIX}{uuid.uuid4().hex}"
+        system.create_dir(f"{path}/{name}")
+        try:
+            yield name
+        finally:
+            system.delete_dir(f"{path}/{name}")
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file in a folder. The content is read only if a later step uses it."""
@@ -91,7 +104,7 @@ def write_files(files: DataFrame, path: str) -> None:
     A file is written aside and then moved into place, so a lost or repeated task never leaves a
     partial one among the others.
     """
-    folder, drafts = Folder.at(files.sparkSession, path), f"_drafts-{uuid.uuid4().hex}"
+    folder = Folder.at(files.sparkSession, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = folder.open()
@@ -105,13 +118,9 @@ def write_files(files: DataFrame, path: str) -> None:
                 system.move(draft, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    system, root = folder.open()
-    system.create_dir(f"{root}/{drafts}")
-    try:
+    with folder.drafts() as drafts:
         written = files.select("file_name", "content").mapInArrow(write, "file_name STRING")
         written.write.format("noop").mode("append").save()
-    finally:
-        system.delete_dir(f"{root}/{drafts}")
 
 
 def _is_overlooked(name: str) -> bool:

@@ -50,13 +50,17 @@ class KeyedTable:
     version: str | None = None
     rewrite_below: int = 64 << 20
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        With ``matching``, whose columns are some of the keys, only those keys' rows are read and settled.
+        """
         segments = [self._read_segment(segment) for segment in self._live_segments()]
         if not segments:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()})" for field in self._fields)
             return self.spark.range(0).selectExpr(*nulls).toDF(*self._fields.names)
-        current = segments[0] if len(segments) == 1 else self._settle(segments)
+        rows = _union(segments) if matching is None else _union(segments).join(matching, matching.columns, "left_semi")
+        current = rows if len(segments) == 1 else self._settle(rows)
         return current.where("NOT _removed").select(*self._fields.names)
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
@@ -69,7 +73,9 @@ class KeyedTable:
         if removing is not None:
             parts.append(removing.select(*self.keys).selectExpr("*", "true AS _removed", f"{number}L AS _write"))
         merged = self._due_for_merging(live)
-        outcome = self._settle([*parts, *map(self._read_segment, merged)]) if merged or self.version else _union(parts)
+        outcome = _union([*parts, *map(self._read_segment, merged)])
+        if merged or self.version:
+            outcome = self._settle(outcome)
         self._write_segment(outcome, merged[0].first if merged else number, number)
 
     def replace(self, rows: DataFrame) -> None:
@@ -77,7 +83,7 @@ class KeyedTable:
         live = self._live_segments()
         number = live[-1].last + 1 if live else 1
         numbered = self._numbered(rows, number)
-        self._write_segment(self._settle([numbered]) if self.version else numbered, 1, number)
+        self._write_segment(self._settle(numbered) if self.version else numbered, 1, number)
 
     def superseded(self) -> list[str]:
         """The segment folders that no longer count. They can go once no reader or writer is running."""
@@ -107,8 +113,7 @@ class KeyedTable:
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self._fields.names).selectExpr("*", "false AS _removed", f"{number}L AS _write")
 
-    def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
-        rows = _union(parts)
+    def _settle(self, rows: DataFrame) -> DataFrame:
         if self.version:
             return latest_version(rows, self.keys, self.version)
         newest = f"max(_write) OVER (PARTITION BY {name_list(self.keys)}) AS _newest"

@@ -27,18 +27,32 @@ HEADINGS = {
     "ks_pvalue": "KS_pvalue",
 }
 
-_REPORT_ENTRY = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+_PART = re.compile(r"part-\d{6}\.csv")
 
 
 def write_report(records: DataFrame, path: str) -> None:
-    """Write ``records``, replacing an older report. A folder that holds anything else is refused."""
-    if not _is_free_or_report(Folder.at(records.sparkSession, path)):
-        raise FileExistsError(f"{path} exists and is not a report.")
+    """Write ``records`` in place of an older report, which stays intact until they are all computed.
+
+    A folder that holds anything but a report is refused, and nothing in it is removed: if the older
+    report had more parts, the surplus ones are left with only their header.
+    """
+    folder = Folder.at(records.sparkSession, path)
+    older_parts = _parts_of_report(folder)
     as_text = {
         _heading(field): f"to_json({quoted(field.name)})" if _is_array(field) else quoted(field.name)
         for field in records.schema
     }
-    records.select(*named(as_text)).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    system, root = folder.open()
+    with folder.drafts() as drafts:
+        records.select(*named(as_text)).write.options(**WRITE_OPTIONS).csv(f"{path}/{drafts}/parts")
+        written = [entry for entry in folder.entries(drafts, "parts") if entry.base_name.startswith("part-")]
+        written.sort(key=lambda entry: (int(entry.base_name.split("-")[1]), entry.base_name))
+        parts = {f"part-{number:06d}.csv": entry.path for number, entry in enumerate(written)}
+        for name, draft in parts.items():
+            system.move(draft, f"{root}/{name}")
+    for name in older_parts - parts.keys():
+        with system.open_output_stream(f"{root}/{name}") as stream:
+            stream.write(f"{','.join(as_text)}\n".encode())
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, *, with_position: bool = False) -> DataFrame:
@@ -53,18 +67,21 @@ def read_report(spark: SparkSession, path: str, schema: StructType, *, with_posi
     located = lines.selectExpr(
         "*",
         "regexp_replace(_metadata.file_path, '[^/]*$', '') AS _report",
-        f"int(split_part(_metadata.file_name, '-', 2)) AS {SLICE}",
-        "_metadata.file_name AS _file",
+        f"_metadata.file_name AS {SLICE}",
     ).withColumn("_line", F.monotonically_increasing_id())
-    numbered = running_sums(located, ["_report"], ["_file", "_line"], {"position": "1"})
+    numbered = running_sums(located, ["_report"], ["_line"], {"position": "1"})
     return numbered.select(*named({"position": "int(position)", **typed}))
 
 
-def _is_free_or_report(folder: Folder) -> bool:
+def _parts_of_report(folder: Folder) -> set[str]:
+    refusal = FileExistsError(f"{folder.uri} exists and is not a report.")
     try:
-        return all(_REPORT_ENTRY.fullmatch(entry.base_name) for entry in folder.entries())
-    except NotADirectoryError:
-        return False
+        names = {entry.base_name for entry in folder.entries() if not entry.base_name.startswith(DRAFTS_PREFIX)}
+    except NotADirectoryError as error:
+        raise refusal from error
+    if not all(map(_PART.fullmatch, names)):
+        raise refusal
+    return names
 
 
 def _heading(field: StructField) -> str:

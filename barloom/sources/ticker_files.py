@@ -11,10 +11,13 @@ taken apart with SQL string functions. All functions take DataFrames of ``file_n
 from pyspark.sql import DataFrame
 
 from barloom.functions.numeric import total
-from barloom.functions.sql import named, with_columns
+from barloom.functions.sql import named, with_columns, with_columns_once
 from barloom.functions.text import file_of_ticker, parse_date, parse_number, ticker_of_file
+from barloom.operators.distribution import spread
 
 MEASURES = ("open", "high", "low", "close", "volume")
+BAR_COLUMNS = ("ticker", "date", *MEASURES)
+REJECT_COLUMNS = ("file_name", "line_no", "reason", "line")
 BAR_SCHEMA = "ticker STRING, date DATE, " + ", ".join(f"{measure} DOUBLE" for measure in MEASURES)
 
 # Whether a ticker can be a file's name on common file systems.
@@ -28,29 +31,39 @@ def data_files(files: DataFrame) -> DataFrame:
     return with_columns(files, {"ticker": ticker_of_file("file_name")}).where("ticker IS NOT NULL")
 
 
-def parse_bars(files: DataFrame) -> DataFrame:
-    """One row per ticker and date. A measure that is not a finite number is NULL.
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per non-empty data line, or a single row with ``line_no`` 0 for a file that is rejected whole.
 
-    The only shuffle is that of the files. It leaves the bars partitioned by ticker, as window
-    operators need them.
+    A row has the columns of a bar, or else the ``reason`` why it is none. The only shuffle is that of
+    the files, and it leaves the rows partitioned and sorted as window operators need them.
     """
-    bars = _with_measures(_data_lines(files)).where("complete AND date IS NOT NULL")
-    return bars.groupBy("ticker", "date").agg(*named({name: f"max_by({name}, line_no)" for name in MEASURES}))
-
-
-def parse_rejects(files: DataFrame) -> DataFrame:
-    """Every file (as ``line_no`` 0) and non-empty line that :func:`parse_bars` leaves out, with the ``reason``."""
-    file_reason = "CASE WHEN ticker IS NULL THEN 'not_csv' WHEN NOT header_ok THEN 'bad_header' END"
-    line_reason = """CASE
+    date = parse_date("fields[0]")
+    lines = with_columns_once(_data_lines(files), {"fields": "split(line, ',')"})
+    values = with_columns(
+        lines,
+        {
+            "complete": "size(fields) = width",
+            "date": f"IF(size(fields) = width, {date}, NULL)",
+            **{measure: parse_number(f"get(fields, {measure}_at)") for measure in MEASURES},
+        },
+    )
+    reason = """CASE
+        WHEN file_fault IS NOT NULL THEN file_fault
         WHEN NOT complete THEN 'field_count'
         WHEN date IS NULL THEN 'bad_date'
-        WHEN line_no < max(IF(complete, line_no, NULL)) OVER (PARTITION BY ticker, date) THEN 'superseded'
+        WHEN date = lead(date) OVER (PARTITION BY ticker ORDER BY date, line_no) THEN 'superseded'
     END"""
-    whole_files = _with_header(with_columns(files, {"ticker": ticker_of_file("file_name")})).selectExpr(
-        "file_name", "0 AS line_no", f"{file_reason} AS reason", "string(NULL) AS line"
-    )
-    lines = _data_lines(files).selectExpr("file_name", "line_no", f"{line_reason} AS reason", "line")
-    return whole_files.unionByName(lines).where("reason IS NOT NULL")
+    return with_columns(values, {"reason": reason}).select(*BAR_COLUMNS, *REJECT_COLUMNS)
+
+
+def parse_bars(files: DataFrame) -> DataFrame:
+    """One row per ticker and date. A measure that is not a finite number is NULL."""
+    return parse_files(files).where("reason IS NULL").select(*BAR_COLUMNS)
+
+
+def parse_rejects(files: DataFrame) -> DataFrame:
+    """Every file and non-empty line that :func:`parse_bars` leaves out, with the ``reason``."""
+    return parse_files(files).where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -62,7 +75,7 @@ def describe_files(files: DataFrame) -> DataFrame:
         "last_close": "max_by(close, line_no)",
         "empty_fields": total(f"count_if({measure} IS NULL)" for measure in MEASURES),
     }
-    return _with_measures(_data_lines(files)).groupBy("ticker", "file_name").agg(*named(summary)).drop("ticker")
+    return parse_files(files).where("line_no > 0").groupBy("ticker", "file_name").agg(*named(summary)).drop("ticker")
 
 
 def format_files(bars: DataFrame) -> DataFrame:
@@ -74,32 +87,25 @@ def format_files(bars: DataFrame) -> DataFrame:
     return files.selectExpr(f"{file_of_ticker('ticker')} AS file_name", "content")
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``names``, the header's fields after the first, and whether they hold each measure once."""
-    header = f"split(split(content, {_LINE_END}, 2)[0], ',')"
-    once_each = " AND ".join(f"size(array_remove(names, '{measure}')) = size(names) - 1" for measure in MEASURES)
-    return with_columns(with_columns(files, {"names": f"slice({header}, 2, size({header}))"}), {"header_ok": once_each})
-
-
 def _data_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines after the header of each acceptable file, with the places of its measures."""
-    places = {f"{measure}_at": f"int(array_position(names, '{measure}'))" for measure in MEASURES}
+    """The rows of :func:`parse_files` as text, each with what its file's header says."""
+    # A file without a ticker is partitioned by its name, so that such files do not all meet in one task.
+    ticker = ticker_of_file("file_name")
+    keyed = spread(with_columns(files, {"ticker": f"coalesce({ticker}, file_name)"}), "ticker")
+
+    first_line = r"substring_index(content, '\n', 1) || IF(contains(content, '\n'), '\n', '')"
+    headed = with_columns_once(keyed, {"header": f"split(split({first_line}, {_LINE_END})[0], ',')"})
+    names = "slice(header, 2, size(header))"
+    once_each = " AND ".join(f"size(array_remove({names}, '{measure}')) = size(header) - 2" for measure in MEASURES)
+    layout = {
+        "file_fault": f"CASE WHEN ticker = file_name THEN 'not_csv' WHEN NOT ({once_each}) THEN 'bad_header' END",
+        "width": "size(header)",
+        **{f"{measure}_at": f"int(array_position({names}, '{measure}'))" for measure in MEASURES},
+    }
+    lines = f"posexplode_outer(IF(file_fault IS NULL, split(content, {_LINE_END}), NULL)) AS (place, line)"
     return (
-        _with_header(data_files(files))
-        .where("header_ok")
-        .select("ticker", "file_name", "content", *named({"width": "size(names) + 1", **places}))
-        .repartition("ticker")
-        .selectExpr("* EXCEPT (content)", f"posexplode(split(content, {_LINE_END})) AS (place, line)")
-        .where("place > 0 AND line != ''")
-        .selectExpr(
-            "*",
-            "place + 1 AS line_no",
-            "split(line, ',') AS fields",
-            "octet_length(line) - octet_length(replace(line, ',', '')) + 1 = width AS complete",
-            f"""{parse_date("substring_index(line, ',', 1)")} AS date""",
-        )
+        with_columns_once(headed, layout)
+        .selectExpr("ticker", "file_name", *layout, lines)
+        .where("place IS NULL OR (place > 0 AND line != '')")
+        .selectExpr("*", "coalesce(place + 1, 0) AS line_no")
     )
-
-
-def _with_measures(lines: DataFrame) -> DataFrame:
-    return with_columns(lines, {measure: parse_number(f"get(fields, {measure}_at)") for measure in MEASURES})

@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.sql import with_columns
 from barloom.operators.indicators import INDICATORS
 from barloom.operators.scaling import scaling_bounds
 from barloom.operators.series import DAILY
 from barloom.plans.bars import ADJUSTED_MEASURES, bar_versions
 from barloom.plans.market import MARKET_SERIES, attach_market
-from barloom.plans.screens import panel_indicators
+from barloom.plans.screens import latest_indicators
 from barloom.plans.stores import bar_store, merge_delivery
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import SCHEMAS
@@ -21,7 +20,8 @@ def live_bars_with_market(downloads: DataFrame, market: DataFrame, state_dir: st
     """The latest version of every bar, with the market series of its exact date."""
     schema = ", ".join([SCHEMAS["daily_bars"], *(f"{series} DOUBLE" for series in MARKET_SERIES)])
     table = KeyedTable(downloads.sparkSession, f"{state_dir}/bars", schema, DAILY.row_key, version="fetched_at")
-    return LiveTable(for_each_batch(attach_market(bar_versions(downloads), market), state_dir, table.upsert), table.read)
+    enriched = attach_market(bar_versions(downloads), market)
+    return LiveTable(for_each_batch(enriched, state_dir, table.upsert), table.read)
 
 
 def live_scaling_bounds(downloads: DataFrame, state_dir: str) -> LiveTable:
@@ -32,13 +32,8 @@ def live_scaling_bounds(downloads: DataFrame, state_dir: str) -> LiveTable:
 
 def live_indicators(downloads: DataFrame, state_dir: str) -> LiveTable:
     """Each ticker's number of ``bars``, and the scaled close and indicators of its latest."""
-
-    def latest(bars: DataFrame) -> DataFrame:
-        extent = {"bars": f"count(*) {DAILY.whole}", "last_date": f"max(date) {DAILY.whole}"}
-        return with_columns(panel_indicators(bars), extent).where("date = last_date")
-
     values = ", ".join(f"{name} DOUBLE" for name in ("scaled_close", *INDICATORS))
-    return _board(downloads, state_dir, f"ticker STRING, date DATE, bars LONG, {values}", latest)
+    return _board(downloads, state_dir, f"ticker STRING, date DATE, bars LONG, {values}", latest_indicators)
 
 
 def _board(downloads: DataFrame, state_dir: str, schema: str, compute: Callable[[DataFrame], DataFrame]) -> LiveTable:
@@ -52,6 +47,6 @@ def _board(downloads: DataFrame, state_dir: str, schema: str, compute: Callable[
 
     def update(batch: DataFrame) -> None:
         merge_delivery(bars, batch)
-        board.upsert(compute(bars.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")))
+        board.upsert(compute(bars.read(matching=batch.select("ticker").distinct())))
 
     return LiveTable(for_each_batch(downloads, state_dir, update), board.read)

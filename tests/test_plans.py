@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.distribution import broadcast_if_small
 from barloom.queries.catalog import QUERIES
 from barloom.queries.data_folder import DataFolder
 from barloom.sources.ticker_files import parse_bars

@@ -67,15 +67,17 @@ def test_exported_files_load_back_unchanged(spark, data_dir, sql, tmp_path):
     folder, skipped = tmp_path / "files", str(tmp_path / "skipped")
     folder.mkdir()
     (folder / "FLAT.csv").write_text("left by an earlier export")
+    (folder / "notes.txt").write_text("not from any export")
     downloads = tables.read_table(spark, data_dir, "daily_bars")
     transfers.export_files(downloads, str(folder), skipped)
 
     unnameable = {"", "A/B", "TAB\t", "L" * 201}
     assert {row["ticker"] for row in rows_of(reports.read_report(spark, skipped, downloads[["ticker"]].schema))} == unnameable
-    loaded = transfers.load_files(folders.read_files(spark, str(folder)), f"{tmp_path}/bars", f"{tmp_path}/rejects")
+    loaded = transfers.load_files(folders.read_files(spark, str(folder)), f"{tmp_path}/loaded")
     expected = sql.result("current_bars").drop_columns("fetched_at").rename_columns(loaded.columns)
     assert set(tuples(loaded)) == {row for row in tuples(expected) if row[0] not in unnameable}
-    assert spark.read.parquet(f"{tmp_path}/rejects").isEmpty()
+    rejects = spark.read.parquet(f"{tmp_path}/loaded/outcome=rejects").select(*ticker_files.REJECT_COLUMNS)
+    assert tuples(rejects) == [("notes.txt", 0, "not_csv", None)]
 
 
 def test_a_report_replaces_the_last_and_reads_back_in_order(spark, tmp_path, many_partitions):
@@ -93,6 +95,14 @@ def test_a_report_replaces_the_last_and_reads_back_in_order(spark, tmp_path, man
     assert sorted(tuples(read_back)) == [(position, *row) for position, row in enumerate(rows, start=1)]
 
 
+def test_a_shorter_report_leaves_no_old_record_and_a_failed_one_loses_none(spark, tmp_path):
+    reports.write_report(spark.range(9, numPartitions=3), str(tmp_path))
+    reports.write_report(spark.range(1, numPartitions=1), str(tmp_path))
+    with pytest.raises(PySparkException, match="lost"):
+        reports.write_report(spark.range(9).where("assert_true(id < 8, 'lost') IS NULL"), str(tmp_path))
+    assert tuples(reports.read_report(spark, str(tmp_path), spark.range(1).schema)) == [(0,)]
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_a_report_never_replaces_anything_else(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")
