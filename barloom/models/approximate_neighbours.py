@@ -103,8 +103,8 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
         followed = np.where(rows["is_test"].to_numpy(), np.ceil(search.probes / rows["position"].to_numpy()), 1)
         row, place = np.nonzero(np.arange(indices.shape[1]) < followed[:, None])
         moved = {name: rows[name].take(row) for name in ("id", "vector", "is_test")}
-        cell = rows["cell"][0].as_py() * search.max_branches + indices[row, place]
-        return pa.table({**moved, "cell": cell, "position": place + 1, "distance": distances[row, place]}, schema=schema)
+        moved["cell"] = rows["cell"][0].as_py() * search.max_branches + indices[row, place]
+        return pa.table({**moved, "position": place + 1, "distance": distances[row, place]}, schema=schema)
 
     sharded = placed.selectExpr("cell", "pmod(lot, shards) AS shard", "id", "vector", "is_test", "position")
     return sharded.groupBy("cell", "shard").cogroup(centres.groupBy("cell", "shard")).applyInArrow(route, fields)

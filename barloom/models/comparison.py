@@ -44,10 +44,12 @@ def compare_classifiers(split: DataFrame, spec: ModelSpec, k: int | None = None)
         "logistic": f"min({neighbours.CANDIDATE})",
         "knn": f"max({voted})" if k else neighbours.last_improvement(voted),
     }
-    results = {model: f"IF(logistic.auc IS NULL, NULL, {name})" for model, name in ((LOGISTIC, "logistic"), (KNN, "knn"))}
+    # The logistic result has an AUC exactly if both sides of the split hold both classes.
+    results = {LOGISTIC: "IF(logistic.auc IS NULL, NULL, logistic)", KNN: "IF(logistic.auc IS NULL, NULL, knn)"}
+    counts = (f"result.{count}" for count in COUNTS)
     return (
         sweep.groupBy(*keys)
         .agg(*named(choices))
         .selectExpr("*", one_row_each(results, "model", "result"))
-        .select("model", *named({"best_hyperparameter": "nullif(result.k, 0)"}), *keys, *(f"result.{n}" for n in COUNTS))
+        .select("model", *named({"best_hyperparameter": "nullif(result.k, 0)"}), *keys, *counts)
     )

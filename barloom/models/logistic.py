@@ -5,7 +5,7 @@ struct with a field for each feature and one for the intercept. Saved as Parquet
 its feature names. A series whose training rows lack a class gets no model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,24 @@ def penalty_sweep(split: DataFrame, spec: ModelSpec, strengths: Sequence[float])
     return _count_test_results(map_series(split, [*spec.columns, "is_test"], sweep, returns, spec.series))
 
 
+def ablation(split: DataFrame, spec: ModelSpec, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per series and named group of features, the test rows' confusion counts with that group ``left_out``."""
+    kept_features = {name: ~np.isin(spec.features, group) for name, group in groups.items()}
+
+    def leave_out_each(table: pa.Table) -> dict | None:
+        training, test = spec.split(table)
+        if not training.has_both_classes:
+            return None
+        fits = []
+        for name, kept in kept_features.items():
+            coefficients, _ = newton.minimise(training.features[:, kept], training.labels)
+            fits.append((name, test.labels, newton.margins(test.features[:, kept], coefficients)))
+        return dict(zip(("left_out", "labels", "margins"), zip(*fits)))
+
+    returns = f"left_out STRING, {_TEST_RESULTS}"
+    return _count_test_results(map_series(split, [*spec.columns, "is_test"], leave_out_each, returns, spec.series))
+
+
 def walk_forward(rows: DataFrame, spec: ModelSpec, period: str, c: float = newton.DEFAULT_C) -> DataFrame:
     """Per series and ``period``, the confusion counts of a model trained on the ``train_rows`` of earlier periods."""
 

@@ -128,10 +128,11 @@ def validate_k(split: DataFrame, spec: ModelSpec, max_k: int = MAX_K) -> DataFra
         training, test = spec.split(table)
         if training.size < 2:
             return None
+        votes = [_running_votes_of_others(training, max_k), running_votes(test, training, max_k)]
         return {
             "is_test": np.repeat([False, True], [training.size, test.size]),
             "actual": np.concatenate([training.labels, test.labels]),
-            "votes": pa.concat_arrays([_running_votes_of_others(training, max_k), running_votes(test, training, max_k)]),
+            "votes": pa.concat_arrays(votes),
         }
 
     keys, returns = spec.series.keys, "is_test BOOLEAN, actual INT, votes ARRAY<INT>"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import percent
-from barloom.functions.sql import double, name_list, named
+from barloom.functions.sql import double, name_list, named, with_columns
 from barloom.operators.slices import cut_into_slices, running_sums
 
 _CLASS_SIZES = {"positives": "count_if(actual = 1)", "negatives": "count_if(actual = 0)"}
@@ -34,6 +34,21 @@ def score_separation(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _threshold_sweep(calls, keys).groupBy(*keys).agg(*named(separation))
 
 
+def calibration(calls: DataFrame, keys: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per key and equally wide ``band`` of scores, how often the price rose against how often it was said to.
+
+    Bands count from 1, and scores outside 0..1 are taken as 0 or 1. ``brier`` is the mean squared error.
+    """
+    chances = with_columns(calls, {"score": "least(1D, greatest(0D, score))"})
+    summary = {
+        "calls": "count(*)",
+        "mean_score": "avg(score)",
+        "rise_rate": "avg(actual)",
+        "brier": "avg(pow(score - actual, 2D))",
+    }
+    return chances.groupBy(*keys, *named({"band": f"least({bands}, int(score * {bands}) + 1)"})).agg(*named(summary))
+
+
 def approximate_auc(calls: DataFrame, keys: Sequence[str], error: float = 0.002) -> DataFrame:
     """Each key's ``score_auc`` within ``error``, from one aggregation and without sorting the calls.
 

@@ -6,6 +6,7 @@ parameters, pass for instance ``functools.partial(sma, lengths=(50, 200))`` to
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from barloom.functions import numeric
 from barloom.functions.sql import double, quoted
 from barloom.operators import windows
 from barloom.operators.series import DAILY, Series
-from barloom.operators.steps import Steps, alongside, derive, helper
+from barloom.operators.steps import Steps, alongside, derive, helper, outputs
 
 Family = Callable[[str, Series], Steps]
 
@@ -99,18 +100,9 @@ FAMILIES = (sma, macd, bollinger_bands, stochastic_oscillator, rsi)
 # How many bars before a present price can affect its indicators.
 LOOKBACK = max(*SMA_LENGTHS, *map(windows.ewm_reach, EWM_SPANS))
 
-# What FAMILIES add, in the order in which feature tables list them.
-INDICATORS = (
-    *(f"sma_{length}" for length in SMA_LENGTHS),
-    *(f"ewm_{span}" for span in EWM_SPANS),
-    "macd",
-    "bb_lower_band",
-    "bb_upper_band",
-    "k_indicator",
-    "k_signal",
-    "k_crossover",
-    "rsi",
-)
+# The columns that the families add, in the order in which feature tables list them.
+FAMILY_COLUMNS = {family.__name__: outputs(family("price", DAILY)) for family in FAMILIES}
+INDICATORS = tuple(chain(*FAMILY_COLUMNS.values()))
 
 
 def add_indicators(

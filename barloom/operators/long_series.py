@@ -98,12 +98,17 @@ def _with_day_facts(bars: DataFrame, price: str, series: Series, within_day: dic
     value, calendar = quoted(price), Series(series.keys, _DAY)
     # The join would infer this filter for one side only. On both, they share the shuffles behind ``bars``.
     dated = with_columns(bars, {_DAY: f"date({quoted(series.order)})"}).where(f"{_DAY} IS NOT NULL")
-    per_day = {"bars": "count(*)", "low": f"min({value})", "high": f"max({value})", "last": _last_present(price, series)}
+    per_day = {
+        "bars": "count(*)",
+        "low": f"min({value})",
+        "high": f"max({value})",
+        "last_price": _last_present(price, series),
+    }
     facts = {
         "_rows_before": f"coalesce(sum(bars) {calendar.before}, 0)",
         "_low": f"min(low) {calendar.whole}",
         "_high": f"max(high) {calendar.whole}",
-        "_carried": f"last(last, true) {calendar.before}",
+        "_carried": f"last(last_price, true) {calendar.before}",
     }
     summary = dated.groupBy(*calendar.row_key).agg(*named(per_day)).select(*calendar.row_key, *named(facts))
     return with_columns(dated, within_day).join(summary.hint("merge"), list(calendar.row_key))

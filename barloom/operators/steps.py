@@ -4,7 +4,7 @@ Spark walks a series once for every projection that holds window functions. Writ
 a list of steps lets unrelated columns share those walks: all thirteen indicators take four.
 """
 
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -30,10 +30,14 @@ def alongside(*columns: Steps) -> Steps:
     return [{name: sql for step in steps for name, sql in step.items()} for steps in backwards][::-1]
 
 
+def outputs(steps: Steps) -> tuple[str, ...]:
+    """The names of the columns that ``steps`` leave behind."""
+    return tuple(name for step in steps for name in step if not name.startswith(_HELPER_PREFIX))
+
+
 def derive(rows: DataFrame, *columns: Steps) -> DataFrame:
     """Add ``columns`` to ``rows``, in the order given and without their helpers."""
-    added = (name for steps in columns for step in steps for name in step if not name.startswith(_HELPER_PREFIX))
-    kept = dict.fromkeys([*rows.columns, *added])
+    kept = dict.fromkeys(chain(rows.columns, *map(outputs, columns)))
     for step in alongside(*columns):
         rows = with_columns(rows, step)
     return rows.selectExpr(*map(quoted, kept))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import name_list, named, with_columns
+from barloom.operators.labels import rise_label
 from barloom.operators.series import DAILY
+from barloom.operators.steps import derive
 from barloom.plans.bars import ADJUSTED_MEASURES, ADJUSTED_PRICES, bar_versions
 
 FAULTS = {
@@ -45,6 +47,14 @@ def bar_quality(downloads: DataFrame) -> DataFrame:
     )
 
 
+def restated_directions(downloads: DataFrame) -> DataFrame:
+    """The bars that rose by the closes as first published but not by the current ones, or the other way."""
+    versions = {"first_close": "min_by(adj_close, fetched_at)", "current_close": "max_by(adj_close, fetched_at)"}
+    bars = bar_versions(downloads).groupBy(*DAILY.row_key).agg(*named(versions))
+    labelled = derive(bars, rise_label("first_close", "first_rise"), rise_label("current_close", "current_rise"))
+    return labelled.where("first_rise != current_rise")
+
+
 def missed_trading_days(downloads: DataFrame, trading_days: DataFrame) -> DataFrame:
     """The pairs of a ticker's consecutive dates that have trading days between them, and how many."""
     pauses = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from barloom.models.samples import ModelSpec
 from barloom.operators.cleaning import drop_incomplete, forward_fill
 from barloom.operators.distribution import spread
-from barloom.operators.indicators import FAMILIES, INDICATORS, SMA_LENGTHS
+from barloom.operators.indicators import FAMILIES, FAMILY_COLUMNS, INDICATORS, SMA_LENGTHS
 from barloom.operators.labels import look_ahead, rise_label
 from barloom.operators.scaling import minmax_by_key
 from barloom.operators.series import DAILY
@@ -41,6 +41,16 @@ class FeatureSet:
         """All features, in table order."""
         return (*self.measures, self.price_return, *INDICATORS, *MARKET_SERIES)
 
+    @property
+    def groups(self) -> dict[str, tuple[str, ...]]:
+        """The features by kind."""
+        return {
+            "measures": self.measures,
+            "return": (self.price_return,),
+            **FAMILY_COLUMNS,
+            "market": MARKET_SERIES,
+        }
+
     @property
     def schema(self) -> str:
         """The schema of the feature table."""

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import with_columns
+from barloom.functions.sql import named, with_columns
 from barloom.models.comparison import compare_classifiers
-from barloom.models.logistic import fit_logistic, score_logistic, walk_forward
+from barloom.models.logistic import fit_logistic, predict_test_rows, score_logistic, walk_forward
 from barloom.models.neighbours import DEFAULT_K
 from barloom.operators.metrics import performance_records, with_scores
 from barloom.operators.series import DAILY
 from barloom.operators.splits import chronological_split
+from barloom.operators.steps import derive, helper
+from barloom.operators.windows import padded
 from barloom.plans.features import FeatureSet, label_next_day
 
 
@@ -32,6 +34,36 @@ def evaluate_yearly(feature_rows: DataFrame, features: FeatureSet) -> DataFrame:
     return with_scores(walk_forward(labelled, features.next_day, "year"), "f1", "auc")
 
 
+def backtest(feature_rows: DataFrame, features: FeatureSet, bars: DataFrame) -> DataFrame:
+    """What following the logistic forecasts would have earned on each ticker's held-out days, before costs.
+
+    The strategy holds the ticker until the next bar whenever a rise is forecast. Its returns compound
+    on the unscaled closes in ``bars``, and are set against holding throughout. A day whose close or next
+    close is not positive earns nothing.
+    """
+    calls = predict_test_rows(forecast_split(feature_rows), features.next_day).select(*DAILY.row_key, "prediction")
+    prices = with_columns(bars, {"price": padded(features.price)})
+    moves = prices.selectExpr(*DAILY.row_key, f"coalesce(ln({DAILY.following('price')}) - ln(price), 0D) AS growth")
+    wealth, peak = helper("log_wealth"), helper("log_peak")
+    days = derive(
+        calls.join(moves, list(DAILY.row_key)),
+        [
+            {wealth: f"sum(prediction * growth) {DAILY.so_far}"},
+            {peak: f"greatest(0D, max({wealth}) {DAILY.so_far})", "held_before": DAILY.lag("prediction", 1)},
+            {"below_peak": f"{peak} - {wealth}"},
+        ],
+    )
+    summary = {
+        "days": "count(*)",
+        "days_held": "sum(prediction)",
+        "entries": "count_if(prediction > coalesce(held_before, 0))",
+        "strategy_return": "expm1(sum(prediction * growth))",
+        "holding_return": "expm1(sum(growth))",
+        "max_drawdown": "1 - exp(-max(below_peak))",
+    }
+    return days.groupBy("ticker").agg(*named(summary))
+
+
 def train_forecasters(feature_rows: DataFrame, features: FeatureSet) -> DataFrame:
     """A next-day logistic model per ticker, trained on every row whose outcome is known."""
     return fit_logistic(label_next_day(feature_rows), features.next_day)

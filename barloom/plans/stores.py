@@ -47,5 +47,5 @@ def refresh_features(
     vanish. Other tickers are not computed.
     """
     affected = watchlist.join(period.select(new_downloads).select("ticker").distinct(), "ticker", "left_semi")
-    features = feature_table(watched_bars(downloads, affected, period), market, VENDOR_FEATURES)
+    features = watched_features(downloads, affected, market, period)
     store.upsert(features.withColumn("refreshed", F.lit(True)), removing=affected)

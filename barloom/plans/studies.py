@@ -5,8 +5,10 @@ takes its bars from the vendor's panel; the universe study takes them from a fol
 and ranks its results.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,8 +67,16 @@ def run_studies(spark: SparkSession, inputs: StudyInputs, output_dir: str, perio
     files = read_files(spark, inputs.ticker_folder)
 
     market = scaled_context(index_quotes, rate_quotes, period)
-    publish_watchlist_report(watchlist_results(downloads, watchlist, market, period), output_dir)
-    publish_universe_reports(rank_results(universe_results(files, listings, market)), output_dir)
+
+    @inheritable_thread_target(spark)
+    def study_watchlist() -> None:
+        publish_watchlist_report(watchlist_results(downloads, watchlist, market, period), output_dir)
+
+    # The studies are independent, so each can fill the cores that the other's small stages leave idle.
+    with ThreadPoolExecutor(max_workers=1) as background:
+        watchlist_study = background.submit(study_watchlist)
+        publish_universe_reports(rank_results(universe_results(files, listings, market)), output_dir)
+        watchlist_study.result()
 
 
 def watchlist_results(

@@ -60,6 +60,11 @@ def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_curve(_scored(spark, data_dir, "model"), ["model"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as probabilities: the rate of rises in ten bands of score."""
+    return curves.calibration(_scored(spark, data_dir, "model"), ["model"])
+
+
 def approx_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's threshold-free AUC over the whole log, within 0.002 and without tracing the curve."""
     return curves.approximate_auc(_scored(spark, data_dir, "model"), ["model"])

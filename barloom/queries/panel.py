@@ -37,6 +37,11 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bar_quality(DataFolder(spark, data_dir).table("daily_bars"))
 
 
+def restated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose up/down label the vendor's corrections have flipped since it was first published."""
+    return audits.restated_directions(DataFolder(spark, data_dir).table("daily_bars"))
+
+
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days missing inside each ticker's history, which indicators that count rows step over."""
     data = DataFolder(spark, data_dir)

@@ -13,8 +13,9 @@ FROM (
         other.date AS neighbour_date,
         other.price_rise AS neighbour_rise,
         list_distance(day.vector, other.vector) AS distance,
-        row_number() OVER (PARTITION BY day.ticker, day.date, day.is_test ORDER BY distance, other.date)::INTEGER AS rank
+        row_number() OVER nearest_first::INTEGER AS rank
     FROM feature_vectors AS day
     JOIN feature_vectors AS other ON other.ticker = day.ticker AND other.date <> day.date AND NOT other.is_test
+    WINDOW nearest_first AS (PARTITION BY day.ticker, day.date, day.is_test ORDER BY distance, other.date)
     QUALIFY rank <= 29
 )

@@ -7,6 +7,7 @@ from barloom.models.approximate_neighbours import approximate_neighbours
 from barloom.operators.metrics import with_scores
 from barloom.operators.series import DAILY
 from barloom.plans import forecasts
+from barloom.plans.bars import watched_bars
 from barloom.plans.features import LABEL, NEXT_LABEL, VENDOR_FEATURES
 from barloom.queries.data_folder import DataFolder
 
@@ -47,6 +48,12 @@ def logistic_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scores(counts, "f1", "auc")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's logistic scores with one kind of feature, or nothing, left out: what the model relies on."""
+    groups = {"nothing": (), **VENDOR_FEATURES.groups}
+    return with_scores(logistic.ablation(DataFolder(spark, data_dir).watchlist_split(), _SPEC, groups), "f1", "auc")
+
+
 def knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every test day, the 29 most similar training days of the same ticker."""
     return neighbours.nearest_neighbours(DataFolder(spark, data_dir).watchlist_split(), _SPEC)
@@ -85,3 +92,10 @@ def next_day_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A next-day logistic model per ticker, retrained every year and scored on that year."""
     return forecasts.evaluate_yearly(watchlist_features(spark, data_dir), VENDOR_FEATURES)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return and drawdown of trading on each ticker's next-day forecasts, against simply holding it."""
+    data = DataFolder(spark, data_dir)
+    bars = watched_bars(data.table("daily_bars"), data.table("watchlist"))
+    return forecasts.backtest(data.watchlist_features(), VENDOR_FEATURES, bars)

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from barloom.functions.sql import named, quoted
 from barloom.operators.slices import SLICE, running_sums
 from barloom.sources.csv_format import DECLARED_READ_OPTIONS, WRITE_OPTIONS
-from barloom.sources.folders import Folder
+from barloom.sources.folders import DRAFTS_PREFIX, Folder
 
 # The headings of the performance record's columns in a report. Other columns keep their names.
 HEADINGS = {

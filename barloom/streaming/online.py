@@ -65,7 +65,8 @@ def live_online_scores(intraday_bars: DataFrame, state_dir: str) -> LiveTable:
 
     def score_then_learn(batch: DataFrame) -> None:
         stored = batch.select("ticker").distinct().join(models.read(), "ticker", "left")
-        current = materialize(with_columns(stored, {name: f"coalesce({name}, {new})" for name, new in _UNTRAINED.items()}))
+        or_untrained = {name: f"coalesce({name}, {initial})" for name, initial in _UNTRAINED.items()}
+        current = materialize(with_columns(stored, or_untrained))
         scored = materialize(_score(distinct_closes(batch), current))
         scores.upsert(scored.where("is_new"))
         models.upsert(_learn(scored.where("NOT late"), current))

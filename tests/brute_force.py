@@ -9,7 +9,8 @@ import pandas as pd
 import pyarrow as pa
 
 NOT_FEATURES = {"ticker", "date", "bar_time", "price_rise", "is_test", "label", "year"}
-RECORD_FIELDS = ("confusion_matrix", "fpr", "tpr", "auc", "f1", "accuracy", "precision", "recall", "ks_stat", "ks_pvalue")
+SCORES = ("auc", "f1", "accuracy", "precision", "recall", "ks_stat", "ks_pvalue")
+RECORD_FIELDS = ("confusion_matrix", "fpr", "tpr", *SCORES)
 
 
 def tickers(table: pa.Table, order: str = "date") -> Iterator[tuple[str, pd.DataFrame]]:
@@ -23,6 +24,12 @@ def next_day(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.iloc[:-1].assign(label=rows.price_rise.to_numpy()[1:])
 
 
+def by_time(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The earlier rows, and the latest 40%."""
+    cut = len(rows) - math.ceil(2 * len(rows) / 5)
+    return rows.iloc[:cut], rows.iloc[cut:]
+
+
 def feature_names(rows: pd.DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in NOT_FEATURES]
 
@@ -100,7 +107,8 @@ def logistic_counts(test: pd.DataFrame, weights: np.ndarray) -> dict[str, int]:
 def neighbour_counts(training: pd.DataFrame, test: pd.DataFrame) -> dict[int, dict[str, int]]:
     """The confusion counts for each k, from sorting all distances."""
     known, labels = design(training), training.label.to_numpy()
-    ranked = np.array([labels[np.argsort(((known - row) ** 2).sum(axis=1), kind="stable")[:29]] for row in design(test)])
+    nearest = [np.argsort(((known - row) ** 2).sum(axis=1), kind="stable")[:29] for row in design(test)]
+    ranked = labels[np.array(nearest)]
     return {k: confusion(test.label, ranked[:, :k].mean(axis=1) > 0.5) for k in range(1, ranked.shape[1] + 1)}
 
 

@@ -13,7 +13,8 @@ from barloom.sources.tables import SCHEMAS
 def arrow_table(schema: str, rows: Sequence[Sequence | Mapping]) -> pa.Table:
     """Rows as tuples or dicts. ``schema`` is a schema string or the name of an input table."""
     fields = arrow_schema(SCHEMAS.get(schema, schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence | Mapping]) -> DataFrame:

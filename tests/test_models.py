@@ -68,7 +68,8 @@ def test_block_training_finds_the_minimum_even_if_blocks_hold_one_class(spark, s
     for model in models:
         own = pd.DataFrame([row[2:5] for row in rows if row[0] == model["ticker"]], columns=["a", "b", "label"])
         assert model["train_rows"] == len(own)
-        assert model["objective"] == pytest.approx(plain.objective(own, np.array([*model["weights"].values()])), rel=1e-12)
+        weights = np.array([*model["weights"].values()])
+        assert model["objective"] == pytest.approx(plain.objective(own, weights), rel=1e-12)
         assert model["objective"] == pytest.approx(plain.objective(own, plain.logistic_weights(own)), rel=1e-8)
 
 

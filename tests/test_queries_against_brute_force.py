@@ -1,7 +1,7 @@
 """The queries that SQL cannot state, against plain NumPy on the features that SQL gives."""
 
-import math
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -68,13 +68,57 @@ def test_logistic_penalty_sweep(run, sql):
     assert_same_rows(actual, expected, tolerance=1e-7)
 
 
+def test_feature_ablation(run, sql):
+    patterns = {
+        "nothing": "^$",
+        "measures": "^adj_[a-z]+$",
+        "return": "pct_chg",
+        "sma": "^sma",
+        "macd": "^ewm|^macd",
+        "bollinger_bands": "^bb",
+        "stochastic_oscillator": "^k_",
+        "rsi": "^rsi",
+        "market": "^spy|^vix|^dtb",
+    }
+    expected = []
+    for ticker, rows in plain.tickers(sql.result("watchlist_split")):
+        for name, pattern in patterns.items() if plain.two_classes(rows[~rows.is_test]) else ():
+            rest = rows.drop(columns=rows.filter(regex=pattern).columns)
+            counts = plain.logistic_counts(rest[rest.is_test], plain.logistic_weights(rest[~rest.is_test]))
+            expected.append({"ticker": ticker, "left_out": name} | scored(counts))
+    assert_same_rows(run(watchlist.feature_ablation), expected)
+
+
+def test_forecast_backtest(run, sql):
+    prices = sql.result("padded_closes").to_pandas().set_index(["ticker", "date"]).price.to_dict()
+    expected = []
+    for ticker, rows in plain.tickers(sql.result("watchlist_features")):
+        training, test = plain.by_time(plain.next_day(rows))
+        if not plain.two_classes(training):
+            continue
+        held = plain.probabilities(test, plain.logistic_weights(training)) > 0.5
+        closes = [prices[ticker, day] for day in rows.date.iloc[len(training) :]]
+        ratios = np.array([after / before if min(before, after) > 0 else 1 for before, after in pairwise(closes)])
+        wealth = np.cumprod([1, *np.where(held, ratios, 1)])
+        expected.append(
+            {
+                "ticker": ticker,
+                "days": len(test),
+                "days_held": held.sum(),
+                "entries": sum(now and not before for before, now in pairwise([False, *held])),
+                "strategy_return": wealth[-1] - 1,
+                "holding_return": ratios.prod() - 1,
+                "max_drawdown": (1 - wealth / np.maximum.accumulate(wealth)).max(),
+            }
+        )
+    assert_same_rows(run(watchlist.forecast_backtest), expected)
+
+
 def test_next_day_evaluation(run, sql):
     expected = []
     for ticker, rows in plain.tickers(sql.result("watchlist_features")):
-        labelled = plain.next_day(rows)
-        cut = len(labelled) - math.ceil(2 * len(labelled) / 5)
-        if len(labelled):
-            expected += plain.evaluate(ticker, labelled.iloc[:cut], labelled.iloc[cut:], fixed_k=5)
+        if len(rows) > 1:
+            expected += plain.evaluate(ticker, *plain.by_time(plain.next_day(rows)), fixed_k=5)
     assert_same_rows(run(watchlist.next_day_evaluation), expected)
 
 

@@ -17,21 +17,21 @@ from tests.frames import frame
 RESULTS = "model STRING, ticker STRING, tn LONG, fp LONG, fn LONG, tp LONG"
 
 # Confusion counts (tn, fp, fn, tp) and their known AUC, F1, accuracy, precision, recall, KS statistic and p-value.
-KNOWN_RECORDS = {
-    (692, 157, 129, 817): [0.8393564621, 0.8510416667, 84.0668523677, 83.8809034908, 86.3636363636, 0.0155988858, 0.9811722572],
-    (693, 200, 150, 752): [0.8048693584, 0.8112189860, 80.5013927577, 78.9915966387, 83.3702882483, 0.0278551532, 0.4892861839],
-    (152, 13, 23, 158): [0.8970701490, 0.8977272727, 89.5953757225, 92.3976608187, 87.2928176796, 0.0289017341, 0.9987517850],
-    (152, 21, 15, 158): [0.8959537572, 0.8977272727, 89.5953757225, 88.2681564246, 91.3294797688, 0.0173410405, 0.9999999996],
-    (121, 30, 13, 182): [0.8673289183, 0.8943488943, 87.5722543353, 85.8490566038, 93.3333333333, 0.0491329480, 0.7985843867],
-    (128, 21, 21, 176): [0.8762307090, 0.8934010152, 87.8612716763, 89.3401015228, 89.3401015228, 0.0, 1.0],
-}
+KNOWN_RECORDS = """
+692 157 129 817  0.8393564621 0.8510416667 84.0668523677 83.8809034908 86.3636363636 0.0155988858 0.9811722572
+693 200 150 752  0.8048693584 0.8112189860 80.5013927577 78.9915966387 83.3702882483 0.0278551532 0.4892861839
+152  13  23 158  0.8970701490 0.8977272727 89.5953757225 92.3976608187 87.2928176796 0.0289017341 0.9987517850
+152  21  15 158  0.8959537572 0.8977272727 89.5953757225 88.2681564246 91.3294797688 0.0173410405 0.9999999996
+121  30  13 182  0.8673289183 0.8943488943 87.5722543353 85.8490566038 93.3333333333 0.0491329480 0.7985843867
+128  21  21 176  0.8762307090 0.8934010152 87.8612716763 89.3401015228 89.3401015228 0.0000000000 1.0000000000
+"""
 
 
 def test_known_records(spark):
-    counts = frame(spark, RESULTS, [("m", str(cells), *cells) for cells in KNOWN_RECORDS])
-    records = {row["ticker"]: row for row in rows_of(metrics.performance_records(counts))}
-    for cells, expected in KNOWN_RECORDS.items():
-        assert close([records[str(cells)][name] for name in plain.RECORD_FIELDS[3:]], expected)
+    cases = [line.split() for line in KNOWN_RECORDS.strip().splitlines()]
+    counts = frame(spark, RESULTS, [("m", str(number), *map(int, case[:4])) for number, case in enumerate(cases)])
+    for record in rows_of(metrics.performance_records(counts)):
+        assert close([record[name] for name in plain.SCORES], [*map(float, cases[int(record["ticker"])][4:])])
 
 
 def test_missing_counts_give_an_empty_record(spark):
@@ -63,7 +63,8 @@ def test_ranks_compare_exact_fractions_across_slices(spark, many_partitions):
         return (-f1, auc is None, -(auc or Fraction()), result[1], result[0])
 
     in_order = [*sorted(results, key=merit), ("model 0", "A", None, None, None, None)]
-    ranked = sorted(rows_of(ranking.rank_results(frame(spark, RESULTS, in_order[::-1]))), key=lambda row: row["model_rank_overall"])
+    ranked = rows_of(ranking.rank_results(frame(spark, RESULTS, in_order[::-1])))
+    ranked.sort(key=lambda row: row["model_rank_overall"])
     assert [(row["model"], row["ticker"]) for row in ranked] == [result[:2] for result in in_order]
     assert [row["model_rank_overall"] for row in ranked] == list(range(1, len(ranked) + 1))
     for model in ("model 0", "model 1", "model 2"):

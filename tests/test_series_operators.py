@@ -103,7 +103,8 @@ def test_a_market_value_from_a_day_without_a_bar_is_never_used(spark):
 
 def test_the_shuffled_split_is_exact_and_depends_only_on_its_seed(spark):
     def held_out(rows, **options) -> set:
-        return {(row["ticker"], row["date"]) for row in rows_of(splits.shuffled_split(rows, **options)) if row["is_test"]}
+        split = rows_of(splits.shuffled_split(rows, **options))
+        return {(row["ticker"], row["date"]) for row in split if row["is_test"]}
 
     bars = panel(spark, A=[0] * 4486, B=[0] * 863, C=[0], D=[0] * 35)
     test = held_out(bars)

@@ -12,7 +12,7 @@ from barloom.plans import transfers
 from barloom.sources import folders, lists, reports, tables, ticker_files
 from barloom.sources.keyed_table import KeyedTable
 from tests.awkward_data import AWKWARD_NAMES, HEADER
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import rows_of
 from tests.frames import frame
 
 
@@ -22,7 +22,8 @@ def tuples(rows) -> list[tuple]:
 
 def test_a_watch_list_keeps_its_spelling(spark, tmp_path):
     (tmp_path / "list.csv").write_bytes(b'Ticker\r\nAB \r\nab\r\nNA\r\n"A,""B"\r\n')
-    assert set(tuples(lists.read_watchlist(spark, str(tmp_path / "list.csv")))) == {("AB ",), ("ab",), ("NA",), ('A,"B',)}
+    watchlist = lists.read_watchlist(spark, str(tmp_path / "list.csv"))
+    assert set(tuples(watchlist)) == {("AB ",), ("ab",), ("NA",), ('A,"B',)}
 
 
 def test_a_listing_is_read_by_its_header(spark, tmp_path):
@@ -51,7 +52,14 @@ def test_every_file_in_a_folder_is_read_once(spark, tmp_path):
 
 
 def test_each_line_gives_a_bar_or_a_reason(spark):
-    lines = [",volume,low,high,close,open", "2016-01-04,9,9,9,9,9", "", "2016-01-04,1e2,N/A,,-.5,1d", "2016-01-04,1", "x,,,,,"]
+    lines = [
+        ",volume,low,high,close,open",
+        "2016-01-04,9,9,9,9,9",
+        "",
+        "2016-01-04,1e2,N/A,,-.5,1d",
+        "2016-01-04,1",
+        "x,,,,,",
+    ]
     files = frame(spark, "ticker_files", [("A.B.csv", "\r\n".join(lines)), ("C.csv", "{"), ("D.CSV", HEADER)])
     assert tuples(ticker_files.parse_bars(files)) == [("A.B", date(2016, 1, 4), None, None, None, -0.5, 100)]
     assert tuples(ticker_files.parse_rejects(files)) == [
@@ -72,7 +80,8 @@ def test_exported_files_load_back_unchanged(spark, data_dir, sql, tmp_path):
     transfers.export_files(downloads, str(folder), skipped)
 
     unnameable = {"", "A/B", "TAB\t", "L" * 201}
-    assert {row["ticker"] for row in rows_of(reports.read_report(spark, skipped, downloads[["ticker"]].schema))} == unnameable
+    reported = reports.read_report(spark, skipped, downloads.select("ticker").schema)
+    assert {ticker for (ticker,) in tuples(reported)} == unnameable
     loaded = transfers.load_files(folders.read_files(spark, str(folder)), f"{tmp_path}/loaded")
     expected = sql.result("current_bars").drop_columns("fetched_at").rename_columns(loaded.columns)
     assert set(tuples(loaded)) == {row for row in tuples(expected) if row[0] not in unnameable}
@@ -87,7 +96,7 @@ def test_a_report_replaces_the_last_and_reads_back_in_order(spark, tmp_path, man
     reports.write_report(records.limit(1), path)
     reports.write_report(records.orderBy("n"), path)
 
-    parts = [list(csv.reader(part.read_text(encoding="utf-8").splitlines())) for part in sorted(Path(path).glob("part-*"))]
+    parts = [list(csv.reader(part.read_text(encoding="utf-8").splitlines())) for part in sorted(Path(path).iterdir())]
     assert len(parts) > 1
     assert parts[0][:2] == [["n", "ticker", "Confusion_Matrix", "F1"], ["0", 'A,"B', "[[0,1]]", "0.0"]]
     assert parts[-1][-1] == ["99", "", "", ""]

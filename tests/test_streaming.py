@@ -155,7 +155,8 @@ def test_online_models_score_before_they_learn(spark, feed):
     assert {row["probability"] for row in first} == {0.5}
     feed.forget_last_commit()
     (model,) = rows_of(online.online_models(spark, feed.state).read())
-    late, *scores = sorted(feed.deliver(live, pa.concat_tables([bars[:1], bars[390:]])), key=lambda row: row["bar_time"])
+    late_repeated_and_new = pa.concat_tables([bars[:1], bars[390:]])
+    late, *scores = sorted(feed.deliver(live, late_repeated_and_new), key=lambda row: row["bar_time"])
 
     assert (late["late"], late["price_rise"]) == (True, None)
     assert_same_rows(scores[:399], first)
