@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import total
@@ -53,6 +53,16 @@ def model_terms(models: DataFrame) -> DataFrame:
     return models.select(*others, "weights.*").unpivot(others, None, "term", "weight")
 
 
+def save_models(models: DataFrame, path: str) -> None:
+    """Write a model table to a new folder. Earlier models stay where they are, for whoever still scores with them."""
+    models.write.parquet(path)
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """A saved model table. Its feature names come from the files, so it cannot be applied to the wrong columns."""
+    return spark.read.parquet(path)
+
+
 def score_logistic(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Add ``probability`` and ``prediction`` from each row's model, or NULLs if it has none.
 
@@ -61,7 +71,7 @@ def score_logistic(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("t
     features = [quoted(term) for term in models.schema["weights"].dataType.names if term != INTERCEPT]
     margin = total([f"weights.{INTERCEPT}", *(f"weights.{feature} * {feature}" for feature in features)])
     matched = rows.join(models.select(*keys, "weights"), list(keys), "left")
-    return _decide(with_columns(matched, {"margin": margin}).drop("weights"))
+    return decide(with_columns(matched, {"margin": margin}).drop("weights"))
 
 
 def predict_test_rows(split: DataFrame, spec: ModelSpec, c: float = newton.DEFAULT_C) -> DataFrame:
@@ -76,7 +86,7 @@ def predict_test_rows(split: DataFrame, spec: ModelSpec, c: float = newton.DEFAU
         return {order: test.order, spec.label: test.labels, "margin": newton.margins(test.features, coefficients)}
 
     returns = f"{field_list(split, order, spec.label)}, margin DOUBLE"
-    return _decide(map_series(split, [*spec.columns, "is_test"], fit_and_predict, returns, spec.series))
+    return decide(map_series(split, [*spec.columns, "is_test"], fit_and_predict, returns, spec.series))
 
 
 def penalty_sweep(split: DataFrame, spec: ModelSpec, strengths: Sequence[float]) -> DataFrame:
@@ -131,7 +141,8 @@ def walk_forward(rows: DataFrame, spec: ModelSpec, period: str, c: float = newto
     return _count_test_results(map_series(rows, [*spec.columns, period], retrain, returns, spec.series))
 
 
-def _decide(rows: DataFrame) -> DataFrame:
+def decide(rows: DataFrame) -> DataFrame:
+    """Replace each row's ``margin``, the log odds of a rise, by its ``probability`` and ``prediction``."""
     return with_columns(rows, {"probability": PROBABILITY, "prediction": PREDICTION}).drop("margin")
 
 

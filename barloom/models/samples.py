@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from barloom.operators.series import DAILY, Series
 
@@ -61,6 +62,6 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
 
 
-def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

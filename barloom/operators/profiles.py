@@ -58,27 +58,31 @@ def approximate_quantiles(
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` for every pair of complete ``columns``, over all ``n`` rows.
 
-    One matrix product per Arrow batch gives the centred moments of all pairs, and Spark pools
-    the batches. A constant column has NULL correlations.
+    Matrix products give each task's centred moments for all pairs at once, and Spark pools the tasks.
+    A constant column has NULL correlations.
     """
     names = sorted(columns)
     first, second = np.triu_indices(len(names), k=1)
 
-    def batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin, count, sums, products = None, 0, 0.0, 0.0
         for batch in batches:
             values = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
-            # Measured from the first row, a constant column has exactly its value as mean and no spread.
-            mean = values[0] + (values - values[0]).mean(axis=0)
-            products = (values - mean).T @ (values - mean)
+            # Measured from the first row, a high level cannot swamp the spread, and a constant has exactly none.
+            origin = values[0] if origin is None else origin
+            offsets = values - origin
+            count, sums, products = count + len(values), sums + offsets.sum(axis=0), products + offsets.T @ offsets
+        if count:
+            mean, centred = origin + sums / count, products - np.outer(sums, sums) / count
             yield pa.record_batch(
                 {
                     "pair": np.arange(len(first)),
-                    "n": np.full(len(first), len(values)),
+                    "n": np.full(len(first), count),
                     "a": mean[first],
                     "b": mean[second],
-                    "aa": products[first, first],
-                    "bb": products[second, second],
-                    "ab": products[first, second],
+                    "aa": centred[first, first],
+                    "bb": centred[second, second],
+                    "ab": centred[first, second],
                 }
             )
 
@@ -89,7 +93,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     coefficient = f"try_divide({pooled('a', 'b')}, sqrt({pooled('a', 'a')}) * sqrt({pooled('b', 'b')}))"
     found = (
         rows.selectExpr(*map(quoted, names))
-        .mapInArrow(batch_moments, "pair LONG, n LONG, a DOUBLE, b DOUBLE, aa DOUBLE, bb DOUBLE, ab DOUBLE")
+        .mapInArrow(task_moments, "pair LONG, n LONG, a DOUBLE, b DOUBLE, aa DOUBLE, bb DOUBLE, ab DOUBLE")
         .selectExpr(
             "*", *(f"sum(n * {x}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair) AS mean_{x}" for x in "ab")
         )

@@ -26,15 +26,19 @@ def cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_sums(sliced: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, str]) -> DataFrame:
+def running_sums(
+    sliced: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, str], *, inclusive: bool = True
+) -> DataFrame:
     """Sum ``values``, a mapping of name to SQL, along ``order`` within each key.
 
-    Adds ``<name>``, the sum up to and including the row, and ``<name>_total``, the sum over the key.
+    Adds ``<name>``, the sum up to the row (with it, if ``inclusive``), and ``<name>_total``, the sum over
+    the key. Any ``SLICE`` column will do that never falls along ``order``.
     """
     slices_of_key = Window.partitionBy(*keys).orderBy(SLICE)
     earlier_slices = slices_of_key.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices_of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slice_so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last_row = 0 if inclusive else -1
+    slice_so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
 
     sums = {name: F.sum(F.expr(value)) for name, value in values.items()}
     summary = (
@@ -47,7 +51,7 @@ def running_sums(sliced: DataFrame, keys: Sequence[str], order: Order, values: M
     return (
         sliced.withColumns({name: value.over(slice_so_far) for name, value in sums.items()})
         .join(summary.hint("merge"), [*keys, SLICE])
-        .withColumns({name: F.expr(f"{name} + coalesce(_{name}_before, 0)") for name in sums})
+        .withColumns({name: F.expr(f"coalesce({name}, 0) + coalesce(_{name}_before, 0)") for name in sums})
         .drop(*(f"_{name}_before" for name in sums))
     )
 

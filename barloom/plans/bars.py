@@ -48,4 +48,4 @@ def watched_bars(downloads: DataFrame, watchlist: DataFrame, period: Period = ST
     If the list is small enough to broadcast, Spark moves this join down to the scan. If not, it
     stays above the aggregation, where no ticker is hot any more.
     """
-    return current_bars(period.select(downloads)).join(watchlist, "ticker", "left_semi")
+    return current_bars(period.select(downloads)).join(watchlist.select("ticker").distinct(), "ticker", "left_semi")

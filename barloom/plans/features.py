@@ -85,7 +85,9 @@ def feature_table(bars: DataFrame, market: DataFrame, features: FeatureSet) -> D
         *(family(features.price, DAILY) for family in FAMILIES),
     )
     filled = forward_fill(attach_market(derived, market), features.names)
-    return drop_incomplete(filled, features.names).select(*DAILY.row_key, *features.names, LABEL)
+    # Exponential means exist from the first price on. Not testing them lets Spark prune them when they go unused.
+    may_be_missing = [name for name in features.names if name not in FAMILY_COLUMNS["macd"]]
+    return drop_incomplete(filled, may_be_missing).select(*DAILY.row_key, *features.names, LABEL)
 
 
 def watched_features(

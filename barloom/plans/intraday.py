@@ -11,7 +11,7 @@ from barloom.operators.long_series import CHUNK_ROWS, over_chunks
 from barloom.operators.series import INTRADAY, Series
 
 ROLLING_FAMILIES = (indicators.sma, indicators.bollinger_bands, indicators.stochastic_oscillator, indicators.rsi)
-EXPONENTIAL_COLUMNS = (*(f"ewm_{span}" for span in indicators.EWM_SPANS), "macd")
+EXPONENTIAL_COLUMNS = indicators.FAMILY_COLUMNS["macd"]
 ROLLING_COLUMNS = tuple(name for name in indicators.INDICATORS if name not in EXPONENTIAL_COLUMNS)
 
 NEXT_BAR_FEATURES = ("macd", "k_indicator", "k_crossover", "rsi")

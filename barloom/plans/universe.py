@@ -27,7 +27,7 @@ def symbol_listings(listings: DataFrame) -> DataFrame:
 
 def listed_files(files: DataFrame, listings: DataFrame) -> DataFrame:
     """The data files whose ``ticker`` is spelled exactly like a listed symbol, whatever they hold."""
-    return data_files(files).join(listings.selectExpr("symbol AS ticker"), "ticker", "left_semi")
+    return data_files(files).join(listings.selectExpr("symbol AS ticker").distinct(), "ticker", "left_semi")
 
 
 def listed_features(files: DataFrame, listings: DataFrame, market: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models.block_logistic import fit_pooled_logistic
-from barloom.models.logistic import model_terms
+from barloom.models.logistic import load_models, model_terms, save_models
 from barloom.operators import profiles
 from barloom.operators.ranking import rank_results
 from barloom.operators.splits import shuffled_split
 from barloom.plans import forecasts, studies, transfers, universe
 from barloom.plans.features import FILE_FEATURES, LABEL
 from barloom.queries.data_folder import DataFolder
-from barloom.sources.saved_models import model_store
 from barloom.workspace import materialize, new_work_folder
 
 
@@ -50,9 +49,9 @@ def pooled_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a next-day model per ticker, then forecast from its latest bar with the saved model."""
     features = materialize(DataFolder(spark, data_dir).universe_features())
-    models = model_store(spark, new_work_folder(spark, "forecasters"), FILE_FEATURES.names)
-    models.replace(forecasts.train_forecasters(features, FILE_FEATURES))
-    return forecasts.forecast_latest(features, models.read())
+    path = new_work_folder(spark, "forecasters")
+    save_models(forecasts.train_forecasters(features, FILE_FEATURES), path)
+    return forecasts.forecast_latest(features, load_models(spark, path))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

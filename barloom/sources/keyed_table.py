@@ -71,7 +71,8 @@ class KeyedTable:
         number = live[-1].last + 1 if live else 1
         parts = [self._numbered(rows, number)]
         if removing is not None:
-            parts.append(removing.select(*self.keys).selectExpr("*", "true AS _removed", f"{number}L AS _write"))
+            removed_keys = removing.select(*self.keys).distinct()
+            parts.append(removed_keys.selectExpr("*", "true AS _removed", f"{number}L AS _write"))
         merged = self._due_for_merging(live)
         outcome = _union([*parts, *map(self._read_segment, merged)])
         if merged or self.version:

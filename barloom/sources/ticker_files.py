@@ -27,38 +27,30 @@ _LINE_END = r"r'\r?\n'"
 
 
 def data_files(files: DataFrame) -> DataFrame:
-    """The files named ``<ticker>.csv``, with their ``ticker``."""
+    """The files named ``<ticker>.csv``, with their ``ticker``.
+
+    Files that have been through here are returned as they are, which keeps any partitioning by ticker.
+    """
+    if "ticker" in files.columns:
+        return files
     return with_columns(files, {"ticker": ticker_of_file("file_name")}).where("ticker IS NOT NULL")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per non-empty data line, or a single row with ``line_no`` 0 for a file that is rejected whole.
 
-    A row has the columns of a bar, or else the ``reason`` why it is none. The only shuffle is that of
-    the files, and it leaves the rows partitioned and sorted as window operators need them.
+    A row has the columns of a bar, or else the ``reason`` why it is none.
     """
-    date = parse_date("fields[0]")
-    lines = with_columns_once(_data_lines(files), {"fields": "split(line, ',')"})
-    values = with_columns(
-        lines,
-        {
-            "complete": "size(fields) = width",
-            "date": f"IF(size(fields) = width, {date}, NULL)",
-            **{measure: parse_number(f"get(fields, {measure}_at)") for measure in MEASURES},
-        },
-    )
-    reason = """CASE
-        WHEN file_fault IS NOT NULL THEN file_fault
-        WHEN NOT complete THEN 'field_count'
-        WHEN date IS NULL THEN 'bad_date'
-        WHEN date = lead(date) OVER (PARTITION BY ticker ORDER BY date, line_no) THEN 'superseded'
-    END"""
-    return with_columns(values, {"reason": reason}).select(*BAR_COLUMNS, *REJECT_COLUMNS)
+    # A file without a ticker goes by its name, so that such files do not all meet in one task.
+    return _parse(with_columns(files, {"ticker": f"coalesce({ticker_of_file('file_name')}, file_name)"}))
 
 
 def parse_bars(files: DataFrame) -> DataFrame:
-    """One row per ticker and date. A measure that is not a finite number is NULL."""
-    return parse_files(files).where("reason IS NULL").select(*BAR_COLUMNS)
+    """One row per ticker and date. A measure that is not a finite number is NULL.
+
+    The only shuffle is that of the files. It leaves the bars partitioned and sorted as window operators need them.
+    """
+    return _parse(data_files(files)).where("reason IS NULL").select(*BAR_COLUMNS)
 
 
 def parse_rejects(files: DataFrame) -> DataFrame:
@@ -87,14 +79,26 @@ def format_files(bars: DataFrame) -> DataFrame:
     return files.selectExpr(f"{file_of_ticker('ticker')} AS file_name", "content")
 
 
+def _parse(files: DataFrame) -> DataFrame:
+    lines = with_columns_once(_data_lines(spread(files, "ticker")), {"fields": "split(line, ',')"})
+    values = {
+        "complete": "size(fields) = width",
+        "date": f"IF(size(fields) = width, {parse_date('fields[0]')}, NULL)",
+        **{measure: parse_number(f"get(fields, {measure}_at)") for measure in MEASURES},
+    }
+    reason = """CASE
+        WHEN file_fault IS NOT NULL THEN file_fault
+        WHEN NOT complete THEN 'field_count'
+        WHEN date IS NULL THEN 'bad_date'
+        WHEN date = lead(date) OVER (PARTITION BY ticker ORDER BY date, line_no) THEN 'superseded'
+    END"""
+    return with_columns(with_columns(lines, values), {"reason": reason}).select(*BAR_COLUMNS, *REJECT_COLUMNS)
+
+
 def _data_lines(files: DataFrame) -> DataFrame:
     """The rows of :func:`parse_files` as text, each with what its file's header says."""
-    # A file without a ticker is partitioned by its name, so that such files do not all meet in one task.
-    ticker = ticker_of_file("file_name")
-    keyed = spread(with_columns(files, {"ticker": f"coalesce({ticker}, file_name)"}), "ticker")
-
     first_line = r"substring_index(content, '\n', 1) || IF(contains(content, '\n'), '\n', '')"
-    headed = with_columns_once(keyed, {"header": f"split(split({first_line}, {_LINE_END})[0], ',')"})
+    headed = with_columns_once(files, {"header": f"split(split({first_line}, {_LINE_END})[0], ',')"})
     names = "slice(header, 2, size(header))"
     once_each = " AND ".join(f"size(array_remove({names}, '{measure}')) = size(header) - 2" for measure in MEASURES)
     layout = {

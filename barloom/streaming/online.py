@@ -1,24 +1,28 @@
 """Next-bar logistic models that learn from a stream of intraday bars.
 
-Every bar is scored before it is learned from: a batch is scored with the models as the batch before
-left them, and then each ticker's model takes one Newton step on the whole batch. Because the step
-needs only sums, a busy ticker is spread over the cluster like any other.
+Every bar is scored by a model that has learned from all its ticker's earlier bars, and from none
+since. That model is one Newton step away from the model at the start of the batch, and the step
+needs only running sums of gradient and curvature. So the bars need not be visited one after
+another, and a busy ticker is spread over the cluster like any other.
 """
 
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import total
 from barloom.functions.sql import double, named, with_columns
-from barloom.models.logistic import PREDICTION, PROBABILITY
+from barloom.models.logistic import PROBABILITY, decide
+from barloom.models.samples import as_lists, as_matrix
 from barloom.operators import indicators
+from barloom.operators.distribution import broadcast_if_small
 from barloom.operators.long_series import over_chunks
 from barloom.operators.ranking import top_rows_by_key
 from barloom.operators.series import INTRADAY, Series
+from barloom.operators.slices import SLICE, running_sums
 from barloom.plans.intraday import distinct_closes
 from barloom.sources.keyed_table import KeyedTable
 from barloom.streaming.live_table import LiveTable, for_each_batch
@@ -30,6 +34,17 @@ FEATURES = {"k_indicator": "k_indicator - 0.5D", "k_crossover": "k_crossover", "
 _TERMS = (*FEATURES, "1D")
 _LOOKBACK = indicators.STOCHASTIC_LENGTH + indicators.STOCHASTIC_SIGNAL_LENGTH
 
+# What one bar teaches. Its curvature is taken at the upper bound of 1/4, so that a step cannot overshoot.
+_LESSON = {
+    "new_bars": "taught",
+    **{f"gradient_{i}": f"error * {term}" for i, term in enumerate(_TERMS)},
+    **{
+        f"curvature_{i}_{j}": f"taught * {_TERMS[i]} * {_TERMS[j]} / 4"
+        for i, j in combinations_with_replacement(range(len(_TERMS)), 2)
+    },
+}
+_MARGIN = total(f"coefficients[{i}] * {term}" for i, term in enumerate(_TERMS))
+
 _UNTRAINED = {
     "learned_bars": "0L",
     "coefficients": f"array_repeat(0D, {len(_TERMS)})",
@@ -67,15 +82,16 @@ def live_online_scores(intraday_bars: DataFrame, state_dir: str) -> LiveTable:
         stored = batch.select("ticker").distinct().join(models.read(), "ticker", "left")
         or_untrained = {name: f"coalesce({name}, {initial})" for name, initial in _UNTRAINED.items()}
         current = materialize(with_columns(stored, or_untrained))
-        scored = materialize(_score(distinct_closes(batch), current))
-        scores.upsert(scored.where("is_new"))
-        models.upsert(_learn(scored.where("NOT late"), current))
+        current = broadcast_if_small(current, current.count(), row_bytes=1024)
+        bars = materialize(_describe(distinct_closes(batch), current))
+        scores.upsert(_score(bars.where("is_new"), current))
+        models.upsert(_learn(bars.where("NOT late"), current))
 
     return LiveTable(for_each_batch(intraday_bars, state_dir, score_then_learn), scores.read)
 
 
-def _score(closes: DataFrame, models: DataFrame) -> DataFrame:
-    """Score new bars, after leading each ticker's in with the recent bars that its model remembers."""
+def _describe(closes: DataFrame, models: DataFrame) -> DataFrame:
+    """The new bars, led in by those that the models remember, with features, outcome and the models' ``error``."""
     arrivals = closes.join(models.selectExpr("ticker", "array_max(recent.bar_time) AS newest"), "ticker").selectExpr(
         *closes.columns, "coalesce(bar_time <= newest, false) AS late", "true AS is_new"
     )
@@ -93,40 +109,44 @@ def _score(closes: DataFrame, models: DataFrame) -> DataFrame:
     described = over_chunks(
         arrivals.unionByName(remembered), "close", describe, _LOOKBACK, scaled=False, series=on_time_apart
     )
-    margin = total(f"coefficients[{place}] * {term}" for place, term in enumerate(_TERMS))
-    matched = described.join(models.select("ticker", "learned_bars", "coefficients"), "ticker")
-    decided = with_columns(matched, {"margin": margin}).drop("coefficients")
-    return with_columns(decided, {"probability": PROBABILITY, "prediction": PREDICTION})
+    matched = with_columns(described.join(models.select("ticker", "coefficients"), "ticker"), {"margin": _MARGIN})
+    feedback = {"taught": "int(price_rise IS NOT NULL)", "error": f"coalesce({PROBABILITY} - price_rise, 0D)"}
+    return matched.select(*arrivals.columns, *FEATURES, "price_rise", *named(feedback))
 
 
-def _learn(scored: DataFrame, models: DataFrame) -> DataFrame:
-    """One step per model. A bar's curvature is taken at its upper bound of 1/4, so the step cannot overshoot."""
+def _score(bars: DataFrame, models: DataFrame) -> DataFrame:
+    """Score each bar with its model as taught by the batch's earlier bars."""
+    days = with_columns(bars, {SLICE: "date(bar_time)"})
+    taught = _teach(running_sums(days, ["ticker"], ["bar_time"], _LESSON, inclusive=False), models)
+    return decide(with_columns(taught, {"margin": _MARGIN}))
 
-    def summed(terms: list[str]) -> str:
-        return "array({})".format(", ".join(f"sum(IF(price_rise IS NULL, 0D, {term}))" for term in terms))
 
-    lessons = {
-        "new_bars": "count(price_rise)",
-        "gradient": summed([f"(probability - price_rise) * {term}" for term in _TERMS]),
-        "new_curvature": summed([f"{row} * {column} / 4" for row, column in product(_TERMS, repeat=2)]),
-    }
+def _learn(bars: DataFrame, models: DataFrame) -> DataFrame:
+    """The models as taught by the whole batch, each remembering its most recent bars."""
+    lessons = bars.groupBy("ticker").agg(*named({name: f"sum({value})" for name, value in _LESSON.items()}))
     recent = (
-        top_rows_by_key(scored, "ticker", [F.desc("bar_time")], _LOOKBACK)
+        top_rows_by_key(bars, "ticker", [F.desc("bar_time")], _LOOKBACK)
         .groupBy("ticker")
         .agg(*named({"recent": "sort_array(collect_list(struct(bar_time, close)))"}))
     )
-    taught = with_columns(
-        models.drop("recent").join(scored.groupBy("ticker").agg(*named(lessons)), "ticker").join(recent, "ticker"),
-        {
-            "learned_bars": "learned_bars + new_bars",
-            "curvature": "zip_with(curvature, new_curvature, (old, new) -> old + new)",
-        },
-    )
-    step = F.pandas_udf(_newton_steps, "ARRAY<DOUBLE>")
-    return taught.withColumn("coefficients", step("coefficients", "gradient", "curvature"))
+    return _teach(lessons.join(recent, "ticker"), models)
+
+
+def _teach(lessons: DataFrame, models: DataFrame) -> DataFrame:
+    """Add to each row of summed lessons its ticker's model, one Newton step on."""
+    places = range(len(_TERMS))
+    cells = (f"curvature_{min(cell)}_{max(cell)}" for cell in product(places, repeat=2))
+    updates = {
+        "learned_bars": "learned_bars + new_bars",
+        "gradient": f"array({', '.join(f'gradient_{i}' for i in places)})",
+        "curvature": f"array({', '.join(f'curvature[{i}] + {cell}' for i, cell in enumerate(cells))})",
+    }
+    updated = with_columns(lessons.join(models.drop("recent"), "ticker"), updates)
+    step = F.arrow_udf(_newton_steps, "ARRAY<DOUBLE>")
+    return updated.withColumn("coefficients", step("coefficients", "gradient", "curvature"))
 
 
-def _newton_steps(coefficients: pd.Series, gradient: pd.Series, curvature: pd.Series) -> pd.Series:
-    matrices = np.stack(curvature).reshape(-1, len(_TERMS), len(_TERMS))
-    moves = np.linalg.solve(matrices, np.stack(gradient)[..., None])[..., 0]
-    return pd.Series(list(np.stack(coefficients) - moves))
+def _newton_steps(coefficients: pa.Array, gradient: pa.Array, curvature: pa.Array) -> pa.Array:
+    matrices = as_matrix(curvature).reshape(-1, len(_TERMS), len(_TERMS))
+    moves = np.linalg.solve(matrices, as_matrix(gradient)[..., None])[..., 0]
+    return as_lists(as_matrix(coefficients) - moves)

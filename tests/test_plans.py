@@ -8,9 +8,10 @@ import pytest
 from barloom.operators.distribution import broadcast_if_small
 from barloom.queries.catalog import QUERIES
 from barloom.queries.data_folder import DataFolder
-from barloom.sources.ticker_files import parse_bars
 from barloom.workspace import shared_folder
 
+BARS_TWICE_AND_THE_LIST = ["ticker", "ticker, date", "ticker"]
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -21,15 +22,16 @@ def plan_of(capsys):
     return describe
 
 
-def shuffle_keys(plan: str) -> list[str]:
-    """The key columns of each hash shuffle that is not a reuse of another, from the top down."""
-    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", plan)]
+def ticker_shuffles(plan: str) -> list[str]:
+    """The key columns of each shuffle by ticker, from the top down."""
+    shuffles = re.findall(r"- Exchange hashpartitioning\((ticker.*), \d+\)", plan)
+    return [re.sub(r"#\d+L?", "", keys) for keys in shuffles]
 
 
 def test_features_stay_in_the_jvm_and_shuffle_bars_twice(spark, data_dir, plan_of, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(QUERIES["watchlist_features"](spark, data_dir))
-    assert [keys for keys in shuffle_keys(plan) if "ticker" in keys] == ["ticker", "ticker, date"]
+    assert ticker_shuffles(plan) == BARS_TWICE_AND_THE_LIST
     assert "partial_max_by" in plan
     assert "GreaterThanOrEqual(date,2000-01-01)" in plan
     assert not re.search("Python|Arrow|Pandas|SinglePartition|Cartesian|NestedLoop", plan)
@@ -37,7 +39,7 @@ def test_features_stay_in_the_jvm_and_shuffle_bars_twice(spark, data_dir, plan_o
 
 def test_training_adds_no_shuffle_of_the_features(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["logistic_predict"](spark, data_dir))
-    assert [keys for keys in shuffle_keys(plan) if "ticker" in keys] == ["ticker", "ticker, date"]
+    assert ticker_shuffles(plan) == BARS_TWICE_AND_THE_LIST
 
 
 def test_indicators_read_only_the_close(spark, data_dir, plan_of):
@@ -45,8 +47,12 @@ def test_indicators_read_only_the_close(spark, data_dir, plan_of):
     assert "ReadSchema: struct<ticker:string,date:date,adj_close:double,fetched_at:timestamp_ntz>" in plan
 
 
-def test_files_are_shuffled_once(spark, data_dir, plan_of):
-    assert shuffle_keys(plan_of(parse_bars(DataFolder(spark, data_dir).table("ticker_files")))) == ["ticker"]
+@pytest.mark.parametrize("threshold", ["10MB", -1], ids=["short lists", "long lists"])
+def test_matching_a_list_adds_no_shuffle_of_bars_or_files(spark, data_dir, plan_of, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    data = DataFolder(spark, data_dir)
+    assert ticker_shuffles(plan_of(data.watchlist_features())) == BARS_TWICE_AND_THE_LIST
+    assert ticker_shuffles(plan_of(data.universe_features())) == ["ticker", "ticker"]
 
 
 @pytest.mark.parametrize("name", ["long_series_returns", "long_series_macd"])

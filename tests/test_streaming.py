@@ -6,14 +6,14 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.models.logistic import fit_logistic
+from barloom.models.logistic import fit_logistic, load_models, save_models
 from barloom.plans.features import VENDOR_FEATURES
 from barloom.queries.data_folder import DataFolder
-from barloom.sources.saved_models import model_store
 from barloom.sources.tables import SCHEMAS, table_path
 from barloom.streaming import downloads, files, online, rollups, scoring
 from barloom.streaming.live_table import LiveTable, stream_parquet
@@ -135,37 +135,49 @@ def test_the_leaderboard_ranks_across_batches(spark, feed, data_dir, sql):
 
 def test_saved_models_score_each_row_once(spark, feed, sql, tmp_path):
     split = sql.result("watchlist_split")
-    models = model_store(spark, f"{tmp_path}/models", VENDOR_FEATURES.names)
-    models.replace(fit_logistic(spark.createDataFrame(split).where("NOT is_test"), VENDOR_FEATURES.same_day))
-    live = scoring.live_predictions(feed.stream(VENDOR_FEATURES.schema), models.read(), feed.state)
+    training = spark.createDataFrame(split).where("NOT is_test")
+    save_models(fit_logistic(training, VENDOR_FEATURES.same_day), f"{tmp_path}/models")
+    models = load_models(spark, f"{tmp_path}/models")
+    live = scoring.live_predictions(feed.stream(VENDOR_FEATURES.schema), models, feed.state)
     feed.deliver(live, split[:500])
     feed.forget_last_commit()
     expected = plain.only(plain.predictions(split), "ticker", "date", "probability", "prediction")
     assert_same_rows(feed.deliver(live, split[500:]), expected, tolerance=1e-7)
 
 
-def test_online_models_score_before_they_learn(spark, feed):
+def online_probabilities(closes: np.ndarray, batch_starts: set[int]) -> list[float]:
+    """The online model of one ticker, bar by bar."""
+    prices = pd.Series(closes)
+    k = (prices - prices.rolling(14).min()) / (prices.rolling(14).max() - prices.rolling(14).min())
+    rsi = prices.diff().clip(lower=0).rolling(14).sum() / prices.diff().abs().rolling(14).sum()
+    known = pd.DataFrame({"k": k - 0.5, "crossover": k - k.rolling(3).mean(), "rsi": rsi - 0.5}).shift().fillna(0)
+
+    weights, curvature, probabilities = np.zeros(4), np.eye(4), []
+    for bar, features in enumerate(known.assign(intercept=1.0).to_numpy()):
+        if bar in batch_starts:
+            start, gradient = weights, np.zeros(4)
+        probabilities.append(1 / (1 + np.exp(-features @ weights)))
+        if bar and not np.isnan(closes[bar] - closes[bar - 1]):
+            gradient += (1 / (1 + np.exp(-features @ start)) - (closes[bar] > closes[bar - 1])) * features
+            curvature += np.outer(features, features) / 4
+            weights = start - np.linalg.solve(curvature, gradient)
+    return probabilities
+
+
+def test_online_models_score_every_bar_before_they_learn_from_it(feed):
     # Prices that scatter around a fixed level tend to fall after a high, which a model can learn.
     closes = 50 + np.random.default_rng(9).normal(size=900)
+    closes[[200, 600]] = np.nan
     times = [datetime(2019, 1, 1) + timedelta(minutes=10 * number) for number in range(len(closes))]
     bars = arrow_table("intraday_bars", [{"ticker": "A", "bar_time": t, "close": c} for t, c in zip(times, closes)])
     live = online.live_online_scores(feed.stream("intraday_bars"), feed.state)
 
-    first = feed.deliver(live, bars[1:400])
-    assert {row["probability"] for row in first} == {0.5}
+    feed.deliver(live, bars[1:400])
     feed.forget_last_commit()
-    (model,) = rows_of(online.online_models(spark, feed.state).read())
     late_repeated_and_new = pa.concat_tables([bars[:1], bars[390:]])
     late, *scores = sorted(feed.deliver(live, late_repeated_and_new), key=lambda row: row["bar_time"])
 
     assert (late["late"], late["price_rise"]) == (True, None)
-    assert_same_rows(scores[:399], first)
-    second = scores[399:]
-    assert [row["price_rise"] for row in second] == (np.diff(closes)[399:] > 0).tolist()
-    assert {row["learned_bars"] for row in second} == {398}
-    assert np.mean([row["prediction"] == row["price_rise"] for row in second]) > 0.68
-
-    k = [(closes[end - 1] - closes[end - 14 : end].min()) / np.ptp(closes[end - 14 : end]) for end in (398, 399, 400)]
-    changes = np.diff(closes[385:400])
-    features = [k[-1] - 0.5, k[-1] - np.mean(k), changes.clip(0).sum() / np.abs(changes).sum() - 0.5, 1]
-    assert second[0]["probability"] == pytest.approx(1 / (1 + np.exp(-np.dot(features, model["coefficients"]))))
+    assert not any(row["late"] for row in scores)
+    assert [row["probability"] for row in scores] == pytest.approx(online_probabilities(closes[1:], {0, 399}))
+    assert np.mean([row["prediction"] == row["price_rise"] for row in scores]) > 0.68
