@@ -16,7 +16,7 @@ from barloom.plans.market import scaled_context
 from barloom.plans.universe import combine_listings
 from barloom.queries.catalog import QUERIES
 from barloom.session import build_session
-from barloom.sources.folders import read_files
+from barloom.sources.folders import read_files, require_folder
 from barloom.sources.lists import read_listing, read_watchlist
 from barloom.sources.tables import SCHEMAS, read_checked_table
 from barloom.streaming import downloads, files, online, rollups
@@ -96,6 +96,7 @@ def _merge(call: _Call) -> None:
 def _features(call: _Call) -> None:
     """Store the watch list's features from the stored bars, or refresh the tickers that a delivery touched."""
     spark, options = call.spark, call.options
+    require_folder(spark, options.bar_store)
     store, bars = stores.feature_store(spark, options.feature_store), stores.bar_store(spark, options.bar_store).read()
     inputs = (read_watchlist(spark, options.watchlist), call.market(), call.period)
     if options.delivery:
@@ -106,6 +107,7 @@ def _features(call: _Call) -> None:
 
 def _query(call: _Call) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
+    require_folder(call.spark, call.options.data)
     call.deliver(QUERIES[call.options.name](call.spark, call.options.data))
 
 
@@ -137,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(group, name: str, run: Callable, *paths: str, about: Callable | None = None) -> argparse.ArgumentParser:
-        summary = (about or run).__doc__.splitlines()[0]
+        summary = (about or run).__doc__.splitlines()[0].replace("``", "")
         command = group.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(run=run)
         for path in paths:

@@ -15,8 +15,7 @@ from barloom.operators.cleaning import forward_fill
 from barloom.operators.distribution import spread
 from barloom.operators.series import INTRADAY, Series
 
-# With its lead-in, a chunk stays within the 4,096 rows that Spark buffers for a window without a sorter.
-CHUNK_ROWS = 3_500
+CHUNK_ROWS = 8_192
 
 _DAY, _CHUNK = "_day", "_chunk"
 _DAY_FACTS = ("_rows_before", "_low", "_high", "_carried")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import named, with_columns
+from barloom.functions.sql import named, quoted, with_columns
 from barloom.models.comparison import compare_classifiers
 from barloom.models.logistic import fit_logistic, predict_test_rows, score_logistic, walk_forward
 from barloom.models.neighbours import DEFAULT_K
@@ -71,8 +71,7 @@ def train_forecasters(feature_rows: DataFrame, features: FeatureSet) -> DataFram
 
 def forecast_latest(feature_rows: DataFrame, models: DataFrame) -> DataFrame:
     """Forecast from each ticker's last row. ``train_rows`` counts the rows before it."""
-    marked = with_columns(
-        feature_rows, {"train_rows": f"count(*) {DAILY.whole} - 1", "is_last": f"date = max(date) {DAILY.whole}"}
-    )
-    forecasts = score_logistic(marked.where("is_last"), models)
+    last_row = {name: f"max_by({quoted(name)}, date)" for name in feature_rows.columns if name != "ticker"}
+    latest = feature_rows.groupBy("ticker").agg(*named({**last_row, "train_rows": "count(*) - 1"}))
+    forecasts = score_logistic(latest, models)
     return forecasts.select(*DAILY.row_key, "train_rows", "probability", "prediction")

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Ticker files are small. At the default cost per file, a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # A file stream looks up every file of a batch, by default in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams that drop repeats remember every row, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

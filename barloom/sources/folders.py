@@ -18,6 +18,8 @@ from barloom.errors import InputError
 from barloom.sources.tables import SCHEMAS
 
 DRAFTS_PREFIX = "_drafts-"
+# By default, a file stream ignores files that are a week older than the newest it has seen.
+ANY_AGE = "3650000d"
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -62,10 +64,15 @@ class Folder:
             system.delete_dir(f"{path}/{name}")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file in a folder. The content is read only if a later step uses it."""
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise an :class:`InputError` unless ``path`` exists."""
     if not Folder.at(spark, path).exists():
         raise InputError(f"The folder {path} does not exist.")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file in a folder. The content is read only if a later step uses it."""
+    require_folder(spark, path)
     files = _as_text(spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path))
     overlooked = read_overlooked_files(spark, path)
     return files if overlooked is None else files.unionByName(overlooked)
@@ -73,8 +80,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The files of a folder as they land, however old their time stamps. See :func:`read_overlooked_files`."""
+    require_folder(spark, path)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_text(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d").load(path))
+    return _as_text(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(path))
 
 
 def read_overlooked_files(spark: SparkSession, path: str, *, with_empty: bool = True) -> DataFrame | None:

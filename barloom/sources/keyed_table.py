@@ -28,7 +28,7 @@ class _Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows of ``schema`` under ``path``, in which newer rows replace older ones of the same ``keys``.
+    """Rows of ``schema`` under ``path``, in which newer rows replace older ones of the same non-NULL ``keys``.
 
     With a ``version``, the table holds one row per key: the one for which that SQL expression is
     greatest, whenever it was written. Without, a write replaces all rows of the keys it has.
@@ -48,7 +48,7 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     version: str | None = None
-    rewrite_below: int = 64 << 20
+    rewrite_below: int = 16 << 20
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
@@ -59,8 +59,9 @@ class KeyedTable:
         if not segments:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()})" for field in self._fields)
             return self.spark.range(0).selectExpr(*nulls).toDF(*self._fields.names)
-        rows = _union(segments) if matching is None else _union(segments).join(matching, matching.columns, "left_semi")
-        current = rows if len(segments) == 1 else self._settle(rows)
+        if matching is not None:
+            segments = [segment.join(matching, matching.columns, "left_semi") for segment in segments]
+        current = self._overlay(segments[0], _union(segments[1:])) if segments[1:] else segments[0]
         return current.where("NOT _removed").select(*self._fields.names)
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
@@ -114,7 +115,15 @@ class KeyedTable:
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self._fields.names).selectExpr("*", "false AS _removed", f"{number}L AS _write")
 
+    def _overlay(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        """Settle only the keys that ``newer`` has. While those are few, the bulk of the table is not shuffled."""
+        keys = list(self.keys)
+        touched = newer.select(*keys).distinct()
+        rivals = newer.unionByName(oldest.join(touched, keys, "left_semi")) if self.version else newer
+        return oldest.join(touched, keys, "left_anti").unionByName(self._settle(rivals))
+
     def _settle(self, rows: DataFrame) -> DataFrame:
+        """Keep the winning rows of each key."""
         if self.version:
             return latest_version(rows, self.keys, self.version)
         newest = f"max(_write) OVER (PARTITION BY {name_list(self.keys)}) AS _newest"

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barloom.sources.folders import ANY_AGE, require_folder
+
 FILES_PER_BATCH = 10_000
 
 
@@ -30,7 +32,8 @@ class LiveTable:
 
 def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that land anywhere below ``folder``, however old their time stamps."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "3650000d", "recursiveFileLookup": True}
+    require_folder(spark, folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE, "recursiveFileLookup": True}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

@@ -66,6 +66,24 @@ def test_the_query_command_writes_its_result(spark, data_dir, sql, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "result"), sql.result("align_market_series"))
 
 
+def test_the_upkeep_commands_store_bars_and_then_features(spark, inputs, sql, tmp_path):
+    paths = {name: inputs[name] for name in ("watchlist", "index_quotes", "rate_quotes")}
+    paths |= {"bar_store": f"{tmp_path}/bars", "feature_store": f"{tmp_path}/features"}
+    with pytest.raises(SystemExit, match="bars does not exist"):
+        command("features", **paths)
+    command("merge", daily_bars=inputs["daily_bars"], bar_store=paths["bar_store"])
+    command("features", **paths)
+    stored = stores.feature_store(spark, paths["feature_store"]).read()
+    assert_same_rows(stored.drop("refreshed"), sql.result("watchlist_features"))
+
+
+def test_the_stream_command_catches_up_and_stops(spark, inputs, sql, tmp_path):
+    paths = {name: inputs[name] for name in ("nyse_listing", "nasd_listing")}
+    paths |= {"landing": inputs["ticker_folder"], "state": tmp_path / "state", "output": tmp_path / "bars"}
+    command("stream", "files", "--once", **paths)
+    assert_same_rows(pq.read_table(paths["output"]), sql.result("listed_bars"))
+
+
 def test_a_stopped_universe_study_goes_on_where_it_was(spark, data_dir, leaderboard, tmp_path):
     data, state_dir, output_dir = DataFolder(spark, data_dir), f"{tmp_path}/state", f"{tmp_path}/output"
     arguments = (data.table("ticker_files"), data.listings(), data.market(), state_dir, output_dir)

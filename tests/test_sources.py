@@ -130,6 +130,7 @@ class TestKeyedTable:
         for delivery in ([("a", 2, 1.0), ("b", 1, 1.0)] * 2, [("a", 1, 9.0), ("b", 3, None)], [("b", 2, 5.0)]):
             table.upsert(frame(spark, self.SCHEMA, delivery))
         assert tuples(table.read()) == [("a", 2, 1.0), ("b", 3, None)]
+        assert tuples(table.read(matching=frame(spark, "id STRING", [("b",), ("z",)]))) == [("b", 3, None)]
 
     def test_a_write_replaces_all_rows_of_its_keys(self, spark, tmp_path, rewrite_below):
         table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ("id",), rewrite_below=rewrite_below)
