@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import InputError
-from barloom.plans import resumable, stores, studies, transfers
+from barloom.plans import forecasts, resumable, stores, studies, transfers
 from barloom.plans.bars import STUDY_PERIOD, Period
+from barloom.plans.features import FILE_FEATURES
 from barloom.plans.market import scaled_context
-from barloom.plans.universe import combine_listings
+from barloom.plans.universe import combine_listings, listed_features
 from barloom.queries.catalog import QUERIES
 from barloom.session import build_session
 from barloom.sources.folders import read_files, require_folder
@@ -78,6 +79,12 @@ def _universe(call: _Call) -> None:
     print(f"Trained {done.waves_trained} wave(s).", "Reports written." if done.published else "Run again to go on.")
 
 
+def _forecast(call: _Call) -> None:
+    """Train and save a next-day model for every listed ticker, and forecast from its latest bar."""
+    features = listed_features(read_files(call.spark, call.options.ticker_folder), call.listings(), call.market())
+    call.deliver(forecasts.train_and_forecast(features, FILE_FEATURES, call.options.models))
+
+
 def _load(call: _Call) -> None:
     """Load a folder of ticker files into a new table of bars, setting bad input aside."""
     transfers.load_files(read_files(call.spark, call.options.ticker_folder), call.options.output)
@@ -153,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     universe = add(commands, "universe", _universe, "ticker_folder", *_LISTINGS, *_MARKET, "state", "output")
     universe.add_argument("--waves", type=int, default=resumable.WAVES)
     universe.add_argument("--stop-after", type=int, metavar="WAVES")
+    add(commands, "forecast", _forecast, "ticker_folder", *_LISTINGS, *_MARKET, "models", "output")
     add(commands, "load", _load, "ticker_folder", "output")
     add(commands, "export", _export, "daily_bars", "ticker_folder", "skipped")
     add(commands, "merge", _merge, "daily_bars", "bar_store")

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from barloom.functions.sql import name_list, named, quoted, with_columns
 from barloom.models.neighbours import DEFAULT_K, nearest
 from barloom.models.samples import ModelSpec, as_lists, as_matrix
-from barloom.operators.grouped import arrow_schema, field_list, map_series
 from barloom.operators.distribution import broadcast_if_small
+from barloom.operators.grouped import arrow_schema, field_list, map_series
 from barloom.operators.ranking import top_rows_by_key
 from barloom.operators.series import Series
 from barloom.workspace import materialize
 
-# The largest per-key limit that Spark applies before the shuffle, by default.
-_SAMPLE_ROWS = 1000
+# A cell's new centres are placed from about this many of its rows. All its rows are then assigned to them.
+_SAMPLE_ROWS = 2048
 _KMEANS_ITERATIONS = 8
 
 
@@ -63,7 +63,10 @@ def approximate_neighbours(
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
-    """Keep ``k`` of any identical training vectors. No cell could part them, and no answer needs more."""
+    """Keep ``k`` of any identical training vectors. No cell could part them, and no answer needs more.
+
+    Every test row stays, and so starts out with ``position`` 1: the place of its cell among those it follows.
+    """
     grouped = with_columns(points, {"copies": "xxhash64(vector, IF(is_test, id, NULL))"})
     return top_rows_by_key(grouped, "copies", ["id"], k).drop("copies")
 
@@ -73,6 +76,7 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
     wanted_cells = f"count_if(NOT is_test) / {search.cell_rows}"
     layout = {
         "shards": f"ceil(count(*) / {search.shard_rows})",
+        "sample_share": f"{_SAMPLE_ROWS} / count_if(NOT is_test)",
         "branches": f"least({search.max_branches}, ceil(pow({wanted_cells}, 1 / {levels_left})))",
     }
     cells = broadcast_if_small(points.groupBy("cell").agg(*named(layout)), max_cells, row_bytes=64)
@@ -84,7 +88,7 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
         return {"branch": branch, "centre": as_lists(centres), "shards": pa.repeat(sample["shards"][0], len(centres))}
 
     centres = map_series(
-        top_rows_by_key(placed.where("NOT is_test"), "cell", ["lot"], _SAMPLE_ROWS),
+        placed.where("NOT is_test AND lot / pow(2, 64) + 0.5D <= sample_share"),
         ["vector", "branches", "shards"],
         cluster,
         "branch LONG, centre ARRAY<DOUBLE>, shards LONG",

@@ -1,8 +1,8 @@
 """Window operators for series too long for one task.
 
-Bars are shuffled by key and day, or by key and chunk, but never by key alone. What a row needs
-to know about the rest of its series comes from a summary with one row per day or chunk. It is
-merged in where the rows are already partitioned and sorted for it.
+Bars are shuffled by key and day, which is at most 86,400 one-second bars, or by key and chunk, but
+never by key alone. What a row needs to know about the rest of its series comes from a summary with
+one row per day or chunk. It is merged in where the rows are already partitioned and sorted for it.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,8 @@ from barloom.operators.series import INTRADAY, Series
 
 CHUNK_ROWS = 8_192
 
+ChunkOperator = Callable[[DataFrame, Series], DataFrame]
+
 _DAY, _CHUNK = "_day", "_chunk"
 _DAY_FACTS = ("_rows_before", "_low", "_high", "_carried")
 
@@ -46,7 +48,7 @@ def scaled_returns(bars: DataFrame, price: str, series: Series = INTRADAY) -> Da
 def over_chunks(
     bars: DataFrame,
     price: str,
-    operator: Callable[[DataFrame, Series], DataFrame],
+    operator: ChunkOperator,
     lookback: int,
     *,
     scaled: bool = True,
@@ -72,13 +74,19 @@ def over_chunks(
         },
     ).drop(_DAY, "_row_of_day", *_DAY_FACTS)
 
-    own_chunk, last_chunk = f"_position DIV {chunk_rows:d}", f"(_position + {lookback:d}) DIV {chunk_rows:d}"
-    chunks = Series((*series.keys, _CHUNK), series.order)
-    overlapping = with_columns(placed, {_CHUNK: f"explode(sequence({own_chunk}, {last_chunk}))"})
-    result = operator(spread(overlapping, *chunks.keys), chunks).where(f"{_CHUNK} = {own_chunk}")
-    if carry:
-        result = _carry_through_gaps(result, price, carry, series)
-    return result.drop(_CHUNK, "_position")
+    # To carry values in, the lead-in's last row needs a full look back of its own.
+    lead_in = lookback + 1 if carry else lookback
+    memberships = f"sequence(_position DIV {chunk_rows:d}, (_position + {lead_in:d}) DIV {chunk_rows:d})"
+    chunks = _chunks_of(series)
+    overlapping = spread(with_columns(placed, {_CHUNK: f"explode({memberships})"}), *chunks.keys)
+    # From here on, positions count from the start of the chunk and are negative in its lead-in.
+    overlapping = with_columns(overlapping, {"_position": f"_position - {_CHUNK} * {chunk_rows:d}"})
+    result = _carrying(overlapping, operator, price, carry, series) if carry else operator(overlapping, chunks)
+    return result.where("_position >= 0").drop(_CHUNK, "_position")
+
+
+def _chunks_of(series: Series) -> Series:
+    return Series((*series.keys, _CHUNK), series.order)
 
 
 def _days_of(series: Series) -> Series:
@@ -113,19 +121,29 @@ def _with_day_facts(bars: DataFrame, price: str, series: Series, within_day: dic
     return with_columns(dated, within_day).join(summary.hint("merge"), list(calendar.row_key))
 
 
-def _carry_through_gaps(rows: DataFrame, price: str, columns: Sequence[str], series: Series) -> DataFrame:
-    """Give each row without a price the ``columns`` of the last row that had one.
+def _carrying(
+    overlapping: DataFrame, operator: ChunkOperator, price: str, columns: Sequence[str], series: Series
+) -> DataFrame:
+    """Run ``operator``, and give each row without a price the ``columns`` of the last row that had one.
 
-    What the operator put there is discarded: it may stem from a lead-in row that lacked its own history.
+    Mostly that row is in the same chunk or ends its lead-in. Only the few chunks that end in a gap
+    are run a second time, to hand their last values on to the chunks after them.
     """
-    chunk, chunks = Series((*series.keys, _CHUNK), series.order), Series(series.keys, _CHUNK)
-    priced = with_columns(rows, {name: f"IF({quoted(price)} IS NULL, NULL, {quoted(name)})" for name in columns})
-    carried = {f"_carried_{name}": f"last({quoted(name)}, true) {chunks.before}" for name in columns}
-    summary = (
-        priced.groupBy(*chunks.row_key)
+    chunk, chunks = _chunks_of(series), Series(series.keys, _CHUNK)
+    reliable = f"{quoted(price)} IS NOT NULL AND _position >= -1"
+
+    def run(rows: DataFrame) -> DataFrame:
+        priced = {name: f"IF({reliable}, {quoted(name)}, NULL)" for name in columns}
+        return forward_fill(with_columns(operator(rows, chunk), priced), columns, chunk)
+
+    open_ended = with_columns(overlapping, {"_end": f"last({quoted(price)}) {chunk.whole}"}).where("_end IS NULL")
+    carried = {f"_carried_{name}": f"last({quoted(name)}, true) {chunks.so_far}" for name in columns}
+    handed_on = (
+        run(open_ended)
+        .groupBy(*chunks.row_key)
         .agg(*named({name: _last_present(name, series) for name in columns}))
-        .select(*chunks.row_key, *named(carried))
+        .select(*series.keys, *named({**carried, _CHUNK: f"{_CHUNK} + 1"}))
     )
-    joined = forward_fill(priced, columns, chunk).join(summary.hint("merge"), list(chunks.row_key))
+    joined = run(overlapping).join(handed_on.hint("merge"), list(chunks.row_key), "left")
     filled = {name: f"coalesce({quoted(name)}, {quoted(earlier)})" for name, earlier in zip(columns, carried)}
     return with_columns(joined, filled).drop(*carried)

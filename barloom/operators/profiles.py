@@ -1,18 +1,15 @@
-"""Distributions of, and correlations between, the columns of a table."""
+"""Exact summaries of, and correlations between, the columns of a table."""
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import double, named, quoted
+from barloom.functions.sql import named, quoted
 from barloom.operators.slices import cut_into_slices, running_sums
 
-QUANTILE_SHARES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-
 
 def summarise(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key and ``metric``, the ``count``, mean, exact median and extremes of its non-NULL values.
@@ -39,22 +36,6 @@ def summarise(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
     return counted.groupBy(*group).agg(*named(summary))
 
 
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float] = QUANTILE_SHARES, rank_error: float = 0.0005
-) -> DataFrame:
-    """Per ``feature`` and share ``p``, a ``value`` within ``rank_error`` of that quantile, and the row count ``n``."""
-    share_list = f"array({', '.join(map(double, shares))})"
-    sketches = {
-        column: f"percentile_approx({quoted(column)}, {share_list}, {round(1 / rank_error)})" for column in columns
-    }
-    return (
-        rows.agg(*named({"_rows": "count(*)", **sketches}))
-        .select("_rows", F.explode(F.create_map(*chain.from_iterable((F.lit(name), name) for name in columns))))
-        .selectExpr("_rows", "key", "posexplode(value) AS (place, quantile)")
-        .selectExpr("key AS feature", f"{share_list}[place] AS p", "quantile AS value", "_rows AS n")
-    )
-
-
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` for every pair of complete ``columns``, over all ``n`` rows.
 

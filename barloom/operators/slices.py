@@ -29,7 +29,7 @@ def cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
 def running_sums(
     sliced: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, str], *, inclusive: bool = True
 ) -> DataFrame:
-    """Sum ``values``, a mapping of name to SQL, along ``order`` within each key.
+    """Sum ``values``, a mapping of name to SQL, along ``order`` within each non-NULL key.
 
     Adds ``<name>``, the sum up to the row (with it, if ``inclusive``), and ``<name>_total``, the sum over
     the key. Any ``SLICE`` column will do that never falls along ``order``.

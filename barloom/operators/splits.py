@@ -33,7 +33,7 @@ def chronological_split(rows: DataFrame, series: Series = DAILY, test_share: flo
 def _hold_out_first(rows: DataFrame, series: Series, order: str, test_share: float) -> DataFrame:
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
-    share = Fraction(str(test_share))
+    share = Fraction(test_share).limit_denominator()
     rows_before = f"(row_number() {series.sorted_by(order)} - 1L)"
     all_rows = f"count(*) {series.sorted_by(order, WHOLE)}"
     return with_columns(rows, {"is_test": f"{rows_before} * {share.denominator} < {all_rows} * {share.numerator}"})

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from barloom.functions.sql import named, quoted, with_columns
 from barloom.models.comparison import compare_classifiers
-from barloom.models.logistic import fit_logistic, predict_test_rows, score_logistic, walk_forward
+from barloom.models.logistic import (
+    fit_logistic,
+    load_models,
+    predict_test_rows,
+    save_models,
+    score_logistic,
+    walk_forward,
+)
 from barloom.models.neighbours import DEFAULT_K
 from barloom.operators.metrics import performance_records, with_scores
 from barloom.operators.series import DAILY
@@ -13,6 +20,7 @@ from barloom.operators.splits import chronological_split
 from barloom.operators.steps import derive, helper
 from barloom.operators.windows import padded
 from barloom.plans.features import FeatureSet, label_next_day
+from barloom.workspace import materialize
 
 
 def forecast_split(feature_rows: DataFrame) -> DataFrame:
@@ -64,9 +72,11 @@ def backtest(feature_rows: DataFrame, features: FeatureSet, bars: DataFrame) ->
     return days.groupBy("ticker").agg(*named(summary))
 
 
-def train_forecasters(feature_rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """A next-day logistic model per ticker, trained on every row whose outcome is known."""
-    return fit_logistic(label_next_day(feature_rows), features.next_day)
+def train_and_forecast(feature_rows: DataFrame, features: FeatureSet, models_path: str) -> DataFrame:
+    """Train a next-day model per ticker on every row whose outcome is known, save it, and forecast with it."""
+    feature_rows = materialize(feature_rows)
+    save_models(fit_logistic(label_next_day(feature_rows), features.next_day), models_path)
+    return forecast_latest(feature_rows, load_models(feature_rows.sparkSession, models_path))
 
 
 def forecast_latest(feature_rows: DataFrame, models: DataFrame) -> DataFrame:

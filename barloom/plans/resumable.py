@@ -67,6 +67,6 @@ def resume_universe_study(
 def _wave_bounds(features: DataFrame, waves: int) -> list[tuple[int, int]]:
     """Ranges of ``lot`` that together hold every ticker, each about as many and none empty."""
     shares = [wave / waves for wave in range(1, waves + 1)]
-    cuts = features.select("lot").distinct().agg(F.percentile_approx("lot", shares)).first()[0]
+    cuts = features.select("lot").distinct().agg(F.percentile_approx("lot", shares, 100 * waves)).first()[0]
     below_any_lot = -(2**31) - 1
     return list(pairwise([below_any_lot, *sorted(set(cuts or []))]))

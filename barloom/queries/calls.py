@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.scores import CALLS, scores
 from barloom.functions.sql import named
-from barloom.operators import curves, metrics, ranking
+from barloom.operators import curves, metrics, ranking, sketches
 from barloom.plans.calls import call_results, scored_calls, summarise_models
 from barloom.sources.reports import read_report, write_report
 from barloom.sources.tables import read_table
@@ -67,7 +67,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's threshold-free AUC over the whole log, within 0.002 and without tracing the curve."""
-    return curves.approximate_auc(_scored(spark, data_dir, "model"), ["model"])
+    return sketches.approximate_auc(_scored(spark, data_dir, "model"), ["model"])
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models.block_logistic import fit_pooled_logistic
-from barloom.models.logistic import load_models, model_terms, save_models
-from barloom.operators import profiles
+from barloom.models.logistic import model_terms
+from barloom.operators import profiles, sketches
 from barloom.operators.ranking import rank_results
 from barloom.operators.splits import shuffled_split
 from barloom.plans import forecasts, studies, transfers, universe
 from barloom.plans.features import FILE_FEATURES, LABEL
 from barloom.queries.data_folder import DataFolder
-from barloom.workspace import materialize, new_work_folder
+from barloom.workspace import new_work_folder
 
 
 def ticker_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,8 @@ def pooled_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a next-day model per ticker, then forecast from its latest bar with the saved model."""
-    features = materialize(DataFolder(spark, data_dir).universe_features())
-    path = new_work_folder(spark, "forecasters")
-    save_models(forecasts.train_forecasters(features, FILE_FEATURES), path)
-    return forecasts.forecast_latest(features, load_models(spark, path))
+    features = DataFolder(spark, data_dir).universe_features()
+    return forecasts.train_and_forecast(features, FILE_FEATURES, new_work_folder(spark, "forecasters"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +59,4 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven quantiles of every feature, to spot outliers that would dominate distances and weights."""
-    return profiles.approximate_quantiles(DataFolder(spark, data_dir).universe_features(), FILE_FEATURES.names)
+    return sketches.approximate_quantiles(DataFolder(spark, data_dir).universe_features(), FILE_FEATURES.names)

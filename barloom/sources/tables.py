@@ -33,7 +33,7 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ def test_rolling_indicators_in_chunks_shorter_than_their_windows(closes, sql):
     assert_same_rows(intraday.rolling_indicators(closes, chunk_rows=37), sql.result("long_series_indicators"))
 
 
-def test_exponential_means_are_carried_through_an_outage_of_many_chunks(closes, sql):
-    chunked = intraday.exponential_indicators(closes, chunk_rows=150)
+@pytest.mark.parametrize("chunk_rows", [150, 37], ids=["outage begins within a chunk", "outage begins with a chunk"])
+def test_exponential_means_are_carried_through_an_outage_of_many_chunks(closes, sql, chunk_rows):
+    chunked = intraday.exponential_indicators(closes, chunk_rows)
     assert_same_rows(chunked, sql.result("long_series_macd"), tolerance=1e-12)

@@ -2,13 +2,15 @@
 
 import math
 from fractions import Fraction
-from itertools import product
+from functools import reduce
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from barloom.functions.kolmogorov import ks_pvalue
-from barloom.operators import curves, metrics, profiles, ranking
+from barloom.operators import curves, metrics, profiles, ranking, sketches
 from barloom.queries.catalog import QUERIES
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, close, column, rows_of
@@ -85,7 +87,15 @@ def test_approximate_auc_keeps_its_error_however_scores_are_spread(spark):
     rows = [(name, *call) for name, scores in shapes.items() for call in zip(actual.tolist(), scores.tolist())]
     calls = frame(spark, "shape STRING, actual INT, score DOUBLE", rows).repartition(7)
     exact = curves.score_separation(calls, ["shape"]).drop("score_ks")
-    assert_same_rows(curves.approximate_auc(calls, ["shape"]), exact, tolerance=0.002)
+    assert_same_rows(sketches.approximate_auc(calls, ["shape"]), exact, tolerance=0.002)
+
+
+def test_quantiles_keep_their_error_when_tasks_hold_unlike_shares_and_values(spark):
+    parts = [spark.range(start, end, numPartitions=1) for start, end in pairwise([0, 3, 900, 150_000, 200_000])]
+    rows = reduce(DataFrame.union, parts).selectExpr("double(id) AS x", "double(NULL) AS absent")
+    quantiles = rows_of(sketches.approximate_quantiles(rows, ["x", "absent"]))
+    assert {(row["feature"], row["n"]) for row in quantiles} == {("x", 200_000)}
+    assert all(abs(row["value"] / 200_000 - row["p"]) <= 0.001 for row in quantiles)
 
 
 def test_correlations_pool_batches_and_survive_a_large_offset(spark):

@@ -1,6 +1,9 @@
 """Files, reports and stored tables. All file contents here are made up, and some are corrupt on purpose."""
 
 import csv
+import math
+import random
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +14,7 @@ from barloom.errors import InputError
 from barloom.plans import transfers
 from barloom.sources import folders, lists, reports, tables, ticker_files
 from barloom.sources.keyed_table import KeyedTable
-from tests.awkward_data import AWKWARD_NAMES, HEADER
+from tests.awkward_data import AWKWARD_NAMES, HEADER, MEASURES, file_text
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -71,6 +74,35 @@ def test_each_line_gives_a_bar_or_a_reason(spark):
     ]
 
 
+def read_plainly(text: str) -> dict[date, list]:
+    """The bars in a file's text, line by line in Python."""
+
+    def number(field: str) -> float | None:
+        with suppress(ValueError):
+            return float(field) if set(field) <= set("0123456789+-.eE") and math.isfinite(float(field)) else None
+
+    header, *lines = (line.split(",") for line in text.replace("\r\n", "\n").split("\n"))
+    bars = {}
+    for fields in lines if all(header[1:].count(name) == 1 for name in MEASURES) else ():
+        with suppress(ValueError):
+            if len(fields) == len(header) and str(day := date.fromisoformat(fields[0])) == fields[0]:
+                bars[day] = [number(fields[header.index(name, 1)]) for name in MEASURES]
+    return bars
+
+
+def test_randomly_corrupted_files_parse_as_plain_python_reads_them(spark):
+    chance, files = random.Random(0), []
+    junk = [*",,\r\n\n .+-eEdfx09_\"\t\0", "", "\r\n", "\u0663", "\u2028", "\x85", "e999", ",close", "NaN"]
+    for number in range(1500):
+        text = file_text([1.5, -20.0, 3e-7], chance.choice(["\n", "\r\n"]))
+        for _ in range(chance.randrange(6)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(junk) + text[place + chance.randrange(2) :]
+        files.append((f"{number}.csv", text))
+    expected = {(name[:-4], day, *bar) for name, text in files for day, bar in read_plainly(text).items()}
+    assert tuples(ticker_files.parse_bars(frame(spark, "ticker_files", files))) == sorted(expected, key=repr)
+
+
 def test_exported_files_load_back_unchanged(spark, data_dir, sql, tmp_path):
     folder, skipped = tmp_path / "files", str(tmp_path / "skipped")
     folder.mkdir()
