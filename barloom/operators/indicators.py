@@ -60,7 +60,7 @@ def bollinger_bands(
     return [
         *alongside(
             windows.rolling_mean(price, length, middle, series),
-            windows.rolling_std(price, length, deviation, series),
+            [{deviation: f"stddev_samp({quoted(price)}) {series.last(length)}"}],
         ),
         {"bb_lower_band": f"{middle} - {margin}", "bb_upper_band": f"{middle} + {margin}"},
     ]
@@ -74,11 +74,12 @@ def stochastic_oscillator(
     The indicator places the price between its own recent extremes, from 0 to 1; the bars' highs
     and lows are not used. A flat window gives NULL.
     """
-    low, high = windows.rolling("min", price, length, series), f"max({quoted(price)}) {series.last(length)}"
-    signal = windows.rolling("avg", "k_indicator", signal_length, series)
+    value, low, high = quoted(price), helper("k_low"), helper("k_high")
+    indicator = numeric.unit_scale(value, low, high)
+    signal = windows.rolling("avg", indicator, signal_length, series)
     return [
-        {"k_indicator": numeric.unit_scale(quoted(price), low, high)},
-        {"k_signal": signal, "k_crossover": f"k_indicator - {signal}"},
+        {low: windows.rolling("min", value, length, series), high: f"max({value}) {series.last(length)}"},
+        {"k_indicator": indicator, "k_signal": signal, "k_crossover": f"{indicator} - {signal}"},
     ]
 
 

@@ -17,9 +17,9 @@ _PARTIAL_SUM_ROWS = 20
 _NEGLIGIBLE_WEIGHT = 1e-16
 
 
-def rolling(function: str, column: str, length: int, series: Series = DAILY) -> str:
-    """The SQL aggregate ``function`` of the last ``length`` values, if all are present."""
-    value, window = quoted(column), series.last(length)
+def rolling(function: str, value: str, length: int, series: Series = DAILY) -> str:
+    """The SQL aggregate ``function`` over the last ``length`` rows, if ``value`` is present in all."""
+    window = series.last(length)
     return f"IF(count({value}) {window} = {length}, {function}({value}) {window}, NULL)"
 
 
@@ -52,29 +52,29 @@ def rolling_mean(column: str, length: int, alias: str, series: Series = DAILY) -
     Spark aggregates a sliding frame afresh for every row, so a long mean adds up lagged short sums.
     """
     if length < 2 * _PARTIAL_SUM_ROWS:
-        return [{alias: rolling("avg", column, length, series)}]
+        return [{alias: f"{rolling('sum', quoted(column), length, series)} / {length}"}]
     partial_sums, parts = {}, []
     for back in range(0, length, _PARTIAL_SUM_ROWS):
         rows = min(_PARTIAL_SUM_ROWS, length - back)
         partial_sum = helper(column, "sum", rows)
-        partial_sums[partial_sum] = rolling("sum", column, rows, series)
+        partial_sums[partial_sum] = rolling("sum", quoted(column), rows, series)
         parts.append(series.lag(quoted(partial_sum), back))
     return [partial_sums, {alias: f"{numeric.total(parts)} / {length}"}]
 
 
 def rolling_std(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
     """The sample standard deviation of the last ``length`` values."""
-    return [{alias: rolling("stddev_samp", column, length, series)}]
+    return [{alias: rolling("stddev_samp", quoted(column), length, series)}]
 
 
 def rolling_min(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
     """The least of the last ``length`` values."""
-    return [{alias: rolling("min", column, length, series)}]
+    return [{alias: rolling("min", quoted(column), length, series)}]
 
 
 def rolling_max(column: str, length: int, alias: str, series: Series = DAILY) -> Steps:
     """The greatest of the last ``length`` values."""
-    return [{alias: rolling("max", column, length, series)}]
+    return [{alias: rolling("max", quoted(column), length, series)}]
 
 
 def ewm_reach(span: float) -> int:

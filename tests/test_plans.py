@@ -9,6 +9,7 @@ from barloom.operators.distribution import broadcast_if_small
 from barloom.queries.catalog import QUERIES
 from barloom.queries.data_folder import DataFolder
 from barloom.workspace import shared_folder
+from tests.comparing import assert_same_rows
 
 BARS_TWICE_AND_THE_LIST = ["ticker", "ticker, date", "ticker"]
 
@@ -64,6 +65,16 @@ def test_long_series_are_read_once_and_never_sorted_as_a_whole(name, spark, data
     assert not re.search(r"Sort \[ticker#\d+ ASC NULLS FIRST, bar_time", plan)
 
 
+def test_a_checkpointed_result_outlives_all_that_executors_hold(spark, data_dir, sql, many_partitions):
+    ranks = QUERIES["rank_reports"](spark, data_dir)
+    ranks.toArrow()
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(ranks, sql.result("rank_reports"))
+
+
 def test_only_a_small_side_is_broadcast(spark, plan_of, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(10)
