@@ -2,7 +2,7 @@
 
 The training rows are divided into cells by k-means, level by level, until cells are small. A test
 row descends into the few cells whose centres are nearest and is compared with their rows alone.
-The work grows as n log n, and no task holds more than one shard of one cell.
+The work grows as n log n, and no group is larger than two shards of one cell.
 """
 
 import math
@@ -81,28 +81,14 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
     }
     cells = broadcast_if_small(points.groupBy("cell").agg(*named(layout)), max_cells, row_bytes=64)
     placed = with_columns(points.join(cells, "cell"), {"lot": "xxhash64(id, cell)"})
-
-    def cluster(sample: pa.Table) -> dict:
-        centres = _kmeans(as_matrix(sample["vector"]), sample["branches"][0].as_py(), k)
-        branch = np.arange(len(centres))
-        return {"branch": branch, "centre": as_lists(centres), "shards": pa.repeat(sample["shards"][0], len(centres))}
-
-    centres = map_series(
-        placed.where("NOT is_test AND lot / pow(2, 64) + 0.5D <= sample_share"),
-        ["vector", "branches", "shards"],
-        cluster,
-        "branch LONG, centre ARRAY<DOUBLE>, shards LONG",
-        Series(("cell",), "lot"),
-    ).selectExpr("cell", "explode(sequence(0L, shards - 1)) AS shard", "branch", "centre")
-
     fields = f"{field_list(points, 'id', 'vector', 'is_test', 'cell', 'position')}, distance DOUBLE"
     schema = arrow_schema(fields)
 
     def route(rows: pa.Table, branches: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return schema.empty_table()
-        centres = as_matrix(branches.sort_by("branch")["centre"])
-        indices, distances = nearest(as_matrix(rows["vector"]), centres, search.probes)
+        targets = as_matrix(branches.sort_by("branch")["centre"])
+        indices, distances = nearest(as_matrix(rows["vector"]), targets, search.probes)
         # The further a cell was down a test row's list, the fewer of its branches are worth following.
         followed = np.where(rows["is_test"].to_numpy(), np.ceil(search.probes / rows["position"].to_numpy()), 1)
         row, place = np.nonzero(np.arange(indices.shape[1]) < followed[:, None])
@@ -111,9 +97,23 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
         return pa.table({**moved, "position": place + 1, "distance": distances[row, place]}, schema=schema)
 
     sharded = placed.selectExpr("cell", "pmod(lot, shards) AS shard", "id", "vector", "is_test", "position")
+    centres = _new_centres(placed, k).selectExpr("* EXCEPT (shards)", "explode(sequence(0L, shards - 1)) AS shard")
     return sharded.groupBy("cell", "shard").cogroup(centres.groupBy("cell", "shard")).applyInArrow(route, fields)
 
 
+def _new_centres(placed: DataFrame, k: int) -> DataFrame:
+    """One row per cell and ``branch``, with its ``centre``. The rows with the lowest lots place them."""
+
+    def cluster(sample: pa.Table) -> dict:
+        centres = _kmeans(as_matrix(sample["vector"]), sample["branches"][0].as_py(), k)
+        branch = np.arange(len(centres))
+        return {"branch": branch, "centre": as_lists(centres), "shards": pa.repeat(sample["shards"][0], len(centres))}
+
+    drawn = placed.where("NOT is_test AND lot / pow(2, 64) + 0.5D <= sample_share")
+    returns = "branch LONG, centre ARRAY<DOUBLE>, shards LONG"
+    return map_series(drawn, ["vector", "branches", "shards"], cluster, returns, Series(("cell",), "lot"))
+
+
 def _kmeans(sample: np.ndarray, count: int, min_members: int) -> np.ndarray:
     """Up to ``count`` centres of a shuffled sample. Each keeps ``min_members`` rows, so any one cell can answer."""
     centres = sample[:count]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import named, quoted
+from barloom.functions.sql import named, quoted, with_columns
 from barloom.operators.slices import cut_into_slices, running_sums
 
 
@@ -45,7 +45,27 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     first, second = np.triu_indices(len(names), k=1)
 
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pooled(x: str, y: str) -> str:
+        return f"sum({x}{y} + n * ({x} - mean_{x}) * ({y} - mean_{y}))"
+
+    means = {f"mean_{x}": f"sum(n * {x}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)" for x in "ab"}
+    varies = "(sum(aa) > 0 OR min(a) < max(a)) AND (sum(bb) > 0 OR min(b) < max(b))"
+    coefficient = f"try_divide({pooled('a', 'b')}, sqrt({pooled('a', 'a')}) * sqrt({pooled('b', 'b')}))"
+    found = (
+        with_columns(_task_moments(rows.selectExpr(*map(quoted, names)), first, second), means)
+        .groupBy("pair")
+        .agg(*named({"correlation": f"IF({varies}, greatest(-1D, least(1D, {coefficient})), NULL)", "rows": "sum(n)"}))
+    )
+    pairs = rows.sparkSession.createDataFrame(
+        pa.table({"pair": np.arange(len(first)), "column_a": np.take(names, first), "column_b": np.take(names, second)})
+    )
+    return pairs.join(found, "pair", "left").selectExpr("column_a", "column_b", "correlation", "coalesce(rows, 0) AS n")
+
+
+def _task_moments(rows: DataFrame, first: np.ndarray, second: np.ndarray) -> DataFrame:
+    """Per task and ``pair`` of columns: its ``n`` rows, the means ``a`` and ``b``, and the centred sums of products."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin, count, sums, products = None, 0, 0.0, 0.0
         for batch in batches:
             values = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
@@ -67,21 +87,4 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 }
             )
 
-    def pooled(x: str, y: str) -> str:
-        return f"sum({x}{y} + n * ({x} - mean_{x}) * ({y} - mean_{y}))"
-
-    varies = "(sum(aa) > 0 OR min(a) < max(a)) AND (sum(bb) > 0 OR min(b) < max(b))"
-    coefficient = f"try_divide({pooled('a', 'b')}, sqrt({pooled('a', 'a')}) * sqrt({pooled('b', 'b')}))"
-    found = (
-        rows.selectExpr(*map(quoted, names))
-        .mapInArrow(task_moments, "pair LONG, n LONG, a DOUBLE, b DOUBLE, aa DOUBLE, bb DOUBLE, ab DOUBLE")
-        .selectExpr(
-            "*", *(f"sum(n * {x}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair) AS mean_{x}" for x in "ab")
-        )
-        .groupBy("pair")
-        .agg(*named({"correlation": f"IF({varies}, greatest(-1D, least(1D, {coefficient})), NULL)", "rows": "sum(n)"}))
-    )
-    pairs = rows.sparkSession.createDataFrame(
-        pa.table({"pair": np.arange(len(first)), "column_a": np.take(names, first), "column_b": np.take(names, second)})
-    )
-    return pairs.join(found, "pair", "left").selectExpr("column_a", "column_b", "correlation", "coalesce(rows, 0) AS n")
+    return rows.mapInArrow(moments, "pair LONG, n LONG, a DOUBLE, b DOUBLE, aa DOUBLE, bb DOUBLE, ab DOUBLE")

@@ -5,7 +5,7 @@ follow once each in any order, and other columns are ignored. Lines end in LF or
 separates fields, and nothing is trimmed or unquoted. Of several lines for a date, the last counts.
 
 Spark's CSV reader applies one column order to all files and keeps no line numbers, so the text is
-taken apart with SQL string functions. All functions take DataFrames of ``file_name`` and ``content``.
+taken apart with SQL string functions. Files are DataFrames of ``file_name`` and ``content``.
 """
 
 from pyspark.sql import DataFrame
@@ -97,6 +97,7 @@ def _parse(files: DataFrame) -> DataFrame:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     """The rows of :func:`parse_files` as text, each with what its file's header says."""
+    # Cutting the first line off by bytes spares running a pattern over the whole text.
     first_line = r"substring_index(content, '\n', 1) || IF(contains(content, '\n'), '\n', '')"
     headed = with_columns_once(files, {"header": f"split(split({first_line}, {_LINE_END})[0], ',')"})
     names = "slice(header, 2, size(header))"
