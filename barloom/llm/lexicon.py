@@ -1,5 +1,6 @@
 """A lexicon of abusive terms, learned from labelled documents."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,8 +43,8 @@ class LexiconRules:
     """What it takes to become a term.
 
     A candidate is a word that occurs in ``min_documents`` toxic documents, and in ``min_support`` of them
-    all, and of whose documents ``min_precision`` are toxic. A stem of one of the ``stem_lengths`` needs
-    twice as many, and several endings.
+    all, and of whose documents ``min_precision`` are toxic. A stem of one of the ``stem_lengths`` also needs
+    several endings, and so many toxic documents that drawing them in a row has a chance under ``stem_chance``.
 
     Candidates are taken most telling first, and become terms if they explain enough that is new: a
     document counts 1 if it has no term yet, a half if it has one, and so on, and nothing once it has
@@ -57,6 +58,7 @@ class LexiconRules:
     min_gain: float = 1.5
     terms_per_document: int = 3
     stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
+    stem_chance: float = 1e-4
     max_candidates: int = 20_000
 
 
@@ -90,7 +92,7 @@ def count_terms(sample: DataFrame, rules: LexiconRules) -> DataFrame:
 def learn_lexicon(sample: DataFrame, counts: DataFrame, given: Lexicon, rules: LexiconRules) -> Lexicon:
     """Extend the ``given`` lexicon from a bounded ``sample`` of ``label`` and ``text`` and its :func:`count_terms`."""
     totals, toxic = _totals(counts, "term"), sample.where("label = 1")
-    candidates = _candidates(totals, max(rules.min_documents, rules.min_support * toxic.count()), rules)
+    candidates = _candidates(totals, *sample.selectExpr("count_if(label = 1)", "count(*)").first(), rules)
     terms = tuple(dict.fromkeys([*given.terms, *_cover(candidates, _best_ranks(toxic, candidates, rules), rules)]))
     harmless = _harmless_neighbours(totals, Lexicon(terms, max_edits=given.max_edits), rules)
     return Lexicon(terms, tuple(dict.fromkeys([*given.harmless, *harmless])), given.max_edits)
@@ -113,10 +115,12 @@ def _occurrences(texts: pa.Array, stem_lengths: Sequence[int]) -> Iterator[tuple
         yield pc.binary_join_element_wise(stems.dictionary, WILDCARD, ""), holders, held
 
 
-def _candidates(totals: DataFrame, min_documents: float, rules: LexiconRules) -> dict[str, int]:
+def _candidates(totals: DataFrame, toxic: int, labelled: int, rules: LexiconRules) -> dict[str, int]:
     """The candidate words and stems, most telling first, with their numbers of clean documents."""
+    for_words = max(rules.min_documents, rules.min_support * toxic)
+    for_stems = max(for_words, math.log(rules.stem_chance, (toxic + 1) / (labelled + 2)))
     telling = (
-        totals.where(f"toxic >= {min_documents} * IF(endswith(term, '{WILDCARD}'), 2, 1)")
+        totals.where(f"toxic >= IF(endswith(term, '{WILDCARD}'), {for_stems}, {for_words})")
         .where(f"toxic >= {rules.min_precision} * (toxic + clean) AND length(term) <= {_MAX_TERM_LETTERS}")
         .orderBy(F.desc(F.expr("toxic * pow(toxic / (toxic + clean + 1), 4)")), F.desc(F.length("term")), "term")
     )
