@@ -6,6 +6,7 @@ from 0 (alike) to 1 (nothing in common). Everything here is Spark's own function
 
 import json
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -24,6 +25,7 @@ CHARACTER_CLASSES = {
 }
 LETTERS = r"[\p{L}\p{M}]+"
 
+_PLAIN = string.ascii_lowercase + " "
 # A document's shares are summed as multiples of one part in this many, so that their order cannot matter.
 _PARTS = 1 << 24
 # Shares are rounded to so many steps before their median is taken, which bounds what a task must hold for it.
@@ -125,21 +127,29 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 
 
 def _class_counts(content: Column) -> Column:
-    """Letters and spaces are most of a text, so the other classes are counted in what those leave."""
-    letters, spaces, *rare = CHARACTER_CLASSES.values()
+    """Spaces and the letters a-z are most of a text, so Unicode's tables are asked only about the ``rest``."""
 
-    def without(characters: Column, members: str) -> Column:
-        return F.regexp_replace(characters, f"[{members}]+", "")
+    def counts(spaces: Column, rest: Column) -> Column:
+        plain = F.array(F.octet_length(content) - F.octet_length(rest) - spaces, spaces)
+        return F.zip_with(_peel(rest, *CHARACTER_CLASSES.values()), plain, lambda rare, more: rare + F.zeroifnull(more))
+
+    blanks = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(" ")))
+    return let(blanks, lambda spaces: let(_without(content, _PLAIN), lambda rest: counts(spaces, rest)))
+
+
+def _peel(characters: Column, *classes: str) -> Column:
+    """Count each class in what the ones before it have left, and then the remainder."""
+    if not classes:
+        return F.array(F.length(characters))
+
+    def counts(left: Column) -> Column:
+        return F.concat(F.array(F.length(characters) - F.length(left)), _peel(left, *classes[1:]))
+
+    return let(_without(characters, classes[0]), counts)
 
-    def counts(no_letters: Column, rest: Column) -> Column:
-        named = F.array(
-            F.length(content) - F.length(no_letters),
-            F.length(no_letters) - F.length(rest),
-            *(F.length(rest) - F.length(without(rest, members)) for members in rare),
-        )
-        return _with_remainder(named, F.length(content))
 
-    return let(without(content, letters), lambda left: let(without(left, spaces), lambda rest: counts(left, rest)))
+def _without(characters: Column, members: str) -> Column:
+    return F.regexp_replace(characters, f"[{members}]+", "")
 
 
 def _with_remainder(counts: Column, total: Column) -> Column:
@@ -151,10 +161,10 @@ def _words(content: Column) -> Column:
 
 
 def _profile(content: Column, vocabulary: Sequence[str]) -> Column:
-    """What the histograms need of a text. ``common`` has each common word between two spaces of its own."""
+    """What the histograms need of a text. ``common`` has its words that any reference has."""
 
     def of_words(words: Column) -> Column:
-        common = F.concat_ws("  ", F.lit(""), F.filter(words, lambda word: word.isin(list(vocabulary))), F.lit(""))
+        common = F.filter(words, lambda word: word.isin(list(vocabulary)))
         return F.struct(
             F.length(content).alias("chars"),
             _class_counts(content).alias("classes"),
@@ -169,8 +179,7 @@ def _compare(profile: Column, reference: Column) -> Column:
     """Both distances from one reference, the word distance first, since it tells languages apart."""
 
     def occurrences(word: Column) -> Column:
-        shortened = F.replace(profile["common"], F.concat(F.lit(" "), word, F.lit(" ")), F.concat(F.lit(" "), word))
-        return F.octet_length(profile["common"]) - F.octet_length(shortened)
+        return F.size(profile["common"]) - F.size(F.array_remove(profile["common"], word))
 
     word_counts = _with_remainder(F.transform(reference["words"], occurrences), profile["words"])
     return F.struct(

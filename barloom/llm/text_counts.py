@@ -33,34 +33,58 @@ def add_text_counts(docs: DataFrame, *, text: str = "text") -> DataFrame:
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
     def of_content(content: Column) -> Column:
-        return let(F.regexp_extract_all(content, F.lit(WORD), 0), lambda words: counts(content, words))
+        return let(_words(content), lambda words: counts(content, words))
 
     return with_fields(docs, let(whole_text(text), of_content))
 
 
+def _words(content: Column) -> Column:
+    """The matches of ``WORD``, found by splitting at spaces, which is twice as fast as matching each."""
+    return F.array_remove(F.split(F.regexp_replace(content, r"[\x09-\x0D]", " "), " "), "")
+
+
 def _repeated_lines(content: Column) -> Column:
     with_words = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeated_words(words: Column) -> Column:
+    """Hashes rule out most windows cheaply, and those that remain are compared as text."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    repeated = _starts_of_equal_texts(words, _starts_of_equal_hashes(words, starts))
+    places = F.transform(repeated, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _starts_of_equal_hashes(words: Column, starts: Column) -> Column:
+    """Each window becomes one number, with its hash in the high half and its start in the low."""
+
+    def number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, start)).cast("long"), 32).bitwiseOR(start)
+
+    def with_equal_neighbour(numbers: Column) -> Column:
+        def meets(own: Column, at: Column) -> Column:
+            return F.shiftright(own.bitwiseXOR(F.get(numbers, at)), 32) == 0
+
+        return F.filter(numbers, lambda own, at: meets(own, at - 1) | meets(own, at + 1))
+
+    suspects = let(F.sort_array(F.transform(starts, number)), with_equal_neighbour)
+    return F.transform(suspects, lambda own: own.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+
+def _starts_of_equal_texts(words: Column, starts: Column) -> Column:
     """Each window is written with its start behind it, so that sorting brings equal ones together."""
 
-    def entry(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)), start.cast("string"))
+    def with_equal_neighbour(entries: Column) -> Column:
+        def among(texts: Column) -> Column:
+            return F.filter(entries, lambda _, at: texts[at].isin(F.get(texts, at - 1), F.get(texts, at + 1)))
 
-    def places(repeated: Column) -> Column:
-        start = F.substring_index(repeated, " ", -1).cast("int")
-        return F.sequence(start, start + REPEAT_WINDOW - 1)
+        return let(F.transform(entries, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW)), among)
 
-    def covered(entries: Column, windows: Column) -> Column:
-        repeated = F.filter(
-            entries, lambda _, at: (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
-        )
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, places))))
+    written = F.transform(starts, lambda start: F.concat_ws(" ", *_window(words, start), start.cast("string")))
+    repeated = let(F.sort_array(written), with_equal_neighbour)
+    return F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
 
-    def of_entries(entries: Column) -> Column:
-        without_starts = F.transform(entries, lambda written: F.substring_index(written, " ", REPEAT_WINDOW))
-        return let(without_starts, lambda windows: covered(entries, windows))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), entry)), of_entries)
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], *(words[start + offset] for offset in range(1, REPEAT_WINDOW))]
