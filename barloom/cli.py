@@ -10,21 +10,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import InputError
-from barloom.plans import forecasts, resumable, stores, studies, transfers
+from barloom.plans import forecasts, own_files, resumable, saved_forecasters, stores, studies, transfers
 from barloom.plans.bars import STUDY_PERIOD, Period
 from barloom.plans.features import FILE_FEATURES
 from barloom.plans.market import scaled_context
-from barloom.plans.universe import combine_listings, listed_features
+from barloom.plans.universe import combine_listings, listed_features, listed_files
 from barloom.queries.catalog import QUERIES
 from barloom.session import build_session
-from barloom.sources.folders import read_files, require_folder
+from barloom.sources.folders import list_files, require_folder
 from barloom.sources.lists import read_listing, read_watchlist
+from barloom.sources.outputs import write_parquet
 from barloom.sources.tables import SCHEMAS, read_checked_table
+from barloom.sources.ticker_files import parse_bars
 from barloom.streaming import downloads, files, online, rollups
 from barloom.streaming.live_table import LiveTable, stream_parquet
 
 _MARKET = ("index_quotes", "rate_quotes")
 _LISTINGS = ("nyse_listing", "nasd_listing")
+_SCORING = ("models", "forecast_store", "unmodelled")
 _STUDY_INPUTS = tuple(field.name for field in dataclasses.fields(studies.StudyInputs))
 
 
@@ -48,6 +51,10 @@ class _Call:
     def listings(self) -> DataFrame:
         return combine_listings(*(read_listing(self.spark, getattr(self.options, name)) for name in _LISTINGS))
 
+    def listed_bars_and_quotes(self) -> tuple[DataFrame, ...]:
+        listed = listed_files(list_files(self.spark, self.options.ticker_folder), self.listings())
+        return parse_bars(listed), *map(self.table, _MARKET)
+
     def landing(self, table: str) -> DataFrame:
         return stream_parquet(self.spark, self.options.landing, SCHEMAS[table])
 
@@ -60,7 +67,7 @@ class _Call:
 
     def deliver(self, rows: DataFrame) -> None:
         if self.options.output:
-            rows.write.parquet(self.options.output)
+            write_parquet(rows, self.options.output)
         else:
             rows.show(truncate=False)
 
@@ -74,20 +81,40 @@ def _study(call: _Call) -> None:
 def _universe(call: _Call) -> None:
     """Run the universe study in waves, or go on from where it stopped."""
     options = call.options
-    inputs = (read_files(call.spark, options.ticker_folder), call.listings(), call.market())
+    inputs = (list_files(call.spark, options.ticker_folder), call.listings(), call.market())
     done = resumable.resume_universe_study(*inputs, options.state, options.output, options.waves, options.stop_after)
     print(f"Trained {done.waves_trained} wave(s).", "Reports written." if done.published else "Run again to go on.")
 
 
 def _forecast(call: _Call) -> None:
     """Train and save a next-day model for every listed ticker, and forecast from its latest bar."""
-    features = listed_features(read_files(call.spark, call.options.ticker_folder), call.listings(), call.market())
+    features = listed_features(list_files(call.spark, call.options.ticker_folder), call.listings(), call.market())
     call.deliver(forecasts.train_and_forecast(features, FILE_FEATURES, call.options.models))
 
 
+def _train(call: _Call) -> None:
+    """Train a next-day model for every listed ticker on the days before a date, and save it with its scaling."""
+    options = call.options
+    saved_forecasters.train_forecasters(*call.listed_bars_and_quotes(), options.before, options.models, call.period)
+
+
+def _score(call: _Call) -> None:
+    """Store a forecast for every day since a date, from the models that the train command saved."""
+    options, store = call.options, saved_forecasters.forecast_store(call.spark, call.options.forecast_store)
+    outputs = (store, options.unmodelled, call.period)
+    saved_forecasters.forecast_new_days(*call.listed_bars_and_quotes(), options.since, options.models, *outputs)
+
+
+def _own_files(call: _Call) -> None:
+    """Study the watch list's ticker files, with every further column of a file as one more feature."""
+    spark, options = call.spark, call.options
+    inputs = (list_files(spark, options.ticker_folder), read_watchlist(spark, options.watchlist), call.market())
+    own_files.study_own_files(*inputs, options.output)
+
+
 def _load(call: _Call) -> None:
-    """Load a folder of ticker files into a new table of bars, setting bad input aside."""
-    transfers.load_files(read_files(call.spark, call.options.ticker_folder), call.options.output)
+    """Load a folder of ticker files into a table of bars, setting bad input aside."""
+    transfers.load_files(list_files(call.spark, call.options.ticker_folder), call.options.output)
 
 
 def _export(call: _Call) -> None:
@@ -161,6 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     universe.add_argument("--waves", type=int, default=resumable.WAVES)
     universe.add_argument("--stop-after", type=int, metavar="WAVES")
     add(commands, "forecast", _forecast, "ticker_folder", *_LISTINGS, *_MARKET, "models", "output")
+    train = add(commands, "train", _train, "ticker_folder", *_LISTINGS, *_MARKET, "models")
+    train.add_argument("--before", type=date.fromisoformat, required=True, metavar="DATE")
+    score = add(commands, "score", _score, "ticker_folder", *_LISTINGS, *_MARKET, *_SCORING)
+    score.add_argument("--since", type=date.fromisoformat, required=True, metavar="DATE")
+    add(commands, "own-files", _own_files, "ticker_folder", "watchlist", *_MARKET, "output")
     add(commands, "load", _load, "ticker_folder", "output")
     add(commands, "export", _export, "daily_bars", "ticker_folder", "skipped")
     add(commands, "merge", _merge, "daily_bars", "bar_store")

@@ -7,6 +7,7 @@ of their state leaves the cluster.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -15,15 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import named, quoted
+from barloom.functions.sql import named, quoted, with_columns
 from barloom.models import newton
 from barloom.models.logistic import model_table
-from barloom.operators.distribution import broadcast_if_small
+from barloom.models.samples import as_matrix
+from barloom.operators.distribution import join_by_key
 from barloom.operators.grouped import arrow_schema, field_list
 from barloom.workspace import materialize
 
-# ``coefficients`` and ``objective`` are the best found so far; ``trial`` is evaluated next.
-_SEARCH = "train_rows LONG, coefficients ARRAY<DOUBLE>, objective DOUBLE, trial ARRAY<DOUBLE>, converged BOOLEAN"
+# The fields of a ``newton.Search``.
+_SEARCH = (
+    "STRUCT<coefficients ARRAY<DOUBLE>, objective DOUBLE, trial ARRAY<DOUBLE>, move ARRAY<DOUBLE>,"
+    " unsettled ARRAY<DOUBLE>, stretch DOUBLE, converged BOOLEAN>"
+)
 
 
 def fit_pooled_logistic(
@@ -44,28 +49,29 @@ def fit_logistic_in_blocks(
 ) -> DataFrame:
     """Train one model per ``key`` and return the model table of :mod:`barloom.models.logistic`.
 
-    A model is finished once another step would gain less than ``tolerance`` times its objective.
+    See :meth:`newton.Search.advance` for ``tolerance``. A model that has not converged after ``max_passes``,
+    or cannot, has NULL weights and does not hold up the others.
     """
-    width = len(features) + 1
-    blocks = materialize(_pack(training, key, features, label, c))
-    zeros = f"array_repeat(0D, {width})"
+    # The blocks that one task has packed stay together, and apart from the same key's other blocks.
+    blocks = materialize(_pack(training, key, features, label, c).withColumn("shard", F.spark_partition_id()))
     searches = (
         blocks.groupBy(key)
         .agg(*named({"train_rows": "sum(rows)", "rises": "sum(rises)"}))
         .where("rises > 0 AND rises < train_rows")
-        .select(key, "train_rows", *named({"coefficients": zeros, "objective": "double('inf')", "trial": zeros}))
+        .select(key, "train_rows", *named({"search": f"CAST(NULL AS {_SEARCH})", "ended": "false"}))
     )
-    expansions, finished = blocks, None
+    expansions, ended = blocks, []
     for _ in range(max_passes):
-        searches = materialize(_advance(searches, expansions, key, c, tolerance))
-        converged, searches = searches.where("converged"), searches.where("NOT converged")
-        finished = converged if finished is None else finished.unionByName(converged)
+        searches = materialize(_advance(searches, expansions, key, len(features) + 1, c, tolerance))
+        ended.append(searches.where("ended"))
+        searches = searches.where("NOT ended")
         unfinished = searches.count()
         if not unfinished:
-            return model_table(finished, [key], features)
-        trials = broadcast_if_small(searches.select(key, "trial"), unfinished, row_bytes=8 * width + 100)
-        expansions = _expand_at_trials(blocks.select(key, "rows", "values").join(trials, key), key)
-    raise RuntimeError(f"Some logistic models did not converge in {max_passes} passes.")
+            break
+        trials, trial_bytes = searches.select(key, "search.trial"), unfinished * (8 * len(features) + 100)
+        expansions = _expand_at_trials(join_by_key(blocks.drop("expansion"), trials, key, "shard", trial_bytes), key)
+    outcome = {name: f"IF(search.converged, search.{name}, NULL)" for name in ("coefficients", "objective")}
+    return model_table(with_columns(reduce(DataFrame.unionByName, ended, searches), outcome), [key], features)
 
 
 def _pack(training: DataFrame, key: str, features: Sequence[str], label: str, c: float) -> DataFrame:
@@ -100,9 +106,10 @@ def _opening_expansion(features: np.ndarray, labels: np.ndarray, c: float) -> ne
     """
     centre = np.zeros(features.shape[1] + 1)
     if 0 < labels.sum() < len(labels):
-        centre, _ = newton.minimise(features, labels, c)
-    _, gradient, hessian = newton.expand(features, labels, centre)
-    return newton.Expansion(len(labels) * np.log(2), gradient - hessian @ centre, hessian)
+        centre = np.nan_to_num(newton.minimise(features, labels, c)[0])
+    _, gradient, pull, hessian = newton.expand(features, labels, centre)
+    # A parabola cannot prove convergence, and against no pull, no gradient is small.
+    return newton.Expansion(len(labels) * np.log(2), gradient - hessian @ centre, np.zeros_like(pull), hessian)
 
 
 def _expand_at_trials(blocks: DataFrame, key: str) -> DataFrame:
@@ -120,16 +127,22 @@ def _expand_at_trials(blocks: DataFrame, key: str) -> DataFrame:
     return blocks.mapInArrow(expand, fields)
 
 
-def _advance(searches: DataFrame, expansions: DataFrame, key: str, c: float, tolerance: float) -> DataFrame:
+def _advance(searches: DataFrame, expansions: DataFrame, key: str, width: int, c: float, tolerance: float) -> DataFrame:
     """Sum the blocks' expansions per model, and move each search on by one step."""
-    fields = f"{field_list(searches, key)}, {_SEARCH}"
+    fields = field_list(searches, *searches.columns)
     schema = arrow_schema(fields)
 
+    def step(row: dict, summed: np.ndarray) -> dict:
+        search = newton.Search.starting_at(np.zeros(width))
+        if row["search"]:
+            search = newton.Search(**{name: np.array(value)[()] for name, value in row["search"].items()})
+        search = search.advance(_unflat(summed, width), c, tolerance)
+        return row | {"search": search._asdict(), "ended": search.converged or search.failed}
+
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            states, sums = batch.drop_columns("expansion").to_pylist(), batch["expansion"]
-            advanced = [_next_state(state, total.values.to_numpy(), c, tolerance) for state, total in zip(states, sums)]
-            yield pa.RecordBatch.from_pylist(advanced, schema)
+            rows, sums = batch.drop_columns("expansion").to_pylist(), as_matrix(batch["expansion"])
+            yield pa.RecordBatch.from_pylist(list(map(step, rows, sums)), schema)
 
     sums = (
         expansions.selectExpr(quoted(key), "posexplode(expansion) AS (place, value)")
@@ -141,22 +154,10 @@ def _advance(searches: DataFrame, expansions: DataFrame, key: str, c: float, tol
     return searches.join(sums.hint("merge"), key).mapInArrow(advance, fields)
 
 
-def _next_state(search: dict, summed: np.ndarray, c: float, tolerance: float) -> dict:
-    """Accept the trial and step on from it, or halve the step if it made the objective worse."""
-    trial = np.array(search["trial"])
-    expansion = _unflat(summed, len(trial))
-    value = newton.objective(trial, expansion.loss, c)
-    if not newton.no_worse(value, search["objective"]):
-        return search | {"trial": (trial + search["coefficients"]) / 2, "converged": False}
-    following, gain = newton.step(trial, expansion, c)
-    # The opening expansion is only a parabola, so it cannot prove convergence.
-    converged = bool(np.isfinite(search["objective"]) and gain <= tolerance * value)
-    return search | {"coefficients": trial, "objective": value, "trial": following, "converged": converged}
-
-
 def _flat(expansion: newton.Expansion) -> np.ndarray:
-    return np.concatenate([[expansion.loss], expansion.gradient, expansion.hessian.ravel()])
+    return np.concatenate(list(map(np.ravel, expansion)))
 
 
 def _unflat(values: np.ndarray, width: int) -> newton.Expansion:
-    return newton.Expansion(values[0], values[1 : width + 1], values[width + 1 :].reshape(width, width))
+    gradient, pull, *hessian = values[1:].reshape(-1, width)
+    return newton.Expansion(values[0], gradient, pull, np.array(hessian))

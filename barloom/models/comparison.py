@@ -1,5 +1,6 @@
 """Both classifiers, trained and tested on the same split in one pass over each series."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,8 @@ def compare_classifiers(split: DataFrame, spec: ModelSpec, k: int | None = None)
     """Two results per series: the ``model``, its ``best_hyperparameter`` and its confusion counts.
 
     Without ``k``, the number of neighbours is tuned on the test rows, which flatters its scores.
-    The counts are NULL if the training or test rows lack a class, or if tuning accepts no k.
+    The counts are NULL if the training or test rows lack a class, if the logistic fit does not
+    converge, or if tuning accepts no k.
     """
 
     def classify(table: pa.Table) -> dict:
@@ -27,7 +29,8 @@ def compare_classifiers(split: DataFrame, spec: ModelSpec, k: int | None = None)
         logistic = pa.nulls(test.size, pa.int32())
         if training.has_both_classes:
             coefficients, _ = newton.minimise(training.features, training.labels)
-            logistic = (newton.margins(test.features, coefficients) > 0).astype("int32")
+            margins = newton.margins(test.features, coefficients)
+            logistic = pa.array((margins > 0).astype("int32"), mask=np.isnan(margins))
         votes = neighbours.running_votes(test, training, k or neighbours.MAX_K)
         return {"actual": test.labels, "logistic": logistic, "votes": votes}
 

@@ -2,7 +2,8 @@
 
 A model table has the series' keys, ``train_rows``, the ``objective`` reached and ``weights``, a
 struct with a field for each feature and one for the intercept. Saved as Parquet, it thus carries
-its feature names. A series whose training rows lack a class gets no model.
+its feature names. A series whose training rows lack a class gets no model. One whose fit does not
+converge is reported by NULLs: for its objective and weights, and for whatever it would predict.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,11 +19,12 @@ from barloom.models import newton
 from barloom.models.samples import ModelSpec
 from barloom.operators.grouped import field_list, map_series
 from barloom.operators.metrics import confusion_counts
+from barloom.sources.outputs import require_complete, write_parquet
 
 INTERCEPT = "intercept"
 
-PROBABILITY = "1 / (1 + exp(-margin))"
-PREDICTION = "int(margin > 0)"
+PROBABILITY = "1 / (1 + exp(-nanvl(margin, NULL)))"
+PREDICTION = "int(nanvl(margin, NULL) > 0)"
 
 _TEST_RESULTS = "labels ARRAY<INT>, margins ARRAY<DOUBLE>"
 
@@ -43,8 +45,10 @@ def fit_logistic(training: DataFrame, spec: ModelSpec, c: float = newton.DEFAULT
 
 def model_table(fitted: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Turn rows with an array of ``coefficients`` into a model table."""
-    weights = ", ".join(f"coefficients[{place}] AS {quoted(term)}" for place, term in enumerate([*features, INTERCEPT]))
-    return fitted.select(*keys, "train_rows", "objective", *named({"weights": f"struct({weights})"}))
+    terms = enumerate(map(quoted, [*features, INTERCEPT]))
+    weights = ", ".join(f"nanvl(coefficients[{place}], NULL) AS {term}" for place, term in terms)
+    outcome = {"objective": "nanvl(objective, NULL)", "weights": f"struct({weights})"}
+    return fitted.select(*keys, "train_rows", *named(outcome))
 
 
 def model_terms(models: DataFrame) -> DataFrame:
@@ -54,12 +58,13 @@ def model_terms(models: DataFrame) -> DataFrame:
 
 
 def save_models(models: DataFrame, path: str) -> None:
-    """Write a model table to a new folder. Earlier models stay where they are, for whoever still scores with them."""
-    models.write.parquet(path)
+    """Write a model table, in place of any older one."""
+    write_parquet(models, path)
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """A saved model table. Its feature names come from the files, so it cannot be applied to the wrong columns."""
+    require_complete(spark, path)
     return spark.read.parquet(path)
 
 
@@ -107,21 +112,30 @@ def penalty_sweep(split: DataFrame, spec: ModelSpec, strengths: Sequence[float])
 
 
 def ablation(split: DataFrame, spec: ModelSpec, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per series and named group of features, the test rows' confusion counts with that group ``left_out``."""
+    """Per series and named group of features, the test rows' confusion counts with that group ``left_out``.
+
+    One more variant leaves out all that is known only on the ``same_day``: each row but the first takes its
+    features from the row before. Several groups reveal a day's own move, so only this shows what they leak.
+    """
     kept_features = {name: ~np.isin(spec.features, group) for name, group in groups.items()}
+    columns = [spec.series.order, *spec.columns, "is_test"]
 
     def leave_out_each(table: pa.Table) -> dict | None:
         training, test = spec.split(table)
         if not training.has_both_classes:
             return None
+        lagged = pa.table({name: table[name][:-1] if name in spec.features else table[name][1:] for name in columns})
+        variants = {name: (training, test, kept) for name, kept in kept_features.items()}
+        variants["same_day"] = (*spec.split(lagged), slice(None))
         fits = []
-        for name, kept in kept_features.items():
-            coefficients, _ = newton.minimise(training.features[:, kept], training.labels)
-            fits.append((name, test.labels, newton.margins(test.features[:, kept], coefficients)))
+        for name, (known, asked, kept) in variants.items():
+            if known.has_both_classes:
+                coefficients, _ = newton.minimise(known.features[:, kept], known.labels)
+                fits.append((name, asked.labels, newton.margins(asked.features[:, kept], coefficients)))
         return dict(zip(("left_out", "labels", "margins"), zip(*fits)))
 
     returns = f"left_out STRING, {_TEST_RESULTS}"
-    return _count_test_results(map_series(split, [*spec.columns, "is_test"], leave_out_each, returns, spec.series))
+    return _count_test_results(map_series(split, columns, leave_out_each, returns, spec.series))
 
 
 def walk_forward(rows: DataFrame, spec: ModelSpec, period: str, c: float = newton.DEFAULT_C) -> DataFrame:

@@ -4,27 +4,85 @@ The objective is half the sum of the squared weights plus ``c`` times the summed
 intercept is the last coefficient and is not penalised. Features are not standardised.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 # The study's inverse penalty strength.
 DEFAULT_C = 1.0
 
 _MAX_EVALUATIONS = 500
-_NEGLIGIBLE_GAIN = 1e-16
+_TOLERANCE = 1e-18
 # An objective counts as no worse than another unless it exceeds it by more than summation noise.
 _NOISE = 1 + 1e-13
 
 
 class Expansion(NamedTuple):
-    """The summed log loss at some coefficients, with its derivatives. Those of disjoint rows add up."""
+    """The summed log loss at some coefficients, with its derivatives. Those of disjoint rows add up.
+
+    ``pull`` is the gradient with all its terms taken as positive, against which a gradient counts as small.
+    """
 
     loss: float
     gradient: np.ndarray
+    pull: np.ndarray
     hessian: np.ndarray
 
 
+class Search(NamedTuple):
+    """The best ``coefficients`` so far, their ``objective``, and the ``trial`` to evaluate next.
+
+    ``move`` is the Newton step from the coefficients, and ``unsettled`` has the sign of each entry of the
+    gradient that is not yet small. The trial takes those entries ``stretch`` times as far.
+    """
+
+    coefficients: np.ndarray
+    objective: float
+    trial: np.ndarray
+    move: np.ndarray
+    unsettled: np.ndarray
+    stretch: float = 0.0
+    converged: bool = False
+
+    @classmethod
+    def starting_at(cls, start: np.ndarray) -> "Search":
+        """A search that has evaluated nothing yet."""
+        return cls(start, np.inf, start, np.zeros_like(start), np.zeros_like(start))
+
+    @property
+    def failed(self) -> bool:
+        """Whether the numbers have left the range of a double, as features beyond 1e150 make them."""
+        return not np.isfinite(self.trial).all()
+
+    def advance(self, expansion: Expansion, c: float, tolerance: float) -> "Search":
+        """Accept the trial and step on from it, or fall back if it went too far.
+
+        The search has converged once a step would gain less than ``tolerance`` times the objective *and*
+        the gradient is small. The first alone proves nothing: one huge value curves the loss so sharply
+        that steps gain next to nothing until its row is far from the boundary. Such creeping steps are
+        doubled each time, for as long as they do not pass the minimum.
+        """
+        penalty = np.append(self.trial[:-1], 0.0)
+        value, gradient = objective(self.trial, expansion.loss, c), c * expansion.gradient + penalty
+        worse = not value <= self.objective * _NOISE
+        if self.stretch > 1 and (worse or (gradient * self.unsettled < 0).any()):
+            return self._replace(trial=self.coefficients - self.move, stretch=0.0)
+        if worse:
+            return self._replace(trial=(self.trial + self.coefficients) / 2)
+
+        move = _newton_move(c * expansion.hessian, gradient)
+        small = 10 * tolerance**0.5 * (c * expansion.pull + np.abs(penalty))
+        unsettled = np.sign(gradient) * (np.abs(gradient) > small)
+        negligible = gradient @ move / 2 <= tolerance * value
+        converged = bool(negligible and not unsettled.any())
+        stretch = max(2 * self.stretch, 1.0) if negligible else 0.0
+        trial = self.trial - np.where(unsettled, max(stretch, 1.0), 1.0) * move
+        return Search(self.trial, value, trial, move, unsettled, stretch, converged)
+
+
 def margins(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """The log odds of a rise for each row."""
     return features @ coefficients[:-1] + coefficients[-1]
@@ -34,10 +92,11 @@ def expand(features: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -
     """The loss of these rows and its first two derivatives."""
     design = np.column_stack([features, np.ones(len(labels))])
     sign = 2.0 * labels - 1.0
-    losses = np.logaddexp(0.0, -sign * (design @ coefficients))
-    chance_of_error = -np.expm1(-losses)
-    curvature = chance_of_error * (1.0 - chance_of_error)
-    return Expansion(losses.sum(), design.T @ (-sign * chance_of_error), (design.T * curvature) @ design)
+    with np.errstate(over="ignore", invalid="ignore"):
+        losses = np.logaddexp(0.0, -sign * (design @ coefficients))
+        errors = -np.expm1(-losses)
+        hessian = (design.T * (errors * (1.0 - errors))) @ design
+        return Expansion(losses.sum(), design.T @ (-sign * errors), np.abs(design).T @ errors, hessian)
 
 
 def objective(coefficients: np.ndarray, loss: float, c: float) -> float:
@@ -45,34 +104,30 @@ def objective(coefficients: np.ndarray, loss: float, c: float) -> float:
     return 0.5 * coefficients[:-1] @ coefficients[:-1] + c * loss
 
 
-def no_worse(value: float, than: float) -> bool:
-    """Whether a step that led to the objective ``value`` may stand."""
-    return value <= than * _NOISE
-
-
-def step(coefficients: np.ndarray, expansion: Expansion, c: float) -> tuple[np.ndarray, float]:
-    """The next coefficients to try, and by how much they promise to lower the objective."""
-    penalised = np.append(np.ones(len(coefficients) - 1), 0.0)
-    gradient = c * expansion.gradient + penalised * coefficients
-    # The trace of curvature keeps the system solvable should every probability saturate.
-    move = np.linalg.solve(c * expansion.hessian + np.diag(penalised + 1e-12), gradient)
-    return coefficients - move, gradient @ move / 2
-
-
 def minimise(
     features: np.ndarray, labels: np.ndarray, c: float = DEFAULT_C, start: np.ndarray | None = None
 ) -> tuple[np.ndarray, float]:
-    """The coefficients and value of the minimum, which is unique if both classes occur."""
-    best = trial = np.zeros(features.shape[1] + 1) if start is None else start
-    least = np.inf
+    """The coefficients and value of the minimum, which is unique if both classes occur.
+
+    If the search cannot prove that it is there, all are NaN and a warning is logged.
+    """
+    usable = start is not None and np.isfinite(start).all()
+    search = Search.starting_at(start if usable else np.zeros(features.shape[1] + 1))
     for _ in range(_MAX_EVALUATIONS):
-        expansion = expand(features, labels, trial)
-        value = objective(trial, expansion.loss, c)
-        if not no_worse(value, least):
-            trial = (trial + best) / 2
-            continue
-        best, least = trial, value
-        trial, gain = step(best, expansion, c)
-        if gain <= _NEGLIGIBLE_GAIN:
-            return trial, least
-    return best, least
+        search = search.advance(expand(features, labels, search.trial), c, _TOLERANCE)
+        if search.converged:
+            return search.trial, search.objective
+        if search.failed:
+            break
+    log.warning("A logistic fit on %d rows did not converge.", len(labels))
+    return np.full(len(search.trial), np.nan), np.nan
+
+
+def _newton_move(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve in units in which every coefficient has curvature 1, since features differ by many magnitudes."""
+    if not np.isfinite(hessian).all():
+        return np.full(len(gradient), np.nan)
+    # The traces of curvature keep the system solvable should every probability saturate, or one row rule two features.
+    curvature = hessian + np.diag(np.append(np.ones(len(gradient) - 1), 1e-12))
+    units = np.sqrt(np.diag(curvature))
+    return np.linalg.solve(curvature / np.outer(units, units) + 1e-15 * np.eye(len(units)), gradient / units) / units

@@ -34,7 +34,10 @@ class Sample(NamedTuple):
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """The finite ``features`` and the 0/1 ``label`` of one model per ``series``."""
+    """The finite ``features`` and the 0/1 ``label`` of one model per ``series``.
+
+    A feature column may hold arrays, if they are equally long within each series.
+    """
 
     features: tuple[str, ...]
     label: str
@@ -47,7 +50,9 @@ class ModelSpec:
 
     def sample(self, table: pa.Table) -> Sample:
         """All rows of one series."""
-        features = np.column_stack([table[name].to_numpy() for name in self.features]).astype(float, copy=False)
+        columns = map(table.column, self.features)
+        arrays = [as_matrix(values) if pa.types.is_list(values.type) else values.to_numpy() for values in columns]
+        features = np.column_stack(arrays).astype(float, copy=False)
         return Sample(table[self.series.order], features, table[self.label].to_numpy())
 
     def split(self, table: pa.Table) -> tuple[Sample, Sample]:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from barloom.functions.sql import quoted
 from barloom.models.samples import ModelSpec
-from barloom.operators.cleaning import drop_incomplete, forward_fill
+from barloom.operators.cleaning import forward_fill
 from barloom.operators.distribution import spread
 from barloom.operators.indicators import FAMILIES, FAMILY_COLUMNS, INDICATORS, SMA_LENGTHS
 from barloom.operators.labels import look_ahead, rise_label
@@ -51,6 +52,14 @@ class FeatureSet:
             "market": MARKET_SERIES,
         }
 
+    @property
+    def is_complete(self) -> str:
+        """SQL for whether a row has all features.
+
+        Exponential means exist from the first price on. Not testing them lets Spark prune them when they go unused.
+        """
+        return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.names if name not in FAMILY_COLUMNS["macd"])
+
     @property
     def schema(self) -> str:
         """The schema of the feature table."""
@@ -78,16 +87,19 @@ def feature_table(bars: DataFrame, market: DataFrame, features: FeatureSet) -> D
     derive from the scaled price. Only then are gaps filled from the ticker's earlier rows. Rows
     that stay incomplete are dropped, among them always a ticker's first 99.
     """
+    filled = add_features(minmax_by_key(bars, features.measures), market, features)
+    return filled.where(features.is_complete).select(*DAILY.row_key, *features.names, LABEL)
+
+
+def add_features(scaled_bars: DataFrame, market: DataFrame, features: FeatureSet) -> DataFrame:
+    """Every bar with its features and label, filled forward but perhaps incomplete."""
     derived = derive(
-        minmax_by_key(bars, features.measures),
+        scaled_bars,
         pct_change(features.price, features.price_return),
         rise_label(features.price, LABEL),
         *(family(features.price, DAILY) for family in FAMILIES),
     )
-    filled = forward_fill(attach_market(derived, market), features.names)
-    # Exponential means exist from the first price on. Not testing them lets Spark prune them when they go unused.
-    may_be_missing = [name for name in features.names if name not in FAMILY_COLUMNS["macd"]]
-    return drop_incomplete(filled, may_be_missing).select(*DAILY.row_key, *features.names, LABEL)
+    return forward_fill(attach_market(derived, market), features.names)
 
 
 def watched_features(

@@ -43,14 +43,18 @@ def evaluate_yearly(feature_rows: DataFrame, features: FeatureSet) -> DataFrame:
 
 
 def backtest(feature_rows: DataFrame, features: FeatureSet, bars: DataFrame) -> DataFrame:
-    """What following the logistic forecasts would have earned on each ticker's held-out days, before costs.
+    """What following the logistic forecasts would have earned on each ticker's held-out days, before costs."""
+    calls = predict_test_rows(forecast_split(feature_rows), features.next_day)
+    return trading_results(calls.select(*DAILY.row_key, "prediction"), bars, features.price)
 
-    The strategy holds the ticker until the next bar whenever a rise is forecast. Its returns compound
-    on the unscaled closes in ``bars``, and are set against holding throughout. A day whose close or next
-    close is not positive earns nothing.
+
+def trading_results(calls: DataFrame, bars: DataFrame, price: str) -> DataFrame:
+    """The returns of holding a ticker until the next bar whenever a rise is called, and of holding it throughout.
+
+    Both compound on the unscaled ``price`` of ``bars``. A missing, zero or negative one is a bad tick: the
+    last valid price stands in for it, so the real move across it is earned on the step that ends it.
     """
-    calls = predict_test_rows(forecast_split(feature_rows), features.next_day).select(*DAILY.row_key, "prediction")
-    prices = with_columns(bars, {"price": padded(features.price)})
+    prices = with_columns(bars, {"price": padded(f"IF({quoted(price)} > 0, {quoted(price)}, NULL)")})
     moves = prices.selectExpr(*DAILY.row_key, f"coalesce(ln({DAILY.following('price')}) - ln(price), 0D) AS growth")
     wealth, peak = helper("log_wealth"), helper("log_peak")
     days = derive(

@@ -33,6 +33,13 @@ def scaled_context(index_quotes: DataFrame, rate_quotes: DataFrame, period: Peri
     return broadcast_if_small(context, period.days, row_bytes=64)
 
 
+def series_bounds(index_quotes: DataFrame, rate_quotes: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """One struct with the ``low`` and ``high`` that take each of the :func:`aligned_series` to its scaled form."""
+    own = {series: f"IF(series = '{series}', value, NULL)" for series in MARKET_SERIES}
+    extremes = {series: f"struct(min({value}) AS low, max({value}) AS high)" for series, value in own.items()}
+    return _quotes(index_quotes, rate_quotes, period).agg(F.struct(*named(extremes)))
+
+
 def trading_days(index_quotes: DataFrame) -> DataFrame:
     """The dates, in any year, on which an index is quoted."""
     return _named_series(index_quotes, "symbol", INDEX_SYMBOLS, "adj_close").select("date").distinct()

@@ -10,9 +10,9 @@ from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import SCHEMAS
 
 
-def bar_store(spark: SparkSession, path: str) -> KeyedTable:
+def bar_store(spark: SparkSession, path: str, buckets: int = 0) -> KeyedTable:
     """A table of current bars, in which the latest download of a bar wins."""
-    return KeyedTable(spark, path, SCHEMAS["daily_bars"], DAILY.row_key, version="fetched_at")
+    return KeyedTable(spark, path, SCHEMAS["daily_bars"], DAILY.row_key, version="fetched_at", buckets=buckets)
 
 
 def merge_delivery(store: KeyedTable, downloads: DataFrame) -> None:

@@ -21,7 +21,7 @@ from barloom.plans.bars import STUDY_PERIOD, Period
 from barloom.plans.features import FILE_FEATURES, VENDOR_FEATURES, watched_features
 from barloom.plans.market import scaled_context
 from barloom.plans.universe import combine_listings, listed_features
-from barloom.sources.folders import read_files
+from barloom.sources.folders import list_files
 from barloom.sources.lists import read_listing, read_watchlist
 from barloom.sources.reports import read_report, write_report
 from barloom.sources.tables import read_checked_table
@@ -64,7 +64,7 @@ def run_studies(spark: SparkSession, inputs: StudyInputs, output_dir: str, perio
     rate_quotes = read_checked_table(spark, inputs.rate_quotes, "rate_quotes")
     watchlist = read_watchlist(spark, inputs.watchlist)
     listings = combine_listings(read_listing(spark, inputs.nyse_listing), read_listing(spark, inputs.nasd_listing))
-    files = read_files(spark, inputs.ticker_folder)
+    files = list_files(spark, inputs.ticker_folder)
 
     market = scaled_context(index_quotes, rate_quotes, period)
 
@@ -100,19 +100,19 @@ def score_file_features(features: DataFrame) -> DataFrame:
 def publish_watchlist_report(results: DataFrame, output_dir: str) -> None:
     """Write the performance records: logistic first, and by ticker within each model."""
     records = performance_records(results).select(*_schema_of(WATCHLIST_REPORT).names)
-    write_report(_logistic_first(records, "ticker"), f"{output_dir}/{WATCHLIST_REPORT}")
+    write_report(logistic_first(records, "ticker"), f"{output_dir}/{WATCHLIST_REPORT}")
 
 
 def publish_universe_reports(ranked: DataFrame, output_dir: str) -> None:
     """Write ranked results in full, logistic first and by rank, and the start of that as the short list."""
     records = ranked_records(ranked)
-    write_report(_logistic_first(records, "model_rank"), f"{output_dir}/{UNIVERSE_REPORT}")
+    write_report(logistic_first(records, "model_rank"), f"{output_dir}/{UNIVERSE_REPORT}")
     publish_short_list(read_study_report(ranked.sparkSession, output_dir, UNIVERSE_REPORT), output_dir)
 
 
 def publish_short_list(records: DataFrame, output_dir: str) -> None:
     """Write the first ranked records. A nearest-neighbour record appears only if the logistic ones run out."""
-    short_list = _logistic_first(records, "model_rank").limit(SHORT_LIST_LENGTH)
+    short_list = logistic_first(records, "model_rank").limit(SHORT_LIST_LENGTH)
     write_report(short_list, f"{output_dir}/{SHORT_LIST_REPORT}")
 
 
@@ -130,5 +130,6 @@ def _schema_of(report: str) -> StructType:
     return StructType.fromDDL(RECORD_SCHEMA if report == WATCHLIST_REPORT else RANKED_RECORD_SCHEMA)
 
 
-def _logistic_first(records: DataFrame, then_by: str) -> DataFrame:
+def logistic_first(records: DataFrame, then_by: str) -> DataFrame:
+    """Records in the order of a report."""
     return records.orderBy(F.expr(f"model != '{LOGISTIC}'"), then_by)

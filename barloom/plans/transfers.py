@@ -1,36 +1,65 @@
 """Moving bars between tables and folders of per-ticker CSV files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.sql import with_columns
 from barloom.plans.bars import ADJUSTED_MEASURES, current_bars
-from barloom.sources.folders import write_files
+from barloom.sources.folders import list_files, opened, write_files
+from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.outputs import write_parquet
 from barloom.sources.reports import write_report
-from barloom.sources.ticker_files import BAR_COLUMNS, MEASURES, NAMEABLE, format_files, parse_files, parse_rejects
+from barloom.sources.ticker_files import (
+    BAR_COLUMNS,
+    HEADER,
+    MEASURES,
+    NAMEABLE,
+    format_files,
+    parse_files,
+    parse_rejects,
+)
+from barloom.workspace import materialize
+
+# The subfolder in which exports note what they have written.
+EXPORT_RECORD = "_exported"
 
 
 def load_files(files: DataFrame, path: str) -> DataFrame:
-    """Parse the files once, write the outcome under the new folder ``path``, and return the written bars.
+    """Parse the files once, write the outcome in place of any older one under ``path``, and return the bars.
 
     The typed bars go to ``outcome=bars`` and whatever was rejected to ``outcome=rejects``, in one commit.
     """
     outcome = {"outcome": "IF(reason IS NULL, 'bars', 'rejects')", "line": "IF(reason IS NULL, NULL, line)"}
     parsed = with_columns(parse_files(files), outcome)
-    return _write_new_table(parsed, path, "outcome").where("outcome = 'bars'").select(*BAR_COLUMNS)
+    return write_parquet(parsed, path, ["outcome"]).where("outcome = 'bars'").select(*BAR_COLUMNS)
 
 
 def quarantine_rejects(files: DataFrame, path: str) -> DataFrame:
-    """Write only the files and lines that give no bar, with their reasons, as a new table, and return it."""
-    return _write_new_table(parse_rejects(files), path)
+    """Write only the files and lines that give no bar, with their reasons, as a table, and return it."""
+    return write_parquet(parse_rejects(files), path)
 
 
 def export_files(downloads: DataFrame, folder: str, skipped_report: str) -> None:
-    """Write the current bars as one file per ticker, and report the tickers that cannot name a file."""
+    """Write the current bars as one file per ticker, and report the tickers that cannot name a file.
+
+    No bar of an earlier export stays behind: if that had a ticker which this one lacks, its file is
+    replaced by one with only the header. Files that no export wrote, or that were changed since, are left alone.
+    """
+    spark = downloads.sparkSession
     bars = current_bars(downloads.where(NAMEABLE)).withColumnsRenamed(dict(zip(ADJUSTED_MEASURES, MEASURES)))
-    write_files(format_files(bars), folder)
+    files = materialize(format_files(bars))
+    record = KeyedTable(spark, f"{folder}/{EXPORT_RECORD}", "file_name STRING, digest STRING", ("file_name", "digest"))
+    dropped = materialize(record.read().join(files.select("file_name"), "file_name", "left_anti"))
+    # Noted before they are written, so that the next export also knows the files of one that failed.
+    record.upsert(_digests(files))
+    write_files(files, folder)
+    if not dropped.isEmpty():
+        present = opened(list_files(spark, folder).join(dropped, "file_name", "left_semi"), "file_name")
+        stale = materialize(_digests(present).intersect(dropped))
+        write_files(stale.withColumn("content", F.lit(f"{HEADER}\n")), folder)
+    record.replace(_digests(files))
     write_report(downloads.select("ticker").where(f"NOT ({NAMEABLE})").distinct(), skipped_report)
 
 
-def _write_new_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _digests(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_name", "sha2(content, 256) AS digest")

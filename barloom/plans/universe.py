@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barloom.functions.scores import MERIT, scores
 from barloom.functions.sql import named, with_columns
 from barloom.models.comparison import KNN, LOGISTIC
-from barloom.plans.features import FILE_FEATURES, MIN_BARS, feature_table
+from barloom.operators.scaling import minmax_by_key
+from barloom.plans.features import FILE_FEATURES, MIN_BARS, add_features, feature_table
 from barloom.sources.ticker_files import data_files, parse_bars
 
 # What the listings say where they have no value.
@@ -37,13 +38,15 @@ def listed_features(files: DataFrame, listings: DataFrame, market: DataFrame) ->
 
 def coverage(files: DataFrame, listings: DataFrame, market: DataFrame) -> DataFrame:
     """For every listed symbol and data file, its ``bars``, its ``feature_rows`` and the first hurdle it fails."""
+    featured = add_features(minmax_by_key(parse_bars(files), FILE_FEATURES.measures), market, FILE_FEATURES)
+    # The files' text is read and parsed once. Their names alone tell of those that have no bars.
     sightings = (
-        listings.selectExpr("symbol AS ticker", "'listing' AS seen_in")
-        .unionByName(data_files(files).selectExpr("ticker", "'file' AS seen_in"))
-        .unionByName(parse_bars(files).selectExpr("ticker", "'bar' AS seen_in"))
-        .unionByName(listed_features(files, listings, market).selectExpr("ticker", "'feature_row' AS seen_in"))
+        listings.selectExpr("symbol AS ticker", "'listing' AS seen_in", "false AS complete")
+        .union(data_files(files).selectExpr("ticker", "'file'", "false"))
+        .union(featured.selectExpr("ticker", "'bar'", FILE_FEATURES.is_complete))
     )
-    counts = {f"{kind}s": f"count_if(seen_in = '{kind}')" for kind in ("listing", "file", "bar", "feature_row")}
+    counts = {f"{kind}s": f"count_if(seen_in = '{kind}')" for kind in ("listing", "file", "bar")}
+    counts["feature_rows"] = "IF(any(seen_in = 'listing'), count_if(complete), 0)"
     status = f"""CASE
         WHEN files = 0 THEN 'no_file'
         WHEN listings = 0 THEN 'not_listed'

@@ -9,7 +9,7 @@ from barloom.operators.splits import chronological_split
 from barloom.plans import audits, market, transfers
 from barloom.plans.bars import ADJUSTED_MEASURES
 from barloom.queries.data_folder import DataFolder
-from barloom.sources.folders import read_files
+from barloom.sources.folders import list_files
 from barloom.sources.ticker_files import describe_files
 from barloom.workspace import new_work_folder
 
@@ -80,7 +80,7 @@ def export_ticker_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the panel as one CSV file per ticker in a work folder, and describe the written files."""
     work = new_work_folder(spark, "export")
     transfers.export_files(DataFolder(spark, data_dir).table("daily_bars"), f"{work}/files", f"{work}/skipped")
-    return describe_files(read_files(spark, f"{work}/files"))
+    return describe_files(list_files(spark, f"{work}/files"))
 
 
 def _within_range_so_far(values: pd.Series) -> pd.Series:

@@ -1,5 +1,7 @@
 """Coverage, profiles, models and rankings for every listed ticker that has a data file."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models.block_logistic import fit_pooled_logistic
@@ -7,11 +9,14 @@ from barloom.models.logistic import model_terms
 from barloom.operators import profiles, sketches
 from barloom.operators.ranking import rank_results
 from barloom.operators.splits import shuffled_split
-from barloom.plans import forecasts, studies, transfers, universe
+from barloom.plans import forecasts, saved_forecasters, studies, transfers, universe
 from barloom.plans.features import FILE_FEATURES, LABEL
 from barloom.queries.data_folder import DataFolder
+from barloom.sources.ticker_files import parse_bars
 from barloom.workspace import new_work_folder
 
+FIRST_FORECAST_DAY = date(2019, 1, 1)
+
 
 def ticker_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the files and lines that give no bar in a work folder, and read them back with their reasons."""
@@ -52,6 +57,17 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.train_and_forecast(features, FILE_FEATURES, new_work_folder(spark, "forecasters"))
 
 
+def saved_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save next-day models on the days before 2019, then forecast every later day from what was saved."""
+    data, work = DataFolder(spark, data_dir), new_work_folder(spark, "saved-forecasters")
+    bars = parse_bars(universe.listed_files(data.table("ticker_files"), data.listings()))
+    inputs = (bars, data.table("index_quotes"), data.table("rate_quotes"), FIRST_FORECAST_DAY, f"{work}/models")
+    store = saved_forecasters.forecast_store(spark, f"{work}/forecasts")
+    saved_forecasters.train_forecasters(*inputs)
+    saved_forecasters.forecast_new_days(*inputs, store, f"{work}/unmodelled")
+    return store.read()
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features correlated with each other and with the label, to expose redundancy and leakage."""
     return profiles.correlations(DataFolder(spark, data_dir).universe_features(), [*FILE_FEATURES.names, LABEL])

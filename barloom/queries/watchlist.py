@@ -49,7 +49,7 @@ def logistic_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's logistic scores with one kind of feature, or nothing, left out: what the model relies on."""
+    """Each ticker's logistic scores without one kind of feature, and without all of the same day's, which leak."""
     groups = {"nothing": (), **VENDOR_FEATURES.groups}
     return with_scores(logistic.ablation(DataFolder(spark, data_dir).watchlist_split(), _SPEC, groups), "f1", "auc")
 

@@ -1,27 +1,33 @@
 """Folders of text files as DataFrames of ``file_name`` and ``content``.
 
-Spark's own file source does the reading wherever it can. It passes over empty files and names that
-begin with a dot or an underscore, cannot open names with a colon, and cannot choose the names of the
-files it writes. Here a name is data, so tasks handle those cases through PyArrow's file systems.
+Spark's own file source passes over empty files and names that begin with a dot or an underscore, cannot
+open names with a colon, and cannot choose the names of the files it writes. Here a name is data, so tasks
+read and write through PyArrow's file systems.
+
+Jobs take files with or without their content. They choose among them by name first and open only what is
+left, so an unwanted file is never read, and no text from a folder is shuffled.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.errors import InputError
-from barloom.sources.tables import SCHEMAS
+from barloom.operators.distribution import spread
 
 DRAFTS_PREFIX = "_drafts-"
 # By default, a file stream ignores files that are a week older than the newest it has seen.
 ANY_AGE = "3650000d"
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_BYTES_PER_TASK = 32 << 20
 _PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -48,10 +54,11 @@ class Folder:
         system, path = self.open()
         return system.get_file_info("/".join([path, *names])).type != fs.FileType.NotFound
 
-    def entries(self, *names: str) -> list[fs.FileInfo]:
-        """What lies directly in the folder, or in the path ``names`` below it."""
+    def entries(self, *names: str, recursive: bool = False) -> list[fs.FileInfo]:
+        """What lies in the folder, or in the path ``names`` below it."""
         system, path = self.open()
-        return system.get_file_info(fs.FileSelector("/".join([path, *names]), allow_not_found=True))
+        selector = fs.FileSelector("/".join([path, *names]), allow_not_found=True, recursive=recursive)
+        return system.get_file_info(selector)
 
     @contextmanager
     def drafts(self) -> Iterator[str]:
@@ -70,40 +77,59 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise InputError(f"The folder {path} does not exist.")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file in a folder. The content is read only if a later step uses it."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file in a folder, unopened: with its ``folder`` in place of its content. The folder is listed once."""
     require_folder(spark, path)
-    files = _as_text(spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path))
-    overlooked = read_overlooked_files(spark, path)
-    return files if overlooked is None else files.unionByName(overlooked)
+    sizes = {entry.base_name: entry.size for entry in Folder.at(spark, path).entries() if entry.is_file}
+    return unopened_files(_name_table(spark, sizes), path, sum(sizes.values()))
 
 
-def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The files of a folder as they land, however old their time stamps. See :func:`read_overlooked_files`."""
-    require_folder(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_text(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(path))
+def unopened_files(names: DataFrame, path: str, total_bytes: int) -> DataFrame:
+    """Some of :func:`list_files`, by their ``file_name``. Their size tells :func:`opened` how many tasks to use."""
+    folder = F.lit(Folder.at(names.sparkSession, path).uri).alias("folder", metadata={"bytes": total_bytes})
+    return names.select("file_name", F.lit(None).cast("string").alias("content"), folder)
 
 
-def read_overlooked_files(spark: SparkSession, path: str, *, with_empty: bool = True) -> DataFrame | None:
-    """The files that Spark's file source does not deliver, or None if there are none."""
-    folder = Folder.at(spark, path)
-    names = [
-        entry.base_name
-        for entry in folder.entries()
-        if entry.is_file and (_is_overlooked(entry.base_name) if entry.size else with_empty)
-    ]
-    if not names:
-        return None
+def opened(files: DataFrame, key: str) -> DataFrame:
+    """Files with their ``content``, partitioned by ``key``. Unopened ones are read only once they are there."""
+    if "folder" not in files.columns:
+        return spread(files, key)
+
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        open_folder = cache(lambda uri: Folder(uri).open())
+
+        def text(uri: str, name: str) -> str:
+            system, root = open_folder(uri)
+            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                return stream.read().decode(errors="replace")
+
+        for uris, names in batches:
+            for uri, name in zip(uris.to_pylist(), names.to_pylist()):
+                yield pa.array([uri and text(uri, name)], pa.string())
+
+    size, cores = files.schema["folder"].metadata.get("bytes", 0), files.sparkSession.sparkContext.defaultParallelism
+    content = F.coalesce("content", F.arrow_udf(read, "STRING")("folder", "file_name"))
+    return files.repartition(max(cores, size // _BYTES_PER_TASK), key).withColumn("content", content).drop("folder")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file in a folder, with its content."""
+    return opened(list_files(spark, path), "file_name")
+
+
+def stream_file_names(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The ``file_name`` and ``length`` of files as they land, however old, but for the :func:`overlooked_files`."""
+    require_folder(spark, path)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(path)
+    openable = files.where("NOT contains(_metadata.file_name, ':')")
+    return openable.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = folder.open()
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    yield pa.record_batch({"file_name": [name], "content": [stream.read().decode(errors="replace")]})
 
-    return spark.createDataFrame(pa.table({"file_name": names})).mapInArrow(read, SCHEMAS["ticker_files"])
+def overlooked_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``length`` of the files whose names Spark's file source does not deliver."""
+    files = (entry for entry in Folder.at(spark, path).entries() if entry.is_file and entry.size)
+    return _name_table(spark, {entry.base_name: entry.size for entry in files if _is_overlooked(entry.base_name)})
 
 
 def write_files(files: DataFrame, path: str) -> None:
@@ -137,7 +163,6 @@ def _is_overlooked(name: str) -> bool:
     return name.startswith(".") or name.endswith("._COPYING_") or ":" in name
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.where("NOT contains(_metadata.file_name, ':')").selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS content"
-    )
+def _name_table(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    columns = {"file_name": pa.array(list(sizes), pa.string()), "length": pa.array(sizes.values(), pa.int64())}
+    return spark.createDataFrame(pa.table(columns))

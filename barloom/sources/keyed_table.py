@@ -2,20 +2,27 @@
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.sql import name_list
 from barloom.operators.cleaning import latest_version
 from barloom.sources.folders import Folder
 
+# The buckets of the tables from which streams read single tickers.
+TICKER_BUCKETS = 32
+
 _SEGMENT_NAME = re.compile(r"writes-(\d+)-to-(\d+)-[0-9a-f]+")
 
+_Selection = Callable[[DataFrame], DataFrame]
+
 
 class _Segment(NamedTuple):
     """A folder of Parquet files with the outcome of the writes numbered ``first`` to ``last``."""
@@ -39,8 +46,13 @@ class KeyedTable:
 
     A table under ``rewrite_below`` bytes is rewritten whole by each upsert. A larger one is not: an
     upsert merges only the newest segments, about when they have grown to the size of the one before.
-    Reads settle what is left between the few that remain. Superseded segments are never deleted
-    here, since readers may still use them; :meth:`superseded` lists them.
+    Reads settle what is left between the few that remain.
+
+    With ``buckets``, a segment is partitioned by a hash of the first key and sorted by the keys, so that
+    Spark skips the files, and the row groups, of keys that a read does not ask for.
+
+    A writer deletes the segments that it wrote itself, ``grace_writes`` writes after they were superseded.
+    It leaves those of earlier runs, which :meth:`superseded` lists.
     """
 
     spark: SparkSession
@@ -49,20 +61,25 @@ class KeyedTable:
     keys: tuple[str, ...]
     version: str | None = None
     rewrite_below: int = 16 << 20
+    buckets: int = 0
+    grace_writes: int = 4
+    # This writer's segments, each with the number of the write that superseded it, if any has.
+    _own: dict[str, int | None] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows.
+        """The table as it is now. The next ``grace_writes`` writes do not disturb the returned rows.
 
-        With ``matching``, whose columns are some of the keys, only those keys' rows are read and settled.
+        With ``matching``, whose columns are the first key and perhaps others, only those keys' rows are read.
         """
-        segments = [self._read_segment(segment) for segment in self._live_segments()]
-        if not segments:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()})" for field in self._fields)
-            return self.spark.range(0).selectExpr(*nulls).toDF(*self._fields.names)
-        if matching is not None:
-            segments = [segment.join(matching, matching.columns, "left_semi") for segment in segments]
-        current = self._overlay(segments[0], _union(segments[1:])) if segments[1:] else segments[0]
-        return current.where("NOT _removed").select(*self._fields.names)
+        if matching is None:
+            return self._current(lambda segment: segment)
+        nearby = self._in_buckets_of(matching)
+        return self._current(lambda segment: segment.where(nearby).join(matching, matching.columns, "left_semi"))
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of these values of the first key, and of any others that share their files. Nothing is joined."""
+        nearby = self._in_buckets_of(keys)
+        return self._current(lambda segment: segment.where(nearby))
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
         """Insert and replace rows. The keys in ``removing`` lose their stored rows even if ``rows`` has none."""
@@ -97,13 +114,39 @@ class KeyedTable:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
+
+    @property
+    def _bucket_column(self) -> str:
+        """Named after the count, so that it is NULL in a segment that was written with another."""
+        return f"bucket_of_{self.buckets}"
+
+    def _in_buckets_of(self, keys: DataFrame) -> Column:
+        """A filter that Spark can apply to folders and row groups, and that all rows of ``keys`` pass."""
+        if not self.buckets:
+            return F.lit(True)
+        key, bucket = F.col(self.keys[0]), F.col(self._bucket_column)
+        buckets, least, greatest = keys.agg(F.collect_set(self._bucket), F.min(key), F.max(key)).first()
+        return (bucket.isin(buckets) | bucket.isNull()) & key.between(least, greatest)
+
+    def _current(self, select: _Selection) -> DataFrame:
+        segments = [self._read_segment(segment, select) for segment in self._live_segments()]
+        if not segments:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()})" for column in self._fields)
+            return self.spark.range(0).selectExpr(*nulls).toDF(*self._fields.names)
+        current = self._overlay(segments[0], _union(segments[1:])) if segments[1:] else segments[0]
+        return current.where("NOT _removed").select(*self._fields.names)
+
     def _live_segments(self) -> list[_Segment]:
         """The complete segments that no later one covers, oldest first."""
         folder, live = Folder.at(self.spark, self.path), []
         matches = filter(None, (_SEGMENT_NAME.fullmatch(entry.base_name) for entry in folder.entries()))
         for last, first, name in sorted(((int(match[2]), int(match[1]), match[0]) for match in matches), reverse=True):
             if (not live or last < live[0].first) and folder.exists(name, "_SUCCESS"):
-                live.insert(0, _Segment(name, first, last, sum(entry.size or 0 for entry in folder.entries(name))))
+                size = sum(entry.size or 0 for entry in folder.entries(name, recursive=True))
+                live.insert(0, _Segment(name, first, last, size))
         return live
 
     def _due_for_merging(self, live: list[_Segment]) -> list[_Segment]:
@@ -129,13 +172,32 @@ class KeyedTable:
         newest = f"max(_write) OVER (PARTITION BY {name_list(self.keys)}) AS _newest"
         return rows.selectExpr("*", newest).where("_write = _newest").drop("_newest")
 
-    def _read_segment(self, segment: _Segment) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN").parquet(f"{self.path}/{segment.name}")
+    def _read_segment(self, segment: _Segment, select: _Selection = lambda rows: rows) -> DataFrame:
+        stored = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, {self._bucket_column} INT")
+        rows = select(stored.parquet(f"{self.path}/{segment.name}")).drop(self._bucket_column)
         return rows.selectExpr("*", f"{segment.last}L AS _write")
 
     def _write_segment(self, rows: DataFrame, first: int, last: int) -> None:
-        writer = rows.drop("_write").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/writes-{first:08d}-to-{last:08d}-{uuid.uuid4().hex[:12]}")
+        name, writer = f"writes-{first:08d}-to-{last:08d}-{uuid.uuid4().hex[:12]}", rows.drop("_write").write
+        if self.buckets:
+            bucket = self._bucket_column
+            # Unlike a repartition, a rebalance divides a large bucket between tasks.
+            gathered = rows.drop("_write").withColumn(bucket, self._bucket).hint("rebalance", bucket)
+            writer = gathered.sortWithinPartitions(bucket, *self.keys).write.partitionBy(bucket)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        self._retire_own_segments(first, last)
+        self._own[name] = None
+
+    def _retire_own_segments(self, first: int, last: int) -> None:
+        """Note those that a new segment of the writes ``first`` to ``last`` covers, and delete those long covered."""
+        system, root = Folder.at(self.spark, self.path).open()
+        for name, superseded_by in list(self._own.items()):
+            if superseded_by is None:
+                self._own[name] = last if int(_SEGMENT_NAME.fullmatch(name)[1]) >= first else None
+            elif last - superseded_by >= self.grace_writes:
+                with suppress(FileNotFoundError):
+                    system.delete_dir(f"{root}/{name}")
+                del self._own[name]
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.csv_format import DECLARED_READ_OPTIONS, READ_OPTIONS
-from barloom.sources.tables import SCHEMAS, require_columns
+from barloom.sources.csv_format import READ_OPTIONS
+from barloom.sources.tables import require_columns
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    """A file whose one column is ``ticker``. Entries keep their case and padding."""
-    require_columns(spark.read.options(**READ_OPTIONS).csv, path, ["ticker"], "watch list")
-    return spark.read.options(**DECLARED_READ_OPTIONS).schema(SCHEMAS["watchlist"]).csv(path)
+    """The ``ticker`` column of a list, whatever other columns it has. Entries keep their case and padding."""
+    return require_columns(spark.read.options(**READ_OPTIONS).csv, path, ["ticker"], "watch list")
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:

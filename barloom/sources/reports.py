@@ -4,8 +4,6 @@ A report is a folder of headered part files. Read in the order of their names, t
 records in the order in which they were given.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -13,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from barloom.functions.sql import named, quoted
 from barloom.operators.slices import SLICE, running_sums
 from barloom.sources.csv_format import DECLARED_READ_OPTIONS, WRITE_OPTIONS
-from barloom.sources.folders import DRAFTS_PREFIX, Folder
+from barloom.sources.outputs import replace_output, require_complete
 
 # The headings of the performance record's columns in a report. Other columns keep their names.
 HEADINGS = {
@@ -27,36 +25,19 @@ HEADINGS = {
     "ks_pvalue": "KS_pvalue",
 }
 
-_PART = re.compile(r"part-\d{6}\.csv")
-
 
 def write_report(records: DataFrame, path: str) -> None:
-    """Write ``records`` in place of an older report, which stays intact until they are all computed.
-
-    A folder that holds anything but a report is refused, and nothing in it is removed: if the older
-    report had more parts, the surplus ones are left with only their header.
-    """
-    folder = Folder.at(records.sparkSession, path)
-    older_parts = _parts_of_report(folder)
+    """Write ``records`` in place of an older report, as :mod:`barloom.sources.outputs` describes."""
     as_text = {
         _heading(field): f"to_json({quoted(field.name)})" if _is_array(field) else quoted(field.name)
         for field in records.schema
     }
-    system, root = folder.open()
-    with folder.drafts() as drafts:
-        records.select(*named(as_text)).write.options(**WRITE_OPTIONS).csv(f"{path}/{drafts}/parts")
-        written = [entry for entry in folder.entries(drafts, "parts") if entry.base_name.startswith("part-")]
-        written.sort(key=lambda entry: (int(entry.base_name.split("-")[1]), entry.base_name))
-        parts = {f"part-{number:06d}.csv": entry.path for number, entry in enumerate(written)}
-        for name, draft in parts.items():
-            system.move(draft, f"{root}/{name}")
-    for name in older_parts - parts.keys():
-        with system.open_output_stream(f"{root}/{name}") as stream:
-            stream.write(f"{','.join(as_text)}\n".encode())
+    replace_output(records.select(*named(as_text)), path, "report", "csv", WRITE_OPTIONS)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, *, with_position: bool = False) -> DataFrame:
     """Read back records of ``schema``, optionally led by their ``position`` in the report, from 1."""
+    require_complete(spark, path)
     stored = StructType(
         [StructField(_heading(field), StringType() if _is_array(field) else field.dataType) for field in schema]
     )
@@ -73,17 +54,6 @@ def read_report(spark: SparkSession, path: str, schema: StructType, *, with_posi
     return numbered.select(*named({"position": "int(position)", **typed}))
 
 
-def _parts_of_report(folder: Folder) -> set[str]:
-    refusal = FileExistsError(f"{folder.uri} exists and is not a report.")
-    try:
-        names = {entry.base_name for entry in folder.entries() if not entry.base_name.startswith(DRAFTS_PREFIX)}
-    except NotADirectoryError as error:
-        raise refusal from error
-    if not all(map(_PART.fullmatch, names)):
-        raise refusal
-    return names
-
-
 def _heading(field: StructField) -> str:
     return HEADINGS.get(field.name, field.name)
 

@@ -1,7 +1,7 @@
 """The format of one CSV file of daily bars per ticker, named ``<ticker>.csv``.
 
 Each file has its own header. The first field is the date, whatever it is called; the five measures
-follow once each in any order, and other columns are ignored. Lines end in LF or CRLF, every comma
+follow once each in any order, among any other columns. Lines end in LF or CRLF, every comma
 separates fields, and nothing is trimmed or unquoted. Of several lines for a date, the last counts.
 
 Spark's CSV reader applies one column order to all files and keeps no line numbers, so the text is
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from barloom.functions.numeric import total
 from barloom.functions.sql import named, with_columns, with_columns_once
 from barloom.functions.text import file_of_ticker, parse_date, parse_number, ticker_of_file
-from barloom.operators.distribution import spread
+from barloom.sources.folders import opened
 
 MEASURES = ("open", "high", "low", "close", "volume")
+HEADER = ",".join(["date", *MEASURES])
 BAR_COLUMNS = ("ticker", "date", *MEASURES)
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "line")
 BAR_SCHEMA = "ticker STRING, date DATE, " + ", ".join(f"{measure} DOUBLE" for measure in MEASURES)
@@ -42,7 +43,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     A row has the columns of a bar, or else the ``reason`` why it is none.
     """
     # A file without a ticker goes by its name, so that such files do not all meet in one task.
-    return _parse(with_columns(files, {"ticker": f"coalesce({ticker_of_file('file_name')}, file_name)"}))
+    keyed = with_columns(files, {"ticker": f"coalesce({ticker_of_file('file_name')}, file_name)"})
+    return _parse(keyed).drop("further")
 
 
 def parse_bars(files: DataFrame) -> DataFrame:
@@ -53,6 +55,11 @@ def parse_bars(files: DataFrame) -> DataFrame:
     return _parse(data_files(files)).where("reason IS NULL").select(*BAR_COLUMNS)
 
 
+def parse_wide_bars(files: DataFrame) -> DataFrame:
+    """:func:`parse_bars` with ``further``: the numbers in a file's other columns, in the order of their names."""
+    return _parse(data_files(files)).where("reason IS NULL").select(*BAR_COLUMNS, "further")
+
+
 def parse_rejects(files: DataFrame) -> DataFrame:
     """Every file and non-empty line that :func:`parse_bars` leaves out, with the ``reason``."""
     return parse_files(files).where("reason IS NOT NULL").select(*REJECT_COLUMNS)
@@ -74,17 +81,18 @@ def format_files(bars: DataFrame) -> DataFrame:
     """The inverse of :func:`parse_bars`: one date-sorted file per ticker, from one bar per ticker and date."""
     fields = ", ".join(f"coalesce(string({name}), '')" for name in ("date", *MEASURES))
     lines = f"sort_array(collect_list(struct(date, concat_ws(',', {fields}) AS line))).line"
-    content = rf"concat('date,{','.join(MEASURES)}\n', array_join({lines}, '\n'), '\n')"
+    content = rf"concat('{HEADER}\n', array_join({lines}, '\n'), '\n')"
     files = bars.groupBy("ticker").agg(*named({"content": content}))
     return files.selectExpr(f"{file_of_ticker('ticker')} AS file_name", "content")
 
 
 def _parse(files: DataFrame) -> DataFrame:
-    lines = with_columns_once(_data_lines(spread(files, "ticker")), {"fields": "split(line, ',')"})
+    lines = with_columns_once(_data_lines(opened(files, "ticker")), {"fields": "split(line, ',')"})
     values = {
         "complete": "size(fields) = width",
         "date": f"IF(size(fields) = width, {parse_date('fields[0]')}, NULL)",
         **{measure: parse_number(f"get(fields, {measure}_at)") for measure in MEASURES},
+        "further": f"transform(further_at, at -> {parse_number('get(fields, at)')})",
     }
     reason = """CASE
         WHEN file_fault IS NOT NULL THEN file_fault
@@ -92,7 +100,8 @@ def _parse(files: DataFrame) -> DataFrame:
         WHEN date IS NULL THEN 'bad_date'
         WHEN date = lead(date) OVER (PARTITION BY ticker ORDER BY date, line_no) THEN 'superseded'
     END"""
-    return with_columns(with_columns(lines, values), {"reason": reason}).select(*BAR_COLUMNS, *REJECT_COLUMNS)
+    judged = with_columns(with_columns(lines, values), {"reason": reason})
+    return judged.select(*BAR_COLUMNS, "further", *REJECT_COLUMNS)
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
@@ -102,10 +111,12 @@ def _data_lines(files: DataFrame) -> DataFrame:
     headed = with_columns_once(files, {"header": f"split(split({first_line}, {_LINE_END})[0], ',')"})
     names = "slice(header, 2, size(header))"
     once_each = " AND ".join(f"size(array_remove({names}, '{measure}')) = size(header) - 2" for measure in MEASURES)
+    places = f"transform({names}, (name, index) -> struct(name, index + 1 AS at))"
     layout = {
         "file_fault": f"CASE WHEN ticker = file_name THEN 'not_csv' WHEN NOT ({once_each}) THEN 'bad_header' END",
         "width": "size(header)",
         **{f"{measure}_at": f"int(array_position({names}, '{measure}'))" for measure in MEASURES},
+        "further_at": f"sort_array(filter({places}, column -> column.name NOT IN {MEASURES})).at",
     }
     lines = f"posexplode_outer(IF(file_fault IS NULL, split(content, {_LINE_END}), NULL)) AS (place, line)"
     return (

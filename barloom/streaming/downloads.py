@@ -11,7 +11,7 @@ from barloom.plans.bars import ADJUSTED_MEASURES, bar_versions
 from barloom.plans.market import MARKET_SERIES, attach_market
 from barloom.plans.screens import latest_indicators
 from barloom.plans.stores import bar_store, merge_delivery
-from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.keyed_table import TICKER_BUCKETS, KeyedTable
 from barloom.sources.tables import SCHEMAS
 from barloom.streaming.live_table import LiveTable, for_each_batch
 
@@ -40,9 +40,9 @@ def _board(downloads: DataFrame, state_dir: str, schema: str, compute: Callable[
     """A table computed per ticker from its current bars.
 
     A correction can undo anything learned about a ticker, so its bars are kept. Each batch
-    recomputes the tickers that it touches and leaves the others as stored.
+    recomputes the tickers that it touches, from their buckets alone, and leaves the others as stored.
     """
-    bars = bar_store(downloads.sparkSession, f"{state_dir}/bars")
+    bars = bar_store(downloads.sparkSession, f"{state_dir}/bars", TICKER_BUCKETS)
     board = KeyedTable(downloads.sparkSession, f"{state_dir}/board", schema, DAILY.keys)
 
     def update(batch: DataFrame) -> None:

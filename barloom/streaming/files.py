@@ -8,10 +8,11 @@ from barloom.operators.ranking import rank_results
 from barloom.operators.series import DAILY
 from barloom.plans.studies import RANKED_RECORD_SCHEMA, RESULT_SCHEMA, ranked_records, universe_results
 from barloom.plans.universe import listed_files
-from barloom.sources.folders import read_overlooked_files, stream_files
+from barloom.sources.folders import overlooked_files, stream_file_names, unopened_files
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.ticker_files import BAR_SCHEMA, data_files, parse_bars
 from barloom.streaming.live_table import FILES_PER_BATCH, LiveTable, for_each_batch
+from barloom.workspace import materialize
 
 
 def live_file_bars(
@@ -35,8 +36,10 @@ def live_leaderboard(
     leaderboard = KeyedTable(spark, f"{state_dir}/leaderboard", RANKED_RECORD_SCHEMA, ("model", "ticker"))
 
     def train_and_rank(files: DataFrame) -> None:
-        results.upsert(universe_results(files, listings, market))
-        leaderboard.replace(ranked_records(rank_results(results.read())))
+        trained = materialize(universe_results(files, listings, market))
+        if not trained.isEmpty():
+            results.upsert(trained)
+            leaderboard.replace(ranked_records(rank_results(results.read())))
 
     return _watch(folder, state_dir, files_per_batch, train_and_rank, leaderboard)
 
@@ -44,11 +47,24 @@ def live_leaderboard(
 def _watch(
     folder: str, state_dir: str, files_per_batch: int, handle: Callable[[DataFrame], None], table: KeyedTable
 ) -> LiveTable:
-    def handle_overlooked() -> None:
-        """A stream never sees names such as ``_A.csv``. Those not yet in the table are taken at each start."""
-        files = read_overlooked_files(table.spark, folder, with_empty=False)
-        if files is not None:
-            handle(data_files(files).join(table.read().select("ticker"), "ticker", "left_anti"))
-
-    writer = for_each_batch(stream_files(table.spark, folder, files_per_batch), state_dir, handle)
-    return LiveTable(writer, table.read, before_start=handle_overlooked)
+    """Pass each data file to ``handle`` once, unopened.
+
+    Spark's file source never reports names such as ``_A.csv``, so every batch looks for those itself. A
+    heartbeat makes sure that there is a batch at each trigger, even if no other file has landed.
+    """
+    spark = table.spark
+    taken = KeyedTable(spark, f"{state_dir}/overlooked", "file_name STRING", ("file_name",))
+
+    def take_new_files(batch: DataFrame) -> None:
+        overlooked = overlooked_files(spark, folder).join(taken.read(), "file_name", "left_anti")
+        landed = overlooked.selectExpr("*", "true AS overlooked").unionByName(batch, allowMissingColumns=True)
+        names = materialize(data_files(landed))
+        total_bytes, any_overlooked = names.selectExpr("sum(length)", "any(overlooked)").first()
+        if total_bytes:
+            handle(unopened_files(names, folder, total_bytes))
+        if any_overlooked:
+            taken.upsert(names.where("overlooked"))
+
+    heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    arrivals = stream_file_names(spark, folder, files_per_batch).union(heartbeat.selectExpr("''", "value"))
+    return LiveTable(for_each_batch(arrivals, state_dir, take_new_files), table.read)

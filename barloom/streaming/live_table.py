@@ -1,6 +1,7 @@
 """What the streaming jobs have in common."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,19 @@ FILES_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream that has yet to start, and the table that it maintains. ``read`` gives the latest state."""
+    """A stream that has yet to start, and the table that it maintains. ``read`` gives the latest state.
+
+    A stream keeps the session's settings as they were at its start, which ``settings`` may change for that moment.
+    """
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    before_start: Callable[[], None] | None = None
+    settings: Callable[[], AbstractContextManager] = nullcontext
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream. Arguments are those of ``DataStreamWriter.trigger``."""
-        if self.before_start:
-            self.before_start()
-        return self.writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        with self.settings():
+            return self.writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed so far, then stop."""
@@ -39,5 +42,12 @@ def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batc
 
 def for_each_batch(rows: DataFrame, state_dir: str, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Pass each batch of new or changed rows to ``handle``, which must bear seeing a batch again after a failure."""
+    return for_each_numbered_batch(rows, state_dir, lambda batch, _: handle(batch))
+
+
+def for_each_numbered_batch(
+    rows: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """:func:`for_each_batch` with each batch's number, which is the same when a batch is seen again."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
-    return writer.foreachBatch(lambda batch, _: handle(batch))
+    return writer.foreachBatch(handle)

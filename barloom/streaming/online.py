@@ -1,11 +1,12 @@
 """Next-bar logistic models that learn from a stream of intraday bars.
 
-Every bar is scored by a model that has learned from all its ticker's earlier bars, and from none
-since. That model is one Newton step away from the model at the start of the batch, and the step
-needs only running sums of gradient and curvature. So the bars need not be visited one after
-another, and a busy ticker is spread over the cluster like any other.
+Every bar is scored by a model that has learned from its ticker's earlier batches and from the earlier
+bars of its own, and from no other. That model is one Newton step away from the model at the start of
+the batch, and the step needs only running sums of gradient and curvature. So the bars need not be
+visited one after another, and a busy ticker is spread over the cluster like any other.
 """
 
+from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -18,20 +19,22 @@ from barloom.functions.sql import double, named, with_columns
 from barloom.models.logistic import PROBABILITY, decide
 from barloom.models.samples import as_lists, as_matrix
 from barloom.operators import indicators
-from barloom.operators.distribution import broadcast_if_small
+from barloom.operators.distribution import join_by_key
 from barloom.operators.long_series import over_chunks
 from barloom.operators.ranking import top_rows_by_key
-from barloom.operators.series import INTRADAY, Series
+from barloom.operators.series import INTRADAY, SO_FAR, Series
 from barloom.operators.slices import SLICE, running_sums
 from barloom.plans.intraday import distinct_closes
-from barloom.sources.keyed_table import KeyedTable
-from barloom.streaming.live_table import LiveTable, for_each_batch
+from barloom.sources.keyed_table import TICKER_BUCKETS, KeyedTable
+from barloom.streaming.live_table import LiveTable, for_each_numbered_batch
 from barloom.workspace import materialize
 
 # Oscillators need no scaling, so they are known as soon as a bar is. Centred, a missing one counts as 0.
 FEATURES = {"k_indicator": "k_indicator - 0.5D", "k_crossover": "k_crossover", "rsi": "rsi - 0.5D"}
 
 _TERMS = (*FEATURES, "1D")
+_DAY = "date(bar_time)"
+_MODEL_BYTES = 1024
 _LOOKBACK = indicators.STOCHASTIC_LENGTH + indicators.STOCHASTIC_SIGNAL_LENGTH
 
 # What one bar teaches. Its curvature is taken at the upper bound of 1/4, so that a step cannot overshoot.
@@ -52,11 +55,24 @@ _UNTRAINED = {
 }
 
 
+@dataclass(frozen=True)
+class _BatchModels:
+    """The models of the ``tickers`` in a batch, as they were before it."""
+
+    rows: DataFrame
+    tickers: int
+
+    def attach(self, bars: DataFrame, *columns: str) -> DataFrame:
+        """Add some of each bar's model, given as SQL. Bars are never shuffled by ticker alone."""
+        days, models = with_columns(bars, {SLICE: _DAY}), self.rows.selectExpr("ticker", *columns)
+        return join_by_key(days, models, "ticker", SLICE, self.tickers * _MODEL_BYTES)
+
+
 def online_models(spark: SparkSession, state_dir: str) -> KeyedTable:
     """Each ticker's coefficients (``FEATURES``, then the intercept), summed curvature and ``recent`` closes."""
     schema = (
         "ticker STRING, learned_bars LONG, coefficients ARRAY<DOUBLE>, curvature ARRAY<DOUBLE>,"
-        " recent ARRAY<STRUCT<bar_time: TIMESTAMP_NTZ, close: DOUBLE>>"
+        " recent ARRAY<STRUCT<bar_time: TIMESTAMP_NTZ, close: DOUBLE>>, batch LONG"
     )
     return KeyedTable(spark, f"{state_dir}/models", schema, INTRADAY.keys)
 
@@ -64,64 +80,87 @@ def online_models(spark: SparkSession, state_dir: str) -> KeyedTable:
 def live_online_scores(intraday_bars: DataFrame, state_dir: str) -> LiveTable:
     """One row per distinct bar: the ``probability`` and ``prediction`` of its rise, and the outcome ``price_rise``.
 
-    The call uses only earlier bars, and a model that had seen ``learned_bars`` outcomes. The outcome is
-    NULL if the bar or its predecessor has no close. A bar that arrives after newer ones of its ticker
-    is ``late``: it gets the model's base rate and teaches nothing. A repeat, or a batch replayed after
-    a failure, looks late too, and so changes neither the models nor the first score.
+    The call uses only the earlier bars that had arrived by then, and a model that had seen ``learned_bars``
+    outcomes. The outcome is NULL if the bar or its predecessor has no close; every other is learned once.
+    A bar that arrives after newer ones of its ticker is marked ``late``, and is scored and learned like
+    any other, from its stored predecessors. It does not change the scores that were given without it.
+    Repeats, and batches replayed after a failure, change nothing.
     """
     spark = intraday_bars.sparkSession
     models = online_models(spark, state_dir)
     schema = (
         "ticker STRING, bar_time TIMESTAMP_NTZ, probability DOUBLE, prediction INT, price_rise INT,"
-        " learned_bars LONG, late BOOLEAN"
+        " learned_bars LONG, late BOOLEAN, close DOUBLE, batch LONG"
     )
-    first_score_wins = "IF(late, -1 - learned_bars, 0)"
-    scores = KeyedTable(spark, f"{state_dir}/scores", schema, INTRADAY.row_key, version=first_score_wins)
+    scores = KeyedTable(spark, f"{state_dir}/scores", schema, INTRADAY.row_key, buckets=TICKER_BUCKETS)
 
-    def score_then_learn(batch: DataFrame) -> None:
+    def score_then_learn(batch: DataFrame, number: int) -> None:
         stored = batch.select("ticker").distinct().join(models.read(), "ticker", "left")
         or_untrained = {name: f"coalesce({name}, {initial})" for name, initial in _UNTRAINED.items()}
-        current = materialize(with_columns(stored, or_untrained))
-        current = broadcast_if_small(current, current.count(), row_bytes=1024)
-        bars = materialize(_describe(distinct_closes(batch), current))
-        scores.upsert(_score(bars.where("is_new"), current))
-        models.upsert(_learn(bars.where("NOT late"), current))
+        stored = materialize(with_columns(stored, or_untrained))
+        tickers, last_learned = stored.selectExpr("count(*)", "max(batch)").first()
+        # The models are written last, so if they know this batch, it is complete.
+        if last_learned == number:
+            return
+        current = _BatchModels(stored, tickers)
+        bars = materialize(_describe(_with_predecessors(distinct_closes(batch), current, scores, number), current))
+        scores.upsert(_score(bars.where("is_new"), current).withColumn("batch", F.lit(number).cast("long")))
+        models.upsert(_learn(bars, current).withColumn("batch", F.lit(number).cast("long")))
 
-    return LiveTable(for_each_batch(intraday_bars, state_dir, score_then_learn), scores.read)
+    writer = for_each_numbered_batch(intraday_bars, state_dir, score_then_learn)
+    return LiveTable(writer, lambda: scores.read().drop("close", "batch"))
 
 
-def _describe(closes: DataFrame, models: DataFrame) -> DataFrame:
-    """The new bars, led in by those that the models remember, with features, outcome and the models' ``error``."""
-    arrivals = closes.join(models.selectExpr("ticker", "array_max(recent.bar_time) AS newest"), "ticker").selectExpr(
-        *closes.columns, "coalesce(bar_time <= newest, false) AS late", "true AS is_new"
-    )
-    remembered = models.selectExpr("ticker", "inline(recent)", "false AS late", "false AS is_new")
+def _with_predecessors(closes: DataFrame, models: _BatchModels, scores: KeyedTable, batch: int) -> DataFrame:
+    """A batch's bars and the known ones that lead up to them. A bar ``is_new`` unless it is among the known.
+
+    The models remember what leads up to a bar that is on time. Only for the others is the store read.
+    """
+    dated = models.attach(closes, "array_max(recent.bar_time) AS newest")
+    arrivals = materialize(dated.selectExpr(*closes.columns, "coalesce(bar_time <= newest, false) AS late"))
+    known, behind = models.rows.selectExpr("ticker", "inline(recent)"), arrivals.where("late")
+    if not behind.isEmpty():
+        history = scores.read_around(behind).where(f"batch < {batch}").select(*closes.columns)
+        known = known.unionByName(_days_leading_up_to(behind, history))
+    merged = {"close": "max(close)", "late": "any(late)", "is_new": "count(late) = count(*)"}
+    return arrivals.unionByName(known, allowMissingColumns=True).groupBy(*INTRADAY.row_key).agg(*named(merged))
+
+
+def _days_leading_up_to(bars: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``history`` of the days of ``bars``, and of as many days before each as the features look back over."""
+    calendar, dated = Series(INTRADAY.keys, SLICE), with_columns(history, {SLICE: _DAY})
+    marks = dated.selectExpr("ticker", SLICE, "false AS wanted").union(bars.selectExpr("ticker", _DAY, "true"))
+    days = marks.groupBy(*calendar.row_key).agg(*named({"stored": "count_if(NOT wanted)", "wanted": "any(wanted)"}))
+    counted = with_columns(days, {"through": f"sum(stored) {calendar.so_far}"})
+    next_start = f"min(IF(wanted, through - stored, NULL)) {calendar.sorted_by(f'{SLICE} DESC', SO_FAR)}"
+    needed = with_columns(counted, {"bars_between": f"{next_start} - through"}).where(f"bars_between < {_LOOKBACK}")
+    return dated.join(needed, list(calendar.row_key), "left_semi").select(*history.columns)
+
+
+def _describe(bars: DataFrame, models: _BatchModels) -> DataFrame:
+    """Add each bar's features and, if it is new, its outcome and the model's ``error``."""
 
     def describe(chunks: DataFrame, series: Series) -> DataFrame:
         families = [indicators.stochastic_oscillator, indicators.rsi]
-        earlier = {name: f"IF(late, 0D, coalesce({series.lag(value, 1)}, 0D))" for name, value in FEATURES.items()}
-        outcome = f"IF(is_new AND NOT late, int(close > {series.lag('close', 1)}), NULL)"
+        earlier = {name: f"coalesce({series.lag(value, 1)}, 0D)" for name, value in FEATURES.items()}
+        outcome = f"IF(is_new, int(close > {series.lag('close', 1)}), NULL)"
         return with_columns(
             indicators.add_indicators(chunks, "close", families, series), {**earlier, "price_rise": outcome}
         )
 
-    on_time_apart = Series(("ticker", "late"), "bar_time")
-    described = over_chunks(
-        arrivals.unionByName(remembered), "close", describe, _LOOKBACK, scaled=False, series=on_time_apart
-    )
-    matched = with_columns(described.join(models.select("ticker", "coefficients"), "ticker"), {"margin": _MARGIN})
+    described = over_chunks(bars, "close", describe, _LOOKBACK, scaled=False)
+    matched = with_columns(models.attach(described, "coefficients"), {"margin": _MARGIN})
     feedback = {"taught": "int(price_rise IS NOT NULL)", "error": f"coalesce({PROBABILITY} - price_rise, 0D)"}
-    return matched.select(*arrivals.columns, *FEATURES, "price_rise", *named(feedback))
+    return matched.select(*bars.columns, SLICE, *FEATURES, "price_rise", *named(feedback))
 
 
-def _score(bars: DataFrame, models: DataFrame) -> DataFrame:
+def _score(bars: DataFrame, models: _BatchModels) -> DataFrame:
     """Score each bar with its model as taught by the batch's earlier bars."""
-    days = with_columns(bars, {SLICE: "date(bar_time)"})
-    taught = _teach(running_sums(days, ["ticker"], ["bar_time"], _LESSON, inclusive=False), models)
-    return decide(with_columns(taught, {"margin": _MARGIN}))
+    lessons = running_sums(bars, ["ticker"], ["bar_time"], _LESSON, inclusive=False)
+    return decide(with_columns(_teach(models.attach(lessons, *_UNTRAINED)), {"margin": _MARGIN}))
 
 
-def _learn(bars: DataFrame, models: DataFrame) -> DataFrame:
+def _learn(bars: DataFrame, models: _BatchModels) -> DataFrame:
     """The models as taught by the whole batch, each remembering its most recent bars."""
     lessons = bars.groupBy("ticker").agg(*named({name: f"sum({value})" for name, value in _LESSON.items()}))
     recent = (
@@ -129,11 +168,11 @@ def _learn(bars: DataFrame, models: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(*named({"recent": "sort_array(collect_list(struct(bar_time, close)))"}))
     )
-    return _teach(lessons.join(recent, "ticker"), models)
+    return _teach(lessons.join(recent, "ticker").join(models.rows.select("ticker", *_UNTRAINED), "ticker"))
 
 
-def _teach(lessons: DataFrame, models: DataFrame) -> DataFrame:
-    """Add to each row of summed lessons its ticker's model, one Newton step on."""
+def _teach(lessons: DataFrame) -> DataFrame:
+    """Move the model in each row one Newton step on, by that row's summed lessons."""
     places = range(len(_TERMS))
     cells = (f"curvature_{min(cell)}_{max(cell)}" for cell in product(places, repeat=2))
     updates = {
@@ -141,7 +180,7 @@ def _teach(lessons: DataFrame, models: DataFrame) -> DataFrame:
         "gradient": f"array({', '.join(f'gradient_{i}' for i in places)})",
         "curvature": f"array({', '.join(f'curvature[{i}] + {cell}' for i, cell in enumerate(cells))})",
     }
-    updated = with_columns(lessons.join(models.drop("recent"), "ticker"), updates)
+    updated = with_columns(lessons, updates)
     step = F.arrow_udf(_newton_steps, "ARRAY<DOUBLE>")
     return updated.withColumn("coefficients", step("coefficients", "gradient", "curvature"))
 

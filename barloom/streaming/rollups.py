@@ -4,6 +4,8 @@ Spark's state store remembers the identity of each row and the running totals, s
 only its own size. The totals that it changes are upserted into a stored table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from barloom.functions.sql import named
@@ -11,10 +13,19 @@ from barloom.operators.cleaning import nonfinite_to_null
 from barloom.operators.metrics import confusion_counts, with_scores
 from barloom.operators.series import DAILY, INTRADAY
 from barloom.plans.calls import DECIDED
+from barloom.session import changed_settings
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.ticker_files import BAR_SCHEMA, MEASURES
 from barloom.streaming.live_table import LiveTable, for_each_batch
 
+# Every row is remembered, which is more than a heap should hold. These hold whatever the session says.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def live_daily_bars(intraday_bars: DataFrame, state_dir: str) -> LiveTable:
     """Daily bars rolled up from intraday ``bars``. Each measure skips missing values."""
@@ -33,7 +44,7 @@ def live_daily_bars(intraday_bars: DataFrame, state_dir: str) -> LiveTable:
         .agg(*named(rollup))
     )
     table = KeyedTable(intraday_bars.sparkSession, f"{state_dir}/bars", f"{BAR_SCHEMA}, bars LONG", DAILY.row_key)
-    return LiveTable(for_each_batch(days, state_dir, table.upsert), table.read)
+    return _live_totals(days, state_dir, table)
 
 
 def live_monthly_scores(log: DataFrame, state_dir: str) -> LiveTable:
@@ -46,4 +57,9 @@ def live_monthly_scores(log: DataFrame, state_dir: str) -> LiveTable:
     months = with_scores(confusion_counts(calls, ["model", "month"]), "accuracy", "f1", "auc")
     schema = "model STRING, month DATE, tn LONG, fp LONG, fn LONG, tp LONG, accuracy DOUBLE, f1 DOUBLE, auc DOUBLE"
     table = KeyedTable(log.sparkSession, f"{state_dir}/scores", schema, ("model", "month"))
-    return LiveTable(for_each_batch(months, state_dir, table.upsert), table.read)
+    return _live_totals(months, state_dir, table)
+
+
+def _live_totals(totals: DataFrame, state_dir: str, table: KeyedTable) -> LiveTable:
+    on_disk = partial(changed_settings, table.spark, STATE_ON_DISK)
+    return LiveTable(for_each_batch(totals, state_dir, table.upsert), table.read, on_disk)

@@ -19,6 +19,33 @@ def tickers(table: pa.Table, order: str = "date") -> Iterator[tuple[str, pd.Data
     return iter(frame.assign(label=frame.price_rise).groupby("ticker"))
 
 
+def scaled(values: pd.DataFrame, fitted_on: pd.DataFrame) -> pd.DataFrame:
+    return (values - fitted_on.min()) / (fitted_on.max() - fitted_on.min()).replace(0, np.nan)
+
+
+def feature_rows(measures: pd.DataFrame, market: pd.DataFrame, price: str = "close") -> pd.DataFrame:
+    """The complete, labelled feature rows of one ticker's scaled measures. Both inputs are indexed by date."""
+
+    def trailing(values: pd.Series, length: int) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(np.r_[np.full(length - 1, np.nan), values], length)
+
+    x, rows = measures[price], measures.copy()
+    rows[f"{price}_pct_chg"] = x.ffill() / x.ffill().shift() - 1
+    rows = rows.assign(**{f"sma_{length}": trailing(x, length).mean(axis=1) for length in (5, 20, 100)})
+    rows = rows.assign(**{f"ewm_{span}": x.ewm(span=span).mean() for span in (5, 12, 26)})
+    rows["macd"] = rows.ewm_12 - rows.ewm_26
+    middle, margin = trailing(x, 21).mean(axis=1), 1.96 * trailing(x, 21).std(axis=1, ddof=1)
+    rows["bb_lower_band"], rows["bb_upper_band"] = middle - margin, middle + margin
+    rows["k_indicator"] = (x - trailing(x, 14).min(axis=1)) / np.ptp(trailing(x, 14), axis=1)
+    rows["k_signal"] = trailing(rows.k_indicator, 3).mean(axis=1)
+    rows["k_crossover"] = rows.k_indicator - rows.k_signal
+    gains = pd.Series(trailing(x.diff().clip(lower=0), 14).sum(axis=1), x.index)
+    rows["rsi"] = gains / trailing(x.diff().abs(), 14).sum(axis=1)
+    rose = (x.ffill().diff() > 0).astype(int)
+    filled = rows.join(market).replace([np.inf, -np.inf], np.nan).ffill()
+    return filled.assign(price_rise=rose, label=rose).dropna().reset_index()
+
+
 def next_day(rows: pd.DataFrame) -> pd.DataFrame:
     """The rows but the last, labelled with the following row's move."""
     return rows.iloc[:-1].assign(label=rows.price_rise.to_numpy()[1:])

@@ -1,8 +1,11 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from barloom.operators import distribution
 from barloom.session import build_session
 from tests.awkward_data import write_data_folder
 from tests.comparing import SqlTables
@@ -59,3 +62,21 @@ def setting(spark):
 def many_partitions(setting) -> None:
     """Keeps even a few rows spread over all shuffle partitions, as large data would be."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def without_broadcasts(setting, monkeypatch) -> list[set[str]]:
+    """Turns broadcasts off, and lists the columns of all that any later join shuffles by ticker alone."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(distribution, "BROADCAST_LIMIT_BYTES", 0)
+    shuffled, join = [], DataFrame.join
+
+    def join_and_inspect(left: DataFrame, right: DataFrame, *arguments) -> DataFrame:
+        joined = join(left, right, *arguments)
+        plan = joined._jdf.queryExecution().sparkPlan().toString()
+        if re.fullmatch(r"ticker#\d+", next(iter(re.findall(r"Join \[(.*?)\]", plan)), "")):
+            shuffled.extend([set(left.columns), set(right.columns)])
+        return joined
+
+    monkeypatch.setattr(DataFrame, "join", join_and_inspect)
+    return shuffled

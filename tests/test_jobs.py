@@ -62,7 +62,8 @@ def test_the_study_checks_every_input_before_it_writes(spark, inputs, tmp_path):
 
 
 def test_the_query_command_writes_its_result(spark, data_dir, sql, tmp_path):
-    command("query", "align_market_series", data=data_dir, output=tmp_path / "result")
+    for _ in range(2):
+        command("query", "align_market_series", data=data_dir, output=tmp_path / "result")
     assert_same_rows(pq.read_table(tmp_path / "result"), sql.result("align_market_series"))
 
 
@@ -84,6 +85,32 @@ def test_the_stream_command_catches_up_and_stops(spark, inputs, sql, tmp_path):
     assert_same_rows(pq.read_table(paths["output"]), sql.result("listed_bars"))
 
 
+LISTED_FILES = "ticker_folder nyse_listing nasd_listing index_quotes rate_quotes"
+
+
+@pytest.mark.parametrize(
+    ("words", "reads", "writes"),
+    [
+        ("load", "ticker_folder", "output"),
+        ("export", "daily_bars", "skipped ticker_folder"),
+        ("forecast", LISTED_FILES, "models output"),
+        ("universe --waves=1", LISTED_FILES, "state output"),
+        ("own-files", "ticker_folder watchlist index_quotes rate_quotes", "output"),
+    ],
+)
+def test_a_command_can_run_again_with_the_same_arguments(spark, inputs, tmp_path, words, reads, writes):
+    paths = {name: inputs[name] for name in reads.split()} | {name: tmp_path / name for name in writes.split()}
+    result = tmp_path / writes.split()[-1]
+
+    def run() -> list[str]:
+        command(*words.split(), **paths)
+        if lines := [line for part in result.rglob("*.csv") for line in part.read_text().splitlines()[1:]]:
+            return sorted(lines)
+        return sorted(map(str, pq.read_table(result).to_pylist()))
+
+    assert run() == run() != []
+
+
 def test_a_stopped_universe_study_goes_on_where_it_was(spark, data_dir, leaderboard, tmp_path):
     data, state_dir, output_dir = DataFolder(spark, data_dir), f"{tmp_path}/state", f"{tmp_path}/output"
     arguments = (data.table("ticker_files"), data.listings(), data.market(), state_dir, output_dir)

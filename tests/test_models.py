@@ -1,5 +1,7 @@
 """The classifiers on made-up data with known answers."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -73,6 +75,49 @@ def test_block_training_finds_the_minimum_even_if_blocks_hold_one_class(spark, s
         assert model["objective"] == pytest.approx(plain.objective(own, plain.logistic_weights(own)), rel=1e-8)
 
 
+def test_blocks_are_never_shuffled_by_their_key_alone(spark, without_broadcasts):
+    rows = frame(spark, SPLIT, noisy_rows("A", 600, seed=4)).repartition(3)
+    (model,) = rows_of(fit_logistic_in_blocks(rows, "ticker", SPEC.features, "label"))
+    assert model["weights"] == pytest.approx(rows_of(logistic.fit_logistic(rows, SPEC))[0]["weights"], abs=1e-4)
+    assert without_broadcasts and not [columns for columns in without_broadcasts if "values" in columns]
+
+
+def with_outlier(ticker: str, size: float, label: int) -> list[tuple]:
+    return [*noisy_rows(ticker, 300, seed=1), (ticker, day(300), size, 0.0, label, False)]
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        partial(logistic.fit_logistic, spec=SPEC),
+        partial(fit_logistic_in_blocks, key="ticker", features=SPEC.features, label=SPEC.label),
+    ],
+    ids=["per series", "in blocks"],
+)
+def test_one_huge_value_does_not_stop_a_fit_short_and_a_hopeless_fit_is_reported(spark, setting, fit):
+    setting("spark.sql.shuffle.partitions", 1)
+    cases = {f"{size} {label}": (size, label) for size in (1e12, 1e18, 1e30) for label in (0, 1)}
+    rows = [row for ticker, case in (cases | {"OVERFLOW": (1e200, 1)}).items() for row in with_outlier(ticker, *case)]
+    models = {model["ticker"]: model for model in rows_of(fit(frame(spark, SPLIT, rows).repartition(2)))}
+
+    # A huge value that the other rows agree with costs nothing. One that they contradict pins its weight at 0.
+    others = pd.DataFrame([row[2:5] for row in noisy_rows("", 300, seed=1)], columns=["a", "b", "label"])
+    for ticker, (_, label) in cases.items():
+        equivalent = others if label else others.assign(a=0.0)
+        weights = plain.logistic_weights(equivalent)
+        assert list(models[ticker]["weights"].values()) == pytest.approx(weights, abs=1e-4)
+        assert models[ticker]["objective"] == pytest.approx(plain.objective(equivalent, weights), rel=1e-9)
+    assert {models["OVERFLOW"]["objective"], *models["OVERFLOW"]["weights"].values()} == {None}
+
+
+def test_a_fit_that_did_not_converge_predicts_nothing(spark):
+    split = frame(spark, SPLIT, with_outlier("OVERFLOW", 1e200, 1))
+    assert {(row["probability"], row["prediction"]) for row in rows_of(logistic.predict_test_rows(split, SPEC))} == {
+        (None, None)
+    }
+    assert [row["tp"] for row in rows_of(compare_classifiers(split, SPEC))] == [None, None]
+
+
 def test_a_tied_vote_gives_zero_and_k_shrinks_to_the_training_rows(spark):
     rows = [("A", day(0), 0, 0, 1, False), ("A", day(1), 5, 5, 0, False), ("A", day(2), 0, 0, 1, True)]
     (vote,) = rows_of(neighbours.classify_test_rows(frame(spark, SPLIT, [*rows, ("B", day(0), 0, 0, 1, True)]), SPEC))

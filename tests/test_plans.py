@@ -56,6 +56,10 @@ def test_matching_a_list_adds_no_shuffle_of_bars_or_files(spark, data_dir, plan_
     assert ticker_shuffles(plan_of(data.universe_features())) == ["ticker", "ticker"]
 
 
+def test_coverage_reads_the_text_of_the_files_once(spark, data_dir, plan_of):
+    assert plan_of(QUERIES["universe_coverage"](spark, data_dir)).count("content:string>") == 1
+
+
 @pytest.mark.parametrize("name", ["long_series_returns", "long_series_macd"])
 def test_long_series_are_read_once_and_never_sorted_as_a_whole(name, spark, data_dir, plan_of):
     rows = QUERIES[name](spark, data_dir)

@@ -86,11 +86,16 @@ def test_feature_ablation(run, sql):
             rest = rows.drop(columns=rows.filter(regex=pattern).columns)
             counts = plain.logistic_counts(rest[rest.is_test], plain.logistic_weights(rest[~rest.is_test]))
             expected.append({"ticker": ticker, "left_out": name} | scored(counts))
+        lagged = rows.assign(**rows[plain.feature_names(rows)].shift()).iloc[1:]
+        if plain.two_classes(lagged[~lagged.is_test]):
+            counts = plain.logistic_counts(lagged[lagged.is_test], plain.logistic_weights(lagged[~lagged.is_test]))
+            expected.append({"ticker": ticker, "left_out": "same_day"} | scored(counts))
     assert_same_rows(run(watchlist.feature_ablation), expected)
 
 
 def test_forecast_backtest(run, sql):
-    prices = sql.result("padded_closes").to_pandas().set_index(["ticker", "date"]).price.to_dict()
+    closes = sql.result("current_bars").to_pandas().set_index(["ticker", "date"]).sort_index().adj_close
+    prices = closes.where(closes > 0).groupby("ticker").ffill().to_dict()
     expected = []
     for ticker, rows in plain.tickers(sql.result("watchlist_features")):
         training, test = plain.by_time(plain.next_day(rows))
@@ -98,7 +103,7 @@ def test_forecast_backtest(run, sql):
             continue
         held = plain.probabilities(test, plain.logistic_weights(training)) > 0.5
         closes = [prices[ticker, day] for day in rows.date.iloc[len(training) :]]
-        ratios = np.array([after / before if min(before, after) > 0 else 1 for before, after in pairwise(closes)])
+        ratios = np.array([after / before for before, after in pairwise(closes)])
         wealth = np.cumprod([1, *np.where(held, ratios, 1)])
         expected.append(
             {
@@ -107,7 +112,7 @@ def test_forecast_backtest(run, sql):
                 "days_held": held.sum(),
                 "entries": sum(now and not before for before, now in pairwise([False, *held])),
                 "strategy_return": wealth[-1] - 1,
-                "holding_return": ratios.prod() - 1,
+                "holding_return": closes[-1] / closes[0] - 1,
                 "max_drawdown": (1 - wealth / np.maximum.accumulate(wealth)).max(),
             }
         )

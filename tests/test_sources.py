@@ -7,14 +7,17 @@ from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from barloom.errors import InputError
 from barloom.plans import transfers
+from barloom.plans.universe import listed_files
 from barloom.sources import folders, lists, reports, tables, ticker_files
 from barloom.sources.keyed_table import KeyedTable
-from tests.awkward_data import AWKWARD_NAMES, HEADER, MEASURES, file_text
+from barloom.sources.outputs import write_parquet
+from tests.awkward_data import AWKWARD_NAMES, HEADER, MEASURES, daily_rows, file_text
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -29,6 +32,11 @@ def test_a_watch_list_keeps_its_spelling(spark, tmp_path):
     assert set(tuples(watchlist)) == {("AB ",), ("ab",), ("NA",), ('A,"B',)}
 
 
+def test_a_watch_list_may_have_other_columns(spark, tmp_path):
+    (tmp_path / "list.csv").write_text('note,Ticker,since\n"buy, soon",AB,2020\n')
+    assert tuples(lists.read_watchlist(spark, str(tmp_path / "list.csv"))) == [("AB",)]
+
+
 def test_a_listing_is_read_by_its_header(spark, tmp_path):
     (tmp_path / "nyse.csv").write_text('"Name","Symbol",\n"Two\nLines, ""Inc"" \\","AB",\n"No symbol",,\n')
     assert set(tuples(lists.read_listing(spark, str(tmp_path / "nyse.csv")))) == {("AB",), (None,)}
@@ -54,6 +62,17 @@ def test_every_file_in_a_folder_is_read_once(spark, tmp_path):
     assert tuples(folders.read_files(spark, str(folder))) == sorted([*files, ("BINARY", "\ufffd")], key=repr)
 
 
+@pytest.mark.parametrize("threshold", ["10MB", -1], ids=["short list", "long list"])
+def test_an_unlisted_file_is_never_opened(spark, tmp_path, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for name in ("LISTED.csv", "OTHER.csv"):
+        (tmp_path / name).write_text(file_text([1.0]))
+    files = folders.list_files(spark, str(tmp_path))
+    (tmp_path / "OTHER.csv").unlink()
+    listed = listed_files(files, frame(spark, "symbol STRING", [("LISTED",)]))
+    assert [bar[0] for bar in tuples(ticker_files.parse_bars(listed))] == ["LISTED"]
+
+
 def test_each_line_gives_a_bar_or_a_reason(spark):
     lines = [
         ",volume,low,high,close,open",
@@ -121,6 +140,39 @@ def test_exported_files_load_back_unchanged(spark, data_dir, sql, tmp_path):
     assert tuples(rejects) == [("notes.txt", 0, "not_csv", None)]
 
 
+def test_a_smaller_export_leaves_no_bars_of_the_last_and_other_files_alone(spark, tmp_path):
+    def export(*tickers: str) -> None:
+        downloads = frame(spark, "daily_bars", [row for ticker in tickers for row in daily_rows(ticker, [1.0])])
+        transfers.export_files(downloads, str(folder), f"{tmp_path}/skipped")
+
+    folder = tmp_path / "files"
+    export("KEPT", "DROPPED", "EDITED")
+    for name in ("EDITED.csv", "FOREIGN.csv"):
+        (folder / name).write_text(file_text([2.0]))
+    export("KEPT")
+    bars = ticker_files.parse_bars(folders.read_files(spark, str(folder)))
+    assert tuples(bars.select("ticker", "close")) == [("EDITED", 2), ("FOREIGN", 2), ("KEPT", 1)]
+
+
+def test_a_half_replaced_report_is_refused_until_it_is_written_again(spark, tmp_path):
+    records = spark.range(9, numPartitions=3)
+    reports.write_report(records.limit(1), str(tmp_path))
+    # A folder in the place of the second part stops the job after it has moved the first.
+    (tmp_path / "part-000001.csv").mkdir()
+    with pytest.raises(OSError):
+        reports.write_report(records, str(tmp_path))
+    with pytest.raises(InputError, match="half replaced"):
+        reports.read_report(spark, str(tmp_path), records.schema)
+    (tmp_path / "part-000001.csv").rmdir()
+    reports.write_report(records, str(tmp_path))
+    assert reports.read_report(spark, str(tmp_path), records.schema).count() == 9
+
+
+def test_a_smaller_table_replaces_every_partition_of_the_last(spark, tmp_path):
+    write_parquet(spark.range(9, numPartitions=3).selectExpr("id", "id % 2 AS odd"), str(tmp_path), ["odd"])
+    assert tuples(write_parquet(spark.sql("SELECT 4L AS id, 0L AS odd"), str(tmp_path), ["odd"])) == [(4, 0)]
+
+
 def test_a_report_replaces_the_last_and_reads_back_in_order(spark, tmp_path, many_partitions):
     path = str(tmp_path / "report")
     rows = [(n, name, [[n, 1]], 0.1 * n) for n, name in enumerate([*AWKWARD_NAMES, ""])] + [(99, None, None, None)]
@@ -128,7 +180,8 @@ def test_a_report_replaces_the_last_and_reads_back_in_order(spark, tmp_path, man
     reports.write_report(records.limit(1), path)
     reports.write_report(records.orderBy("n"), path)
 
-    parts = [list(csv.reader(part.read_text(encoding="utf-8").splitlines())) for part in sorted(Path(path).iterdir())]
+    texts = (part.read_text(encoding="utf-8") for part in sorted(Path(path).glob("part-*")))
+    parts = [list(csv.reader(text.splitlines())) for text in texts]
     assert len(parts) > 1
     assert parts[0][:2] == [["n", "ticker", "Confusion_Matrix", "F1"], ["0", 'A,"B', "[[0,1]]", "0.0"]]
     assert parts[-1][-1] == ["99", "", "", ""]
@@ -196,3 +249,26 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     assert table.superseded()
     assert str(base) not in table.superseded()
     assert table.read().count() == 100_004
+
+
+@pytest.mark.parametrize("rewrite_below", [0, 1 << 20], ids=["large", "small"])
+def test_a_writer_retires_its_own_segments_and_no_others(spark, tmp_path, rewrite_below):
+    KeyedTable(spark, str(tmp_path), "id LONG", ("id",)).upsert(spark.range(1))
+    (from_an_earlier_run,) = tmp_path.iterdir()
+    table = KeyedTable(spark, str(tmp_path), "id LONG", ("id",), rewrite_below=rewrite_below, grace_writes=2)
+    for key in range(1, 21):
+        table.upsert(spark.range(key, key + 1, numPartitions=1))
+        assert len(list(tmp_path.iterdir())) <= 9
+    assert from_an_earlier_run.exists() and table.read().count() == 21
+
+
+def test_reading_one_key_opens_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id LONG", ("id",), buckets=8)
+    table.upsert(spark.range(100))
+    wanted = spark.range(42, 43)
+    assert tuples(KeyedTable(spark, str(tmp_path), "id LONG", ("id",), buckets=5).read(wanted)) == [(42,)]
+    others = [part for part in tmp_path.rglob("*.parquet") if 42 not in pq.ParquetFile(part).read()["id"].to_pylist()]
+    for part in others:
+        part.write_text("corrupt on purpose")
+    assert len(others) == 7
+    assert tuples(table.read(matching=wanted)) == tuples(table.read_around(wanted)) == [(42,)]

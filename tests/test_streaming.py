@@ -1,6 +1,7 @@
 """The streams, fed out of order, stopped, and made to repeat a batch as after a crash."""
 
 import os
+import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,9 +19,9 @@ from barloom.sources.tables import SCHEMAS, table_path
 from barloom.streaming import downloads, files, online, rollups, scoring
 from barloom.streaming.live_table import LiveTable, stream_parquet
 from tests import brute_force as plain
-from tests.awkward_data import daily_rows
+from tests.awkward_data import daily_rows, file_text
 from tests.comparing import assert_same_rows, rows_of
-from tests.frames import arrow_table
+from tests.frames import arrow_table, frame
 
 
 class Feed:
@@ -118,6 +119,9 @@ def test_a_call_counts_once_in_its_own_month(feed):
     months = sorted(feed.deliver(live, calls((1, 1, 1, 1), (4, 1, 0, 1))), key=lambda row: row["month"])
     assert [str(row["month"]) for row in months] == ["2018-01-01", "2018-12-01"]
     assert [list(row.values())[2:] for row in months] == [[0, 1, 0, 1, 50, 2 / 3, 0.5], [1, 0, 0, 0, 100, 0, None]]
+    assert "RocksDB" not in feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    state_files = {path.suffix for path in Path(feed.state, "checkpoint", "state").rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
 
 
 def test_files_are_loaded_once_however_old_or_oddly_named(spark, feed, data_dir, sql):
@@ -126,12 +130,34 @@ def test_files_are_loaded_once_however_old_or_oddly_named(spark, feed, data_dir,
     assert_same_rows(loaded, sql.result("listed_bars"))
 
 
+def test_a_running_stream_takes_any_file_name_without_other_arrivals(spark, feed):
+    listings = frame(spark, "symbol STRING", [("A",), ("_B",), ("C:D",)])
+    live = files.live_file_bars(str(feed.landing), listings, feed.state)
+    stream, landed = live.start(processingTime="200 milliseconds"), []
+    try:
+        for tickers in (["A"], ["_B", "C:D"]):
+            for ticker in tickers:
+                (draft := feed.landing.parent / "draft").write_text(file_text([1.0]))
+                draft.rename(feed.landing / f"{ticker}.csv")
+            landed, deadline = sorted(landed + tickers), time.monotonic() + 90
+            while sorted(row["ticker"] for row in rows_of(live.read())) != landed:
+                assert stream.isActive and time.monotonic() < deadline
+                time.sleep(0.5)
+    finally:
+        stream.stop()
+
+
 def test_the_leaderboard_ranks_across_batches(spark, feed, data_dir, sql):
     data = DataFolder(spark, data_dir)
     inputs = (data.listings(), data.market(), feed.state)
     board = replay_files(feed, lambda folder: files.live_leaderboard(folder, *inputs), data_dir)
     assert_same_rows(board, plain.leaderboard(sql.result("listed_split")))
 
+    written = set(Path(feed.state, "leaderboard").iterdir())
+    (feed.landing / "UNLISTED.csv").write_text(file_text([1.0]))
+    files.live_leaderboard(str(feed.landing), *inputs).catch_up()
+    assert set(Path(feed.state, "leaderboard").iterdir()) == written
+
 
 def test_saved_models_score_each_row_once(spark, feed, sql, tmp_path):
     split = sql.result("watchlist_split")
@@ -164,12 +190,16 @@ def online_probabilities(closes: np.ndarray, batch_starts: set[int]) -> list[flo
     return probabilities
 
 
+def bars_every(minutes: int, closes: np.ndarray) -> pa.Table:
+    times = [datetime(2019, 1, 1) + timedelta(minutes=minutes * number) for number in range(len(closes))]
+    return arrow_table("intraday_bars", [{"ticker": "A", "bar_time": t, "close": c} for t, c in zip(times, closes)])
+
+
 def test_online_models_score_every_bar_before_they_learn_from_it(feed):
     # Prices that scatter around a fixed level tend to fall after a high, which a model can learn.
     closes = 50 + np.random.default_rng(9).normal(size=900)
     closes[[200, 600]] = np.nan
-    times = [datetime(2019, 1, 1) + timedelta(minutes=10 * number) for number in range(len(closes))]
-    bars = arrow_table("intraday_bars", [{"ticker": "A", "bar_time": t, "close": c} for t, c in zip(times, closes)])
+    bars = bars_every(10, closes)
     live = online.live_online_scores(feed.stream("intraday_bars"), feed.state)
 
     feed.deliver(live, bars[1:400])
@@ -181,3 +211,20 @@ def test_online_models_score_every_bar_before_they_learn_from_it(feed):
     assert not any(row["late"] for row in scores)
     assert [row["probability"] for row in scores] == pytest.approx(online_probabilities(closes[1:], {0, 399}))
     assert np.mean([row["prediction"] == row["price_rise"] for row in scores]) > 0.68
+
+
+def test_bars_behind_a_far_newer_one_are_scored_and_learned_from_their_stored_predecessors(feed, without_broadcasts):
+    closes = 50 + np.random.default_rng(9).normal(size=1000)
+    bars, live = bars_every(500, closes), online.live_online_scores(feed.stream("intraday_bars"), feed.state)
+    feed.deliver(live, bars[999:])
+    feed.deliver(live, bars[:600])
+    # As if the job had died between writing the scores and the models.
+    feed.forget_last_commit()
+    max(Path(feed.state, "models").glob("*/_SUCCESS")).unlink()
+    *scores, newest = sorted(feed.deliver(live, bars[600:]), key=lambda row: row["bar_time"])
+
+    assert (newest["late"], newest["price_rise"], newest["learned_bars"]) == (False, None, 0)
+    assert all(row["late"] for row in scores)
+    assert [row["probability"] for row in scores] == pytest.approx(online_probabilities(closes[:999], {0, 600}))
+    assert [model["learned_bars"] for model in rows_of(online.online_models(feed.spark, feed.state).read())] == [998]
+    assert without_broadcasts and not [columns for columns in without_broadcasts if "bar_time" in columns]
