@@ -15,7 +15,7 @@ from barloom.llm.columns import whole_text, with_fields
 from barloom.operators.grouped import arrow_schema
 
 # A routine sees this much text at a time, plus at most one more text, which is never cut.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -157,4 +157,8 @@ def list_array(owners: np.ndarray, values: Any, count: int) -> pa.Array:
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    """A worker outlives its tasks, so what the allocators have freed is handed back as the work goes on."""
+    for part in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        pa.default_memory_pool().release_unused()
+        yield part
+    pa.system_memory_pool().release_unused()
