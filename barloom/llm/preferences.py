@@ -113,7 +113,8 @@ def _gather(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, pair
 
     both = labelled(chosen, "chosen").unionByName(labelled(rejected, "rejected"))
     ordered = (F.expr(f"sort_array(collect_set(turn) FILTER (WHERE side = '{side}'))").alias(side) for side in SIDES)
-    return both.groupBy("pair", "block").agg(*ordered)
+    # The joins would infer this filter for only some uses of the result. On all, they share one shuffle.
+    return both.where("block IS NOT NULL").groupBy("pair", "block").agg(*ordered)
 
 
 def _starts(parts: DataFrame) -> DataFrame:

@@ -76,5 +76,13 @@ def test_a_long_pair_goes_on_in_parts_that_join_up_to_the_whole(spark, fork):
     assert answers == ["other$", *(f"t{index}$" for index in range(fork + 1, 40) if index % 2)]
 
 
+def test_the_texts_are_read_and_shuffled_once(spark, tmp_path):
+    turns(spark, {1: "u:x a:y"}).write.parquet(f"{tmp_path}/turns")
+    pairs = format_preferences(*[spark.read.parquet(f"{tmp_path}/turns")] * 2)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2
+
+
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(turns(spark, {}), turns(spark, {})).collect() == []
