@@ -16,15 +16,18 @@ def broadcast_if_small(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:
     return F.broadcast(side) if rows * row_bytes <= BROADCAST_LIMIT_BYTES else side
 
 
-def join_by_key(rows: DataFrame, side: DataFrame, key: str, within: str, side_bytes: int) -> DataFrame:
+def join_by_key(
+    rows: DataFrame, side: DataFrame, key: str, within: str, side_bytes: int, how: str = "inner"
+) -> DataFrame:
     """Join a ``side`` that has one row per ``key`` to ``rows`` of which one key may hold most.
 
     A side of at most ``side_bytes`` is broadcast if that is small enough. Otherwise its rows are repeated
     for each value that the column ``within`` takes in their key, and ``rows`` are shuffled by both.
+    ``how`` is an inner or a left kind of join.
     """
     if side_bytes <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(side), key)
-    return rows.join(rows.select(key, within).distinct().join(side, key), [key, within])
+        return rows.join(F.broadcast(side), key, how)
+    return rows.join(rows.select(key, within).distinct().join(side, key), [key, within], how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -79,7 +79,7 @@ def rolling_max(column: str, length: int, alias: str, series: Series = DAILY) ->
 
 def ewm_reach(span: float) -> int:
     """How many rows back a value still affects the exponential mean of ``span``."""
-    return math.ceil(math.log(_NEGLIGIBLE_WEIGHT, _decay(span)))
+    return math.ceil(math.log(_NEGLIGIBLE_WEIGHT, ewm_decay(span)))
 
 
 def ewm_mean(column: str, span: float, alias: str, series: Series = DAILY) -> Steps:
@@ -99,7 +99,7 @@ def ewm_where_present(column: str, span: float, alias: str, series: Series = DAI
     two running sums. Such weights would overflow, so they restart in blocks of rows. A block is longer
     than the mean's reach, which leaves only the previous block's totals to add.
     """
-    value, decay = quoted(column), _decay(span)
+    value, decay = quoted(column), ewm_decay(span)
     # With powers of eight, similar spans share their blocks and thereby one sort.
     block_rows = 8 ** math.ceil(math.log(ewm_reach(span), 8))
     row, block, weight = helper("row"), helper("block", block_rows), helper(alias, "weight")
@@ -126,7 +126,8 @@ def ewm_where_present(column: str, span: float, alias: str, series: Series = DAI
     ]
 
 
-def _decay(span: float) -> float:
+def ewm_decay(span: float) -> float:
+    """The factor by which each further row back lowers a value's weight."""
     if span <= 1:
         raise ValueError(f"An exponential mean needs a span above 1, not {span}.")
     return (span - 1) / (span + 1)

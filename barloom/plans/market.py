@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import finite, from_percent
-from barloom.functions.sql import named
+from barloom.functions.sql import named, with_columns
 from barloom.operators.cleaning import forward_fill
 from barloom.operators.distribution import broadcast_if_small
 from barloom.operators.scaling import minmax_by_key
@@ -33,6 +33,29 @@ def scaled_context(index_quotes: DataFrame, rate_quotes: DataFrame, period: Peri
     return broadcast_if_small(context, period.days, row_bytes=64)
 
 
+def unscaled_context(index_quotes: DataFrame, rate_quotes: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The :func:`aligned_series` as the side of a join, which broadcasts it if ``period`` is short enough."""
+    return broadcast_if_small(aligned_series(index_quotes, rate_quotes, period), period.days, row_bytes=64)
+
+
+def running_bounds(index_quotes: DataFrame, rate_quotes: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Each series' extremes so far, ``<series>_low`` and ``<series>_high``, for every day from the first quote on."""
+    own = Series(("series",), "date")
+    so_far = {
+        "low": f"min(value) {own.so_far}",
+        "high": f"max(value) {own.so_far}",
+        "last_day": f"coalesce(date_sub({own.following('date')}, 1), DATE '{period.end}')",
+    }
+    quotes = _quotes(index_quotes, rate_quotes, period).groupBy(*own.row_key).agg(F.max("value").alias("value"))
+    days = with_columns(quotes, so_far).withColumn("date", F.explode(F.sequence("date", "last_day")))
+    bounds = {
+        f"{series}_{end}": f"max(IF(series = '{series}', {end}, NULL))"
+        for series in MARKET_SERIES
+        for end in ("low", "high")
+    }
+    return broadcast_if_small(days.groupBy("date").agg(*named(bounds)), period.days, row_bytes=96)
+
+
 def series_bounds(index_quotes: DataFrame, rate_quotes: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """One struct with the ``low`` and ``high`` that take each of the :func:`aligned_series` to its scaled form."""
     own = {series: f"IF(series = '{series}', value, NULL)" for series in MARKET_SERIES}

@@ -9,6 +9,7 @@ from barloom.operators.series import DAILY
 from barloom.plans import forecasts
 from barloom.plans.bars import watched_bars
 from barloom.plans.features import LABEL, NEXT_LABEL, VENDOR_FEATURES
+from barloom.plans.point_in_time import features_as_known
 from barloom.queries.data_folder import DataFolder
 
 PENALTY_STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -21,6 +22,12 @@ def watchlist_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).watchlist_features()
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's feature rows as they could be known on that day, free of later prices, late bars and corrections."""
+    tables = map(DataFolder(spark, data_dir).table, ("daily_bars", "watchlist", "index_quotes", "rate_quotes"))
+    return features_as_known(*tables)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's feature rows, split reproducibly at random into 60% training and 40% test rows."""
     return DataFolder(spark, data_dir).watchlist_split().select(*DAILY.row_key, LABEL, "is_test")
