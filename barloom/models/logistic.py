@@ -79,19 +79,22 @@ def score_logistic(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("t
     return decide(with_columns(matched, {"margin": margin}).drop("weights"))
 
 
-def predict_test_rows(split: DataFrame, spec: ModelSpec, c: float = newton.DEFAULT_C) -> DataFrame:
-    """Train on each series' training rows and classify its test rows, in one pass."""
-    order = spec.series.order
+def predict_test_rows(
+    split: DataFrame, spec: ModelSpec, c: float = newton.DEFAULT_C, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Train on each series' training rows and classify its test rows, which ``keep`` these columns, in one pass."""
+    carried = [spec.series.order, spec.label, *keep]
 
     def fit_and_predict(table: pa.Table) -> dict | None:
         training, test = spec.split(table)
         if not training.has_both_classes:
             return None
         coefficients, _ = newton.minimise(training.features, training.labels, c)
-        return {order: test.order, spec.label: test.labels, "margin": newton.margins(test.features, coefficients)}
+        columns = {name: table[name].filter(table["is_test"]) for name in carried}
+        return {**columns, "margin": newton.margins(test.features, coefficients)}
 
-    returns = f"{field_list(split, order, spec.label)}, margin DOUBLE"
-    return decide(map_series(split, [*spec.columns, "is_test"], fit_and_predict, returns, spec.series))
+    returns = f"{field_list(split, *carried)}, margin DOUBLE"
+    return decide(map_series(split, [*spec.columns, "is_test", *keep], fit_and_predict, returns, spec.series))
 
 
 def penalty_sweep(split: DataFrame, spec: ModelSpec, strengths: Sequence[float]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The model-ready table of 22 features and the up/down label."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -80,15 +81,16 @@ VENDOR_FEATURES = FeatureSet(ADJUSTED_MEASURES, "adj_close")
 FILE_FEATURES = FeatureSet(MEASURES, "close")
 
 
-def feature_table(bars: DataFrame, market: DataFrame, features: FeatureSet) -> DataFrame:
+def feature_table(bars: DataFrame, market: DataFrame, features: FeatureSet, keep: Sequence[str] = ()) -> DataFrame:
     """Turn one bar per ticker and date into complete, finite feature rows.
 
     The measures are scaled over each ticker's whole history, and the return, label and indicators
     derive from the scaled price. Only then are gaps filled from the ticker's earlier rows. Rows
-    that stay incomplete are dropped, among them always a ticker's first 99.
+    that stay incomplete are dropped, among them always a ticker's first 99. The columns ``keep``
+    of the bars come along unchanged.
     """
     filled = add_features(minmax_by_key(bars, features.measures), market, features)
-    return filled.where(features.is_complete).select(*DAILY.row_key, *features.names, LABEL)
+    return filled.where(features.is_complete).select(*DAILY.row_key, *features.names, LABEL, *keep)
 
 
 def add_features(scaled_bars: DataFrame, market: DataFrame, features: FeatureSet) -> DataFrame:

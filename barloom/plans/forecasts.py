@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.sql import named, quoted, with_columns
+from barloom.functions.sql import named, quoted
 from barloom.models.comparison import compare_classifiers
 from barloom.models.logistic import (
     fit_logistic,
@@ -19,7 +19,7 @@ from barloom.operators.series import DAILY
 from barloom.operators.splits import chronological_split
 from barloom.operators.steps import derive, helper
 from barloom.operators.windows import padded
-from barloom.plans.features import FeatureSet, label_next_day
+from barloom.plans.features import FeatureSet, feature_table, label_next_day
 from barloom.workspace import materialize
 
 
@@ -42,23 +42,36 @@ def evaluate_yearly(feature_rows: DataFrame, features: FeatureSet) -> DataFrame:
     return with_scores(walk_forward(labelled, features.next_day, "year"), "f1", "auc")
 
 
-def backtest(feature_rows: DataFrame, features: FeatureSet, bars: DataFrame) -> DataFrame:
+def backtest(bars: DataFrame, market: DataFrame, features: FeatureSet) -> DataFrame:
     """What following the logistic forecasts would have earned on each ticker's held-out days, before costs."""
-    calls = predict_test_rows(forecast_split(feature_rows), features.next_day)
-    return trading_results(calls.select(*DAILY.row_key, "prediction"), bars, features.price)
+    rows = feature_table(with_growth(bars, features.price), market, features, keep=["growth"])
+    return trading_results(predict_test_rows(forecast_split(rows), features.next_day, keep=["growth"]))
 
 
-def trading_results(calls: DataFrame, bars: DataFrame, price: str) -> DataFrame:
+def with_growth(bars: DataFrame, price: str) -> DataFrame:
+    """Add ``growth``, the logarithm of the next bar's unscaled ``price`` over this one's.
+
+    A missing, zero or negative price is a bad tick: the last valid one stands in for it, so the real
+    move across it is earned on the step that ends it.
+    """
+    valid = helper("valid_price")
+    return derive(
+        bars,
+        [
+            {valid: padded(f"IF({quoted(price)} > 0, {quoted(price)}, NULL)")},
+            {"growth": f"coalesce(ln({DAILY.following(valid)}) - ln({valid}), 0D)"},
+        ],
+    )
+
+
+def trading_results(calls: DataFrame) -> DataFrame:
     """The returns of holding a ticker until the next bar whenever a rise is called, and of holding it throughout.
 
-    Both compound on the unscaled ``price`` of ``bars``. A missing, zero or negative one is a bad tick: the
-    last valid price stands in for it, so the real move across it is earned on the step that ends it.
+    ``calls`` are bars :func:`with_growth` and a ``prediction``.
     """
-    prices = with_columns(bars, {"price": padded(f"IF({quoted(price)} > 0, {quoted(price)}, NULL)")})
-    moves = prices.selectExpr(*DAILY.row_key, f"coalesce(ln({DAILY.following('price')}) - ln(price), 0D) AS growth")
     wealth, peak = helper("log_wealth"), helper("log_peak")
     days = derive(
-        calls.join(moves, list(DAILY.row_key)),
+        calls,
         [
             {wealth: f"sum(prediction * growth) {DAILY.so_far}"},
             {peak: f"greatest(0D, max({wealth}) {DAILY.so_far})", "held_before": DAILY.lag("prediction", 1)},

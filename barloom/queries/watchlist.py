@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import logistic, neighbours
 from barloom.models.approximate_neighbours import approximate_neighbours
+from barloom.operators.distribution import spread
 from barloom.operators.metrics import with_scores
 from barloom.operators.series import DAILY
 from barloom.plans import forecasts
@@ -105,4 +106,4 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return and drawdown of trading on each ticker's next-day forecasts, against simply holding it."""
     data = DataFolder(spark, data_dir)
     bars = watched_bars(data.table("daily_bars"), data.table("watchlist"))
-    return forecasts.backtest(data.watchlist_features(), VENDOR_FEATURES, bars)
+    return forecasts.backtest(spread(bars, "ticker"), data.market(), VENDOR_FEATURES)

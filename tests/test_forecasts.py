@@ -13,7 +13,7 @@ from barloom.operators.metrics import with_scores
 from barloom.operators.splits import shuffled_split
 from barloom.plans.bars import current_bars
 from barloom.plans.features import VENDOR_FEATURES, feature_table
-from barloom.plans.forecasts import trading_results
+from barloom.plans.forecasts import trading_results, with_growth
 from barloom.plans.saved_forecasters import forecast_store
 from barloom.queries.data_folder import DataFolder
 from barloom.queries.universe import FIRST_FORECAST_DAY, saved_model_forecasts
@@ -28,7 +28,7 @@ def test_the_move_across_bad_ticks_is_not_lost(spark):
     bars = panel(spark, A=[100, 110, 0, -5, None, 55, 66, 0])
     predictions = [("A", day(number), call) for number, call in enumerate([1, 0, 0, 0, 1, 0, 1])]
     calls = frame(spark, "ticker STRING, date DATE, prediction INT", predictions)
-    (result,) = rows_of(trading_results(calls, bars, "x"))
+    (result,) = rows_of(trading_results(calls.join(with_growth(bars, "x"), ["ticker", "date"])))
     assert result["holding_return"] == pytest.approx(66 / 100 - 1)
     assert result["strategy_return"] == pytest.approx(1.1 * 0.5 - 1)
     assert result["max_drawdown"] == pytest.approx(0.5)
