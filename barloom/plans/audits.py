@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import name_list, named, with_columns
+from barloom.operators.distribution import broadcast_if_small
 from barloom.operators.labels import rise_label
 from barloom.operators.series import DAILY
 from barloom.operators.steps import derive
@@ -56,16 +57,27 @@ def restated_directions(downloads: DataFrame) -> DataFrame:
 
 
 def missed_trading_days(downloads: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """The pairs of a ticker's consecutive dates that have trading days between them, and how many."""
-    pauses = (
-        downloads.select(*DAILY.row_key)
-        .distinct()
-        .select("ticker", *named({"last_seen": "date", "next_seen": DAILY.following("date")}))
-        .where("datediff(next_seen, last_seen) > 1")
-    )
-    days_off = with_columns(pauses, {"day": "explode(sequence(unix_date(last_seen) + 1, unix_date(next_seen) - 1))"})
-    return (
-        days_off.join(trading_days.selectExpr("unix_date(date) AS day"), "day", "left_semi")
-        .groupBy("ticker", "last_seen", "next_seen")
-        .agg(F.count("*").cast("int").alias("missed_days"))
+    """The pairs of a ticker's consecutive dates that have trading days between them, and how many.
+
+    The number is the difference of two running counts, so a long gap costs no more than a short one.
+    """
+    first, last = trading_days.selectExpr("min(unix_date(date))", "max(unix_date(date))").fillna(0).first()
+    calendar = _running_calendar(trading_days, first - 1, last + 1)
+    dates = downloads.select(*DAILY.row_key).distinct()
+    placed = with_columns(dates, {"day": f"greatest({first - 1}, least(unix_date(date), {last + 1}))"})
+    gap = {
+        "last_seen": "date",
+        "next_seen": DAILY.following("date"),
+        "missed_days": f"int({DAILY.following('traded_so_far - traded')} - traded_so_far)",
+    }
+    return placed.join(calendar, "day").select("ticker", *named(gap)).where("missed_days > 0")
+
+
+def _running_calendar(trading_days: DataFrame, first: int, last: int) -> DataFrame:
+    """Each ``day`` number from ``first`` to ``last``, with 1 if it was ``traded`` and the total ``traded_so_far``."""
+    days = trading_days.sparkSession.range(first, last + 1, numPartitions=1).selectExpr("int(id) AS day", "0 AS traded")
+    marked = days.union(trading_days.selectExpr("unix_date(date)", "1")).groupBy("day")
+    counted = with_columns(
+        marked.agg(F.max("traded").alias("traded")), {"traded_so_far": "sum(traded) OVER (ORDER BY day)"}
     )
+    return broadcast_if_small(counted, last - first + 1, row_bytes=48)
