@@ -1,22 +1,28 @@
 """The universe study in waves, so that a stopped run loses one wave of training at most."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.sql import with_columns
 from barloom.operators.ranking import rank_results
 from barloom.plans.studies import RESULT_SCHEMA, publish_universe_reports, score_file_features
 from barloom.plans.universe import listed_features
+from barloom.sources.folders import Folder
 from barloom.sources.keyed_table import KeyedTable
-from barloom.workspace import materialize
+from barloom.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
 WAVES = 8
 
+_SHELVES_PER_WAVE = 2
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -50,13 +56,12 @@ def resume_universe_study(
     attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
 
     unfinished = listings.join(finished.selectExpr("ticker AS symbol"), "symbol", "left_anti")
-    features = materialize(listed_features(files, unfinished, market).withColumn("lot", F.hash("ticker")))
-    bounds = _wave_bounds(features, waves)
-    due = bounds[:stop_after]
-    for wave, (low, high) in enumerate(due, start=1):
-        scored = score_file_features(features.where(f"lot > {low} AND lot <= {high}"))
-        results.upsert(scored.withColumn("attempt", F.lit(attempt)))
-        log.info("Attempt %d saved wave %d of %d.", attempt, wave, len(bounds))
+    with _shelved(listed_features(files, unfinished, market), _SHELVES_PER_WAVE * waves) as shelves:
+        bounds = _wave_bounds(shelves.features, waves)
+        due = bounds[:stop_after]
+        for wave, (low, high) in enumerate(due, start=1):
+            results.upsert(score_file_features(shelves.lots(low, high)).withColumn("attempt", F.lit(attempt)))
+            log.info("Attempt %d saved wave %d of %d.", attempt, wave, len(bounds))
 
     complete = len(due) == len(bounds)
     if complete:
@@ -64,9 +69,33 @@ def resume_universe_study(
     return Progress(len(due), complete)
 
 
+@dataclass(frozen=True)
+class _Shelves:
+    """Stored ``features`` in ``count`` partitions, each for a range of ``lot``, a 32-bit hash of the ticker."""
+
+    features: DataFrame
+    count: int
+
+    def lots(self, low: int, high: int) -> DataFrame:
+        """The features with a lot above ``low`` and up to ``high``. Only their shelves are read."""
+        shelves = f"shelf BETWEEN {low * self.count >> 32} AND {high * self.count >> 32}"
+        return self.features.where(f"{shelves} AND lot > {low} AND lot <= {high}")
+
+
+@contextmanager
+def _shelved(features: DataFrame, count: int) -> Iterator[_Shelves]:
+    """Keep ``features`` in the shared folder for the length of the block."""
+    spark, folder = features.sparkSession, shared_folder(features.sparkSession)
+    lots = with_columns(features, {"lot": f"hash(ticker) + {2**31}L"})
+    placed = with_columns(lots, {"shelf": f"int(shiftright(lot * {count}, 32))"})
+    with Folder.at(spark, folder).drafts() as drafts:
+        path = f"{folder}/{drafts}/features"
+        placed.write.partitionBy("shelf").parquet(path)
+        yield _Shelves(spark.read.schema(placed.schema).parquet(path), count)
+
+
 def _wave_bounds(features: DataFrame, waves: int) -> list[tuple[int, int]]:
     """Ranges of ``lot`` that together hold every ticker, each about as many and none empty."""
     shares = [wave / waves for wave in range(1, waves + 1)]
     cuts = features.select("lot").distinct().agg(F.percentile_approx("lot", shares, 100 * waves)).first()[0]
-    below_any_lot = -(2**31) - 1
-    return list(pairwise([below_any_lot, *sorted(set(cuts or []))]))
+    return list(pairwise([-1, *sorted(set(cuts or []))]))
