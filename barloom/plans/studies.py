@@ -99,14 +99,14 @@ def score_file_features(features: DataFrame) -> DataFrame:
 
 def publish_watchlist_report(results: DataFrame, output_dir: str) -> None:
     """Write the performance records: logistic first, and by ticker within each model."""
-    records = performance_records(results).select(*_schema_of(WATCHLIST_REPORT).names)
-    write_report(logistic_first(records, "ticker"), f"{output_dir}/{WATCHLIST_REPORT}")
+    records = performance_records(logistic_first(results, "ticker")).select(*_schema_of(WATCHLIST_REPORT).names)
+    write_report(records, f"{output_dir}/{WATCHLIST_REPORT}")
 
 
 def publish_universe_reports(ranked: DataFrame, output_dir: str) -> None:
     """Write ranked results in full, logistic first and by rank, and the start of that as the short list."""
-    records = ranked_records(ranked)
-    write_report(logistic_first(records, "model_rank"), f"{output_dir}/{UNIVERSE_REPORT}")
+    # Sorting the bare counts spares deriving every score a second time for the sort's sample.
+    write_report(ranked_records(logistic_first(ranked, "model_rank")), f"{output_dir}/{UNIVERSE_REPORT}")
     publish_short_list(read_study_report(ranked.sparkSession, output_dir, UNIVERSE_REPORT), output_dir)
 
 

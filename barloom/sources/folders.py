@@ -5,7 +5,7 @@ open names with a colon, and cannot choose the names of the files it writes. Her
 read and write through PyArrow's file systems.
 
 Jobs take files with or without their content. They choose among them by name first and open only what is
-left, so an unwanted file is never read, and no text from a folder is shuffled.
+left, so an unwanted file is never read.
 """
 
 import uuid
@@ -91,9 +91,16 @@ def unopened_files(names: DataFrame, path: str, total_bytes: int) -> DataFrame:
 
 
 def opened(files: DataFrame, key: str) -> DataFrame:
-    """Files with their ``content``, partitioned by ``key``. Unopened ones are read only once they are there."""
-    if "folder" not in files.columns:
-        return spread(files, key)
+    """Files with their ``content``, partitioned by ``key``.
+
+    Spark forgets a partitioning across a Python function, so the text is placed after it has been read.
+    Otherwise its parsed lines would be shuffled, which are larger.
+    """
+    return spread(_with_content(files) if "folder" in files.columns else files, key)
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    """Read unopened files, in as many tasks as their size calls for."""
 
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         open_folder = cache(lambda uri: Folder(uri).open())
@@ -109,12 +116,13 @@ def opened(files: DataFrame, key: str) -> DataFrame:
 
     size, cores = files.schema["folder"].metadata.get("bytes", 0), files.sparkSession.sparkContext.defaultParallelism
     content = F.coalesce("content", F.arrow_udf(read, "STRING")("folder", "file_name"))
-    return files.repartition(max(cores, size // _BYTES_PER_TASK), key).withColumn("content", content).drop("folder")
+    dealt = files.repartition(max(cores, size // _BYTES_PER_TASK), "file_name")
+    return dealt.withColumn("content", content).drop("folder")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file in a folder, with its content."""
-    return opened(list_files(spark, path), "file_name")
+    return _with_content(list_files(spark, path))
 
 
 def stream_file_names(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:

@@ -6,10 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from barloom.operators.distribution import broadcast_if_small
+from barloom.plans.audits import missed_trading_days
+from barloom.plans.universe import listed_features
 from barloom.queries.catalog import QUERIES
 from barloom.queries.data_folder import DataFolder
+from barloom.sources.folders import list_files
 from barloom.workspace import shared_folder
+from tests.awkward_data import file_text
 from tests.comparing import assert_same_rows
+from tests.frames import day, frame
 
 BARS_TWICE_AND_THE_LIST = ["ticker", "ticker, date", "ticker"]
 
@@ -56,10 +61,31 @@ def test_matching_a_list_adds_no_shuffle_of_bars_or_files(spark, data_dir, plan_
     assert ticker_shuffles(plan_of(data.universe_features())) == ["ticker", "ticker"]
 
 
+def test_lines_from_a_folder_are_never_shuffled(spark, data_dir, plan_of, tmp_path):
+    (tmp_path / "A.csv").write_text(file_text([1.0, 2.0]))
+    data = DataFolder(spark, data_dir)
+    plan = plan_of(listed_features(list_files(spark, str(tmp_path)), data.listings(), data.market()))
+    assert ticker_shuffles(plan[: plan.index("Generate posexplode")]) == []
+
+
 def test_coverage_reads_the_text_of_the_files_once(spark, data_dir, plan_of):
     assert plan_of(QUERIES["universe_coverage"](spark, data_dir)).count("content:string>") == 1
 
 
+def test_a_backtest_reads_the_bars_once(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["forecast_backtest"](spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[ticker#\d+,date#", plan)) == 1
+
+
+def test_gaps_are_counted_without_listing_their_days(spark, plan_of):
+    seen = frame(spark, "ticker STRING, date DATE", [("A", day(number)) for number in (-900, -800, 2, 3, 5, 800, 900)])
+    traded = frame(spark, "date DATE", [(day(number),) for number in (0, 1, 2, 5, 6, 7, 8)])
+    gaps = missed_trading_days(seen, traded)
+    assert "Generate" not in plan_of(gaps)
+    assert sorted(map(tuple, gaps.collect())) == [("A", day(-800), day(2), 2), ("A", day(5), day(800), 3)]
+    assert missed_trading_days(seen, traded.where("false")).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["long_series_returns", "long_series_macd"])
 def test_long_series_are_read_once_and_never_sorted_as_a_whole(name, spark, data_dir, plan_of):
     rows = QUERIES[name](spark, data_dir)
