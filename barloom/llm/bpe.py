@@ -29,6 +29,20 @@ from barloom.llm.texts import (
 # The pattern that the public GPT-2 vocabulary splits text by. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16.0. To the public encoder they are unassigned, and so signs.
+_LATER_CHARACTERS = (
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "￿"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -57,8 +71,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Each different match of the pattern is merged once."""
-        split = regex.compile(self.pattern).findall
-        matches = pa.concat_arrays([pa.array([split(text)], pa.list_(pa.string())) for text in texts.to_pylist()])
+        matches = pa.concat_arrays([pa.array([found], pa.list_(pa.string())) for found in self._split(texts)])
         pieces = matches.flatten().cast(pa.large_binary()).dictionary_encode()
         ids, offsets = self._merge(pieces.dictionary)
         used = pieces.indices.to_numpy()
@@ -73,6 +86,16 @@ class Tokenizer:
         tokens = pa.ListArray.from_arrays(offsets, self.tokens.take(pc.if_else(known, flat, None)), mask=ids.is_null())
         return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The matches of the pattern in each text, by the character classes of Unicode 16.0."""
+        pattern, too_new = regex.compile(self.pattern), pc.match_substring_regex(texts, _LATER_CHARACTERS)
+        for text, has_later in zip(texts.to_pylist(), too_new.to_pylist()):
+            if has_later:
+                stand_in = regex.sub(_LATER_CHARACTERS, _NEVER_ASSIGNED, text)
+                yield [text[match.start() : match.end()] for match in pattern.finditer(stand_in)]
+            else:
+                yield pattern.findall(text)
+
     def _merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, end to end, and their offsets. A piece that is a token is not taken apart."""
         data, offsets = flat_bytes(pieces)

@@ -28,6 +28,15 @@ def test_any_texts_match_the_public_encoder(tokenizer, public_encoder, texts):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(public_encoder.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_splits_as_in_the_public_encoder(tokenizer, public_encoder, plane):
+    characters = [chr(code) for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code <= 0xDFFF]
+    # An apostrophe joins a sign before it, but begins a piece after a letter or digit.
+    texts = ["'s".join(characters[start : start + 256]) + "'s" for start in range(0, len(characters), 256)]
+    found = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != public_encoder.encode_ordinary(text)] == []
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     tokenizer = Tokenizer.of(BYTES | {b"aa": 256})
     assert tokenizer.encode(pa.array(["aaa", "aaaaa"])).to_pylist() == [[256, 97], [256, 256, 97]]
