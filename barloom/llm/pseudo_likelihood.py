@@ -36,6 +36,8 @@ _ID_TYPE = np.dtype("<u2")
 _WORD, _LAST_BYTE, _ANY_BYTE = range(3)
 # Changes of weights are summed as multiples of this, so that their order cannot matter.
 _RESOLUTION = 2.0**-16
+# Counts have 63 bits, so their histogram has about a thousand bands at most.
+_BANDS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -141,21 +143,19 @@ def count_vocabulary(texts: DataFrame, frequent_words: int, max_word_bytes: int
     """
     if frequent_words + 256 > np.iinfo(_ID_TYPE).max:
         raise ValueError(f"{frequent_words} words are too many for ids of {_ID_TYPE.itemsize} bytes.")
-    totals = (
+    totals = materialize(
         summarise_texts(texts, _count, "kind TINYINT, key BINARY, count LONG")
         .groupBy("kind", "key")
         .agg(F.sum("count").alias("count"))
         .where(f"kind <> {_WORD} OR (count > 1 AND length(key) <= {max_word_bytes})")
-        .orderBy(F.desc("kind"), F.desc("count"), "key")
-        .limit(frequent_words + 2 * 256)
-        .toArrow()
     )
+    byte_totals = totals.where(f"kind <> {_WORD}").toArrow()
 
     def by_byte(kind: int) -> np.ndarray:
-        rows = totals.filter(pc.field("kind") == kind)
+        rows = byte_totals.filter(pc.field("kind") == kind)
         return np.bincount(flat_bytes(rows["key"].combine_chunks())[0], rows["count"].to_numpy(), 256)
 
-    frequent = totals.filter(pc.field("kind") == _WORD)
+    frequent = most_frequent(totals.where(f"kind = {_WORD}"), frequent_words).toArrow()
     words, word_counts = frequent["key"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy()
     frequent_last, frequent_any = _byte_counts(words, word_counts)
     rare_last = by_byte(_LAST_BYTE) - frequent_last
@@ -166,6 +166,21 @@ def count_vocabulary(texts: DataFrame, frequent_words: int, max_word_bytes: int
     return Vocabulary(words, np.argsort(order).astype(_ID_TYPE), counts[order], np.log(spelled / spelled.sum()))
 
 
+def most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` rows with the greatest positive ``count``, in order, with ties going by ``key``.
+
+    A plain limit would merge that many rows of every partition in one task. So a histogram of the counts
+    first tells how low the cut can lie, and only the rows above it are ranked. ``totals`` are read twice.
+    """
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    floor, above = 0, 0
+    for _, least, rows in sorted(totals.groupBy(band).agg(F.min("count"), F.count("*")).collect(), reverse=True):
+        floor, above = least, above + rows
+        if above >= wanted:
+            break
+    return totals.where(F.col("count") >= floor).orderBy(F.desc("count"), "key").limit(wanted)
+
+
 def _count(batch: pa.RecordBatch) -> Iterator[Fields]:
     spellings, used = Words.of(batch["text"], _AS_WRITTEN).distinct()
     counts, single_bytes = np.bincount(used), [bytes([byte]) for byte in range(256)]

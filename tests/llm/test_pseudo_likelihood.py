@@ -6,7 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm.pseudo_likelihood import Training, add_pseudo_likelihood, count_vocabulary, fit_masked_model
+from barloom.llm.pseudo_likelihood import (
+    Training,
+    add_pseudo_likelihood,
+    count_vocabulary,
+    fit_masked_model,
+    most_frequent,
+)
 from barloom.llm.window_network import Architecture, WindowNetwork
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose
 from tests.llm.plain_versions import spaced_words
@@ -55,6 +61,13 @@ def test_the_vocabulary_counts_every_word(spark):
     assert vocabulary.counts.sum() == counts.total() + 256
 
 
+@pytest.mark.parametrize("wanted", [0, 1, 3, 40, 500])
+def test_the_most_frequent_are_exact_wherever_the_cut_falls_among_ties(spark, many_partitions, wanted):
+    totals = list(enumerate([2**62, 2**62 + 1, *(1 + 100 // rank for rank in range(1, 200))]))
+    found = most_frequent(spark.createDataFrame(totals, "key INT, count LONG"), wanted).collect()
+    assert found == sorted(totals, key=lambda row: (-row[1], row[0]))[:wanted]
+
+
 def test_unseen_text_is_predicted_from_both_sides(spark, model):
     fluent = paired_words(999)
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 80))
