@@ -1,18 +1,18 @@
 """A small network that predicts a token from the tokens on both sides of it.
 
 The neighbours' embeddings are laid side by side and pass one tanh layer. The output is factored: first
-a class, then a token of that class. Class ``c`` holds the ids from ``c * c`` up to the next square, so
-with frequent tokens first, most predictions cost little more than the square root of the vocabulary.
+a family, then a class of that family, then a token of that class. Family or class ``n`` has the members
+from ``n * n`` up to the next square, so with frequent tokens first, most predictions weigh a few dozen options.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-_SCORED_AT_ONCE = 1 << 14
+_SCORED_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,9 @@ class WindowNetwork:
         random = np.random.default_rng(seed)
         for layer, spread in ((embeddings, 0.1), (mixing, len(mixing) ** -0.5), (outputs, 0.1)):
             layer[:] = random.normal(0, spread, layer.shape)
-        biases[:] = np.log(np.concatenate([np.bincount(_classes(np.arange(len(counts))), counts), counts]))
+        of_classes = np.bincount(_parents(np.arange(len(counts))), counts)
+        of_families = np.bincount(_parents(np.arange(len(of_classes))), of_classes)
+        biases[:] = np.log(np.concatenate([of_families, of_classes, counts]))
         return network
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
@@ -65,10 +67,12 @@ class WindowNetwork:
         for start in range(0, len(places), _SCORED_AT_ONCE):
             order = start + _by_class(sequence[places[start : start + _SCORED_AT_ONCE]])
             *_, hidden = self._activate(sequence, places[order])
+            totals = np.zeros(len(order))
             for rows, options, right in self._choices(sequence[places[order]]):
                 logits = _logits(outputs[options], biases[options], hidden[rows])
                 chosen = logits[right, np.arange(len(right))]
-                result[order[rows]] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+                totals[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+            result[order] = totals
         return result
 
     def gradient(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -109,29 +113,35 @@ class WindowNetwork:
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For targets sorted by class: the rows that face a choice, its outputs, and each row's right one."""
-        classes, count = _classes(targets), _class_count(self.tokens)
-        yield slice(None), slice(count), classes
-        for index, (start, stop) in enumerate(pairwise(classes.searchsorted(np.arange(count + 1)).tolist())):
-            if start < stop:
-                rows = slice(start, stop)
-                yield rows, slice(count + index**2, count + (index + 1) ** 2), targets[rows] - index**2
+        classes, sizes = _parents(targets), _level_sizes(self.tokens)
+        path = [_parents(classes), classes, targets]
+        yield slice(None), slice(sizes[0]), path[0]
+        for (parents, members), (groups, size), first in zip(pairwise(path), pairwise(sizes), accumulate(sizes)):
+            # Group 0 has a single member, so it offers no choice.
+            for group, (start, stop) in enumerate(pairwise(parents.searchsorted(np.arange(1, groups + 1)).tolist()), 1):
+                if start < stop:
+                    rows, options = slice(start, stop), slice(first + group**2, first + min((group + 1) ** 2, size))
+                    yield rows, options, members[rows] - group**2
 
 
 def _shapes(tokens: int, sizes: Architecture) -> list[tuple[int, ...]]:
-    inputs, outputs = 2 * sizes.reach * sizes.embedding, _class_count(tokens) + tokens
+    inputs, outputs = 2 * sizes.reach * sizes.embedding, sum(_level_sizes(tokens))
     return [(tokens + 1, sizes.embedding), (inputs, sizes.hidden), (sizes.hidden,), (outputs, sizes.hidden), (outputs,)]
 
 
-def _class_count(tokens: int) -> int:
-    return math.isqrt(tokens - 1) + 1
+def _level_sizes(tokens: int) -> tuple[int, int, int]:
+    """The numbers of families, classes and tokens."""
+    classes = math.isqrt(tokens - 1) + 1
+    return math.isqrt(classes - 1) + 1, classes, tokens
 
 
-def _classes(ids: np.ndarray) -> np.ndarray:
-    return np.sqrt(ids).astype(np.int16)
+def _parents(members: np.ndarray) -> np.ndarray:
+    """The classes of tokens, or the families of classes."""
+    return np.sqrt(members).astype(np.int16)
 
 
 def _by_class(ids: np.ndarray) -> np.ndarray:
-    return np.argsort(_classes(ids), kind="stable")
+    return np.argsort(_parents(ids), kind="stable")
 
 
 def _logits(outputs: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.ndarray:
