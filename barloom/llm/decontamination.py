@@ -34,11 +34,11 @@ _NORMAL_FORM = byte_table(NOT_ALPHANUMERIC, lower=True)
 class BenchmarkIndex:
     """The different windows of some items, as patterns with a space at either end.
 
-    Window ``w`` has ``word_counts[w]`` words, and ``items[w]`` lists the indexes in ``item_ids`` of its items.
+    A window is a stretch of the first item that has it, so each word is held once, not once per window.
+    ``items[w]`` lists the indexes in ``item_ids`` of all items with window ``w``.
     """
 
     windows: PatternSet
-    word_counts: np.ndarray
     items: pa.Array
     item_ids: pa.Array
 
@@ -50,23 +50,21 @@ class BenchmarkIndex:
         sizes = np.minimum(words.counts, window)
         counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
         owners, firsts = owners_of(counts), ranges(words.firsts[:-1], counts)
-        data, spans = words.data.tobytes(), zip(words.gaps[firsts], words.gaps[firsts + sizes[owners]] + 1)
-        spelled = pa.array((data[start:end] for start, end in spans), pa.large_binary()).dictionary_encode()
-        patterns, word_counts = spelled.indices.to_numpy(), np.zeros(len(spelled.dictionary), np.int32)
-        word_counts[patterns] = sizes[owners]
+        starts, ends = words.gaps[firsts], words.gaps[firsts + sizes[owners]] + 1
+        patterns = _number_by_content(words.data.tobytes(), starts, ends)
+        _, earliest = np.unique(patterns, return_index=True)
+        windows = PatternSet.of(words.data, starts[earliest], (ends - starts)[earliest])
 
         ids = items["item_id"].combine_chunks().dictionary_encode()
         indexes = ids.indices.fill_null(-1).to_numpy()[owners]
         patterns, indexes, _ = distinct_pairs(patterns[indexes >= 0], indexes[indexes >= 0])
-        items_of_windows = list_array(patterns, indexes.astype(np.int32), len(word_counts))
-        return cls(PatternSet.of(*flat_bytes(spelled.dictionary)), word_counts, items_of_windows, ids.dictionary)
+        return cls(windows, list_array(patterns, indexes.astype(np.int32), len(earliest)), ids.dictionary)
 
     def search(self, texts: pa.Array) -> Fields:
         """Per text, its number of words, those that lie in a window, and the items of those windows."""
         words = Words.of(texts, _NORMAL_FORM)
         positions, patterns = self.windows.find(words.data)
-        firsts = words.gaps.searchsorted(positions)
-        ends = firsts + self.word_counts[patterns]
+        firsts, ends = words.gaps.searchsorted([positions, positions + self.windows.lengths[patterns] - 1])
         in_one_text = words.owners[firsts] == words.owners[ends - 1]
         firsts, ends, patterns = firsts[in_one_text], ends[in_one_text], patterns[in_one_text]
 
@@ -87,7 +85,7 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     window: int = 10,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 4 << 20,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -128,6 +126,12 @@ def find_contamination(
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 
+def _number_by_content(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number stretches of ``data`` from 0, with the same number for equal ones."""
+    spelled = pa.array((data[start:end] for start, end in zip(starts, ends)), pa.large_binary())
+    return spelled.dictionary_encode().indices.to_numpy()
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     """The different items, in one or more blocks."""
     size = "octet_length(text) + coalesce(octet_length(item_id), 0) + 8"

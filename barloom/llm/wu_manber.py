@@ -53,10 +53,9 @@ class ShiftTables:
     members: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, offsets: np.ndarray, members: np.ndarray) -> "ShiftTables":
-        """For some of the patterns that lie at ``offsets``."""
-        starts = offsets[members]
-        window = min(int((offsets[members + 1] - starts).min()), _MAX_WINDOW)
+    def of(cls, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, members: np.ndarray) -> "ShiftTables":
+        """For some of the patterns with these ``starts`` and ``lengths``."""
+        starts, window = starts[members], min(int(lengths[members].min()), _MAX_WINDOW)
         block = min(window // 2 + 1, _MAX_BLOCK)
         hashing = _Hashing(window, block, bits=min(max((len(members) * window).bit_length(), 16), 24))
         shifts = np.full(1 << hashing.bits, window - block + 1, np.uint8)
@@ -64,7 +63,7 @@ class ShiftTables:
             shifts[hashing.of_suffix(words, starts - distance)] = distance
         buckets = hashing.bucket(words, starts)
         order = np.argsort(buckets)
-        return cls(hashing, shifts, buckets[order], members[order])
+        return cls(hashing, shifts, buckets[order], members[order].astype(np.int32))
 
     def stops(self, words: np.ndarray) -> np.ndarray:
         """The positions that the shifts cannot rule out."""
@@ -84,6 +83,8 @@ class ShiftTables:
         stops = self.stops(words)
         buckets = self.hashing.bucket(words, stops)
         firsts = self.buckets.searchsorted(buckets)
+        filled = self.buckets.take(firsts, mode="clip") == buckets
+        stops, buckets, firsts = stops[filled], buckets[filled], firsts[filled]
         sizes = self.buckets.searchsorted(buckets, "right") - firsts
         for part in bounded_runs(sizes, _COMPARED_AT_ONCE):
             yield np.repeat(stops[part], sizes[part]), self.members[ranges(firsts[part], sizes[part])]
@@ -91,22 +92,24 @@ class ShiftTables:
 
 @dataclass(frozen=True)
 class PatternSet:
-    """Non-empty byte strings, end to end in ``data``, with the tables to search for them."""
+    """Non-empty stretches of ``data``, with the tables to search for them. Overlapping ones share their bytes."""
 
     data: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     groups: list[ShiftTables]
 
     @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray) -> "PatternSet":
-        """Build the tables."""
-        words, groups = _machine_words(data), np.searchsorted(GROUP_LENGTHS, np.diff(offsets), "right")
+    def of(cls, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "PatternSet":
+        """Build the tables. ``data`` must be shorter than 2 GiB."""
+        words, groups = _machine_words(data), np.searchsorted(GROUP_LENGTHS, lengths, "right")
         members = (np.flatnonzero(groups == group) for group in np.unique(groups))
-        return cls(data, offsets, [ShiftTables.of(words, offsets, patterns) for patterns in members])
+        tables = [ShiftTables.of(words, starts, lengths, patterns) for patterns in members]
+        return cls(data, starts.astype(np.int32), lengths.astype(np.int32), tables)
 
     def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and the pattern of every occurrence in ``text``, overlapping ones included."""
-        words, lengths, found = _machine_words(text), np.diff(self.offsets), [np.empty((2, 0), np.int64)]
+        words, lengths, found = _machine_words(text), self.lengths, [np.empty((2, 0), np.int64)]
         for tables in self.groups:
             for positions, patterns in tables.candidates(words):
                 tests = np.stack([positions, patterns])[:, positions + lengths[patterns] <= len(text)]
@@ -115,8 +118,7 @@ class PatternSet:
         return tuple(np.concatenate(found, axis=1))
 
     def _occur(self, text: np.ndarray, positions: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-        starts = self.offsets[patterns]
-        lengths = self.offsets[patterns + 1] - starts
+        starts, lengths = self.starts[patterns], self.lengths[patterns]
         alike = text[ranges(positions, lengths)] == self.data[ranges(starts, lengths)]
         return np.logical_and.reduceat(alike, offsets_of(lengths)[:-1])
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.decontamination import find_contamination
+from barloom.llm.decontamination import BenchmarkIndex, find_contamination
 from barloom.llm.texts import flat_bytes
 from barloom.llm.wu_manber import PatternSet
 from tests.llm import plain_versions
@@ -29,22 +29,33 @@ ITEMS = [
 ]
 
 
+def pattern_set(patterns: list[str]) -> PatternSet:
+    data, offsets = flat_bytes(pa.array(patterns, pa.string()))
+    return PatternSet.of(data, offsets[:-1], np.diff(offsets))
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.sets(st.text("ab", min_size=1, max_size=40), max_size=8), st.lists(st.text("ab", max_size=150), max_size=6))
 def test_every_occurrence_of_every_pattern_is_found(patterns, fillers):
     patterns = sorted(patterns)
     text = "".join(map("".join, zip(fillers, patterns * 3)))
-    found = PatternSet.of(*flat_bytes(pa.array(patterns, pa.string()))).find(np.frombuffer(text.encode(), np.uint8))
+    found = pattern_set(patterns).find(np.frombuffer(text.encode(), np.uint8))
     tests = product(range(len(text)), range(len(patterns)))
     expected = [(at, index) for at, index in tests if text.startswith(patterns[index], at)]
     assert sorted(zip(*found)) == expected
 
 
 def test_most_blocks_allow_the_longest_shift():
-    [tables] = PatternSet.of(*flat_bytes(pa.array([prose(seed, 10) for seed in range(100)]))).groups
+    [tables] = pattern_set([prose(seed, 10) for seed in range(100)]).groups
     assert tables.shifts.max() >= 17 and np.mean(tables.shifts == tables.shifts.max()) > 0.9
 
 
+def test_the_index_holds_a_word_once_however_many_windows_it_is_in():
+    items = pa.table({"item_id": list("abcde"), "text": [prose(seed, 10_000) for seed in range(5)]})
+    windows = BenchmarkIndex.of(items, 10).windows
+    assert windows.data.nbytes <= items.nbytes < windows.lengths.sum() / 9
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 250])
 def test_hits_are_those_of_a_plain_search_in_one_block_or_several(spark, block_bytes):
     passage = ITEMS[0][1].split()
