@@ -8,8 +8,10 @@ walk up the tree, so a piece of n bytes takes n log n steps however it is built.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
 from barloom.llm.texts import offsets_of, ranges
 
@@ -24,7 +26,10 @@ _MIN_LOCKSTEP_PIECES = 16
 
 @dataclass(frozen=True)
 class PairRanks:
-    """The token that two tokens merge into, whose id is the merge's rank. ``pairs`` is sorted."""
+    """The token that two tokens merge into, whose id is the merge's rank.
+
+    ``pairs`` is sorted, and ends in one that does not merge, which answers for all that are absent.
+    """
 
     pairs: np.ndarray
     ranks: np.ndarray
@@ -41,9 +46,7 @@ class PairRanks:
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks of many pairs."""
-        wanted = _pair(left, right)
-        found = self.pairs.searchsorted(wanted)
-        return np.where(self.pairs[found] == wanted, self.ranks[found], NONE)
+        return self.ranks[self._hashed.get_indexer(_pair(left, right))]
 
     def rank(self, left: int, right: int) -> int:
         """The rank of one pair."""
@@ -51,6 +54,10 @@ class PairRanks:
         found = self.pairs.searchsorted(wanted)
         return self.ranks.item(found) if self.pairs.item(found) == wanted else NONE
 
+    @cached_property
+    def _hashed(self) -> pd.Index:
+        return pd.Index(self.pairs)
+
 
 def merge_pieces(tokens: np.ndarray, lengths: np.ndarray, merges: PairRanks) -> np.ndarray:
     """Merge within each piece of one-byte ``tokens``. Gives the token that begins at each byte, or ``NONE``."""
