@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Besag, 1975; Salazar et al., 2020).
 
 A window network, trained on the corpus itself, predicts each word from the words on both sides. The sum
-of those log-probabilities is high for fluent text and low for noise.
+of those log-probabilities is high for fluent text and low for noise. For all but the most frequent words
+the network predicts a class, and a table of every repeated word gives the word's share of that class.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import whole_text
+from barloom.llm.columns import unused_name, whole_text
 from barloom.llm.texts import (
     SPACE,
     WHITE_SPACE,
@@ -23,6 +24,7 @@ from barloom.llm.texts import (
     binary_array,
     byte_table,
     flat_bytes,
+    list_array,
     owners_of,
     summarise_texts,
     with_text_fields,
@@ -34,7 +36,8 @@ _AS_WRITTEN = byte_table(WHITE_SPACE, lower=False)
 _ID_TYPE = np.dtype("<u2")
 # What a row of the corpus counts is about.
 _WORD, _LAST_BYTE, _ANY_BYTE = range(3)
-# Changes of weights are summed as multiples of this, so that their order cannot matter.
+_COUNTS = "kind TINYINT, key BINARY, count LONG"
+# Changes of weights and of scores are summed as multiples of this, so that their order cannot matter.
 _RESOLUTION = 2.0**-16
 # Counts have 63 bits, so their histogram has about a thousand bands at most.
 _BANDS_PER_DOUBLING = 16
@@ -58,43 +61,53 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens: each frequent word, and for all other words one token per last byte.
+    """Every repeated word of a corpus: the frequent ``words``, and the ``word`` and ``count`` of the rest in ``tail``.
 
-    ``ids`` has the token of each of the ``words`` and then of each byte, and ``counts`` falls with the
-    id. The rest of a rare word is spelled out at the log-probabilities ``byte_costs``, up to a space,
-    so every possible word has a probability and unknown words are never cheap.
+    The network's tokens are the frequent words, and for all other words one class per last byte. ``ids`` has
+    the token of each of the ``words`` and then of each byte, and ``counts`` falls with the id. A word of the
+    ``tail`` has its count's share of its class. The words that occurred once leave ``unseen`` counts per class
+    to all other words, whose rest is spelled out at the log-probabilities ``byte_costs``, up to a space. So
+    every possible word has a probability and unknown words are never cheap.
     """
 
     words: pa.Array
     ids: np.ndarray
     counts: np.ndarray
+    unseen: np.ndarray
     byte_costs: np.ndarray
+    tail: DataFrame | None
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's token, and the log-probability of its spelling given that token."""
-        spellings, used = words.distinct()
+    def head(self) -> "Vocabulary":
+        """The part that travels to tasks, which does not grow with the corpus."""
+        return replace(self, tail=None)
+
+    def encode(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's token, and whether that is a class."""
         data, offsets = flat_bytes(spellings)
         last = data[offsets[1:] - 1].astype(np.int64)
         known = pc.index_in(spellings, self.words).fill_null(-1).to_numpy()
+        return self.ids[np.where(known >= 0, known, len(self.words) + last)], known < 0
+
+    def spell(self, spellings: pa.Array) -> np.ndarray:
+        """The logarithm of the count that each word has as an unseen one."""
+        data, offsets = flat_bytes(spellings)
+        last = data[offsets[1:] - 1]
         spelled = np.add.reduceat(self.byte_costs[data], offsets[:-1]) - self.byte_costs[last] + self.byte_costs[SPACE]
-        ids = self.ids[np.where(known >= 0, known, len(self.words) + last)]
-        return ids[used], np.where(known >= 0, 0.0, spelled)[used]
+        return np.log(self.unseen)[last] + spelled
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the network over it. Its size is set by the parameters, not by the corpus."""
+    """A vocabulary, whose tail grows with the corpus and stays in Spark, and the network over its tokens."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
 
     def score(self, texts: pa.Array) -> Fields:
-        """The columns of :func:`add_pseudo_likelihood`."""
-        words = Words.of(texts, _AS_WRITTEN)
-        ids, spellings = self.vocabulary.encode(words)
-        total = words.per_text(self.network.log_probabilities(*self.network.pad(ids, words.owners)) + spellings)
-        mean = pa.array(total / np.maximum(words.counts, 1), mask=words.counts == 0)
-        return {"n_tokens": words.counts, "log_likelihood": total, "mean_log_likelihood": mean}
+        """The columns of :func:`add_pseudo_likelihood` for a few texts at hand. This runs Spark jobs."""
+        table = pa.table({"place": np.arange(len(texts)), "text": texts})
+        scored = add_pseudo_likelihood(self.vocabulary.tail.sparkSession.createDataFrame(table), self)
+        return scored.toArrow().sort_by("place").drop_columns(table.column_names).to_pydict()
 
 
 def fit_masked_model(
@@ -113,10 +126,12 @@ def fit_masked_model(
     """
     texts = docs.select(whole_text(text).alias("text"))
     vocabulary = count_vocabulary(texts, frequent_words)
+    head = vocabulary.head()
 
     def encode(batch: pa.RecordBatch) -> Iterator[Fields]:
         words = Words.of(batch["text"], _AS_WRITTEN)
-        yield {"ids": binary_array(vocabulary.encode(words)[0], words.firsts * _ID_TYPE.itemsize)}
+        spellings, used = words.distinct()
+        yield {"ids": binary_array(head.encode(spellings)[0][used], words.firsts * _ID_TYPE.itemsize)}
 
     passages = materialize(summarise_texts(texts, encode, "ids BINARY").distinct())
     shards = math.ceil(vocabulary.counts.sum() / training.shard_words)
@@ -130,40 +145,79 @@ def add_pseudo_likelihood(docs: DataFrame, model: MaskedModel, *, text: str = "t
     """Add ``n_tokens``, and the sum and mean of their conditional log-probabilities, in nats.
 
     Every word of the whole text is masked in turn. NULL and empty texts have no tokens, a
-    ``log_likelihood`` of 0 and a NULL ``mean_log_likelihood``. Rows are scored one by one, without a
-    shuffle; equal texts get scores that are equal to single precision.
+    ``log_likelihood`` of 0 and a NULL ``mean_log_likelihood``. Equal texts get equal scores. The network
+    runs where the texts are read, and only their less frequent words travel to meet the vocabulary's tail.
+    ``docs`` are read twice.
     """
-    return with_text_fields(docs, text, model.score, "n_tokens LONG, log_likelihood DOUBLE, mean_log_likelihood DOUBLE")
+    head, network = model.vocabulary.head(), model.network
+
+    def score_as_unseen(texts: pa.Array) -> Fields:
+        words = Words.of(texts, _AS_WRITTEN)
+        spellings, used = words.distinct()
+        ids, rare = head.encode(spellings)
+        in_class = np.where(rare, head.spell(spellings) - np.log(head.counts)[ids], 0.0)
+        total = words.per_text(network.log_probabilities(*network.pad(ids[used], words.owners)) + in_class[used])
+        asked = list_array(words.owners[rare[used]], spellings.take(used[rare[used]]), len(texts))
+        return {"n_tokens": words.counts, "total": total, "rare": pc.binary_join(asked, " ")}
+
+    digest, key = F.unhex(F.sha2(whole_text(text), 256)), unused_name(docs, "_key")
+    texts = docs.select(digest.alias("digest"), whole_text(text).alias("text"))
+    scored = with_text_fields(texts, "text", score_as_unseen, "n_tokens LONG, total DOUBLE, rare STRING")
+    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    gains = (
+        scored.selectExpr("row", "explode(split(nullif(rare, ''), ' ')) AS word")
+        .join(_tail_gains(model.vocabulary).hint("shuffle_hash"), "word")
+        .groupBy("row")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    total, scores = F.col("total") + F.zeroifnull("gain") * _RESOLUTION, unused_name(docs, "_scores")
+    fields = {"n_tokens": F.col("n_tokens"), "log_likelihood": total}
+    fields["mean_log_likelihood"] = F.try_divide(total, "n_tokens")
+    # Stored apart from the join, so that Spark is free to split the partition of a large group of copies.
+    by_text = materialize(
+        scored.join(gains, "row", "left")
+        .groupBy(F.col("digest").alias(key))
+        .agg(F.min(F.struct(*(value.alias(name) for name, value in fields.items()))).alias(scores))
+    )
+    joined = docs.withColumn(key, digest).join(by_text, key, "left")
+    return joined.withColumns({name: F.col(scores)[name] for name in fields}).drop(key, scores)
 
 
 def count_vocabulary(texts: DataFrame, frequent_words: int, max_word_bytes: int = 64) -> Vocabulary:
     """The vocabulary of all ``texts``, from exact counts. Ties go to the word that sorts first.
 
-    Words that occur once, or are longer than ``max_word_bytes``, are always spelled out.
+    Every word that occurs more than once is kept. The ``frequent_words`` commonest of at most
+    ``max_word_bytes`` get tokens of their own, and all others form the tail.
     """
     if frequent_words + 256 > np.iinfo(_ID_TYPE).max:
         raise ValueError(f"{frequent_words} words are too many for ids of {_ID_TYPE.itemsize} bytes.")
     totals = materialize(
-        summarise_texts(texts, _count, "kind TINYINT, key BINARY, count LONG")
+        summarise_texts(texts, _count, _COUNTS)
         .groupBy("kind", "key")
         .agg(F.sum("count").alias("count"))
-        .where(f"kind <> {_WORD} OR (count > 1 AND length(key) <= {max_word_bytes})")
+        .where(f"kind <> {_WORD} OR count > 1")
     )
-    byte_totals = totals.where(f"kind <> {_WORD}").toArrow()
+    repeated = totals.where(f"kind = {_WORD}").selectExpr("string(key) AS key", "count")
+    frequent = most_frequent(repeated.where(F.octet_length("key") <= max_word_bytes), frequent_words).toArrow()
+    words, word_counts = frequent["key"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy()
 
-    def by_byte(kind: int) -> np.ndarray:
-        rows = byte_totals.filter(pc.field("kind") == kind)
-        return np.bincount(flat_bytes(rows["key"].combine_chunks())[0], rows["count"].to_numpy(), 256)
+    def count_bytes(batch: pa.RecordBatch) -> Iterator[Fields]:
+        return _byte_rows(batch["text"], batch["count"].to_numpy())
 
-    frequent = most_frequent(totals.where(f"kind = {_WORD}"), frequent_words).toArrow()
-    words, word_counts = frequent["key"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy()
-    frequent_last, frequent_any = _byte_counts(words, word_counts)
-    rare_last = by_byte(_LAST_BYTE) - frequent_last
-    spelled = by_byte(_ANY_BYTE) - frequent_any - rare_last + 1
-    spelled[SPACE] += rare_last.sum()
-    counts = np.concatenate([word_counts, rare_last + 1])
+    def infrequent(batch: pa.RecordBatch) -> Iterator[Fields]:
+        rest = batch.filter(pc.invert(pc.is_in(batch["text"], words)))
+        yield {"word": rest["text"], "count": rest["count"]}
+
+    repeated = repeated.withColumnRenamed("key", "text")
+    all_last, all_any = _byte_totals(totals.where(f"kind <> {_WORD}"))
+    repeated_last, repeated_any = _byte_totals(summarise_texts(repeated, count_bytes, _COUNTS))
+    once_last = all_last - repeated_last
+    spelled = all_any - repeated_any - once_last + 1
+    spelled[SPACE] += once_last.sum()
+    counts = np.concatenate([word_counts, all_last - _byte_counts(words, word_counts)[0] + 1])
     order = np.argsort(-counts, kind="stable")
-    return Vocabulary(words, np.argsort(order).astype(_ID_TYPE), counts[order], np.log(spelled / spelled.sum()))
+    ids, tail = np.argsort(order).astype(_ID_TYPE), summarise_texts(repeated, infrequent, "word STRING, count LONG")
+    return Vocabulary(words, ids, counts[order], once_last + 1, np.log(spelled / spelled.sum()), tail)
 
 
 def most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
@@ -181,14 +235,38 @@ def most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
     return totals.where(F.col("count") >= floor).orderBy(F.desc("count"), "key").limit(wanted)
 
 
+def _tail_gains(vocabulary: Vocabulary) -> DataFrame:
+    """What each ``word`` of the tail gains in log-probability by being counted rather than spelled out."""
+    head = vocabulary.head()
+
+    def gain(batch: pa.RecordBatch) -> Iterator[Fields]:
+        gains = np.log(batch["count"].to_numpy()) - head.spell(batch["text"])
+        yield {"word": batch["text"], "gain": np.rint(gains / _RESOLUTION).astype(np.int64)}
+
+    return summarise_texts(vocabulary.tail.withColumnRenamed("word", "text"), gain, "word STRING, gain LONG")
+
+
 def _count(batch: pa.RecordBatch) -> Iterator[Fields]:
     spellings, used = Words.of(batch["text"], _AS_WRITTEN).distinct()
-    counts, single_bytes = np.bincount(used), [bytes([byte]) for byte in range(256)]
+    counts = np.bincount(used)
     yield {"kind": np.full(len(counts), _WORD), "key": spellings, "count": counts}
+    yield from _byte_rows(spellings, counts)
+
+
+def _byte_rows(spellings: pa.Array, counts: np.ndarray) -> Iterator[Fields]:
+    single_bytes = [bytes([byte]) for byte in range(256)]
     for kind, totals in zip((_LAST_BYTE, _ANY_BYTE), _byte_counts(spellings, counts)):
         yield {"kind": np.full(256, kind), "key": single_bytes, "count": totals.astype(np.int64)}
 
 
+def _byte_totals(rows: DataFrame) -> np.ndarray:
+    """The sums of some :func:`_byte_rows`, for last bytes and then for all bytes."""
+    totals = np.zeros((2, 256))
+    for kind, key, count in rows.groupBy("kind", "key").sum("count").collect():
+        totals[kind - _LAST_BYTE, key[0]] = count
+    return totals
+
+
 def _byte_counts(spellings: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each byte ends these words, and how often it occurs in them."""
     data, offsets = flat_bytes(spellings)

@@ -89,3 +89,18 @@ def test_a_score_covers_the_whole_text_and_nothing_beside_it(spark, model):
 def test_the_model_does_not_depend_on_partitioning(spark, model, many_partitions):
     docs = documents(spark, [paired_words(seed) for seed in reversed(range(200))]).repartition(3)
     np.testing.assert_array_equal(fit_masked_model(docs, training=THOROUGH).network.weights, model.network.weights)
+
+
+def test_a_repeated_word_without_a_token_of_its_own_is_scored_by_its_count(spark):
+    # Made-up words of the same letters and the same last one, and one of 81 bytes.
+    common, scarce, once, unseen, long = "stone", "tonse", "notse", "tsnoe", "ston" * 20 + "e"
+    counts = {common: 12, scarce: 3, long: 2, once: 1}
+    corpus = documents(spark, [f"a a {word} a a" for word, count in counts.items() for _ in range(count)])
+    model = fit_masked_model(corpus, frequent_words=1)
+    texts = [f"a a {word} a a {word} a a" for word in (common, scarce, long, once, unseen)]
+    scores = np.array(in_order(add_pseudo_likelihood(documents(spark, texts), model), "log_likelihood")) / 2
+    assert np.exp(scores[:3] - scores[0]) == pytest.approx([1, 3 / 12, 2 / 12], rel=1e-3)
+    assert scores[3] == pytest.approx(scores[4]) and scores[4] < scores[2] - 5
+    assert dict(model.vocabulary.tail.collect()) == {common: 12, scarce: 3, long: 2}
+    [token], _ = model.vocabulary.encode(pa.array([common]))
+    assert model.vocabulary.counts[token] == 12 + 3 + 2 + model.vocabulary.unseen[ord("e")]
