@@ -42,8 +42,8 @@ class Lexicon:
 class LexiconRules:
     """What it takes to become a term.
 
-    A candidate is a word that occurs in ``min_documents`` toxic documents, and in ``min_support`` of them
-    all, and of whose documents ``min_precision`` are toxic. A stem of one of the ``stem_lengths`` also needs
+    A candidate is a word that occurs in ``min_documents`` toxic documents, however many others there are,
+    and of whose documents ``min_precision`` are toxic. A stem of one of the ``stem_lengths`` also needs
     several endings, and so many toxic documents that drawing them in a row has a chance under ``stem_chance``.
 
     Candidates are taken most telling first, and become terms if they explain enough that is new: a
@@ -53,7 +53,6 @@ class LexiconRules:
     """
 
     min_documents: int = 2
-    min_support: float = 0.003
     min_precision: float = 0.75
     min_gain: float = 1.5
     terms_per_document: int = 3
@@ -117,10 +116,9 @@ def _occurrences(texts: pa.Array, stem_lengths: Sequence[int]) -> Iterator[tuple
 
 def _candidates(totals: DataFrame, toxic: int, labelled: int, rules: LexiconRules) -> dict[str, int]:
     """The candidate words and stems, most telling first, with their numbers of clean documents."""
-    for_words = max(rules.min_documents, rules.min_support * toxic)
-    for_stems = max(for_words, math.log(rules.stem_chance, (toxic + 1) / (labelled + 2)))
+    for_stems = max(rules.min_documents, math.log(rules.stem_chance, (toxic + 1) / (labelled + 2)))
     telling = (
-        totals.where(f"toxic >= IF(endswith(term, '{WILDCARD}'), {for_stems}, {for_words})")
+        totals.where(f"toxic >= IF(endswith(term, '{WILDCARD}'), {for_stems}, {rules.min_documents})")
         .where(f"toxic >= {rules.min_precision} * (toxic + clean) AND length(term) <= {_MAX_TERM_LETTERS}")
         .orderBy(F.desc(F.expr("toxic * pow(toxic / (toxic + clean + 1), 4)")), F.desc(F.length("term")), "term")
     )

@@ -116,9 +116,9 @@ def fit_toxicity_model(
 
     The ``given`` lexicon, by default empty, is extended from the whole sample. A lexicon looks flawless on
     the texts it came from, so the curve is fitted on a third of the sample, under a lexicon from the
-    rest. With no toxic labels, only the given terms count.
+    rest. Equal texts with one label count once. With no toxic labels, only the given terms count.
     """
-    sample = labelled_sample(docs, labels, label, max_labels, doc_id=doc_id, text=text)
+    sample = labelled_sample(docs, labels, label, max_labels, doc_id=doc_id, text=text).drop("doc_id").distinct()
     sample = materialize(sample.select("label", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")))
     counts = count_terms(sample, rules)
     trial = ToxicityModel(learn_lexicon(sample.where("fold > 0"), counts.where("fold > 0"), given, rules), context)
