@@ -26,6 +26,7 @@ from barloom.llm.texts import (
     flat_bytes,
     list_array,
     owners_of,
+    ranges,
     summarise_texts,
     with_text_fields,
 )
@@ -48,11 +49,12 @@ class Training:
     """How the network is trained.
 
     In each of the ``epochs``, the whole corpus is dealt into shards of about ``shard_words`` words. A task
-    trains a copy of the network on one shard, masking ``mask_rate`` of its words, and the copies are averaged.
+    trains a copy of the network on one shard, and the copies are averaged. The words of a text take turns:
+    each is masked in ``mask_rate`` of the epochs, rounded up, so every word is a target at least once.
     """
 
     epochs: int = 2
-    mask_rate: float = 0.1
+    mask_rate: float = 0.5
     shard_words: int = 4_000_000
     batch_words: int = 2048
     learning_rate: float = 0.1
@@ -275,13 +277,14 @@ def _byte_counts(spellings: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, n
 
 def _train_epoch(network: WindowNetwork, passages: DataFrame, shards: int, plan: Training, epoch: int) -> WindowNetwork:
     """Train a copy on every shard, and average the changes by the number of words that each has seen."""
-    size = len(network.weights)
+    size, turns = len(network.weights), math.ceil(plan.mask_rate * plan.epochs)
 
     def train(shard: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(shard.sort_by("ids")["ids"].combine_chunks())
-        sequence, places = network.pad(data.view(_ID_TYPE), owners_of(np.diff(offsets) // _ID_TYPE.itemsize))
+        lengths = np.diff(offsets) // _ID_TYPE.itemsize
+        sequence, places = network.pad(data.view(_ID_TYPE), owners_of(lengths))
         random = np.random.default_rng([plan.seed, epoch, shard["shard"][0].as_py()])
-        masked = random.choice(places, math.ceil(len(places) * plan.mask_rate), replace=False)
+        masked = random.permutation(places[ranges(np.full(len(lengths), epoch), lengths) % plan.epochs < turns])
         batches = (masked[start : start + plan.batch_words] for start in range(0, len(masked), plan.batch_words))
         changes = network.trained(sequence, batches, plan.learning_rate).weights - network.weights
         # One more entry, a constant, sums to the weight of all shards.

@@ -104,3 +104,19 @@ def test_a_repeated_word_without_a_token_of_its_own_is_scored_by_its_count(spark
     assert dict(model.vocabulary.tail.collect()) == {common: 12, scarce: 3, long: 2}
     [token], _ = model.vocabulary.encode(pa.array([common]))
     assert model.vocabulary.counts[token] == 12 + 3 + 2 + model.vocabulary.unseen[ord("e")]
+
+
+@pytest.mark.parametrize("training", [Training(), Training(epochs=3, mask_rate=0.1, shard_words=50)])
+def test_every_position_is_a_target(spark, monkeypatch, training):
+    class Tally(WindowNetwork):
+        """Has one weight per token, which rises whenever that token is a target."""
+
+        def trained(self, sequence, batches, learning_rate):
+            targets = sequence[[place for batch in batches for place in batch]]
+            return replace(self, weights=self.weights + np.bincount(targets, minlength=len(self.weights)))
+
+    monkeypatch.setattr(WindowNetwork, "initial", lambda counts, sizes, _: Tally(len(counts), sizes, counts * 0))
+    texts = [" ".join(f"w{length}x{place}" for place in range(length)) for length in (1, 2, 7, 19, 31)]
+    model = fit_masked_model(documents(spark, texts * 2), training=training)
+    tokens, _ = model.vocabulary.encode(pa.array(" ".join(texts).split()))
+    assert len(set(tokens)) == 60 and (model.network.weights[tokens] > 0).all()
