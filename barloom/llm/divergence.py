@@ -13,7 +13,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import column, let, whole_text, with_fields
+from barloom.llm.columns import column, let, unused_name, whole_text, with_fields
+from barloom.operators.distribution import broadcast_if_small
+from barloom.workspace import materialize
 
 # The bins of the character histogram. A last bin takes all other characters.
 CHARACTER_CLASSES = {
@@ -31,6 +33,7 @@ _PARTS = 1 << 24
 # Shares are rounded to so many steps before their median is taken, which bounds what a task must hold for it.
 _MEDIAN_STEPS = 1 << 12
 _REFERENCE = "STRUCT<language STRING, class_shares ARRAY<DOUBLE>, words ARRAY<STRING>, word_shares ARRAY<DOUBLE>>"
+_REFERENCE_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -59,39 +62,46 @@ class DivergenceLimits:
     chance_factor: float = 2.0
 
 
-def fit_references(
+def fit_reference_table(
     docs: DataFrame,
     *,
     common_words: int = 20,
     min_documents: int = 10,
-    max_languages: int = 256,
     text: str = "text",
     language: str = "lang",
-) -> list[LanguageReference]:
-    """The references of the ``max_languages`` largest languages that have ``min_documents`` non-empty texts.
+) -> DataFrame:
+    """The fields of a :class:`LanguageReference` for every language that has ``min_documents`` non-empty texts.
 
     Every document counts, with the same weight however long it is. Texts whose language is NULL
-    get a reference only if no language does. Ties go to the language or word that sorts first. Sums are
-    taken in each task before they are shuffled, and only the references reach the caller.
+    get a reference only if no language does. Ties go to the word that sorts first. Sums are
+    taken in each task before they are shuffled.
     """
     texts = docs.select(column(language).cast("string").alias("language"), whole_text(text).alias("text"))
-    classes = _class_medians(texts, min_documents, max_languages)
-    if len(classes) > 1:
-        classes.pop(None, None)
-    known = F.col("language").isNull() if None in classes else F.col("language").isin(list(classes))
-    totals = _word_totals(texts.where(known), common_words)
-    references = []
-    for name, medians in classes.items():
-        words = totals.get(name, {})
-        everything = words.pop("", 1)
-        word_totals = [*words.values(), everything - sum(words.values())]
-        references.append(LanguageReference(name, _shares(medians), list(words), _shares(word_totals)))
-    return references
+    classes = materialize(_class_medians(texts, min_documents))
+    named = F.col("language").isNotNull()
+    if not classes.where(named).isEmpty():
+        classes, texts = classes.where(named), texts.where(named)
+    totals = _word_totals(texts, common_words).withColumnRenamed("language", "counted")
+    commonest = F.coalesce("commonest", F.array())
+    return materialize(
+        classes.join(totals, F.col("language").eqNullSafe(F.col("counted")), "left").select(
+            "language",
+            _shares(F.col("medians")).alias("class_shares"),
+            commonest["word"].alias("words"),
+            _shares(_with_remainder(commonest["weight"], F.coalesce("everything", F.lit(1)))).alias("word_shares"),
+        )
+    )
+
+
+def fit_references(docs: DataFrame, **options: int | str) -> list[LanguageReference]:
+    """The rows of :func:`fit_reference_table` by language, to be looked at or edited."""
+    rows = fit_reference_table(docs, **options).orderBy("language").collect()
+    return [LanguageReference(*row) for row in rows]
 
 
 def add_divergence(
     docs: DataFrame,
-    references: Sequence[LanguageReference],
+    references: DataFrame | Sequence[LanguageReference],
     limits: DivergenceLimits = DivergenceLimits(),
     *,
     text: str = "text",
@@ -99,20 +109,26 @@ def add_divergence(
 ) -> DataFrame:
     """Add ``reference_language``, ``class_distance``, ``word_distance`` and the verdict ``divergent``.
 
-    A document whose language is NULL or has no reference is held against the nearest one. A distance is
-    NULL, and counts for nothing, if the text is too short for it (as NULL and empty texts are) or there
-    is no reference at all. Rows are judged one by one over their whole text, without a shuffle.
+    A document whose language is NULL is held against the nearest reference. So is one of a named language
+    without a reference, but only by its characters, since another language's words say nothing about it.
+    A distance is NULL, and counts for nothing, if it does not apply, the text is too short for it (as NULL and
+    empty texts are) or there is no reference at all. Rows are judged one by one over their whole text, and
+    are not shuffled as long as the ``references``, one per language, can be broadcast.
     """
-    known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"ARRAY<{_REFERENCE}>")
-    own = F.filter(known, lambda reference: reference["language"] == column(language).cast("string"))
-    candidates = let(own, lambda found: F.when(F.size(found) > 0, found).otherwise(known))
-    vocabulary = sorted({word for reference in references for word in reference.words})
+    if not isinstance(references, DataFrame):
+        listed = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"ARRAY<{_REFERENCE}>")
+        references = docs.sparkSession.range(1).select(F.inline(listed))
+    own, known, name = unused_name(docs, "_own"), unused_name(docs, "_known"), column(language).cast("string")
+    table = references.select(F.struct("language", "class_shares", "words", "word_shares").alias(own))
+    joined = docs.join(broadcast_if_small(table, table.count(), _REFERENCE_BYTES), name == F.col(own).language, "left")
+    joined = joined.withColumn(known, table.agg(F.collect_list(own)).scalar())
+    candidates = F.when(F.col(own).isNull(), F.col(known)).otherwise(F.array(own))
 
     def verdict(profile: Column) -> Column:
         nearest = F.array_min(F.transform(candidates, lambda reference: _compare(profile, reference)))
-        return let(nearest, lambda match: _judge(profile, match, limits))
+        return let(nearest, lambda match: _judge(profile, match, name.isNull() | F.col(own).isNotNull(), limits))
 
-    return with_fields(docs, let(let(whole_text(text), lambda content: _profile(content, vocabulary)), verdict))
+    return with_fields(joined, let(let(whole_text(text), _profile), verdict)).drop(own, known)
 
 
 def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -160,16 +176,15 @@ def _words(content: Column) -> Column:
     return F.regexp_extract_all(F.lower(content), F.lit(LETTERS), 0)
 
 
-def _profile(content: Column, vocabulary: Sequence[str]) -> Column:
-    """What the histograms need of a text. ``common`` has its words that any reference has."""
+def _profile(content: Column) -> Column:
+    """What the histograms need of a text."""
 
     def of_words(words: Column) -> Column:
-        common = F.filter(words, lambda word: word.isin(list(vocabulary)))
         return F.struct(
             F.length(content).alias("chars"),
             _class_counts(content).alias("classes"),
             F.size(words).alias("words"),
-            common.alias("common"),
+            words.alias("spellings"),
         )
 
     return let(_words(content), of_words)
@@ -178,10 +193,14 @@ def _profile(content: Column, vocabulary: Sequence[str]) -> Column:
 def _compare(profile: Column, reference: Column) -> Column:
     """Both distances from one reference, the word distance first, since it tells languages apart."""
 
-    def occurrences(word: Column) -> Column:
-        return F.size(profile["common"]) - F.size(F.array_remove(profile["common"], word))
+    def among(listed: Column) -> Column:
+        return F.filter(profile["spellings"], lambda word: F.find_in_set(word, listed) > 0)
+
+    def occurrences(common: Column) -> Column:
+        return F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
 
-    word_counts = _with_remainder(F.transform(reference["words"], occurrences), profile["words"])
+    counts = let(let(F.array_join(reference["words"], ","), among), occurrences)
+    word_counts = _with_remainder(counts, profile["words"])
     return F.struct(
         jensen_shannon_distance(word_counts, profile["words"], reference["word_shares"]).alias("words"),
         jensen_shannon_distance(profile["classes"], profile["chars"], reference["class_shares"]).alias("classes"),
@@ -190,13 +209,13 @@ def _compare(profile: Column, reference: Column) -> Column:
     )
 
 
-def _judge(profile: Column, match: Column, limits: DivergenceLimits) -> Column:
+def _judge(profile: Column, match: Column, by_words: Column, limits: DivergenceLimits) -> Column:
     def too_far(distance: Column, limit: float, free_bins: Column, size: Column) -> Column:
         by_chance = free_bins / (8 * math.log(2) * F.greatest(size, F.lit(1)))
         return F.coalesce(distance * distance > limit**2 + limits.chance_factor * by_chance, F.lit(False))
 
     classes = F.when(profile["chars"] >= max(limits.min_chars, 1), match["classes"])
-    words = F.when(profile["words"] >= max(limits.min_words, 1), match["words"])
+    words = F.when(by_words & (profile["words"] >= max(limits.min_words, 1)), match["words"])
     odd_classes = too_far(classes, limits.max_class_distance, F.lit(len(CHARACTER_CLASSES)), profile["chars"])
     odd_words = too_far(words, limits.max_word_distance, match["word_bins"], profile["words"])
     return F.struct(
@@ -207,27 +226,24 @@ def _judge(profile: Column, match: Column, limits: DivergenceLimits) -> Column:
     )
 
 
-def _class_medians(texts: DataFrame, min_documents: int, max_languages: int) -> dict[str | None, list[float]]:
+def _class_medians(texts: DataFrame, min_documents: int) -> DataFrame:
     """Per language, the median share of each class, which a minority of junk cannot move."""
     content, classes = F.col("text"), range(len(CHARACTER_CLASSES) + 1)
     counted = F.struct(F.length(content).alias("chars"), let(content, _class_counts).alias("counts"))
     medians = (F.expr(f"percentile(counts[{index}] * {_MEDIAN_STEPS}L DIV chars, 0.5)") for index in classes)
-    largest = (
+    return (
         with_fields(texts, counted)
         .where("chars > 0")
         .groupBy("language")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
         .where(F.col("documents") >= min_documents)
-        .orderBy(F.isnull("language"), F.desc("documents"), "language")
-        .limit(max_languages)
     )
-    return {row.language: row.medians for row in largest.collect()}
 
 
-def _word_totals(texts: DataFrame, common_words: int) -> dict[str | None, dict[str, int]]:
-    """Per language, the weight of all words under the empty word, then the weights of the commonest."""
+def _word_totals(texts: DataFrame, common_words: int) -> DataFrame:
+    """Per language, the weight of all words as ``everything``, and the ``commonest`` with theirs, in order."""
     ranking = Window.partitionBy("language").orderBy(F.desc("weight"), "word")
-    commonest = (
+    return (
         with_fields(texts, F.struct(_words(F.col("text")).alias("words")))
         .selectExpr("language", "size(words) AS length", "words")
         .where("length > 0")
@@ -236,12 +252,14 @@ def _word_totals(texts: DataFrame, common_words: int) -> dict[str | None, dict[s
         .agg(F.expr(f"sum(greatest({_PARTS}L DIV length, 1) * IF(word = '', length, 1))").alias("weight"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= common_words + 1)
+        .groupBy("language")
+        .agg(
+            F.expr("max(weight) FILTER (WHERE word = '') AS everything"),
+            F.expr("sort_array(collect_list(struct(rank, word, weight)) FILTER (WHERE word <> '')) AS commonest"),
+        )
     )
-    totals: dict[str | None, dict[str, int]] = {}
-    for row in sorted(commonest.collect(), key=lambda row: row.rank):
-        totals.setdefault(row.language, {})[row.word] = row.weight
-    return totals
 
 
-def _shares(totals: Sequence[float]) -> list[float]:
-    return [total / (sum(totals) or 1) for total in totals]
+def _shares(totals: Column) -> Column:
+    whole = F.aggregate(totals, F.lit(0.0), lambda so_far, total: so_far + total)
+    return F.transform(totals, lambda total: F.zeroifnull(F.try_divide(total, whole)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.llm.additive_model import AdditiveModel
 from barloom.llm.bpe import Tokenizer, encode_and_decode
 from barloom.llm.decontamination import find_contamination
-from barloom.llm.divergence import add_divergence, fit_references
+from barloom.llm.divergence import add_divergence, fit_reference_table
 from barloom.llm.pseudo_likelihood import add_pseudo_likelihood, fit_masked_model
 from barloom.llm.quality import add_quality_score, fit_quality_model
 from barloom.llm.sharding import assign_shards
@@ -72,7 +72,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are long and varied enough (not ``base_failed``), and also like their language (``kept``)."""
     docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return add_divergence(add_text_counts(docs), fit_references(docs)).selectExpr(
+    return add_divergence(add_text_counts(docs), fit_reference_table(docs)).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",

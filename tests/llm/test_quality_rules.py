@@ -81,3 +81,19 @@ def test_a_corpus_without_languages_is_its_own_reference(spark):
     [reference] = fit_references(docs, common_words=8)
     assert reference.language is None and set(reference.words) == set(COMMON_WORDS)
     assert add_divergence(docs, [reference]).where("word_distance < 0.2").count() == 12
+
+
+def test_every_one_of_many_languages_is_judged_by_its_own_words(spark):
+    # Made-up languages of one word each.
+    words = ["word" + "".join("abcdefghij"[int(digit)] for digit in f"{index:03}") for index in range(300)]
+    docs = labelled(spark, [(f"{word} " * 60, word) for word in words] * 10)
+    judged = add_divergence(docs, fit_references(docs))
+    assert judged.where("reference_language = lang AND word_distance = 0 AND NOT divergent").count() == 3000
+
+
+def test_a_named_language_without_a_reference_is_judged_by_its_characters_alone(spark, references):
+    # A third made-up language, and a deliberately corrupted form of it.
+    text = translated(prose(99, 300)).replace("z", "q")
+    docs = labelled(spark, [(text, "qq"), (text.replace(" ", "### "), "qq"), (text, None)])
+    rows = sorted(add_divergence(docs, references).collect())
+    assert [(row.divergent, row.word_distance is None) for row in rows] == [(False, True), (True, True), (True, False)]
