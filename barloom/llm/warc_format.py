@@ -2,9 +2,10 @@
 
 import base64
 import hashlib
+import io
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
@@ -59,6 +60,15 @@ def http_payload(message: bytes) -> bytes:
     raise FramingError("broken chunk framing")
 
 
+def measure_payload(blocks: Iterable[bytes], is_http: bool) -> tuple[int, str]:
+    """The length and :func:`payload_digest` of the payload in consecutive ``blocks``, which are never held together."""
+    length, digest = 0, hashlib.sha1()
+    for part in _http_parts(io.BufferedReader(_BlockStream(blocks))) if is_http else blocks:
+        length += len(part)
+        digest.update(part)
+    return length, base64.b32encode(digest.digest()).decode()
+
+
 def format_records(fields: Mapping[str, object], block: bytes, segment_bytes: int) -> Iterator[bytes]:
     """One record, or if the block is longer than ``segment_bytes``, a first segment and its continuations."""
     if len(block) <= segment_bytes:
@@ -98,6 +108,43 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, b"".join(parts)
 
 
+class _BlockStream(io.RawIOBase):
+    """Consecutive blocks as one stream."""
+
+    def __init__(self, blocks: Iterable[bytes]) -> None:
+        self._blocks, self._current = filter(None, blocks), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if size := self._current.readinto(buffer):
+            return size
+        self._current = io.BytesIO(next(self._blocks, b""))
+        return self._current.readinto(buffer)
+
+
+def _http_parts(stream: BinaryIO) -> Iterator[bytes]:
+    """The :func:`http_payload` of a message, piece by piece."""
+    chunked, previous = False, b""
+    while (line := stream.readline(_MAX_LINE_BYTES)) not in (b"\n", CRLF) or not previous.endswith(b"\n"):
+        if not line:
+            raise FramingError("unfinished HTTP head")
+        chunked, previous = chunked or bool(_CHUNKED.match(line)), line
+    if not chunked:
+        yield from iter(lambda: stream.read(_READ_BYTES), b"")
+        return
+    while head := _CHUNK_HEAD.match(stream.readline(_MAX_LINE_BYTES)):
+        if not (missing := int(head[1], 16)):
+            return
+        while missing and (part := stream.read(min(missing, _READ_BYTES))):
+            yield part
+            missing -= len(part)
+        if stream.read(len(CRLF)) != CRLF:
+            break
+    raise FramingError("broken chunk framing")
+
+
 def _format(fields: Mapping[str, object], block: bytes) -> bytes:
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)

@@ -7,6 +7,8 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from barloom.llm.columns import with_fields
 from barloom.llm.skew import salted_lookup
 from barloom.llm.texts import SLICE_BYTES, bounded_runs
-from barloom.llm.warc_format import FramingError, http_payload, parse_records, payload_digest
+from barloom.llm.warc_format import FramingError, http_payload, measure_payload, parse_records, payload_digest
 from barloom.llm.warc_writer import PAGE_ID_FIELD
 from barloom.operators.grouped import arrow_schema
 from barloom.sources.folders import Folder, require_folder
@@ -45,6 +47,8 @@ _RECORDS = ", ".join(
     [*(f"{name} STRING" for name in ["file_name", *RECORD_FIELDS, *SEGMENT_FIELDS, "fault"]), "block BINARY"]
 )
 _PAYLOADS = "payload BINARY, payload_digest STRING, fault STRING"
+_MEASURED = "STRUCT<payload_bytes LONG, payload_digest STRING, fault STRING>"
+_TOO_LONG = "record too long"
 # What a record's fields are taken to add to its block.
 _FIELD_BYTES = 512
 
@@ -53,10 +57,12 @@ def read_captures(spark: SparkSession, path: str, *, max_record_bytes: int = 1 <
     """One row per logical record in a folder of archives, with its ``payload`` decoded and verified.
 
     The archives are scanned once for whole records and once for segments, and only segments are shuffled.
+    A segmented record of over ``max_record_bytes`` is measured and verified like any other, but its
+    ``payload`` is not put into one value, which its ``fault`` says.
     """
     whole = read_records(spark, path, segments=False).drop(*SEGMENT_FIELDS)
     joined = reassemble_segments(materialize(read_records(spark, path, segments=True)), max_record_bytes)
-    return decode_payloads(whole.unionByName(joined))
+    return decode_payloads(whole.unionByName(joined, allowMissingColumns=True))
 
 
 def read_records(spark: SparkSession, path: str, *, segments: bool | None = None) -> DataFrame:
@@ -87,8 +93,9 @@ def reassemble_segments(segments: DataFrame, max_record_bytes: int = 1 << 28) ->
     and a sound record comes as often as its first segment does.
 
     Segments are checked by their numbers, lengths and digests alone. Blocks are gathered only for sound
-    records of at most ``max_record_bytes``, so no origin can fill a task; a longer one is reported, and its
-    segments can be had from :func:`read_records`. ``segments`` are read several times.
+    records of at most ``max_record_bytes``, so no origin can fill a task; a longer one is reported, its payload
+    is ``measured`` by streaming, and its segments can be had from :func:`read_records`. ``segments`` are read
+    several times.
     """
     described = ["file_name", *RECORD_FIELDS]
     numbered = segments.selectExpr(
@@ -109,9 +116,10 @@ def reassemble_segments(segments: DataFrame, max_record_bytes: int = 1 << 28) ->
         .agg(F.expr(f"binary(array_join({in_order}, '')) AS block"))
     )
     return (
-        verdicts.join(blocks, "origin", "left")
-        .withColumn("copy", F.expr("explode(sequence(1, IF(fault IS NULL, copies, 1)))"))
-        .select("head.*", "origin", "fault", "block")
+        _measure_long_records(numbered, verdicts)
+        .join(blocks, "origin", "left")
+        .withColumn("copy", F.expr(f"explode(sequence(1, IF(fault <> '{_TOO_LONG}', 1, copies)))"))
+        .select("head.*", "origin", "fault", "block", "measured")
         .withColumn("record_id", F.col("origin"))
         .drop("origin")
     )
@@ -122,6 +130,7 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 
     The payload of an HTTP message is its body without chunked framing, and that of any other record its
     block. A revisit has none of its own. Broken framing, or a stated SHA-1 that differs, is a ``fault``.
+    What :func:`reassemble_segments` has ``measured`` stands in for a block that was too long to gather.
     """
     schema = arrow_schema(_PAYLOADS)
 
@@ -134,10 +143,16 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     block = F.expr("IF(record_type = 'revisit', NULL, block)")
     decoded = F.arrow_udf(decode, _PAYLOADS)(block, F.expr("content_type ILIKE 'application/http%'"))
     differs = "stated_digest ILIKE 'sha1:%' AND upper(substr(stated_digest, 6)) <> payload_digest"
-    return with_fields(records.withColumnRenamed("fault", "earlier_fault"), decoded).selectExpr(
-        "* EXCEPT (block, earlier_fault, fault)",
-        "bigint(length(payload)) AS payload_bytes",
-        f"coalesce(earlier_fault, fault, IF({differs}, 'wrong payload digest', NULL)) AS fault",
+    if "measured" not in records.columns:
+        records = records.withColumn("measured", F.lit(None).cast(_MEASURED))
+    return (
+        with_fields(records.withColumnRenamed("fault", "earlier_fault"), decoded)
+        .withColumn("payload_digest", F.coalesce("payload_digest", "measured.payload_digest"))
+        .selectExpr(
+            "* EXCEPT (block, measured, earlier_fault, fault)",
+            "coalesce(bigint(length(payload)), measured.payload_bytes) AS payload_bytes",
+            f"coalesce(fault, measured.fault, IF({differs}, 'wrong payload digest', earlier_fault)) AS fault",
+        )
     )
 
 
@@ -146,9 +161,9 @@ def index_captures(captures: DataFrame) -> DataFrame:
 
     A revisit takes ``payload_bytes`` and ``payload_digest`` from the record it refers to, and that record's
     page id as ``refers_to``. If that record is absent or faulty, the revisit has a ``fault``. The revisits
-    of one record are spread over many tasks.
+    of one record are spread over many tasks. Without payloads, no record is too long.
     """
-    described = materialize(captures.drop("payload"))
+    described = materialize(captures.drop("payload").withColumn("fault", F.nullif("fault", F.lit(_TOO_LONG))))
     originals = (
         described.where("payload_digest IS NOT NULL AND fault IS NULL")
         .groupBy(F.col("record_id").alias("refers_to_record"))
@@ -172,7 +187,7 @@ def _verify(numbered: DataFrame, max_record_bytes: int) -> DataFrame:
         WHEN NOT (min(number) = 1 AND max(number) = count(*) AND count(number) = count(*))
             OR min(head) IS NULL OR max_by(total, number) IS NULL THEN 'missing segment'
         WHEN sum(length) <> max_by(total, number) THEN 'wrong total length'
-        WHEN sum(length) > {max_record_bytes} THEN 'record too long'
+        WHEN sum(length) > {max_record_bytes} THEN '{_TOO_LONG}'
     END"""
     return (
         numbered.selectExpr("* EXCEPT (block)", "length(block) AS length", "sha2(block, 256) AS digest")
@@ -189,6 +204,40 @@ def _verify(numbered: DataFrame, max_record_bytes: int) -> DataFrame:
     )
 
 
+def _measure_long_records(numbered: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The ``verdicts``, with the payload ``measured`` for each record whose only fault is its length."""
+    long = verdicts.where(F.col("fault") == _TOO_LONG)
+    if long.isEmpty():
+        return verdicts.withColumn("measured", F.lit(None).cast(_MEASURED))
+    returns = f"origin STRING, measured {_MEASURED}"
+    schema = arrow_schema(returns)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for part in bounded_runs(pc.binary_length(batch["block"]).to_numpy(), SLICE_BYTES)
+            for row in batch[part].to_pylist()
+        )
+        for (origin, is_http), segments in groupby(rows, itemgetter("origin", "is_http")):
+            blocks = (next(copies)["block"] for _, copies in groupby(segments, itemgetter("number")))
+            try:
+                measured = dict(zip(("payload_bytes", "payload_digest"), measure_payload(blocks, is_http)))
+            except FramingError as error:
+                measured = {"fault": str(error)}
+            yield pa.RecordBatch.from_pylist([{"origin": origin, "measured": measured}], schema)
+
+    kinds = long.selectExpr("origin", "(head.content_type ILIKE 'application/http%') IS TRUE AS is_http")
+    measures = (
+        salted_lookup(numbered.select("origin", "number", "block"), kinds, "origin", "number")
+        .where("is_http IS NOT NULL")
+        .repartition("origin")
+        .sortWithinPartitions("origin", "number")
+        .mapInArrow(measure, returns)
+    )
+    return verdicts.join(measures, "origin", "left")
+
+
 def _records_of_file(folder: Folder, name: str) -> Iterator[dict[str, Any]]:
     system, root = folder.open()
     columns = {column: field.lower() for column, field in (RECORD_FIELDS | SEGMENT_FIELDS).items()}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.errors import InputError
-from barloom.llm.warc_format import FramingError, http_payload, payload_digest
+from barloom.llm.warc_format import FramingError, http_payload, measure_payload, payload_digest
 from barloom.llm.warc_reader import index_captures, read_captures, read_records
 from barloom.llm.warc_writer import ArchiveLayout, write_archives
 from tests.llm.corpus import AWKWARD_TEXTS, prose
@@ -125,3 +125,20 @@ def test_chunks_may_have_extensions_and_trailers():
 def test_broken_chunks_are_refused(body):
     with pytest.raises(FramingError):
         http_payload(CHUNKED + body)
+    with pytest.raises(FramingError):
+        measure_payload([CHUNKED, body], is_http=True)
+
+
+def test_a_page_too_long_to_gather_is_measured_and_revisited(spark, tmp_path):
+    text = prose(0, 500)
+    pages = spark.createDataFrame([(1, "u", text), (1, "u", text), (2, "v", text)], PAGES)
+    write_archives(pages, str(tmp_path), ArchiveLayout(segment_bytes=70, chunk_bytes=33))
+    altered = record(b"a" * 199, record_id="altered", segment_number=1, payload_digest="sha1:AAAA")
+    (tmp_path / "a.warc").write_bytes(altered + continuation("altered", 2, b"a", segment_total_length=200))
+    found = index_captures(read_captures(spark, str(tmp_path), max_record_bytes=100))
+    measures = len(text.encode()), payload_digest(text.encode())
+    assert Counter(map(tuple, found.select("payload_bytes", "payload_digest", "refers_to", "fault").collect())) == {
+        (*measures, None, None): 2,
+        (*measures, "1", None): 1,
+        (200, payload_digest(b"a" * 200), None, "wrong payload digest"): 1,
+    }
