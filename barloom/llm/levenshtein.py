@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 from barloom.llm.texts import flat_bytes, offsets_of
 
-# A term that ends in this is a stem. It matches every longer word that begins with exactly its letters.
+# A term that ends in this is a stem. It matches every longer word that begins with its letters, or with a
+# misspelling of them.
 WILDCARD = "*"
 NO_TERM = -1
 
@@ -35,23 +36,23 @@ class _State(NamedTuple):
 class LexiconTrie:
     """Terms by their letters. A term allows an edit per ``letters_per_edit`` letters, up to ``max_edits``.
 
-    An edit inserts, drops or changes a letter, or swaps two neighbours. For each node, ``budgets`` has the
-    most edits that any term below it allows.
+    However short it is, it allows ``min_edits`` of those. An edit inserts, drops or changes a letter, or swaps
+    two neighbours. For each node, ``budgets`` has the most edits that any term below it allows.
     """
 
-    def __init__(self, terms: Sequence[str], max_edits: int = 1, letters_per_edit: int = 5) -> None:
+    def __init__(self, terms: Sequence[str], max_edits: int = 1, letters_per_edit: int = 5, min_edits: int = 0) -> None:
         self.letters = {letter: index for index, letter in enumerate(sorted(set("".join(terms))), _OTHER + 1)}
         self.children: list[dict[int, int]] = [{}]
         self.budgets = [max_edits]
         self.endings: dict[int, tuple[int, int]] = {}
         self.stems: dict[int, int] = {}
         for index, term in enumerate(terms):
+            allowed = min(max(len(term.removesuffix(WILDCARD)) // letters_per_edit, min_edits), max_edits)
             if term.endswith(WILDCARD):
                 tail = self._new_node()
-                self.stems[self._insert(term[:-1], 0)] = self.stems[tail] = tail
-                self.endings[tail] = (index, 0)
+                self.stems[self._insert(term[:-1], allowed)] = self.stems[tail] = tail
+                self.endings[tail], self.budgets[tail] = (index, allowed), allowed
             else:
-                allowed = min(len(term) // letters_per_edit, max_edits)
                 self.endings.setdefault(self._insert(term, allowed), (index, allowed))
 
     def _insert(self, spelling: str, allowed: int) -> int:

@@ -1,6 +1,7 @@
 """A lexicon of abusive terms, learned from labelled documents."""
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,12 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.levenshtein import NO_TERM, WILDCARD, FuzzyMatcher, LexiconTrie
-from barloom.llm.texts import NOT_ALPHANUMERIC, Fields, Words, byte_table, distinct_pairs, list_array, summarise_texts
+from barloom.llm.texts import (
+    NOT_ALPHANUMERIC,
+    Fields,
+    Words,
+    binary_array,
+    byte_table,
+    distinct_pairs,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    summarise_texts,
+)
 from barloom.workspace import materialize
 
 _LETTERS_AND_DIGITS = byte_table(NOT_ALPHANUMERIC, lower=False)
-# Typographic quotation marks, characters without width, and the other signs beyond ASCII, with what each becomes.
-_PLAIN_SIGNS = (("[“”„«»]", '"'), ("[‘’‚]", "'"), (r"\p{Cf}", ""), (r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "))
+# Typographic quotation marks, characters without width, and the other signs and spaces beyond ASCII, with what
+# each becomes.
+_PLAIN_SIGNS = (
+    ("[“”„«»]", '"'),
+    ("[‘’‚]", "'"),
+    (r"\p{Cf}", ""),
+    (r"[^\x00-\x7F\p{L}\p{M}\p{N}\p{Z}\p{Cc}]", "~"),
+    (r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "),
+)
+_IS_SIGN = np.isin(np.arange(256), list(string.punctuation.encode()))
 # A toxic document is explained by at most so many of its candidates, the most telling ones.
 _CANDIDATES_PER_DOCUMENT = 32
 _MAX_TERM_LETTERS = 64
@@ -26,7 +47,8 @@ _MAX_TERM_LETTERS = 64
 class Lexicon:
     """``terms`` in lower case, and the ``harmless`` words that lie within an edit of one, like "closer" of "loser".
 
-    See :class:`LexiconTrie` for stems and for the edits that a term allows.
+    See :class:`LexiconTrie` for stems and for the edits that a term allows. Even the shortest allows one.
+    A harmless entry may be a beginning, like "moro*" beside "moron*", which then is no misspelling of a stem.
     """
 
     terms: tuple[str, ...] = ()
@@ -35,7 +57,19 @@ class Lexicon:
 
     def matcher(self) -> FuzzyMatcher:
         """A fresh matcher for the terms."""
-        return FuzzyMatcher(LexiconTrie(self.terms, self.max_edits))
+        return FuzzyMatcher(LexiconTrie(self.terms, self.max_edits, min_edits=1))
+
+    def misspellings(self, words: pa.Array, matcher: FuzzyMatcher) -> pa.Array:
+        """The words, with each that misspells a stem cut to the shortest beginning that does, and the wildcard."""
+        is_stem = np.array([*(term.endswith(WILDCARD) for term in self.terms), False])
+        terms, edits = matcher.match(words)
+        forms, pending, length = words.to_pylist(), np.flatnonzero(is_stem[terms] & (edits > 0)), 0
+        while len(pending):
+            reached = is_stem[matcher.match(pc.utf8_slice_codeunits(words.take(pending), 0, length + 1))[0]]
+            for index in pending[reached]:
+                forms[index] = forms[index][:length] + WILDCARD
+            pending, length = pending[~reached], length + 1
+        return pa.array(forms, pa.string())
 
 
 @dataclass(frozen=True)
@@ -49,7 +83,7 @@ class LexiconRules:
     Candidates are taken most telling first, and become terms if they explain enough that is new: a
     document counts 1 if it has no term yet, a half if it has one, and so on, and nothing once it has
     ``terms_per_document``; the sum must reach ``min_gain``. That keeps out chance words, and the ordinary
-    words of a toxic text that was copied many times. ``max_candidates`` bounds what is collected.
+    words of a toxic text that was copied many times. ``max_candidates`` bounds the candidates.
     """
 
     min_documents: int = 2
@@ -69,12 +103,26 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, Words]:
     return plain, Words.of(plain, _LETTERS_AND_DIGITS)
 
 
-def count_terms(sample: DataFrame, rules: LexiconRules) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` documents each word and stem occurs, per ``fold`` of a sample."""
+def signed_words(plain: pa.Array, words: Words, signs: int) -> tuple[np.ndarray, pa.Array]:
+    """The runs of :func:`plain_words` that so many single ``signs`` join, like "id!ot": first places and spellings."""
+    data, offsets = flat_bytes(plain)
+    ends, lengths = words.ends + offsets[words.owners], words.lengths
+    links = np.flatnonzero(_IS_SIGN[data[ends[:-1]]])
+    adjacent = ends[links + 1] - lengths[links + 1] == ends[links] + 1
+    firsts = links = links[adjacent & (words.owners[links] == words.owners[links + 1])]
+    for step in range(1, signs):
+        firsts = firsts[np.isin(firsts + step, links)]
+    starts = ends[firsts] - lengths[firsts]
+    sizes = ends[firsts + signs] - starts
+    return firsts, binary_array(data[ranges(starts, sizes)], offsets_of(sizes)).cast(pa.string())
+
+
+def count_terms(sample: DataFrame, rules: LexiconRules, max_signs: int = 1) -> DataFrame:
+    """In how many ``toxic`` and ``clean`` documents each word, signed word and stem occurs, per ``fold``."""
 
     def count(batch: pa.RecordBatch) -> Iterator[Fields]:
         labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
-        for spellings, owners, used in _occurrences(batch["text"], rules.stem_lengths):
+        for spellings, owners, used in _occurrences(batch["text"], rules.stem_lengths, max_signs):
             for fold in np.unique(folds):
                 toxic, clean = (
                     np.bincount(used[((folds == fold) & (labels == label))[owners]], minlength=len(spellings))
@@ -101,9 +149,15 @@ def _totals(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _occurrences(texts: pa.Array, stem_lengths: Sequence[int]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For words, then for each length of stem: the spellings, and the distinct pairs of a text and one of them."""
-    _, words = plain_words(texts)
+def _occurrences(
+    texts: pa.Array, stem_lengths: Sequence[int], max_signs: int = 0
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For signed words, words and each length of stem: the spellings, and the distinct pairs of a text and one."""
+    plain, words = plain_words(texts)
+    for signs in range(1, max_signs + 1):
+        firsts, spellings = signed_words(plain, words, signs)
+        signed = spellings.dictionary_encode()
+        yield signed.dictionary, *distinct_pairs(words.owners[firsts], signed.indices.to_numpy())[:2]
     spellings, used = words.distinct()
     owners, used, _ = distinct_pairs(words.owners, used)
     yield spellings, owners, used
@@ -120,6 +174,7 @@ def _candidates(totals: DataFrame, toxic: int, labelled: int, rules: LexiconRule
     telling = (
         totals.where(f"toxic >= IF(endswith(term, '{WILDCARD}'), {for_stems}, {rules.min_documents})")
         .where(f"toxic >= {rules.min_precision} * (toxic + clean) AND length(term) <= {_MAX_TERM_LETTERS}")
+        .where(~F.col("term").rlike(r"\p{Punct}."))
         .orderBy(F.desc(F.expr("toxic * pow(toxic / (toxic + clean + 1), 4)")), F.desc(F.length("term")), "term")
     )
     rows = telling.limit(rules.max_candidates).collect()
@@ -165,13 +220,12 @@ def _stems(term: str, rules: LexiconRules) -> set[str]:
 
 
 def _harmless_neighbours(totals: DataFrame, lexicon: Lexicon, rules: LexiconRules) -> list[str]:
-    """The words that would pass for a misspelled term, but occur mostly in clean documents."""
+    """The words and beginnings that would pass for a misspelled term, but occur mostly in clean documents."""
     matcher = lexicon.matcher()
 
     def near_terms(batch: pa.RecordBatch) -> Iterator[Fields]:
         terms, edits = matcher.match(batch["text"])
-        yield batch.filter((terms != NO_TERM) & (edits > 0)).to_pydict()
+        yield {"text": lexicon.misspellings(batch["text"].filter((terms != NO_TERM) & (edits > 0)), matcher)}
 
-    words = totals.where(f"clean >= toxic AND NOT endswith(term, '{WILDCARD}')").selectExpr("term AS text", "clean")
-    commonest = summarise_texts(words, near_terms, "text STRING, clean LONG").orderBy(F.desc("clean"), "text")
-    return [row.text for row in commonest.limit(rules.max_candidates).collect()]
+    words = totals.where(f"clean >= toxic AND NOT endswith(term, '{WILDCARD}')").selectExpr("term AS text")
+    return sorted(row.text for row in summarise_texts(words, near_terms, "text STRING").distinct().collect())

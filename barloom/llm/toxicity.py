@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barloom.llm.additive_model import logistic
 from barloom.llm.labelled import labelled_sample
 from barloom.llm.levenshtein import NO_TERM, FuzzyMatcher
-from barloom.llm.lexicon import Lexicon, LexiconRules, count_terms, learn_lexicon, plain_words
+from barloom.llm.lexicon import Lexicon, LexiconRules, count_terms, learn_lexicon, plain_words, signed_words
 from barloom.llm.texts import Fields, Words, list_array, summarise_texts, with_text_fields
 from barloom.models import newton
 from barloom.workspace import materialize
@@ -79,17 +79,30 @@ class ToxicityModel:
         """Each text's hits, and the two features that its score is made of."""
         plain, words = plain_words(texts)
         spellings, used = words.distinct()
-        terms, edits = matcher.match(spellings)
-        harmless = pc.is_in(spellings, pa.array(self.lexicon.harmless, pa.string())).to_numpy(zero_copy_only=False)
-        places = np.flatnonzero(((terms != NO_TERM) & ~harmless)[used])
-        owners, used = words.owners[places], used[places]
-        windows = _windows(plain, words, places, self.context.reach)
-        weights = np.array([self.context.weigh(*window) for window in windows]) * self.context.misspelled ** edits[used]
+        terms, edits, is_hit = self._match(spellings, matcher)
+        taken = is_hit[used]
+        places = np.flatnonzero(taken)
+        found, spelled = [[places, places, terms[used[places]], edits[used[places]]]], [spellings.take(used[places])]
+        for signs in range(1, self.lexicon.max_edits + 1):
+            firsts, spellings = signed_words(plain, words, signs)
+            terms, edits, is_hit = self._match(spellings, matcher)
+            # A word belongs to one hit at most.
+            for index in np.flatnonzero(is_hit):
+                parts = taken[firsts[index] : firsts[index] + signs + 1]
+                is_hit[index] = not parts.any()
+                parts |= is_hit[index]
+            found.append([firsts[is_hit], firsts[is_hit] + signs, terms[is_hit], edits[is_hit]])
+            spelled.append(spellings.filter(is_hit))
+        found = np.hstack(found)
+        order = np.argsort(found[0])
+        places, lasts, terms, edits = found[:, order]
+        owners, windows = words.owners[places], _windows(plain, words, places, lasts, self.context.reach)
+        weights = np.array([self.context.weigh(*window) for window in windows]) * self.context.misspelled**edits
         hits = {
             "place": places - words.firsts[owners],
-            "word": spellings.take(used),
-            "term": pa.array(self.lexicon.terms, pa.string()).take(terms[used]),
-            "edits": edits[used],
+            "word": pa.concat_arrays(spelled).take(order),
+            "term": pa.array(self.lexicon.terms, pa.string()).take(terms),
+            "edits": edits,
             "weight": weights,
         }
         features = np.log1p(np.column_stack([np.bincount(owners, weights, len(texts)), words.counts]))
@@ -99,6 +112,15 @@ class ToxicityModel:
         """The chance of being toxic. A text without evidence scores 0."""
         return np.where(features[:, 0] > 0, logistic(newton.margins(features, np.array(self.coefficients))), 0.0)
 
+    def _match(self, spellings: pa.Array, matcher: FuzzyMatcher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's nearest term, the edits between them, and whether that makes it a hit."""
+        terms, edits = matcher.match(spellings)
+        is_hit, harmless = terms != NO_TERM, pa.array(self.lexicon.harmless, pa.string())
+        near = spellings.filter(is_hit)
+        excused = pc.or_(pc.is_in(near, harmless), pc.is_in(self.lexicon.misspellings(near, matcher), harmless))
+        is_hit[np.flatnonzero(is_hit)] = ~excused.to_numpy(zero_copy_only=False)
+        return terms, edits, is_hit
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -120,7 +142,7 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs, labels, label, max_labels, doc_id=doc_id, text=text).drop("doc_id").distinct()
     sample = materialize(sample.select("label", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")))
-    counts = count_terms(sample, rules)
+    counts = count_terms(sample, rules, given.max_edits)
     trial = ToxicityModel(learn_lexicon(sample.where("fold > 0"), counts.where("fold > 0"), given, rules), context)
     coefficients = _calibrate(trial, sample.where("fold = 0"))
     return replace(trial, lexicon=learn_lexicon(sample, counts, given, rules), coefficients=coefficients)
@@ -145,15 +167,17 @@ def add_toxicity_score(
     return with_text_fields(docs, text, apply, f"`{score}` DOUBLE, `{hits}` {_HITS}")
 
 
-def _windows(plain: pa.Array, words: Words, places: np.ndarray, reach: int) -> Iterator[tuple[str, str]]:
-    """The text before and after each of some words, as far as ``reach`` words and the signs around those."""
+def _windows(
+    plain: pa.Array, words: Words, places: np.ndarray, lasts: np.ndarray, reach: int
+) -> Iterator[tuple[str, str]]:
+    """The text before and after each of some runs of words, as far as ``reach`` words and the signs around those."""
     owners, starts = words.owners[places], words.ends - words.lengths
-    earlier, later = places - reach - 1, places + reach + 1
+    earlier, later = places - reach - 1, lasts + reach + 1
     lefts = np.where(earlier >= words.firsts[owners], words.ends.take(earlier, mode="clip"), 0)
     sizes = pc.binary_length(plain).to_numpy()
     rights = np.where(later < words.firsts[owners + 1], starts.take(later, mode="clip"), sizes[owners])
     contents = plain.cast(pa.binary()).to_pylist()
-    for owner, left, start, end, right in zip(owners, lefts, starts[places], words.ends[places], rights):
+    for owner, left, start, end, right in zip(owners, lefts, starts[places], words.ends[lasts], rights):
         yield contents[owner][left:start].decode(), contents[owner][end:right].decode()
 
 
