@@ -7,17 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.additive_model import AdditiveModel
+from barloom.llm.alignment import add_link_agreement, align_tokens
 from barloom.llm.bpe import Tokenizer, encode_and_decode
+from barloom.llm.clustering import KMeans, cluster_vectors
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.divergence import add_divergence, fit_reference_table
 from barloom.llm.pseudo_likelihood import add_pseudo_likelihood, fit_masked_model
 from barloom.llm.quality import add_quality_score, fit_quality_model
 from barloom.llm.sharding import assign_shards
 from barloom.llm.simhash import near_duplicate_groups
+from barloom.llm.subwords import read_tokenizer
 from barloom.llm.text_counts import add_text_counts
+from barloom.llm.token_counts import add_token_counts
 from barloom.llm.toxicity import ToxicityModel, add_toxicity_score, fit_toxicity_model
 from barloom.llm.warc_reader import index_captures, read_captures
 from barloom.llm.warc_writer import write_archives
+from barloom.operators.distribution import broadcast_if_small
 from barloom.sources.tables import table_path
 from barloom.workspace import new_work_folder
 
@@ -29,13 +34,21 @@ BENCHMARK_WINDOW = 10
 SHARDS = 40
 # What a document takes up in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 16
+EMBEDDING_DIMENSIONS = 64
+TOPICS = KMeans(clusters=40, iterations=5, seed=2, scale=256)
+CONTEXT_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# What two of the queries return, stated in DuckDB's SQL.
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
+# What some of the queries return, stated in DuckDB's SQL.
 SQL_FOLDER = Path(__file__).parent / "sql"
 
+_CLUSTER_ROW_BYTES = 128
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``, with all its columns."""
+    """``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` or ``embeddings``, with all columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -54,12 +67,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity_model(read_text_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
 
 
-def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's ``token_ids``, their number, and the SHA-256 of the ids and of what they decode to.
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in ``tokenizer_dir``, by default the folder named in ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
-    The ranks are read from ``tokenizer_dir``, by default the folder named in ``TOKENIZER_DIR``.
-    """
-    tokenizer = Tokenizer.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ``token_ids``, their number, and the SHA-256 of the ids and of what they decode to."""
+    tokenizer = Tokenizer.read(tokenizer_path(RANKS_FILE, tokenizer_dir))
     return encode_and_decode(docs.select("doc_id", "text"), tokenizer).selectExpr(
         "doc_id",
         "bigint(length(packed_ids) DIV 4) AS n_tokens",
@@ -159,6 +174,41 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's cluster and squared distance, with the inertias and a digest of its centroid."""
+    found = cluster_vectors(read_text_table(spark, data_dir, "embeddings"), EMBEDDING_DIMENSIONS, TOPICS)
+    clusters = found.clusters.selectExpr(
+        "cluster", "cluster_inertia", "inertia", "sha2(array_join(centroid, ','), 256) AS centroid_sha256"
+    )
+    described = found.members.join(broadcast_if_small(clusters, TOPICS.clusters, _CLUSTER_ROW_BYTES), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, whether it outgrows a model's context, and the chunks that counting took."""
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    return add_token_counts(docs, read_tokenizer(tokenizer_path(WORD_TOKENIZER_FILE))).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
+        "n_chunks",
+        "n_widenings",
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies fall into groups and links, and how usual those links are."""
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    a = read_tokenizer(tokenizer_path(BYTE_TOKENIZER_FILE), special_strings=False)
+    b = read_tokenizer(tokenizer_path(PIECE_TOKENIZER_FILE))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(docs, a, b, fields=[*counts, "groups", "id_pairs"]).selectExpr(
+        "doc_id", *counts, "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256", "id_pairs"
+    )
+    return add_link_agreement(aligned).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "labels").where(~is_held_out())
 

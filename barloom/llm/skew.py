@@ -1,9 +1,12 @@
 """Joins on a key that a large share of the rows may have in common."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import column, unused_name
+from barloom.operators import distribution
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str) -> DataFrame:
@@ -18,3 +21,22 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str)
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(*map(column, spread_by)), F.lit(shares)))
     repeated = salted.select(key, salt).distinct().join(table, key)
     return salted.join(repeated, [key, salt], "left").drop(salt)
+
+
+def lookup_by_frequency(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str, row_bytes: int
+) -> DataFrame:
+    """Inner-join a stored ``table``, whose ``frequency`` tells how many of the ``rows`` have each key.
+
+    A table of few enough rows of ``row_bytes`` is broadcast. Of a larger one, only the keys above the share
+    that as many rows would have on average are, and those cannot be more. The rows of all other keys are
+    shuffled, and none of those keys is hot. ``rows`` are then read twice.
+    """
+    room, keys = max(distribution.BROADCAST_LIMIT_BYTES // row_bytes, 1), list(keys)
+    size, total = table.agg(F.count("*"), F.sum(frequency)).first()
+    if size <= room:
+        return rows.join(F.broadcast(table), keys)
+    is_frequent = F.col(frequency) > total / room
+    frequent = table.where(is_frequent)
+    others = rows.join(F.broadcast(frequent.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(frequent), keys).unionByName(others.join(table.where(~is_frequent), keys))

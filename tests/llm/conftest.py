@@ -1,17 +1,21 @@
 import base64
 import os
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 import tiktoken
+import tokenizers
 
 from barloom.llm.bpe import SPLIT_PATTERN, Tokenizer
-from barloom.llm.queries import RANKS_FILE
-from tests.llm.corpus import AWKWARD_TEXTS, prose
+from barloom.llm.queries import RANKS_FILE, tokenizer_path
+from tests.llm.corpus import AWKWARD_TEXTS, AWKWARD_VECTORS, prose
 
-TEXT_TABLES = ["documents", "labels", "benchmark", "pages"]
+TEXT_TABLES = ["documents", "labels", "benchmark", "pages", "conversations", "embeddings"]
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +27,8 @@ def corpus_dir(tmp_path_factory) -> str:
         "labels": [{"doc_id": 9000}, {"doc_id": 99999, "quality": 0, "toxic": 1}],
         "benchmark": [{"item_id": 100, "text": "two, words"}, {"item_id": 101}, {"item_id": 9, "text": "a a"}],
         "pages": [{"page_id": 9000 + index, "html": text} for index, text in enumerate(texts)],
+        "conversations": [{"conv_id": 9000 + index // 4, "turn": index, "text": text} for index, text in enumerate(texts)],
+        "embeddings": [{"vec_id": 9000 + index, "embedding": vector} for index, vector in enumerate(AWKWARD_VECTORS)],
     }
     for name in TEXT_TABLES:
         table = pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet")
@@ -59,3 +65,18 @@ def public_encoder(ranks_path) -> tiktoken.Encoding:
     lines = map(bytes.split, ranks_path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("public", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture(scope="session")
+def library_encoder() -> Callable[..., Callable[[str], list[int]]]:
+    """Gives the library's own encoder of whole texts for a vocabulary file."""
+
+    @cache
+    def load(name: str, special_strings: bool = True) -> Callable[[str], list[int]]:
+        if name.endswith(".model"):
+            return sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name)).encode
+        library = tokenizers.Tokenizer.from_file(tokenizer_path(name))
+        library.encode_special_tokens = not special_strings
+        return lambda text: library.encode(text, add_special_tokens=False).ids
+
+    return load

@@ -21,8 +21,28 @@ AWKWARD_TEXTS = [
     "x" * 3000,
 ]
 
+# Parts of texts that a tokenizer treats differently depending on what stands beside them.
+TRICKY_PARTS = [
+    *"a s l 7 ' ! < | > İ ß 😀 漢 각 ▁ ﬁ".split(),
+    *"'s 'll 're the ing <|endoftext|> <|startoftext|> <|endof <s> <0x41>".split(),
+    *" \t\n\r\x00\x1c\x85\xa0\u180e\u2003\u3000",
+    *"\u0301\u0323\u0338\u0344\u0958\u09be\u09c7\u1100\u1161\u11a8\u212b",
+    " ",
+    "    ",
+    "x" * 40,
+]
+
+AWKWARD_VECTORS = [
+    None,
+    [],
+    [0.1] * 63,
+    [0.1] * 65,
+    *([0.1] * 63 + [last] for last in (None, float("nan"), float("inf"), -1e6, -1e-9)),
+    *[[0.0] * 64] * 30,
+]
+
 # Names that the operators use for their own helper columns, and some that need quoting.
-CLASHING_NAMES = "_fields _FIELDS_ _key _more _salt _slice _number row key id a.b c`d".split()
+CLASHING_NAMES = "_fields _FIELDS_ _key _more _salt _slice _number _row _totals row key id a.b c`d".split()
 
 
 def prose(seed: int, words: int) -> str:

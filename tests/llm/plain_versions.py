@@ -1,10 +1,12 @@
 """What the operators compute, in the plainest Python."""
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter
 from collections.abc import Hashable, Iterable
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise
 
 import xxhash
 
@@ -61,3 +63,36 @@ def contamination(text: str | None, items: list[tuple], window: int) -> tuple[in
                 hit.update(range(start, start + width))
                 named.add(item_id)
     return len(words), sorted(hit), sorted(map(str, named - {None}))
+
+
+def k_means(rows: list[tuple], dimensions: int, clusters: int, iterations: int, seed: int) -> tuple[list, list]:
+    """Each usable vector's id, cluster and squared distance, and the centroids."""
+    vectors = [
+        (vec_id, [math.floor(256 * x) for x in vector])
+        for vec_id, vector in rows
+        if vector and len(vector) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+    def lot(row: tuple) -> tuple:
+        return hashlib.sha256(f"{seed}:{'' if row[0] is None else row[0]}".encode()).hexdigest(), row[1]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        distances = [sum((x - c) ** 2 for x, c in zip(vector, centroid)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    centroids = [vector for _, vector in sorted(vectors, key=lot)[:clusters]]
+    for _ in range(iterations):
+        chosen = [nearest(vector)[0] for _, vector in vectors]
+        for cluster in set(chosen):
+            members = [vector for (_, vector), own in zip(vectors, chosen) if own == cluster]
+            centroids[cluster] = [sum(values) // len(members) for values in zip(*members)]
+    return [(vec_id, *nearest(vector)) for vec_id, vector in vectors], centroids
+
+
+def alignment(a_lengths: list[int], b_lengths: list[int]) -> tuple[list[tuple[slice, slice]], list[tuple[int, int]]]:
+    """The groups of two lists of tokens of these lengths, and the places of the tokens that share a byte."""
+    a_ends, b_ends = ({end: place for place, end in enumerate(accumulate(x, initial=0))} for x in (a_lengths, b_lengths))
+    cuts = sorted(a_ends.keys() & b_ends.keys())
+    groups = [(slice(a_ends[start], a_ends[end]), slice(b_ends[start], b_ends[end])) for start, end in pairwise(cuts)]
+    owners = ([place for place, length in enumerate(x) for _ in range(length)] for x in (a_lengths, b_lengths))
+    return groups, sorted(set(zip(*owners)))

@@ -6,15 +6,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.llm.alignment import add_link_agreement, align_tokens
 from barloom.llm.bpe import encode_and_decode
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.divergence import add_divergence, fit_references
 from barloom.llm.pseudo_likelihood import Training, add_pseudo_likelihood, fit_masked_model
 from barloom.llm.quality import add_quality_score, fit_quality_model
+from barloom.llm.queries import BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE, tokenizer_path
 from barloom.llm.sharding import assign_shards
 from barloom.llm.simhash import add_fingerprints
+from barloom.llm.subwords import read_tokenizer
 from barloom.llm.text_counts import add_text_counts
 from barloom.llm.texts import SLICE_BYTES, WHITE_SPACE, Words, byte_table
+from barloom.llm.token_counts import add_token_counts
 from barloom.llm.toxicity import add_toxicity_score, fit_toxicity_model
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING_NAMES, documents, in_order, prose
 from tests.llm.plain_versions import spaced_words
@@ -24,6 +28,10 @@ def labels_of(docs):
     return docs.withColumns({"quality": F.col("doc_id") % 2, "toxic": F.col("doc_id") % 2})
 
 
+def two_tokenizers():
+    return [read_tokenizer(tokenizer_path(name)) for name in (BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE)]
+
+
 # Each operator, under the name of one of its result columns.
 OPERATORS = {
     "n_symbols": lambda docs, _: add_text_counts(docs),
@@ -35,6 +43,8 @@ OPERATORS = {
     "hits": lambda docs, _: add_toxicity_score(docs, fit_toxicity_model(docs, labels_of(docs))),
     "shard": lambda docs, _: assign_shards(docs, 3),
     "fingerprint": lambda docs, _: add_fingerprints(docs),
+    "n_chunks": lambda docs, _: add_token_counts(docs, two_tokenizers()[0]),
+    "n_best": lambda docs, _: add_link_agreement(align_tokens(docs, *two_tokenizers())),
 }
 
 

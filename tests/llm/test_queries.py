@@ -22,6 +22,9 @@ QUERIES = [
     queries.toxicity_scores,
     queries.shuffled_shards,
     queries.simhash_groups,
+    queries.embedding_clusters,
+    queries.token_counts,
+    queries.token_alignments,
 ]
 CLASSIFIERS = [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 
@@ -51,7 +54,9 @@ def test_rules_and_shards_need_no_python_in_tasks(spark, corpus_dir, query):
     assert not any(word in physical_plan(query(spark, corpus_dir)) for word in ("Python", "Pandas", "Arrow"))
 
 
-@pytest.mark.parametrize("query", [queries.token_digests, queries.quality_scores, queries.benchmark_overlap])
+@pytest.mark.parametrize(
+    "query", [queries.token_digests, queries.quality_scores, queries.benchmark_overlap, queries.token_counts]
+)
 def test_a_filtered_result_visits_python_once_and_shuffles_nothing(spark, corpus_dir, query):
     rows = query(spark, corpus_dir)
     plan = physical_plan(rows.where(rows[rows.columns[-1]].isNotNull()))
