@@ -14,10 +14,11 @@ from barloom.plans import forecasts, own_files, resumable, saved_forecasters, st
 from barloom.plans.bars import STUDY_PERIOD, Period
 from barloom.plans.features import FILE_FEATURES
 from barloom.plans.market import scaled_context
-from barloom.plans.universe import combine_listings, listed_features, listed_files
+from barloom.plans.universe import combine_listings, listed_features, listed_files, under_own_names
 from barloom.queries.catalog import QUERIES
 from barloom.session import build_session
-from barloom.sources.folders import list_files, require_folder
+from barloom.sources.folders import require_folder
+from barloom.sources.inventory import list_files
 from barloom.sources.lists import read_listing, read_watchlist
 from barloom.sources.outputs import write_parquet
 from barloom.sources.tables import SCHEMAS, read_checked_table
@@ -51,9 +52,12 @@ class _Call:
     def listings(self) -> DataFrame:
         return combine_listings(*(read_listing(self.spark, getattr(self.options, name)) for name in _LISTINGS))
 
+    def files_and_listings(self) -> tuple[DataFrame, DataFrame]:
+        listings = self.listings()
+        return under_own_names(list_files(self.spark, self.options.ticker_folder), listings), listings
+
     def listed_bars_and_quotes(self) -> tuple[DataFrame, ...]:
-        listed = listed_files(list_files(self.spark, self.options.ticker_folder), self.listings())
-        return parse_bars(listed), *map(self.table, _MARKET)
+        return parse_bars(listed_files(*self.files_and_listings())), *map(self.table, _MARKET)
 
     def landing(self, table: str) -> DataFrame:
         return stream_parquet(self.spark, self.options.landing, SCHEMAS[table])
@@ -81,14 +85,14 @@ def _study(call: _Call) -> None:
 def _universe(call: _Call) -> None:
     """Run the universe study in waves, or go on from where it stopped."""
     options = call.options
-    inputs = (list_files(call.spark, options.ticker_folder), call.listings(), call.market())
+    inputs = (*call.files_and_listings(), call.market())
     done = resumable.resume_universe_study(*inputs, options.state, options.output, options.waves, options.stop_after)
     print(f"Trained {done.waves_trained} wave(s).", "Reports written." if done.published else "Run again to go on.")
 
 
 def _forecast(call: _Call) -> None:
     """Train and save a next-day model for every listed ticker, and forecast from its latest bar."""
-    features = listed_features(list_files(call.spark, call.options.ticker_folder), call.listings(), call.market())
+    features = listed_features(*call.files_and_listings(), call.market())
     call.deliver(forecasts.train_and_forecast(features, FILE_FEATURES, call.options.models))
 
 

@@ -1,6 +1,7 @@
 """Strict readings of file names and CSV fields. Text that does not fit gives NULL."""
 
 DATA_FILE_ENDING = ".csv"
+SUBSTITUTE_ENDING = ".substitute"
 
 # Spark's casts alone would also take padding, dates such as 2019-1 and numbers such as 1d or 0x1p3.
 DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
@@ -19,6 +20,12 @@ def file_of_ticker(ticker: str) -> str:
     return f"concat({ticker}, '{DATA_FILE_ENDING}')"
 
 
+def storable_name(file_name: str) -> str:
+    """The name itself, or a substitute made of its SHA-256 if no folder can hold it, as for ``BRK/B.csv``."""
+    possible = rf"octet_length({file_name}) <= 255 AND NOT {file_name} RLIKE r'[/\x00]|^\.{{0,2}}\z'"
+    return f"IF({possible}, {file_name}, sha2({file_name}, 256) || '{SUBSTITUTE_ENDING}')"
+
+
 def parse_date(field: str) -> str:
     """A real date written ``yyyy-MM-dd``."""
     return f"IF({field} RLIKE r'{DATE_PATTERN}', try_cast({field} AS DATE), NULL)"

@@ -20,8 +20,8 @@ from barloom.operators.splits import shuffled_split
 from barloom.plans.bars import STUDY_PERIOD, Period
 from barloom.plans.features import FILE_FEATURES, VENDOR_FEATURES, watched_features
 from barloom.plans.market import scaled_context
-from barloom.plans.universe import combine_listings, listed_features
-from barloom.sources.folders import list_files
+from barloom.plans.universe import combine_listings, listed_features, under_own_names
+from barloom.sources.inventory import list_files
 from barloom.sources.lists import read_listing, read_watchlist
 from barloom.sources.reports import read_report, write_report
 from barloom.sources.tables import read_checked_table
@@ -64,7 +64,7 @@ def run_studies(spark: SparkSession, inputs: StudyInputs, output_dir: str, perio
     rate_quotes = read_checked_table(spark, inputs.rate_quotes, "rate_quotes")
     watchlist = read_watchlist(spark, inputs.watchlist)
     listings = combine_listings(read_listing(spark, inputs.nyse_listing), read_listing(spark, inputs.nasd_listing))
-    files = list_files(spark, inputs.ticker_folder)
+    files = under_own_names(list_files(spark, inputs.ticker_folder), listings)
 
     market = scaled_context(index_quotes, rate_quotes, period)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.sql import with_columns
 from barloom.plans.bars import ADJUSTED_MEASURES, current_bars
-from barloom.sources.folders import list_files, opened, write_files
+from barloom.sources.folders import opened, write_files
+from barloom.sources.inventory import list_files
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.outputs import write_parquet
 from barloom.sources.reports import write_report

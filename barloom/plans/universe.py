@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.scores import MERIT, scores
 from barloom.functions.sql import named, with_columns
+from barloom.functions.text import file_of_ticker, storable_name
 from barloom.models.comparison import KNN, LOGISTIC
 from barloom.operators.scaling import minmax_by_key
 from barloom.plans.features import FILE_FEATURES, MIN_BARS, add_features, feature_table
@@ -26,6 +27,14 @@ def symbol_listings(listings: DataFrame) -> DataFrame:
     return listings.groupBy("symbol").agg(*named({**places, "listing_rows": "count(*)"}))
 
 
+def under_own_names(unopened: DataFrame, listings: DataFrame) -> DataFrame:
+    """Give its ``file_name`` back to each listed ticker's file that lies in the folder under a substitute name."""
+    own = file_of_ticker("symbol")
+    names = listings.selectExpr(f"{own} AS own_name", f"{storable_name(own)} AS stored_as")
+    joined = unopened.join(names.where("own_name != stored_as").distinct(), "stored_as", "left")
+    return with_columns(joined, {"file_name": "coalesce(own_name, file_name)"}).select(*unopened.columns)
+
+
 def listed_files(files: DataFrame, listings: DataFrame) -> DataFrame:
     """The data files whose ``ticker`` is spelled exactly like a listed symbol, whatever they hold."""
     return data_files(files).join(listings.selectExpr("symbol AS ticker").distinct(), "ticker", "left_semi")

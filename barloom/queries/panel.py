@@ -9,7 +9,7 @@ from barloom.operators.splits import chronological_split
 from barloom.plans import audits, market, transfers
 from barloom.plans.bars import ADJUSTED_MEASURES
 from barloom.queries.data_folder import DataFolder
-from barloom.sources.folders import list_files
+from barloom.sources.inventory import list_files
 from barloom.sources.ticker_files import describe_files
 from barloom.workspace import new_work_folder
 

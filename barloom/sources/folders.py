@@ -5,11 +5,11 @@ open names with a colon, and cannot choose the names of the files it writes. Her
 read and write through PyArrow's file systems.
 
 Jobs take files with or without their content. They choose among them by name first and open only what is
-left, so an unwanted file is never read.
+left, so an unwanted file is never read. :mod:`barloom.sources.inventory` finds the names.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -77,17 +77,14 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise InputError(f"The folder {path} does not exist.")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file in a folder, unopened: with its ``folder`` in place of its content. The folder is listed once."""
-    require_folder(spark, path)
-    sizes = {entry.base_name: entry.size for entry in Folder.at(spark, path).entries() if entry.is_file}
-    return unopened_files(_name_table(spark, sizes), path, sum(sizes.values()))
-
-
 def unopened_files(names: DataFrame, path: str, total_bytes: int) -> DataFrame:
-    """Some of :func:`list_files`, by their ``file_name``. Their size tells :func:`opened` how many tasks to use."""
+    """Files by their ``file_name``, with the ``folder`` and the name they are ``stored_as`` in place of content.
+
+    Their size tells :func:`opened` how many tasks to use.
+    """
     folder = F.lit(Folder.at(names.sparkSession, path).uri).alias("folder", metadata={"bytes": total_bytes})
-    return names.select("file_name", F.lit(None).cast("string").alias("content"), folder)
+    content = F.lit(None).cast("string").alias("content")
+    return names.select("file_name", content, folder, F.col("file_name").alias("stored_as"))
 
 
 def opened(files: DataFrame, key: str) -> DataFrame:
@@ -96,10 +93,10 @@ def opened(files: DataFrame, key: str) -> DataFrame:
     Spark forgets a partitioning across a Python function, so the text is placed after it has been read.
     Otherwise its parsed lines would be shuffled, which are larger.
     """
-    return spread(_with_content(files) if "folder" in files.columns else files, key)
+    return spread(with_content(files) if "folder" in files.columns else files, key)
 
 
-def _with_content(files: DataFrame) -> DataFrame:
+def with_content(files: DataFrame) -> DataFrame:
     """Read unopened files, in as many tasks as their size calls for."""
 
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -115,18 +112,13 @@ def _with_content(files: DataFrame) -> DataFrame:
                 yield pa.array([uri and text(uri, name)], pa.string())
 
     size, cores = files.schema["folder"].metadata.get("bytes", 0), files.sparkSession.sparkContext.defaultParallelism
-    content = F.coalesce("content", F.arrow_udf(read, "STRING")("folder", "file_name"))
+    content = F.coalesce("content", F.arrow_udf(read, "STRING")("folder", "stored_as"))
     dealt = files.repartition(max(cores, size // _BYTES_PER_TASK), "file_name")
-    return dealt.withColumn("content", content).drop("folder")
-
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file in a folder, with its content."""
-    return _with_content(list_files(spark, path))
+    return dealt.withColumn("content", content).drop("folder", "stored_as")
 
 
 def stream_file_names(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The ``file_name`` and ``length`` of files as they land, however old, but for the :func:`overlooked_files`."""
+    """The ``file_name`` and ``length`` of files as they land, however old, unless a name :func:`is_overlooked`."""
     require_folder(spark, path)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(path)
@@ -134,10 +126,11 @@ def stream_file_names(spark: SparkSession, path: str, files_per_batch: int) -> D
     return openable.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
 
 
-def overlooked_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``length`` of the files whose names Spark's file source does not deliver."""
-    files = (entry for entry in Folder.at(spark, path).entries() if entry.is_file and entry.size)
-    return _name_table(spark, {entry.base_name: entry.size for entry in files if _is_overlooked(entry.base_name)})
+def is_overlooked(name: str) -> bool:
+    """Whether Spark's file source does not deliver a file of this name."""
+    if name.startswith("_"):
+        return "=" not in name or ":" in name
+    return name.startswith(".") or name.endswith("._COPYING_") or ":" in name
 
 
 def write_files(files: DataFrame, path: str) -> None:
@@ -163,14 +156,3 @@ def write_files(files: DataFrame, path: str) -> None:
     with folder.drafts() as drafts:
         written = files.select("file_name", "content").mapInArrow(write, "file_name STRING")
         written.write.format("noop").mode("append").save()
-
-
-def _is_overlooked(name: str) -> bool:
-    if name.startswith("_"):
-        return "=" not in name or ":" in name
-    return name.startswith(".") or name.endswith("._COPYING_") or ":" in name
-
-
-def _name_table(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    columns = {"file_name": pa.array(list(sizes), pa.string()), "length": pa.array(sizes.values(), pa.int64())}
-    return spark.createDataFrame(pa.table(columns))

@@ -1,16 +1,79 @@
-"""The hand-kept watch list and the exchanges' company lists, as headered CSV files."""
+"""The hand-kept watch list and the exchanges' company lists, as headered CSV files.
 
+A list is one file or a folder of parts, and parts that were kept by different hands need not agree on their
+columns. Spark would apply one part's header to all. So every part's header is checked first, and each is
+then read under a schema declared for its layout.
+"""
+
+import csv
+import io
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.errors import InputError
 from barloom.sources.csv_format import READ_OPTIONS
-from barloom.sources.tables import require_columns
+
+_PART = "_metadata.file_path"
+_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
+# The first record, after any byte-order mark and blank lines. A quoted name may hold commas and line ends.
+_HEADER = rf"^\uFEFF?[\r\n]*+({_FIELD}(?:,{_FIELD})*+)"
+
+
+class _Layout(NamedTuple):
+    """Where the wanted column stands, among how many."""
+
+    place: int
+    width: int
+
+    def schema(self, column: str) -> str:
+        """All columns are text, so that a symbol such as 0700 or 1E5 keeps its spelling."""
+        return ", ".join(f"{column if place == self.place else f'other_{place}'} STRING" for place in range(self.width))
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The ``ticker`` column of a list, whatever other columns it has. Entries keep their case and padding."""
-    return require_columns(spark.read.options(**READ_OPTIONS).csv, path, ["ticker"], "watch list")
+    return read_list(spark, path, "ticker", "watch list")
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """The ``symbol`` column of a company list, wherever it stands. Text such as NA is a symbol like any other."""
-    return require_columns(spark.read.options(**READ_OPTIONS).csv, path, ["symbol"], "listing")
+    return read_list(spark, path, "symbol", "listing")
+
+
+def read_list(spark: SparkSession, path: str, column: str, role: str) -> DataFrame:
+    """One ``column`` of all parts at ``path``, as text. A header may spell its name in any case, and pad it.
+
+    Blank parts are passed over. A missing list, one without any header, or a part that does not name the
+    column exactly once raises an :class:`InputError` that says which, before any job has used the list.
+    """
+    layouts: defaultdict[_Layout, list[str]] = defaultdict(list)
+    for header, parts in _headers(spark, path, role):
+        names = [name.strip().lower() for name in next(csv.reader(io.StringIO(header, newline="")))]
+        if names.count(column) != 1:
+            fault = "repeats" if column in names else "lacks"
+            raise InputError(f"The {role} input at {path} {fault} the required column {column} in {min(parts)}.")
+        layouts[_Layout(names.index(column), len(names))] += parts
+    if not layouts:
+        raise InputError(f"The {role} input at {path} lacks a header with the required column {column}.")
+
+    def read(layout: _Layout) -> DataFrame:
+        rows = spark.read.schema(layout.schema(column)).options(**READ_OPTIONS).csv(path)
+        # Spark applies this filter to its listing, so each part is opened under one schema only.
+        return (rows.where(F.col(_PART).isin(layouts[layout])) if len(layouts) > 1 else rows).select(column)
+
+    return reduce(DataFrame.union, map(read, sorted(layouts)))
+
+
+def _headers(spark: SparkSession, path: str, role: str) -> list[tuple[str, list[str]]]:
+    """The different headers, each with the parts that have it."""
+    try:
+        parts = spark.read.text(path, wholetext=True)
+    except AnalysisException as error:
+        raise InputError(f"The {role} input at {path} is missing or unreadable.") from error
+    headed = parts.select(F.regexp_extract("value", _HEADER, 1).alias("header"), F.col(_PART).alias("part"))
+    return sorted(headed.where("header != ''").groupBy("header").agg(F.collect_list("part")).collect())

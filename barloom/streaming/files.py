@@ -1,16 +1,21 @@
-"""Jobs that watch a folder for the files of listed tickers. A file must land whole, and is read once."""
+"""Jobs that watch a folder for the files of listed tickers. A file must land whole, and is read once.
+
+A file whose name no folder can hold lands under its :func:`barloom.functions.text.storable_name`.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from barloom.functions.text import DATA_FILE_ENDING, SUBSTITUTE_ENDING
 from barloom.operators.ranking import rank_results
 from barloom.operators.series import DAILY
 from barloom.plans.studies import RANKED_RECORD_SCHEMA, RESULT_SCHEMA, ranked_records, universe_results
-from barloom.plans.universe import listed_files
-from barloom.sources.folders import overlooked_files, stream_file_names, unopened_files
+from barloom.plans.universe import listed_files, under_own_names
+from barloom.sources.folders import is_overlooked, stream_file_names, unopened_files
+from barloom.sources.inventory import digest_of_names, take_inventory
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.ticker_files import BAR_SCHEMA, data_files, parse_bars
+from barloom.sources.ticker_files import BAR_SCHEMA, parse_bars
 from barloom.streaming.live_table import FILES_PER_BATCH, LiveTable, for_each_batch
 from barloom.workspace import materialize
 
@@ -22,7 +27,7 @@ def live_file_bars(
     bars = KeyedTable(listings.sparkSession, f"{state_dir}/bars", BAR_SCHEMA, DAILY.keys)
 
     def load(files: DataFrame) -> None:
-        bars.upsert(parse_bars(listed_files(files, listings)))
+        bars.upsert(parse_bars(listed_files(under_own_names(files, listings), listings)))
 
     return _watch(folder, state_dir, files_per_batch, load, bars)
 
@@ -36,7 +41,7 @@ def live_leaderboard(
     leaderboard = KeyedTable(spark, f"{state_dir}/leaderboard", RANKED_RECORD_SCHEMA, ("model", "ticker"))
 
     def train_and_rank(files: DataFrame) -> None:
-        trained = materialize(universe_results(files, listings, market))
+        trained = materialize(universe_results(under_own_names(files, listings), listings, market))
         if not trained.isEmpty():
             results.upsert(trained)
             leaderboard.replace(ranked_records(rank_results(results.read())))
@@ -50,21 +55,32 @@ def _watch(
     """Pass each data file to ``handle`` once, unopened.
 
     Spark's file source never reports names such as ``_A.csv``, so every batch looks for those itself. A
-    heartbeat makes sure that there is a batch at each trigger, even if no other file has landed.
+    heartbeat makes sure that there is a batch at each trigger, even if no other file has landed. While
+    those names stay the same and nothing else lands, a trigger stores nothing.
     """
-    spark = table.spark
+    spark, digest_taken = table.spark, 0
     taken = KeyedTable(spark, f"{state_dir}/overlooked", "file_name STRING", ("file_name",))
 
     def take_new_files(batch: DataFrame) -> None:
-        overlooked = overlooked_files(spark, folder).join(taken.read(), "file_name", "left_anti")
-        landed = overlooked.selectExpr("*", "true AS overlooked").unionByName(batch, allowMissingColumns=True)
-        names = materialize(data_files(landed))
-        total_bytes, any_overlooked = names.selectExpr("sum(length)", "any(overlooked)").first()
+        nonlocal digest_taken
+        endings = (f"endswith(file_name, '{ending}')" for ending in (DATA_FILE_ENDING, SUBSTITUTE_ENDING))
+        landed = batch.where(" OR ".join(endings)).selectExpr("*", "false AS overlooked")
+        digest = digest_of_names(spark, folder, _is_overlooked_data_file)
+        if digest != digest_taken:
+            present = take_inventory(spark, folder, _is_overlooked_data_file).names.where("length > 0")
+            landed = landed.union(present.join(taken.read(), "file_name", "left_anti").selectExpr("*", "true"))
+        total_bytes, any_overlooked = landed.selectExpr("sum(length)", "any(overlooked)").first()
         if total_bytes:
+            names = materialize(landed)
             handle(unopened_files(names, folder, total_bytes))
-        if any_overlooked:
-            taken.upsert(names.where("overlooked"))
+            if any_overlooked:
+                taken.upsert(names.where("overlooked"))
+        digest_taken = digest
 
     heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     arrivals = stream_file_names(spark, folder, files_per_batch).union(heartbeat.selectExpr("''", "value"))
     return LiveTable(for_each_batch(arrivals, state_dir, take_new_files), table.read)
+
+
+def _is_overlooked_data_file(name: str) -> bool:
+    return name.endswith(DATA_FILE_ENDING) and is_overlooked(name)

@@ -10,7 +10,7 @@ from barloom.plans.audits import missed_trading_days
 from barloom.plans.universe import listed_features
 from barloom.queries.catalog import QUERIES
 from barloom.queries.data_folder import DataFolder
-from barloom.sources.folders import list_files
+from barloom.sources.inventory import list_files
 from barloom.workspace import shared_folder
 from tests.awkward_data import file_text
 from tests.comparing import assert_same_rows

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from barloom.errors import InputError
 from barloom.plans import transfers
 from barloom.plans.universe import listed_files
-from barloom.sources import folders, lists, reports, tables, ticker_files
+from barloom.sources import folders, inventory, lists, reports, tables, ticker_files
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.outputs import write_parquet
 from tests.awkward_data import AWKWARD_NAMES, HEADER, MEASURES, daily_rows, file_text
@@ -42,6 +42,39 @@ def test_a_listing_is_read_by_its_header(spark, tmp_path):
     assert set(tuples(lists.read_listing(spark, str(tmp_path / "nyse.csv")))) == {("AB",), (None,)}
 
 
+def test_each_part_of_a_list_is_read_by_its_own_header(spark, tmp_path):
+    parts = {
+        "first.csv": "ticker,note\n0700,one\n",
+        "second 100%.csv": "note,Ticker\ntwo,1E5\n",
+        "third.csv": '\ufeff"two\nlines, ""quoted""",note,note, TICKER ,\r\nx,y,z,NA,\r\nshort\r\n',
+        "header only.csv": "ticker",
+        "late header.csv": "\n\nticker,since\nLATE,2020,more\n",
+        "blank.csv": "\n",
+        "empty.csv": "",
+    }
+    for name, text in parts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    watchlist = lists.read_watchlist(spark, str(tmp_path))
+    assert watchlist.dtypes == [("ticker", "string")] and watchlist.count() == 5
+    assert set(tuples(watchlist)) == {("0700",), ("1E5",), ("NA",), (None,), ("LATE",)}
+
+
+@pytest.mark.parametrize(("header", "fault"), [("note,name", "lacks"), ("ticker,Ticker", "repeats")])
+def test_a_part_that_does_not_name_the_column_once_is_refused(spark, tmp_path, header, fault):
+    (tmp_path / "good.csv").write_text("ticker,note\nAB,a long note that makes this the largest part\n")
+    (tmp_path / "bad.csv").write_text(f"{header}\nCD,EF\n")
+    with pytest.raises(InputError, match=f"{fault} the required column ticker in .*bad.csv"):
+        lists.read_watchlist(spark, str(tmp_path))
+
+
+def test_a_list_needs_a_header_but_no_entries(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("")
+    with pytest.raises(InputError, match="lacks a header"):
+        lists.read_watchlist(spark, str(tmp_path))
+    (tmp_path / "list.csv").write_text("ticker\n")
+    assert tuples(lists.read_watchlist(spark, str(tmp_path))) == []
+
+
 def test_faulty_inputs_are_named(spark, data_dir, tmp_path):
     (tmp_path / "list.csv").write_text("Name\nAB\n")
     with pytest.raises(InputError, match="watch list .* lacks .* ticker"):
@@ -51,7 +84,7 @@ def test_faulty_inputs_are_named(spark, data_dir, tmp_path):
     with pytest.raises(InputError, match="rate_quotes .* lacks .* code, value"):
         tables.read_checked_table(spark, tables.table_path(data_dir, "index_quotes"), "rate_quotes")
     with pytest.raises(InputError, match="does not exist"):
-        folders.read_files(spark, str(tmp_path / "absent"))
+        inventory.read_files(spark, str(tmp_path / "absent"))
 
 
 def test_every_file_in_a_folder_is_read_once(spark, tmp_path):
@@ -59,7 +92,7 @@ def test_every_file_in_a_folder_is_read_once(spark, tmp_path):
     files = [(name, f"{name}\r\n") for name in (*AWKWARD_NAMES, "_A=1", "B.gz", "_metadata.csv")] + [("EMPTY", "")]
     folders.write_files(frame(spark, "ticker_files", files), str(folder))
     (folder / "BINARY").write_bytes(b"\xff")
-    assert tuples(folders.read_files(spark, str(folder))) == sorted([*files, ("BINARY", "\ufffd")], key=repr)
+    assert tuples(inventory.read_files(spark, str(folder))) == sorted([*files, ("BINARY", "\ufffd")], key=repr)
 
 
 @pytest.mark.parametrize("threshold", ["10MB", -1], ids=["short list", "long list"])
@@ -67,7 +100,7 @@ def test_an_unlisted_file_is_never_opened(spark, tmp_path, setting, threshold):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
     for name in ("LISTED.csv", "OTHER.csv"):
         (tmp_path / name).write_text(file_text([1.0]))
-    files = folders.list_files(spark, str(tmp_path))
+    files = inventory.list_files(spark, str(tmp_path))
     (tmp_path / "OTHER.csv").unlink()
     listed = listed_files(files, frame(spark, "symbol STRING", [("LISTED",)]))
     assert [bar[0] for bar in tuples(ticker_files.parse_bars(listed))] == ["LISTED"]
@@ -133,7 +166,7 @@ def test_exported_files_load_back_unchanged(spark, data_dir, sql, tmp_path):
     unnameable = {"", "A/B", "TAB\t", "L" * 201}
     reported = reports.read_report(spark, skipped, downloads.select("ticker").schema)
     assert {ticker for (ticker,) in tuples(reported)} == unnameable
-    loaded = transfers.load_files(folders.read_files(spark, str(folder)), f"{tmp_path}/loaded")
+    loaded = transfers.load_files(inventory.read_files(spark, str(folder)), f"{tmp_path}/loaded")
     expected = sql.result("current_bars").drop_columns("fetched_at").rename_columns(loaded.columns)
     assert set(tuples(loaded)) == {row for row in tuples(expected) if row[0] not in unnameable}
     rejects = spark.read.parquet(f"{tmp_path}/loaded/outcome=rejects").select(*ticker_files.REJECT_COLUMNS)
@@ -150,7 +183,7 @@ def test_a_smaller_export_leaves_no_bars_of_the_last_and_other_files_alone(spark
     for name in ("EDITED.csv", "FOREIGN.csv"):
         (folder / name).write_text(file_text([2.0]))
     export("KEPT")
-    bars = ticker_files.parse_bars(folders.read_files(spark, str(folder)))
+    bars = ticker_files.parse_bars(inventory.read_files(spark, str(folder)))
     assert tuples(bars.select("ticker", "close")) == [("EDITED", 2), ("FOREIGN", 2), ("KEPT", 1)]
 
 

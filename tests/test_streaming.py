@@ -1,5 +1,6 @@
 """The streams, fed out of order, stopped, and made to repeat a batch as after a crash."""
 
+import hashlib
 import os
 import time
 from collections.abc import Callable
@@ -18,6 +19,7 @@ from barloom.queries.data_folder import DataFolder
 from barloom.sources.tables import SCHEMAS, table_path
 from barloom.streaming import downloads, files, online, rollups, scoring
 from barloom.streaming.live_table import LiveTable, stream_parquet
+from barloom.workspace import shared_folder
 from tests import brute_force as plain
 from tests.awkward_data import daily_rows, file_text
 from tests.comparing import assert_same_rows, rows_of
@@ -147,6 +149,26 @@ def test_a_running_stream_takes_any_file_name_without_other_arrivals(spark, feed
         stream.stop()
 
 
+def test_an_idle_trigger_stores_nothing_and_a_substitute_name_counts_as_the_real_one(spark, feed):
+    live = files.live_file_bars(str(feed.landing), frame(spark, "symbol STRING", [("_B",), ("C/D",)]), feed.state)
+    for name in ("_B.csv", hashlib.sha256(b"C/D.csv").hexdigest() + ".substitute"):
+        (feed.landing / name).write_text(file_text([1.0]))
+    stream = live.start(processingTime="100 milliseconds")
+
+    def stored_after(batch: int) -> set[Path]:
+        deadline = time.monotonic() + 120
+        while not stream.lastProgress or stream.lastProgress.batchId < batch:
+            assert stream.isActive and time.monotonic() < deadline
+            time.sleep(0.1)
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("*"))
+
+    try:
+        assert stored_after(0) >= stored_after(3)
+    finally:
+        stream.stop()
+    assert sorted(row["ticker"] for row in rows_of(live.read())) == ["C/D", "_B"]
+
+
 def test_the_leaderboard_ranks_across_batches(spark, feed, data_dir, sql):
     data = DataFolder(spark, data_dir)
     inputs = (data.listings(), data.market(), feed.state)
