@@ -1,4 +1,4 @@
-"""Running sums and row numbers over orders too long for one task.
+"""Running sums, running minima and row numbers over orders too long for one task.
 
 The rows are cut into consecutive slices. A window runs within each slice, and what the earlier
 slices contribute comes from a summary with one row per slice.
@@ -56,6 +56,16 @@ def running_sums(
     )
 
 
+def running_least(sliced: DataFrame, keys: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Replace ``column`` by its least value up to and with the row, along ``order`` within each non-NULL key."""
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slice_so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_slice = sliced.groupBy(*keys, SLICE).agg(F.min(column).alias("_least"))
+    summary = per_slice.withColumn("_least", F.min("_least").over(earlier_slices))
+    within = sliced.withColumn(column, F.min(column).over(slice_so_far)).join(summary.hint("merge"), [*keys, SLICE])
+    return within.withColumn(column, F.least(column, "_least")).drop("_least")
+
+
 def number_rows(sliced: DataFrame, order: Order, alias: str) -> DataFrame:
     """Number all rows from 1 along ``order``. Only one count per slice is collected."""
     sizes = dict(sliced.groupBy(SLICE).count().collect())

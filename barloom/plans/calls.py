@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.numeric import finite
+from barloom.functions.scores import CALLS
 from barloom.operators.metrics import confusion_counts, with_scores
 from barloom.operators.profiles import summarise
+from barloom.operators.significance import FALSE_DISCOVERY_RATE, with_p_values, with_q_values
 
 # Calls with a known outcome on which the classifier neither abstained nor failed.
 DECIDED = "actual IN (0, 1) AND predicted IN (0, 1)"
@@ -28,3 +30,9 @@ def summarise_models(results: DataFrame) -> DataFrame:
     """Per model and metric, its mean, median and range over the ``tickers`` that have it, all weighing the same."""
     summary = summarise(with_scores(results, *SUMMARY_METRICS), ["model"], SUMMARY_METRICS)
     return summary.withColumnRenamed("count", "tickers")
+
+
+def judge_skill(results: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+    """On which tickers each model beats chance, with a share of at most ``rate`` of those expected to be luck."""
+    tests = with_p_values(results).selectExpr("model", "ticker", f"{CALLS} AS calls", "p_value")
+    return with_q_values(tests, ["model"], ["ticker"], rate)

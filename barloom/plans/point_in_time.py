@@ -7,14 +7,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions import numeric
-from barloom.functions.sql import with_columns
-from barloom.operators.distribution import join_by_key
+from barloom.functions.scores import COUNTS
+from barloom.functions.sql import name_list, one_row_each, with_columns
+from barloom.models.comparison import compare_classifiers
+from barloom.models.neighbours import DEFAULT_K
+from barloom.models.samples import ModelSpec
+from barloom.operators.distribution import join_by_key, spread
 from barloom.operators.indicators import INDICATORS
+from barloom.operators.metrics import with_scores
 from barloom.operators.running_scale import RunningScale, latest, newest_indicators
-from barloom.operators.series import DAILY
+from barloom.operators.series import DAILY, Series
+from barloom.operators.splits import chronological_split
 from barloom.operators.vintages import VERSIONS_PER_ERA, describe_as_known
 from barloom.plans.bars import STUDY_PERIOD, Period, bar_versions
-from barloom.plans.features import LABEL, VENDOR_FEATURES
+from barloom.plans.features import LABEL, NEXT_LABEL, VENDOR_FEATURES, label_next_day
 from barloom.plans.market import MARKET_SERIES, attach_market, running_bounds, unscaled_context
 
 _PRICE = VENDOR_FEATURES.price
@@ -53,6 +59,31 @@ def features_as_known(
     return rows.where(VENDOR_FEATURES.is_complete).select(*DAILY.row_key, *VENDOR_FEATURES.names, LABEL)
 
 
+def measure_hindsight(as_known: DataFrame, in_hindsight: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """What whole-history scaling and corrections add to a backtest, from the two feature tables of the watch list.
+
+    Both next-day classifiers are trained and tested on each ``basis``, with the same days, labels and split,
+    so only the features differ. ``auc_gap`` is a ticker and model's AUC in hindsight less that as known. The
+    counts and scores are NULL if the training or test rows lack a class.
+    """
+    vector = f"array({name_list(VENDOR_FEATURES.names)})"
+    labelled = label_next_day(in_hindsight).selectExpr(*DAILY.row_key, NEXT_LABEL, f"{vector} AS hindsight")
+    known = as_known.selectExpr(*DAILY.row_key, f"{vector} AS point_in_time")
+    # Both sides grow with the tickers, whatever Spark estimates for the output of a Python function.
+    split = chronological_split(spread(labelled.join(known.hint("merge"), list(DAILY.row_key)), "ticker"))
+    sized = with_columns(split, {"train_rows": f"count_if(NOT is_test) {DAILY.whole}"})
+    bases = one_row_each({basis: basis for basis in ("point_in_time", "hindsight")}, "basis", "features")
+
+    spec = ModelSpec(("features",), NEXT_LABEL, Series(("ticker", "basis", "train_rows"), "date"))
+    scored = with_scores(compare_classifiers(sized.selectExpr("*", bases), spec, k), "accuracy", "f1", "auc")
+    gap = " - ".join(
+        f"max(IF(basis = '{basis}', auc, NULL)) OVER (PARTITION BY ticker, model)"
+        for basis in ("hindsight", "point_in_time")
+    )
+    columns = ("ticker", "basis", "model", "train_rows", *COUNTS, "accuracy", "f1", "auc")
+    return scored.selectExpr(*columns, f"{gap} AS auc_gap")
+
+
 def _describe(history: Mapping[str, np.ndarray], newest: int) -> dict[str, np.ndarray]:
     """The newest bars' scaled measures and indicators, and the market series in their own units, all filled."""
     scales = {measure: RunningScale(history[measure], newest) for measure in VENDOR_FEATURES.measures}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.scores import CALLS, scores
 from barloom.functions.sql import named
 from barloom.operators import curves, metrics, ranking, sketches
-from barloom.plans.calls import call_results, scored_calls, summarise_models
+from barloom.plans.calls import call_results, judge_skill, scored_calls, summarise_models
 from barloom.sources.reports import read_report, write_report
 from barloom.sources.tables import read_table
 from barloom.workspace import new_work_folder
@@ -50,6 +50,11 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_models(_results(spark, data_dir))
 
 
+def skill_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers on which a model really beats chance, allowing for the luck that comes with testing them all."""
+    return judge_skill(_results(spark, data_dir))
+
+
 def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model's scores part rises from non-rises on each ticker."""
     return curves.score_separation(_scored(spark, data_dir, "model", "ticker"), ["model", "ticker"])

@@ -9,7 +9,7 @@ from barloom.models.logistic import model_terms
 from barloom.operators import profiles, sketches
 from barloom.operators.ranking import rank_results
 from barloom.operators.splits import shuffled_split
-from barloom.plans import forecasts, saved_forecasters, studies, transfers, universe
+from barloom.plans import forecasts, reconciliation, saved_forecasters, studies, transfers, universe
 from barloom.plans.features import FILE_FEATURES, LABEL
 from barloom.queries.data_folder import DataFolder
 from barloom.sources.ticker_files import parse_bars
@@ -30,6 +30,12 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.coverage(data.table("ticker_files"), data.listings(), data.market())
 
 
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the vendor's panel and the ticker files, listed or not, hold the same history of each ticker."""
+    data = DataFolder(spark, data_dir)
+    return reconciliation.reconcile(data.bars(), parse_bars(data.table("ticker_files")))
+
+
 def universe_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the universe study's short list in a work folder, and read it back."""
     ranked = rank_results(studies.score_file_features(DataFolder(spark, data_dir).universe_features()))

@@ -10,7 +10,7 @@ from barloom.operators.series import DAILY
 from barloom.plans import forecasts
 from barloom.plans.bars import watched_bars
 from barloom.plans.features import LABEL, NEXT_LABEL, VENDOR_FEATURES
-from barloom.plans.point_in_time import features_as_known
+from barloom.plans.point_in_time import features_as_known, measure_hindsight
 from barloom.queries.data_folder import DataFolder
 
 PENALTY_STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -97,6 +97,11 @@ def next_day_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.evaluate_forecasts(watchlist_features(spark, data_dir), VENDOR_FEATURES)
 
 
+def point_in_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both next-day classifiers scored on features as known each day and as known in hindsight, with the gap in AUC."""
+    return measure_hindsight(point_in_time_features(spark, data_dir), watchlist_features(spark, data_dir))
+
+
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A next-day logistic model per ticker, retrained every year and scored on that year."""
     return forecasts.evaluate_yearly(watchlist_features(spark, data_dir), VENDOR_FEATURES)
