@@ -33,7 +33,9 @@ class Inventory:
     total_bytes: int
 
 
-def take_inventory(spark: SparkSession, path: str, wanted: NameFilter = bool, page_files: int = PAGE_FILES) -> Inventory:
+def take_inventory(
+    spark: SparkSession, path: str, wanted: NameFilter = bool, page_files: int = PAGE_FILES
+) -> Inventory:
     """List the files of a folder whose names are ``wanted``, holding ``page_files`` of them at a time.
 
     Empty files and names of any form count. Subfolders do not, nor does a name that is not text.
