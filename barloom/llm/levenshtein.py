@@ -3,7 +3,8 @@
 A word's automaton has a state for each number of letters read and of edits spent (Schulz and Mihov,
 2002). Intersected with the trie, each such state is paired with a node. The pairs that are alive after
 some letters depend on those letters alone, so that *frontier* is worked out once, given a number, and
-shared by all words that begin alike. Matching a batch of words is then one table lookup per letter.
+shared by all words that begin alike. Matching a batch of words is then one table lookup per letter,
+up to the letter after which no other can change the frontier.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from barloom.llm.texts import flat_bytes, offsets_of
 WILDCARD = "*"
 NO_TERM = -1
 
-_DEAD, _START, _UNKNOWN = 0, 1, -1
+_START, _UNKNOWN = 0, -1
 # Stands for every letter that no term has.
 _OTHER = 0
 
@@ -81,7 +82,7 @@ class FuzzyMatcher:
         self._frontiers: list[frozenset[_State]] = []
         self._nearest: list[tuple[int, int]] = []
         self._next = np.full((2, len(trie.letters) + 1), _UNKNOWN, np.int32)
-        self._number([])
+        self._is_final = np.zeros(2, bool)
         self._number([_State(0, 0)])
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,7 @@ class FuzzyMatcher:
         while len(reading):
             frontiers[reading] = self._advance(frontiers[reading], letters[starts[reading] + read])
             read += 1
-            reading = reading[(frontiers[reading] != _DEAD) & (lengths[reading] > read)]
+            reading = reading[~self._is_final[frontiers[reading]] & (lengths[reading] > read)]
         edits, terms = np.array(self._nearest)[frontiers].T
         return terms, edits
 
@@ -139,6 +140,9 @@ class FuzzyMatcher:
             self._nearest.append(min(self._matches(frontier), default=(0, NO_TERM)))
             if len(self._frontiers) > len(self._next):
                 self._next = np.concatenate([self._next, np.full_like(self._next, _UNKNOWN)])
+                self._is_final = np.resize(self._is_final, len(self._next))
+            # Every letter leads the state after a stem back to itself.
+            self._is_final[self._numbers[frontier]] = all(trie.stems.get(node) == node for node, _, _ in frontier)
         return self._numbers[frontier]
 
     def _matches(self, frontier: frozenset[_State]) -> Iterator[tuple[int, int]]:

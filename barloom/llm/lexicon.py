@@ -2,7 +2,8 @@
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ from barloom.llm.texts import (
     ranges,
     summarise_texts,
 )
+from barloom.operators.distribution import broadcast_if_small
 from barloom.workspace import materialize
 
 _LETTERS_AND_DIGITS = byte_table(NOT_ALPHANUMERIC, lower=False)
@@ -38,9 +40,6 @@ _PLAIN_SIGNS = (
     (r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "),
 )
 _IS_SIGN = np.isin(np.arange(256), list(string.punctuation.encode()))
-# A toxic document is explained by at most so many of its candidates, the most telling ones.
-_CANDIDATES_PER_DOCUMENT = 32
-_MAX_TERM_LETTERS = 64
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,7 @@ class LexiconRules:
     Candidates are taken most telling first, and become terms if they explain enough that is new: a
     document counts 1 if it has no term yet, a half if it has one, and so on, and nothing once it has
     ``terms_per_document``; the sum must reach ``min_gain``. That keeps out chance words, and the ordinary
-    words of a toxic text that was copied many times. ``max_candidates`` bounds the candidates.
+    words of a toxic text that was copied many times.
     """
 
     min_documents: int = 2
@@ -92,7 +91,6 @@ class LexiconRules:
     terms_per_document: int = 3
     stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
     stem_chance: float = 1e-4
-    max_candidates: int = 20_000
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, Words]:
@@ -137,10 +135,13 @@ def count_terms(sample: DataFrame, rules: LexiconRules, max_signs: int = 1) -> D
 
 
 def learn_lexicon(sample: DataFrame, counts: DataFrame, given: Lexicon, rules: LexiconRules) -> Lexicon:
-    """Extend the ``given`` lexicon from a bounded ``sample`` of ``label`` and ``text`` and its :func:`count_terms`."""
+    """Extend the ``given`` lexicon from a bounded ``sample`` of ``label`` and ``text`` and its :func:`count_terms`.
+
+    Every candidate is weighed on all its documents. Spark ranks them, and they are fetched a partition at a time.
+    """
     totals, toxic = _totals(counts, "term"), sample.where("label = 1")
     candidates = _candidates(totals, *sample.selectExpr("count_if(label = 1)", "count(*)").first(), rules)
-    terms = tuple(dict.fromkeys([*given.terms, *_cover(candidates, _best_ranks(toxic, candidates, rules), rules)]))
+    terms = tuple(dict.fromkeys([*given.terms, *_cover(_ranked(candidates, toxic, rules).toLocalIterator(), rules)]))
     harmless = _harmless_neighbours(totals, Lexicon(terms, max_edits=given.max_edits), rules)
     return Lexicon(terms, tuple(dict.fromkeys([*given.harmless, *harmless])), given.max_edits)
 
@@ -168,49 +169,52 @@ def _occurrences(
         yield pc.binary_join_element_wise(stems.dictionary, WILDCARD, ""), holders, held
 
 
-def _candidates(totals: DataFrame, toxic: int, labelled: int, rules: LexiconRules) -> dict[str, int]:
-    """The candidate words and stems, most telling first, with their numbers of clean documents."""
+def _candidates(totals: DataFrame, toxic: int, labelled: int, rules: LexiconRules) -> DataFrame:
+    """The ``totals`` of the candidate words and stems."""
     for_stems = max(rules.min_documents, math.log(rules.stem_chance, (toxic + 1) / (labelled + 2)))
-    telling = (
+    telling = materialize(
         totals.where(f"toxic >= IF(endswith(term, '{WILDCARD}'), {for_stems}, {rules.min_documents})")
-        .where(f"toxic >= {rules.min_precision} * (toxic + clean) AND length(term) <= {_MAX_TERM_LETTERS}")
+        .where(f"toxic >= {rules.min_precision} * (toxic + clean)")
         .where(~F.col("term").rlike(r"\p{Punct}."))
-        .orderBy(F.desc(F.expr("toxic * pow(toxic / (toxic + clean + 1), 4)")), F.desc(F.length("term")), "term")
     )
-    rows = telling.limit(rules.max_candidates).collect()
     # A stem that mostly stands for one longer candidate would only be a vaguer form of that.
-    documents = {row.term: row.toxic for row in rows}
-    vague = {stem for row in rows for stem in _stems(row.term, rules) if documents.get(stem, 0) <= 1.5 * row.toxic}
-    return {row.term: row.clean for row in rows if row.term not in vague}
+    stems = ", ".join(["term", *(f"left(term, {length}) || '{WILDCARD}'" for length in rules.stem_lengths)])
+    extended = telling.selectExpr(f"explode(array_remove(array({stems}), term)) AS term", "toxic")
+    longer = extended.groupBy("term").agg(F.max("toxic").alias("longer"))
+    return telling.join(longer, "term", "left").where("longer IS NULL OR toxic > 1.5 * longer").drop("longer")
 
 
-def _best_ranks(toxic: DataFrame, candidates: dict[str, int], rules: LexiconRules) -> pa.Array:
-    """For each toxic document, the ranks of the best candidates in it."""
-    ranking = pa.array(list(candidates), pa.string())
+def _ranked(candidates: DataFrame, toxic: DataFrame, rules: LexiconRules) -> DataFrame:
+    """Each candidate ``term``, most telling first, with its number of ``clean`` and its toxic ``documents``."""
 
     def find(batch: pa.RecordBatch) -> Iterator[Fields]:
-        pairs = [
-            [owners, pc.index_in(spellings, ranking).fill_null(-1).to_numpy()[used]]
-            for spellings, owners, used in _occurrences(batch["text"], rules.stem_lengths)
-        ]
-        owners, ranks = np.hstack(pairs)
-        owners, ranks, _ = distinct_pairs(owners[ranks >= 0], ranks[ranks >= 0])
-        yield {"ranks": pc.list_slice(list_array(owners, ranks, len(batch)), 0, _CANDIDATES_PER_DOCUMENT)}
-
-    return summarise_texts(toxic.select("text"), find, "ranks ARRAY<INT>").toArrow()["ranks"].combine_chunks()
+        for spellings, owners, used in _occurrences(batch["text"], rules.stem_lengths):
+            order = np.argsort(used)
+            holders = batch["document"].take(owners[order])
+            yield {"term": spellings, "documents": list_array(used[order], holders, len(spellings))}
+
+    numbered = toxic.select("text", F.monotonically_increasing_id().alias("document"))
+    size = candidates.selectExpr("coalesce(sum(64 + octet_length(term)), 0)").first()[0]
+    return (
+        summarise_texts(numbered, find, "term STRING, documents ARRAY<LONG>")
+        .join(broadcast_if_small(candidates, size, row_bytes=1), "term")
+        .groupBy("term", "toxic", "clean")
+        .agg(F.flatten(F.collect_list("documents")).alias("documents"))
+        .orderBy(F.desc(F.expr("toxic * pow(toxic / (toxic + clean + 1), 4)")), F.desc(F.length("term")), "term")
+        .drop("toxic")
+    )
 
 
-def _cover(candidates: dict[str, int], ranks: pa.Array, rules: LexiconRules) -> list[str]:
+def _cover(ranked: Iterable[tuple[str, int, list[int]]], rules: LexiconRules) -> list[str]:
     """The candidates that explain enough of what better ones have left, and are precise on that alone."""
-    held, holders, _ = distinct_pairs(ranks.flatten().to_numpy(), pc.list_parent_indices(ranks).to_numpy())
-    explained, terms = np.zeros(len(ranks), np.int64), {}
-    for term, documents in zip(candidates, np.split(holders, held.searchsorted(np.arange(1, len(candidates))))):
+    explained, terms = Counter(), {}
+    for term, clean, documents in ranked:
         if term.endswith(WILDCARD) and any(stem in terms for stem in _stems(term, rules)):
             continue
-        so_far = np.sort(explained[documents][explained[documents] < rules.terms_per_document])
-        precise = len(so_far) >= rules.min_precision * (len(so_far) + candidates[term])
-        if precise and np.sum(1 / (1 + so_far)) >= rules.min_gain:
-            explained[documents] += 1
+        so_far = sorted(explained[one] for one in documents if explained[one] < rules.terms_per_document)
+        precise = len(so_far) >= rules.min_precision * (len(so_far) + clean)
+        if precise and sum(1 / (1 + count) for count in so_far) >= rules.min_gain:
+            explained.update(documents)
             terms[term] = None
     return list(terms)
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.additive_model import logistic
 from barloom.llm.labelled import labelled_sample
-from barloom.llm.levenshtein import NO_TERM, FuzzyMatcher
+from barloom.llm.levenshtein import NO_TERM, WILDCARD, FuzzyMatcher
 from barloom.llm.lexicon import Lexicon, LexiconRules, count_terms, learn_lexicon, plain_words, signed_words
 from barloom.llm.texts import Fields, Words, list_array, summarise_texts, with_text_fields
 from barloom.models import newton
@@ -31,8 +32,10 @@ ADDRESSING_WORDS = frozenset("you your yourself bist dich dein ihr tu toi vous t
 # The weights of log(1 + evidence) and log(1 + words), and the intercept, before any label is seen: one
 # plain term makes a sentence toxic, and two a page.
 DEFAULT_COEFFICIENTS = (8.0, -1.0, -2.0)
+# The weight of log(1 + doubtful evidence) and its intercept. Until labels say otherwise, no amount makes a text toxic.
+DEFAULT_DOUBT_COEFFICIENTS = (0.0, -4.0)
 
-_HITS = "ARRAY<STRUCT<place: INT, word: STRING, term: STRING, edits: INT, weight: DOUBLE>>"
+_HITS = "ARRAY<STRUCT<place: INT, word: STRING, term: STRING, edits: INT, weight: DOUBLE, doubtful: BOOLEAN>>"
 _OPEN_QUOTE = re.compile(r"""(?<!\w)(["'`])(?:(?!\1(?!\w)).)*$""")
 _FOLDS = 3
 # How many documents' worth of curvature hold the coefficients to their defaults.
@@ -67,16 +70,44 @@ class ContextRules:
         return 1.0 if self.addressing_words.isdisjoint(re.findall(r"\w+", f"{before} {after}")) else self.addressed
 
 
+@dataclass(frozen=True)
+class SpellingRules:
+    """Which misspellings are taken for the term, and which may as well be another word, as "scam" is beside "scum".
+
+    Ordinary words seldom differ by a digit, by a sign other than the apostrophe, by two swapped letters or by
+    a doubled one that is not among the ``often_doubled``. Nor do they often lie beside a term of ``long_term``
+    letters and begin as it does.
+    """
+
+    long_term: int = 8
+    often_doubled: str = "elos"
+
+    def is_disguise(self, word: str, term: str) -> bool:
+        """Whether the first difference between a word and its term is of those kinds."""
+        letters = term.removesuffix(WILDCARD)
+        at = len(commonprefix([word, letters]))
+        foreign = word[at : at + 1] not in ("", "'") and not word[at].isalpha()
+        swapped = word.startswith(letters[:at] + letters[at : at + 2][::-1] + letters[at + 2 :])
+        doubled = at > 0 and word.startswith(letters[:at] + letters[at - 1 :]) and word[at] not in self.often_doubled
+        return foreign or swapped or doubled or (at > 0 and len(letters) >= self.long_term)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the weights of its hits, and the logistic curve from their sum to a score."""
+    """A lexicon, the weights of its hits, and the logistic curves from their sums to a score.
+
+    A misspelled hit is *doubtful* unless it is a disguise, or lies within reach of an exact or disguised one.
+    Doubtful hits have a curve of their own, and the score is the higher of the two.
+    """
 
     lexicon: Lexicon
     context: ContextRules = ContextRules()
     coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
+    doubt_coefficients: tuple[float, ...] = DEFAULT_DOUBT_COEFFICIENTS
+    spelling: SpellingRules = SpellingRules()
 
     def find_hits(self, texts: pa.Array, matcher: FuzzyMatcher) -> tuple[pa.Array, np.ndarray]:
-        """Each text's hits, and the two features that its score is made of."""
+        """Each text's hits, and the features of its score: its evidence, its words and its doubtful evidence."""
         plain, words = plain_words(texts)
         spellings, used = words.distinct()
         terms, edits, is_hit = self._match(spellings, matcher)
@@ -98,19 +129,32 @@ class ToxicityModel:
         places, lasts, terms, edits = found[:, order]
         owners, windows = words.owners[places], _windows(plain, words, places, lasts, self.context.reach)
         weights = np.array([self.context.weigh(*window) for window in windows]) * self.context.misspelled**edits
+        written, named = pa.concat_arrays(spelled).take(order), pa.array(self.lexicon.terms, pa.string()).take(terms)
+        certain = edits == 0
+        for index in np.flatnonzero(edits):
+            certain[index] = self.spelling.is_disguise(written[index].as_py(), named[index].as_py())
+        # Spreading the texts out puts each beyond the reach of the one before.
+        spots, reach = places + owners * self.context.reach, self.context.reach
+        doubtful = spots[certain].searchsorted(spots - reach) == spots[certain].searchsorted(spots + reach, "right")
         hits = {
             "place": places - words.firsts[owners],
-            "word": pa.concat_arrays(spelled).take(order),
-            "term": pa.array(self.lexicon.terms, pa.string()).take(terms),
+            "word": written,
+            "term": named,
             "edits": edits,
             "weight": weights,
+            "doubtful": doubtful,
         }
-        features = np.log1p(np.column_stack([np.bincount(owners, weights, len(texts)), words.counts]))
+        evidence, doubts = (np.bincount(owners, weights * kind, len(texts)) for kind in (~doubtful, doubtful))
+        features = np.log1p(np.column_stack([evidence, words.counts, doubts]))
         return list_array(owners, pa.record_batch(hits).to_struct_array(), len(texts)), features
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The chance of being toxic. A text without evidence scores 0."""
-        return np.where(features[:, 0] > 0, logistic(newton.margins(features, np.array(self.coefficients))), 0.0)
+
+        def curve(inputs: np.ndarray, coefficients: tuple[float, ...]) -> np.ndarray:
+            return np.where(inputs[:, 0] > 0, logistic(newton.margins(inputs, np.array(coefficients))), 0.0)
+
+        return np.maximum(curve(features[:, :2], self.coefficients), curve(features[:, 2:], self.doubt_coefficients))
 
     def _match(self, spellings: pa.Array, matcher: FuzzyMatcher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's nearest term, the edits between them, and whether that makes it a hit."""
@@ -131,21 +175,22 @@ def fit_toxicity_model(
     given: Lexicon = Lexicon(),
     rules: LexiconRules = LexiconRules(),
     context: ContextRules = ContextRules(),
+    spelling: SpellingRules = SpellingRules(),
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from the texts of a :func:`labelled_sample` of at most ``max_labels`` documents.
 
     The ``given`` lexicon, by default empty, is extended from the whole sample. A lexicon looks flawless on
-    the texts it came from, so the curve is fitted on a third of the sample, under a lexicon from the
+    the texts it came from, so the curves are fitted on a third of the sample, under a lexicon from the
     rest. Equal texts with one label count once. With no toxic labels, only the given terms count.
     """
     sample = labelled_sample(docs, labels, label, max_labels, doc_id=doc_id, text=text).drop("doc_id").distinct()
     sample = materialize(sample.select("label", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")))
     counts = count_terms(sample, rules, given.max_edits)
-    trial = ToxicityModel(learn_lexicon(sample.where("fold > 0"), counts.where("fold > 0"), given, rules), context)
-    coefficients = _calibrate(trial, sample.where("fold = 0"))
-    return replace(trial, lexicon=learn_lexicon(sample, counts, given, rules), coefficients=coefficients)
+    trial = learn_lexicon(sample.where("fold > 0"), counts.where("fold > 0"), given, rules)
+    calibrated = _calibrate(ToxicityModel(trial, context, spelling=spelling), sample.where("fold = 0"))
+    return replace(calibrated, lexicon=learn_lexicon(sample, counts, given, rules))
 
 
 def add_toxicity_score(
@@ -153,10 +198,11 @@ def add_toxicity_score(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and the ``hits`` behind it, from the whole text and nothing else.
 
-    A hit has the word's ``place`` from 0, the ``word``, its ``term``, the ``edits`` between them and its
-    ``weight``. Of two equally near terms, the lexicon's earlier one is named. Texts without hits, such as
-    NULL and empty ones, score 0. Rows are scored one by one, without a shuffle, so equal texts get equal
-    scores, repeated rows stay and no rows give no rows.
+    A hit has the word's ``place`` from 0, the ``word``, its ``term``, the ``edits`` between them, its ``weight``
+    and whether it is ``doubtful``. Of two equally near terms, the lexicon's earlier one is named. Texts without
+    hits, such as NULL and empty ones, score 0. A word is read only as far as the longest term, however long it
+    is. Rows are scored one by one, without a shuffle, so equal texts get equal scores, repeated rows stay and
+    no rows give no rows.
     """
     matcher = model.lexicon.matcher()
 
@@ -181,23 +227,34 @@ def _windows(
         yield contents[owner][left:start].decode(), contents[owner][end:right].decode()
 
 
-def _calibrate(model: ToxicityModel, sample: DataFrame) -> tuple[float, ...]:
-    """Fit the curve to the labelled texts that have hits, drawn towards its present coefficients."""
+def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """Fit one curve to the labelled texts that have evidence, and the other to those with only doubtful hits."""
     matcher = model.lexicon.matcher()
 
     def describe(batch: pa.RecordBatch) -> Iterator[Fields]:
         _, features = model.find_hits(batch["text"], matcher)
-        yield {"evidence": features[:, 0], "words": features[:, 1], "label": batch["label"]}
+        yield {**dict(zip(("evidence", "words", "doubts"), features.T)), "label": batch["label"]}
 
-    described = summarise_texts(sample, describe, "evidence DOUBLE, words DOUBLE, label INT").where("evidence > 0")
-    table = np.column_stack([values.to_numpy() for values in described.toArrow().columns])
+    described = summarise_texts(sample, describe, "evidence DOUBLE, words DOUBLE, doubts DOUBLE, label INT")
+    with_hits = described.where("evidence + doubts > 0").toArrow()
+    table = np.column_stack([values.to_numpy() for values in with_hits.columns])
     table = table[np.lexsort(table.T)]
-    design, prior = np.column_stack([table[:, :2], np.ones(len(table))]), np.array(model.coefficients)
+    evident, doubted = table[table[:, 0] > 0], table[table[:, 0] == 0]
+    return replace(
+        model,
+        coefficients=_fit_curve(evident[:, :2], evident[:, 3], model.coefficients),
+        doubt_coefficients=_fit_curve(doubted[:, 2:3], doubted[:, 3], model.doubt_coefficients),
+    )
+
+
+def _fit_curve(features: np.ndarray, labels: np.ndarray, defaults: tuple[float, ...]) -> tuple[float, ...]:
+    """A logistic regression that is drawn towards its ``defaults``."""
+    design, prior = np.column_stack([features, np.ones(len(labels))]), np.array(defaults)
     # The loss never curves more than this, so every step lowers it (Böhning and Lindsay, 1988).
     damping = np.linalg.inv(design.T @ design / 4 + _PRIOR_STRENGTH * np.eye(len(prior)))
     coefficients, step = prior, np.inf
     while np.abs(step).max() > 1e-4:
-        errors = logistic(design @ coefficients) - table[:, 2]
+        errors = logistic(design @ coefficients) - labels
         step = damping @ (design.T @ errors + _PRIOR_STRENGTH * (coefficients - prior))
         coefficients = coefficients - step
     return tuple(coefficients.tolist())
