@@ -8,13 +8,15 @@ import json
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import column, let, unused_name, whole_text, with_fields
-from barloom.operators.distribution import broadcast_if_small
+from barloom.llm.skew import salted_lookup
+from barloom.operators import distribution
+from barloom.operators.slices import cut_into_slices, running_sums
 from barloom.workspace import materialize
 
 # The bins of the character histogram. A last bin takes all other characters.
@@ -32,18 +34,30 @@ _PLAIN = string.ascii_lowercase + " "
 _PARTS = 1 << 24
 # Shares are rounded to so many steps before their median is taken, which bounds what a task must hold for it.
 _MEDIAN_STEPS = 1 << 12
-_REFERENCE = "STRUCT<language STRING, class_shares ARRAY<DOUBLE>, words ARRAY<STRING>, word_shares ARRAY<DOUBLE>>"
-_REFERENCE_BYTES = 1024
+_REFERENCE = (
+    "STRUCT<language STRING, class_shares ARRAY<DOUBLE>, words ARRAY<STRING>, word_shares ARRAY<DOUBLE>,"
+    " class_noise DOUBLE, word_noise DOUBLE>"
+)
+# What a reference takes up at most, beside its language and words, and for each of those beside its text.
+_REFERENCE_BYTES = 256
+_WORD_BYTES = 32
+# Entries among a text's words that no word can equal. They weigh as all its words, and as a single one.
+_ALL_WORDS, _ONE_WORD = "*", "1"
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The usual shares of the character classes and of the commonest ``words``, each followed by the rest's."""
+    """The usual shares of the character classes and of the commonest ``words``, each followed by the rest's.
+
+    The noises tell how uncertain the shares are: one over the size of a sample that would give them as exactly.
+    """
 
     language: str | None
     class_shares: list[float]
     words: list[str]
     word_shares: list[float]
+    class_noise: float = 0.0
+    word_noise: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -51,8 +65,8 @@ class DivergenceLimits:
     """When a histogram counts against a document.
 
     Below ``min_chars`` or ``min_words`` it says too little and is not judged. Above, a small sample still
-    strays from its source by chance, so the limit on the squared distance is raised by ``chance_factor``
-    times the divergence that a sample of its size is expected to have.
+    strays from its source by chance, and so does the reference of a small language. So the limit on the squared
+    distance is raised by ``chance_factor`` times the divergence that two such samples are expected to have.
     """
 
     max_class_distance: float = 0.18
@@ -63,21 +77,16 @@ class DivergenceLimits:
 
 
 def fit_reference_table(
-    docs: DataFrame,
-    *,
-    common_words: int = 20,
-    min_documents: int = 10,
-    text: str = "text",
-    language: str = "lang",
+    docs: DataFrame, *, common_words: int = 20, text: str = "text", language: str = "lang"
 ) -> DataFrame:
-    """The fields of a :class:`LanguageReference` for every language that has ``min_documents`` non-empty texts.
+    """The fields of a :class:`LanguageReference` for every language that has a non-empty text, however few.
 
     Every document counts, with the same weight however long it is. Texts whose language is NULL
     get a reference only if no language does. Ties go to the word that sorts first. Sums are
     taken in each task before they are shuffled.
     """
     texts = docs.select(column(language).cast("string").alias("language"), whole_text(text).alias("text"))
-    classes = materialize(_class_medians(texts, min_documents))
+    classes = materialize(_class_medians(texts))
     named = F.col("language").isNotNull()
     if not classes.where(named).isEmpty():
         classes, texts = classes.where(named), texts.where(named)
@@ -89,6 +98,8 @@ def fit_reference_table(
             _shares(F.col("medians")).alias("class_shares"),
             commonest["word"].alias("words"),
             _shares(_with_remainder(commonest["weight"], F.coalesce("everything", F.lit(1)))).alias("word_shares"),
+            "class_noise",
+            F.coalesce("word_noise", F.lit(1.0)).alias("word_noise"),
         )
     )
 
@@ -109,26 +120,40 @@ def add_divergence(
 ) -> DataFrame:
     """Add ``reference_language``, ``class_distance``, ``word_distance`` and the verdict ``divergent``.
 
-    A document whose language is NULL is held against the nearest reference. So is one of a named language
-    without a reference, but only by its characters, since another language's words say nothing about it.
+    A document whose language is NULL is held against the nearest reference, a noisy one counting as further
+    off. So is one of a named language without a reference, but only by its characters, since another
+    language's words say nothing about it. Ties go to the nearer characters, then to the name that sorts first.
     A distance is NULL, and counts for nothing, if it does not apply, the text is too short for it (as NULL and
-    empty texts are) or there is no reference at all. Rows are judged one by one over their whole text, and
-    are not shuffled as long as the ``references``, one per language, can be broadcast.
+    empty texts are) or there is no reference at all.
+
+    Rows are judged one by one over their whole text, so repeated rows stay and no rows give no rows. They are
+    not shuffled as long as the ``references``, one per language, can be broadcast. Beyond that size they are
+    joined by language, and only those without a reference search the others, a block at a time.
     """
     if not isinstance(references, DataFrame):
         listed = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"ARRAY<{_REFERENCE}>")
         references = docs.sparkSession.range(1).select(F.inline(listed))
-    own, known, name = unused_name(docs, "_own"), unused_name(docs, "_known"), column(language).cast("string")
-    table = references.select(F.struct("language", "class_shares", "words", "word_shares").alias(own))
-    joined = docs.join(broadcast_if_small(table, table.count(), _REFERENCE_BYTES), name == F.col(own).language, "left")
-    joined = joined.withColumn(known, table.agg(F.collect_list(own)).scalar())
-    candidates = F.when(F.col(own).isNull(), F.col(known)).otherwise(F.array(own))
+    own, offered = unused_name(docs, "_own"), unused_name(docs, "_offered")
+    name, named = column(language).cast("string"), F.col(own).language
+    size = _REFERENCE_BYTES + F.octet_length(F.concat_ws("", "language", "words")) + _WORD_BYTES * F.size("words")
+    whole = F.struct(*(field.name for field in fields(LanguageReference)))
+    table = references.select(whole.alias(own), size.alias("size"))
+    if table.agg(F.zeroifnull(F.sum("size"))).first()[0] <= distribution.BROADCAST_LIMIT_BYTES:
+        everyone = F.when(F.col(own).isNull(), table.agg(F.collect_list(own)).scalar())
+        joined = docs.join(F.broadcast(table.select(own)), name == named, "left").withColumn(offered, everyone)
+    else:
+        key, row = unused_name(docs, "_language"), unused_name(docs, "_row")
+        numbered = materialize(docs.withColumns({key: name, row: F.monotonically_increasing_id()}))
+        joined = salted_lookup(numbered, table.select(own, named.alias(key)), key, row).drop(key, row)
+        lost = _offer_nearest(joined.where(F.col(own).isNull()), table.withColumnRenamed(own, "one"), offered, text)
+        joined = joined.where(F.col(own).isNotNull()).withColumn(offered, F.lit(None)).union(lost)
 
     def verdict(profile: Column) -> Column:
+        candidates = F.coalesce(F.col(offered), F.array(own))
         nearest = F.array_min(F.transform(candidates, lambda reference: _compare(profile, reference)))
         return let(nearest, lambda match: _judge(profile, match, name.isNull() | F.col(own).isNotNull(), limits))
 
-    return with_fields(joined, let(let(whole_text(text), _profile), verdict)).drop(own, known)
+    return with_fields(joined, let(let(whole_text(text), _profile), verdict)).drop(own, offered)
 
 
 def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -142,6 +167,24 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term) / 2, F.lit(0.0)))
 
 
+def _offer_nearest(docs: DataFrame, references: DataFrame, offered: str, text: str) -> DataFrame:
+    """Add ``offered``, an array of the nearest reference, by one pass per block of rows of ``one`` and ``size``."""
+    order = ["one.language"]
+    placed = running_sums(cut_into_slices(references, order), [], order, {"before": "size"}, inclusive=False)
+    blocks = materialize(placed.selectExpr("one", f"before DIV {max(distribution.BROADCAST_LIMIT_BYTES, 1)} AS block"))
+
+    def nearest(profile: Column) -> Column:
+        ranked = F.transform(offered, lambda one: F.struct(_compare(profile, one).alias("match"), one.alias("one")))
+        return F.array(F.array_min(ranked)["one"])
+
+    docs = docs.withColumn(offered, F.array().cast(f"ARRAY<{_REFERENCE}>"))
+    for (block,) in blocks.select("block").distinct().collect():
+        more = blocks.where(F.col("block") == block).agg(F.collect_list("one")).scalar()
+        longer = docs.withColumn(offered, F.concat(offered, more))
+        docs = materialize(longer.withColumn(offered, let(let(whole_text(text), _profile), nearest)))
+    return docs
+
+
 def _class_counts(content: Column) -> Column:
     """Spaces and the letters a-z are most of a text, so Unicode's tables are asked only about the ``rest``."""
 
@@ -191,7 +234,7 @@ def _profile(content: Column) -> Column:
 
 
 def _compare(profile: Column, reference: Column) -> Column:
-    """Both distances from one reference, the word distance first, since it tells languages apart."""
+    """Both distances from one reference. They sort by the words, which tell languages apart, and their noise."""
 
     def among(listed: Column) -> Column:
         return F.filter(profile["spellings"], lambda word: F.find_in_set(word, listed) > 0)
@@ -201,23 +244,30 @@ def _compare(profile: Column, reference: Column) -> Column:
 
     counts = let(let(F.array_join(reference["words"], ","), among), occurrences)
     word_counts = _with_remainder(counts, profile["words"])
-    return F.struct(
-        jensen_shannon_distance(word_counts, profile["words"], reference["word_shares"]).alias("words"),
-        jensen_shannon_distance(profile["classes"], profile["chars"], reference["class_shares"]).alias("classes"),
-        reference["language"].alias("language"),
-        F.size(reference["words"]).alias("word_bins"),
-    )
+
+    def match(words: Column) -> Column:
+        return F.struct(
+            (words * words + F.size(reference["word_shares"]) * reference["word_noise"]).alias("remoteness"),
+            jensen_shannon_distance(profile["classes"], profile["chars"], reference["class_shares"]).alias("classes"),
+            reference["language"].alias("language"),
+            words.alias("words"),
+            F.size(reference["words"]).alias("word_bins"),
+            *(reference[noise].alias(noise) for noise in ("class_noise", "word_noise")),
+        )
+
+    return let(jensen_shannon_distance(word_counts, profile["words"], reference["word_shares"]), match)
 
 
 def _judge(profile: Column, match: Column, by_words: Column, limits: DivergenceLimits) -> Column:
-    def too_far(distance: Column, limit: float, free_bins: Column, size: Column) -> Column:
-        by_chance = free_bins / (8 * math.log(2) * F.greatest(size, F.lit(1)))
+    def too_far(distance: Column, limit: float, free_bins: Column, size: Column, noise: Column) -> Column:
+        by_chance = free_bins / (8 * math.log(2)) * (1 / F.greatest(size, F.lit(1)) + noise)
         return F.coalesce(distance * distance > limit**2 + limits.chance_factor * by_chance, F.lit(False))
 
     classes = F.when(profile["chars"] >= max(limits.min_chars, 1), match["classes"])
     words = F.when(by_words & (profile["words"] >= max(limits.min_words, 1)), match["words"])
-    odd_classes = too_far(classes, limits.max_class_distance, F.lit(len(CHARACTER_CLASSES)), profile["chars"])
-    odd_words = too_far(words, limits.max_word_distance, match["word_bins"], profile["words"])
+    class_bins = F.lit(len(CHARACTER_CLASSES))
+    odd_classes = too_far(classes, limits.max_class_distance, class_bins, profile["chars"], match["class_noise"])
+    odd_words = too_far(words, limits.max_word_distance, match["word_bins"], profile["words"], match["word_noise"])
     return F.struct(
         F.when(F.coalesce(classes, words).isNotNull(), match["language"]).alias("reference_language"),
         classes.alias("class_distance"),
@@ -226,37 +276,37 @@ def _judge(profile: Column, match: Column, by_words: Column, limits: DivergenceL
     )
 
 
-def _class_medians(texts: DataFrame, min_documents: int) -> DataFrame:
+def _class_medians(texts: DataFrame) -> DataFrame:
     """Per language, the median share of each class, which a minority of junk cannot move."""
     content, classes = F.col("text"), range(len(CHARACTER_CLASSES) + 1)
     counted = F.struct(F.length(content).alias("chars"), let(content, _class_counts).alias("counts"))
     medians = (F.expr(f"percentile(counts[{index}] * {_MEDIAN_STEPS}L DIV chars, 0.5)") for index in classes)
-    return (
-        with_fields(texts, counted)
-        .where("chars > 0")
-        .groupBy("language")
-        .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
-        .where(F.col("documents") >= min_documents)
-    )
+    # A median varies pi / 2 times as much as a mean.
+    noise = F.expr(f"pi() / 2 * sum(greatest({_PARTS}L DIV chars, 1)) / {_PARTS} / pow(count(*), 2)")
+    filled = with_fields(texts, counted).where("chars > 0")
+    return filled.groupBy("language").agg(F.array(*medians).alias("medians"), noise.alias("class_noise"))
 
 
 def _word_totals(texts: DataFrame, common_words: int) -> DataFrame:
-    """Per language, the weight of all words as ``everything``, and the ``commonest`` with theirs, in order."""
-    ranking = Window.partitionBy("language").orderBy(F.desc("weight"), "word")
+    """Per language, the weight of all words as ``everything``, the ``commonest`` with theirs, and their noise."""
+    is_word = f"word NOT IN ('{_ALL_WORDS}', '{_ONE_WORD}')"
+    ranking = Window.partitionBy("language").orderBy(F.expr(is_word), F.desc("weight"), "word")
     return (
         with_fields(texts, F.struct(_words(F.col("text")).alias("words")))
         .selectExpr("language", "size(words) AS length", "words")
         .where("length > 0")
-        .selectExpr("language", "length", "explode(array_append(words, '')) AS word")
+        .selectExpr("language", "length", f"explode(concat(words, array('{_ALL_WORDS}', '{_ONE_WORD}'))) AS word")
         .groupBy("language", "word")
-        .agg(F.expr(f"sum(greatest({_PARTS}L DIV length, 1) * IF(word = '', length, 1))").alias("weight"))
+        .agg(F.expr(f"sum(greatest({_PARTS}L DIV length, 1) * IF(word = '{_ALL_WORDS}', length, 1))").alias("weight"))
         .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= common_words + 1)
+        .where(F.col("rank") <= common_words + 2)
         .groupBy("language")
         .agg(
-            F.expr("max(weight) FILTER (WHERE word = '') AS everything"),
-            F.expr("sort_array(collect_list(struct(rank, word, weight)) FILTER (WHERE word <> '')) AS commonest"),
+            F.expr(f"max(weight) FILTER (WHERE word = '{_ALL_WORDS}') AS everything"),
+            F.expr(f"max(weight) FILTER (WHERE word = '{_ONE_WORD}') AS one_each"),
+            F.expr(f"sort_array(collect_list(struct(rank, word, weight)) FILTER (WHERE {is_word})) AS commonest"),
         )
+        .withColumn("word_noise", F.col("one_each") / F.pow("everything", 2) * _PARTS)
     )
 
 

@@ -18,8 +18,8 @@ def add_text_counts(docs: DataFrame, *, text: str = "text") -> DataFrame:
     - ``n_dup_lines``, the lines that have a word and equal an earlier line;
     - ``n_repeat_words``, the words in any run of three that occurs more than once.
 
-    All are 0 for a NULL or empty text. Rows are counted one by one, so repeated rows stay, and the work
-    for a text of n words grows as n log n.
+    All are 0 for a NULL or empty text. Rows are counted one by one, so repeated rows stay and no rows give
+    no rows. The work for a text of n words grows as n log n.
     """
 
     def counts(content: Column, words: Column) -> Column:

@@ -1,13 +1,16 @@
-import math
 import re
 from collections import Counter
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.llm import queries
 from barloom.llm.divergence import LanguageReference, add_divergence, fit_references
 from barloom.llm.text_counts import add_text_counts
-from tests.llm import plain_versions
+from barloom.operators import distribution
+from tests.llm import plain_scores, plain_versions
 from tests.llm.corpus import AWKWARD_TEXTS, COMMON_WORDS, documents, in_order, prose
 
 
@@ -16,12 +19,6 @@ def translated(text: str) -> str:
     return re.sub(rf"\b({'|'.join(COMMON_WORDS)})\b", r"z\1", text)
 
 
-def distance(counts: list[int], shares: list[float]) -> float:
-    seen = [count / sum(counts) for count in counts]
-    pairs = [*zip(seen, shares), *zip(shares, seen)]
-    return math.sqrt(sum(own * math.log2(2 * own / (own + other)) for own, other in pairs if own) / 2)
-
-
 def labelled(spark, rows):
     numbered = [(index, *row) for index, row in enumerate(rows)]
     return spark.createDataFrame(numbered, "doc_id LONG, text STRING, lang STRING")
@@ -40,8 +37,9 @@ def test_counts_are_those_of_plain_python(spark):
     assert [row[2:] for row in counted] == list(map(plain_versions.text_counts, texts))
 
 
-def test_references_hold_the_common_words_of_languages_with_enough_documents(references):
-    assert [reference.language for reference in references] == ["aa", "zz"]
+def test_references_hold_the_common_words_of_every_language(references):
+    assert [reference.language for reference in references] == ["aa", "qq", "zz"]
+    assert [reference.word_noise for reference in references] == pytest.approx([1 / 12_000, 1, 1 / 8000], rel=1e-3)
     assert set(references[0].words) == set(COMMON_WORDS)
     assert references[0].word_shares[-1] == pytest.approx(0.7, abs=0.02)
     assert sum(references[1].class_shares) == pytest.approx(1)
@@ -51,8 +49,8 @@ def test_distances_are_jensen_shannon(spark):
     reference = LanguageReference("aa", [0.7, 0.2, 0.05, 0.0, 0.04, 0.01], ["the", "a", "absent"], [0.1, 0.1, 0.1, 0.7])
     text = "The the, a Éé 42 # " * 20
     row = add_divergence(labelled(spark, [(text, "aa")]), [reference]).first()
-    assert row.class_distance == pytest.approx(distance([7, 6, 2, 2, 1, 1], reference.class_shares))
-    assert row.word_distance == pytest.approx(distance([2, 1, 0, 1], reference.word_shares))
+    assert row.class_distance == pytest.approx(plain_scores.distance([7, 6, 2, 2, 1, 1], reference.class_shares))
+    assert row.word_distance == pytest.approx(plain_scores.distance([2, 1, 0, 1], reference.word_shares))
 
 
 def test_junk_and_the_wrong_language_diverge_and_prose_does_not(spark, references):
@@ -65,7 +63,7 @@ def test_junk_and_the_wrong_language_diverge_and_prose_does_not(spark, reference
 
 
 def test_an_unknown_language_is_held_against_the_nearest(spark, references):
-    judged = add_divergence(labelled(spark, [(prose(99, 300), None), (translated(prose(99, 300)), "qq")]), references)
+    judged = add_divergence(labelled(spark, [(prose(99, 300), None), (translated(prose(99, 300)), "xx")]), references)
     assert in_order(judged, "reference_language") == ["aa", "zz"]
     assert in_order(judged, "divergent") == [False, False]
 
@@ -94,6 +92,38 @@ def test_every_one_of_many_languages_is_judged_by_its_own_words(spark):
 def test_a_named_language_without_a_reference_is_judged_by_its_characters_alone(spark, references):
     # A third made-up language, and a deliberately corrupted form of it.
     text = translated(prose(99, 300)).replace("z", "q")
-    docs = labelled(spark, [(text, "qq"), (text.replace(" ", "### "), "qq"), (text, None)])
+    docs = labelled(spark, [(text, "xx"), (text.replace(" ", "### "), "xx"), (text, None)])
     rows = sorted(add_divergence(docs, references).collect())
     assert [(row.divergent, row.word_distance is None) for row in rows] == [(False, True), (True, True), (True, False)]
+
+
+def test_a_language_of_nine_texts_gets_the_word_test_with_a_limit_that_allows_for_its_size(spark):
+    docs = labelled(spark, [(prose(seed, 300), "aa") for seed in range(8)] + [(translated(prose(8, 300)), "aa")])
+    [reference] = fit_references(docs)
+    rows = sorted(add_divergence(docs, [reference]).collect())
+    assert [(row.reference_language, row.divergent) for row in rows] == [("aa", False)] * 8 + [("aa", True)]
+    assert not any(in_order(add_divergence(docs, [replace(reference, word_noise=0.1)]), "divergent"))
+
+
+def test_equally_near_references_go_by_name_and_one_without_words_attracts_nothing(spark, references):
+    [wordless] = fit_references(labelled(spark, [("1234", "00")]))
+    twins = [replace(references[0], language=name) for name in ("bb", "ab", "cc")]
+    judged = add_divergence(labelled(spark, [(prose(99, 300), None)]), [*twins, wordless])
+    assert judged.first().reference_language == "ab"
+
+
+def test_references_too_large_to_broadcast_give_the_same_verdicts(spark, references, monkeypatch):
+    texts = [prose(99, 300), translated(prose(99, 300)), None]
+    docs = labelled(spark, [(text, name) for text in texts for name in ("aa", "zz", "xx", None)])
+    expected = sorted(add_divergence(docs, references).collect())
+    monkeypatch.setattr(distribution, "BROADCAST_LIMIT_BYTES", 700)
+    judged = add_divergence(docs, references)
+    assert sorted(judged.collect()) == expected and "Subquery" not in judged._jdf.queryExecution().toString()
+
+
+def test_the_query_gives_the_verdicts_of_a_plain_version(spark, corpus_dir):
+    docs = pq.read_table(f"{corpus_dir}/documents.parquet").sort_by("doc_id").to_pydict()
+    expected = plain_scores.divergence_verdicts(docs["text"], docs["lang"])
+    for row, verdict in zip(sorted(queries.divergence_rules(spark, corpus_dir).collect()), expected, strict=True):
+        assert row[-4:] == pytest.approx(verdict, abs=1e-3)
+    assert {verdict[0] for verdict in expected if verdict[3]} == {True, False}
