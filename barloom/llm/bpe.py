@@ -112,7 +112,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text") -
     """Add the ``token_ids`` of each whole text. The names of special tokens are text like any other.
 
     NULL and empty texts have no ids. Of pairs with equal rank the leftmost merges first. Rows are encoded
-    one by one, without a shuffle, so repeated rows stay and no rows give no rows.
+    one by one, without a shuffle, so repeated rows stay and no rows give no rows. A run of letters without
+    a break is one piece however long it is, and merging it takes about 150 times its size in memory.
     """
     return with_text_fields(docs, text, lambda texts: {"token_ids": tokenizer.encode(texts)}, "token_ids ARRAY<INT>")
 

@@ -100,7 +100,8 @@ def find_contamination(
     findings are joined by id and text, with the same result.
 
     NULL and empty texts have no words. Items that share an id are one item, and an item without an id
-    hits words but is not named. Repeated documents each keep their row. An empty benchmark hits nothing.
+    hits words but is not named. Repeated documents each keep their row, and no documents give no rows.
+    An empty benchmark hits nothing.
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}.")

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import string
+import struct
 from collections import Counter
 from collections.abc import Hashable, Iterable
 from itertools import accumulate, combinations, pairwise
@@ -34,6 +35,19 @@ def fingerprint(text: str | None, width: int = 4) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
+def feistel_position(number: int, size: int, seed: int = 0) -> int:
+    side = math.ceil(math.sqrt(size))
+    left, right = divmod(number, side)
+    for step in range(1, 9):
+        # Spark hashes several values one after the other, each with the hash so far as its seed.
+        mixed = 42
+        for value in (struct.pack("<q", seed), struct.pack("<i", step), struct.pack("<q", right)):
+            mixed = xxhash.xxh64_intdigest(value, mixed)
+        left, right = right, (left + mixed - (mixed >> 63 << 64)) % side
+    position = left * side + right
+    return position if position < size else feistel_position(position, size, seed)
+
+
 def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     groups = {node: {node} for node in nodes}
     for one, other in links:

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barloom.llm import queries
-from tests.llm import plain_versions
-from tests.llm.corpus import CLASHING_NAMES
+from tests.llm import plain_scores, plain_versions
+from tests.llm.corpus import CLASHING_NAMES, documents, in_order, prose
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir, corpus, public_encoder):
@@ -40,3 +40,19 @@ def test_stages_take_nulls_repeats_and_columns_named_like_their_own(spark, corpu
     else:
         kept = result.collect()
         assert result.dtypes == docs.dtypes and len(kept) > 150 and set(kept) < set(docs.collect())
+
+
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, corpus_dir, public_encoder):
+    def kept(stage, *texts: str) -> list[int]:
+        return in_order(stage(spark, documents(spark, list(texts)), corpus_dir).drop("text"), "doc_id")
+
+    long, model = prose(1, 200_000), queries.toxicity_model(spark, corpus_dir)
+    passage = pq.read_table(f"{corpus_dir}/benchmark.parquet")["text"][0].as_py()
+    is_good = plain_scores.quality(long, queries.quality_model(spark, corpus_dir)) >= queries.MIN_QUALITY
+    assert kept(corpus_pipeline.keep_good_quality, long) == [0] * is_good
+    filler = " ".join(map(str, range(200_000)))
+    assert kept(corpus_pipeline.drop_toxic, filler, f"{filler} {' '.join(model.lexicon.terms * 9)}") == [0]
+    assert kept(corpus_pipeline.keep_one_of_each_group, long, f"{long} more", f"{long} {filler}") == [0, 2]
+    assert kept(corpus_pipeline.drop_contaminated, filler, f"{filler} {passage}") == [0]
+    [encoded] = corpus_pipeline.encode(spark, documents(spark, [long]), corpus_dir).collect()
+    assert encoded.token_ids == public_encoder.encode_ordinary(long)

@@ -10,7 +10,7 @@ import pytest
 
 from barloom.llm import queries
 from barloom.queries.sql import statement
-from tests.llm import plain_versions
+from tests.llm import plain_scores, plain_versions
 
 QUERIES = [
     queries.divergence_rules,
@@ -90,6 +90,19 @@ def test_shuffled_shards(spark, corpus_dir, corpus):
     assert sorted(row.slot * 40 + row.shard for row in rows) == list(range(len(corpus)))
 
 
+def test_shards_and_slots_are_those_of_a_plain_feistel_cipher(spark, corpus_dir, corpus):
+    positions = [plain_versions.feistel_position(number, len(corpus)) for number in range(len(corpus))]
+    rows = sorted(queries.shuffled_shards(spark, corpus_dir).collect())
+    assert [(row.slot, row.shard) for row in rows] == [divmod(position, 40) for position in positions]
+
+
+def test_quality_scores(spark, corpus_dir, corpus):
+    model = queries.quality_model(spark, corpus_dir)
+    expected = {doc_id: plain_scores.quality(text, model) for doc_id, text in corpus.items()}
+    found = queries.quality_scores(spark, corpus_dir).select("doc_id", "score")
+    assert dict(found.collect()) == pytest.approx(expected)
+
+
 def test_simhash_groups(spark, corpus_dir, corpus):
     fingerprints = {doc_id: plain_versions.fingerprint(text) for doc_id, text in corpus.items()}
     leaders = plain_versions.hamming_components(fingerprints, 4)
