@@ -19,24 +19,36 @@ from barloom.workspace import new_work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A NULL text goes or stays with the empty one, and repeats alike."""
+    """Drop what the quality classifier rejects.
+
+    A NULL text goes or stays with the empty one, and repeats alike. A very long text is judged as a whole.
+    """
     model = queries.quality_model(spark, sf_dir)
     return filter_by(docs, lambda texts: add_quality_score(texts, model), F.col("score") >= queries.MIN_QUALITY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity classifier rejects. NULL and empty texts stay, and repeats go or stay alike."""
+    """Drop what the toxicity classifier rejects.
+
+    NULL and empty texts stay, and repeats go or stay alike. A very long text is searched to its end.
+    """
     model = queries.toxicity_model(spark, sf_dir)
     return filter_by(docs, lambda texts: add_toxicity_score(texts, model), F.col("score") < queries.MAX_TOXICITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Texts without words are one group, and repeats one row."""
+    """Keep the least id of each group of near duplicates.
+
+    Texts without words are one group, and repeats one row. All shingles of a very long text make its fingerprint.
+    """
     return drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document with a passage of the benchmark. NULL and empty texts stay, and repeats go or stay alike."""
+    """Drop every document with a passage of the benchmark, anywhere in a text of any length.
+
+    NULL and empty texts stay, and repeats go or stay alike.
+    """
     benchmark = queries.read_text_table(spark, sf_dir, "benchmark")
 
     def search(texts: DataFrame) -> DataFrame:
@@ -46,7 +58,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoding. NULL and empty texts have no ids."""
+    """Each row's token ids, with digests of them and of their decoding.
+
+    NULL and empty texts have no ids, repeats each keep their row, and a very long text is never truncated.
+    """
     return queries.tokenize(docs)
 
 
