@@ -1,11 +1,13 @@
 """Preference pairs as one prompt and two masked completions, the form that preference training reads."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import column, whole_text
+from barloom.llm.columns import column, let, with_fields
 
 SIDES = ("chosen", "rejected")
 
@@ -15,6 +17,7 @@ class ChatTemplate:
     """How a turn is written: ``opening``, role, ``after_role``, text, ``closing``, ``separator``.
 
     The default is ChatML. A model is trained on the text and the ``closing`` of the ``trained_roles``.
+    Where a turn itself holds a marker, ``stand_in`` is written, which must not be part of any.
     """
 
     opening: str = "<|im_start|>"
@@ -23,142 +26,135 @@ class ChatTemplate:
     separator: str = "\n"
     trained_roles: tuple[str, ...] = ("assistant",)
     unknown_role: str = "unknown"
+    stand_in: str = "�"
+
+    def escape(self, turns: Column) -> Column:
+        """The turns without the markers by which a role or a text could end its turn or forge another."""
+
+        def without(content: Column, markers: Iterable[str]) -> Column:
+            literals = map(F.lit, filter(None, markers))
+            return reduce(lambda so_far, marker: F.replace(so_far, marker, F.lit(self.stand_in)), literals, content)
+
+        def escaped(turn: Column) -> Column:
+            role = without(turn["role"], (self.opening, self.closing, self.after_role))
+            return F.struct(role.alias("role"), without(turn["text"], (self.opening, self.closing)).alias("text"))
+
+        return F.transform(turns, escaped)
 
     def render(self, turns: Column) -> Column:
         """An array of turns as one text."""
-        written = F.transform(turns, lambda turn: F.concat(self._head(turn), self._body(turn), F.lit(self.separator)))
-        return F.concat_ws("", written)
+        return F.concat_ws("", F.transform(turns, self._written))
 
     def mask(self, turns: Column) -> Column:
         """The spans of :meth:`render` to train on, from ``start`` up to ``end``, in code points from 0."""
 
-        def extend(so_far: Column, turn: Column) -> Column:
-            start = so_far["length"] + F.length(self._head(turn))
-            end = start + F.length(self._body(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(self.is_trained(turn), longer).otherwise(so_far["spans"])
-            return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
+        def span(turn: Column, written: Column) -> Column:
+            end = written - len(self.separator)
+            start = end - F.length(turn["text"]) - len(self.closing)
+            return F.when(self.is_trained(turn), F.struct(start.alias("start"), end.alias("end")))
 
-        nothing = F.expr("struct(0 AS length, CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>) AS spans)")
-        return F.aggregate(turns, nothing, extend)["spans"]
+        lengths = F.transform(turns, lambda turn: F.length(self._written(turn)))
+        return F.filter(F.zip_with(turns, _running_totals(lengths), span), lambda found: found.isNotNull())
 
     def is_trained(self, turn: Column) -> Column:
         """Whether a model is trained to say this turn."""
         return turn["role"].isin(list(self.trained_roles))
 
-    def _head(self, turn: Column) -> Column:
-        return F.concat(F.lit(self.opening), turn["role"], F.lit(self.after_role))
+    def _written(self, turn: Column) -> Column:
+        parts = self.opening, turn["role"], self.after_role, turn["text"], self.closing + self.separator
+        return F.concat(*map(F.lit, parts))
+
+
+def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format rows that hold a ``chosen`` and a ``rejected`` conversation, each an array of ``role`` and ``text``.
+
+    The longest run from the start in which both agree, ``shared_turns`` long, is rendered once as ``prompt``.
+    What follows replaces ``chosen`` and ``rejected``, with ``chosen_mask`` and ``rejected_mask`` (see
+    :meth:`ChatTemplate.mask`). ``status`` is the first that applies of:
+
+    - ``identical``: nothing follows;
+    - ``no_answer``: a completion has no trained turn, as when a side is missing altogether;
+    - ``escaped``: a role or a text held a marker of the template, which was replaced;
+    - ``ok``.
+
+    A NULL conversation has no turns, a NULL text is empty and a NULL role is the template's ``unknown_role``.
+    Every row gives one row, without a shuffle and however long it is, so repeated rows stay and no rows give
+    no rows. The work for n turns grows as n log n.
+    """
+
+    def formatted(shared: Column) -> Column:
+        rests = [F.slice(side, shared + 1, F.size(side)) for side in SIDES]
+        answered = [F.exists(rest, template.is_trained) for rest in rests]
+        plain = [template.escape(F.col(side)) == F.col(side) for side in SIDES]
+        status = (
+            F.when(F.size("chosen") + F.size("rejected") == 2 * shared, "identical")
+            .when(~(answered[0] & answered[1]), "no_answer")
+            .when(~(plain[0] & plain[1]), "escaped")
+            .otherwise("ok")
+        )
+        completions = dict(zip(SIDES, map(template.escape, rests)))
+        return F.struct(
+            status.alias("status"),
+            shared.cast("long").alias("shared_turns"),
+            template.render(template.escape(F.slice("chosen", 1, shared))).alias("prompt"),
+            *(template.render(turns).alias(side) for side, turns in completions.items()),
+            *(let(turns, template.mask).alias(f"{side}_mask") for side, turns in completions.items()),
+        )
+
+    def complete(side: str) -> Column:
+        turns = F.coalesce(F.col(side), F.array())
+        return F.transform(turns, lambda turn: F.struct(*_content(turn["role"], turn["text"], template))).alias(side)
 
-    def _body(self, turn: Column) -> Column:
-        return F.concat(turn["text"], F.lit(self.closing))
+    alike = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    fork = F.array_position(F.array_append(alike, False), False).cast("int") - 1
+    return with_fields(with_fields(pairs, F.struct(*map(complete, SIDES))), let(fork, formatted))
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    *,
-    pair_id: str = "conv_id",
-    turns_per_row: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), *, pair_id: str = "conv_id"
 ) -> DataFrame:
-    """Format the conversations of two tables of ``pair_id``, ``turn``, ``role`` and ``text``, pair by pair.
+    """:func:`format_pairs` for two tables of turns, as :func:`gather_turns` reads them: one row per ``pair_id``."""
+    pairs = format_pairs(gather_turns({"chosen": chosen, "rejected": rejected}, template, pair_id=pair_id), template)
+    return pairs.select(column(pair_id), "status", "shared_turns", "prompt", *SIDES, "chosen_mask", "rejected_mask")
 
-    Each side's turns are put in the order of their numbers, and the longest run from the start in which
-    both sides agree in role and text, ``shared_turns`` long, is rendered once as ``prompt``. What follows
-    is ``chosen`` and ``rejected``, with ``chosen_mask`` and ``rejected_mask`` (see :meth:`ChatTemplate.mask`).
-    ``status`` is ``identical`` if nothing follows, ``no_answer`` if a completion has no trained turn, as
-    when a side is missing altogether, and otherwise ``ok``.
 
-    A pair is one row, with ``part`` 0, unless its turn numbers cross a multiple of ``turns_per_row``. Then
-    it goes on in parts 1, 2, ..., whose texts join up to the whole and whose masks count within the part,
-    so no task holds a conversation of any length. The texts are shuffled once and never cut.
+def gather_turns(
+    tables: dict[str, DataFrame], template: ChatTemplate = ChatTemplate(), *, pair_id: str = "conv_id"
+) -> DataFrame:
+    """From named tables of ``pair_id``, ``turn``, ``role`` and ``text``, one row per id with each one's conversation.
 
-    A NULL text is empty, a NULL role is the template's ``unknown_role``, a NULL turn number is 0, and a
-    NULL id is an id like any other. Repeated rows count once. Different turns with one number are ordered
-    by role and text. Other columns are ignored, and no rows give no rows.
+    Turns are put in the order of their numbers, and different turns with one number by role and text. A NULL
+    number is 0, and a NULL id is an id like any other. Other columns are ignored. Repeated rows count once
+    and are dropped before the only shuffle, so a task holds no more of an id than the row that it returns.
     """
-    parts = _gather(chosen, rejected, template, pair_id, turns_per_row)
-    starts = _starts(parts)
-    forks = _forks(parts.join(starts, ["pair", "block"]), template)
-
-    def in_prompt(side: str) -> Column:
-        remaining = F.greatest(F.col("shared_turns") - F.col(f"{side}_start"), F.lit(0))
-        return F.least(remaining, F.size(side)).cast("int")
-
-    completions = {side: F.slice(side, in_prompt(side) + 1, F.size(side)) for side in SIDES}
-    return parts.join(starts.join(forks, "pair"), ["pair", "block"]).select(
-        F.col("pair.id").alias(pair_id),
-        "part",
-        "status",
-        "shared_turns",
-        template.render(F.slice("chosen", 1, in_prompt("chosen"))).alias("prompt"),
-        *(template.render(turns).alias(side) for side, turns in completions.items()),
-        *(template.mask(turns).alias(f"{side}_mask") for side, turns in completions.items()),
-    )
-
-
-def _gather(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, pair_id: str, width: int) -> DataFrame:
-    """One row per pair and block of turn numbers, with each side's turns in order."""
-
-    def labelled(turns: DataFrame, side: str) -> DataFrame:
-        number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
-        role = F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role))
-        return turns.select(
-            # Inside a struct, NULL joins NULL.
-            F.struct(column(pair_id).alias("id")).alias("pair"),
-            F.floor(number / width).alias("block"),
-            F.lit(side).alias("side"),
-            F.struct(number.alias("number"), role.alias("role"), whole_text("text").alias("text")).alias("turn"),
-        )
 
-    both = labelled(chosen, "chosen").unionByName(labelled(rejected, "rejected"))
-    ordered = (F.expr(f"sort_array(collect_set(turn) FILTER (WHERE side = '{side}'))").alias(side) for side in SIDES)
-    # The joins would infer this filter for only some uses of the result. On all, they share one shuffle.
-    return both.where("block IS NOT NULL").groupBy("pair", "block").agg(*ordered)
-
-
-def _starts(parts: DataFrame) -> DataFrame:
-    """Each block's ``part`` number, and how many turns of each side come before it."""
-    blocks = Window.partitionBy("pair").orderBy("block")
-    return parts.select("pair", "block", *(F.size(side).alias(side) for side in SIDES)).select(
-        "pair",
-        "block",
-        (F.row_number().over(blocks) - 1).alias("part"),
-        *((F.sum(side).over(blocks) - F.col(side)).alias(f"{side}_start") for side in SIDES),
-    )
-
-
-def _forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each pair's ``shared_turns`` and ``status``, from digests of its turns."""
-
-    def digests(side: str) -> Column:
-        return F.transform(
-            side,
-            lambda turn, index: F.struct(
-                (F.col(f"{side}_start") + index).alias("position"),
-                F.unhex(F.sha2(F.to_json(F.array(turn["role"], turn["text"])), 256)).alias("digest"),
-                F.when(template.is_trained(turn), side).alias("answer_of"),
-            ),
-        )
+    def labelled(place: int, turns: DataFrame) -> DataFrame:
+        number = F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("number")
+        turn = F.struct(number, F.struct(*_content(F.col("role"), F.col("text"), template)).alias("content"))
+        return turns.select(column(pair_id).alias("pair"), F.lit(place).alias("side"), turn.alias("turn"))
 
-    return (
-        parts.select("pair", F.inline(F.concat(*map(digests, SIDES))))
-        .groupBy("pair", "position")
-        .agg(
-            F.expr("count(*) = 2 AND min(digest) = max(digest)").alias("alike"),
-            *(F.expr(f"any(answer_of = '{side}')").alias(side) for side in SIDES),
-        )
-        .groupBy("pair")
-        .agg(
-            F.expr("coalesce(min(position) FILTER (WHERE NOT alike), count(*))").alias("shared_turns"),
-            F.expr("every(alike)").alias("identical"),
-            *(F.expr(f"max(position) FILTER (WHERE {side})").alias(f"last_{side}") for side in SIDES),
-        )
-        .selectExpr(
-            "pair",
-            "shared_turns",
-            "CASE WHEN identical THEN 'identical'"
-            " WHEN last_chosen >= shared_turns AND last_rejected >= shared_turns THEN 'ok'"
-            " ELSE 'no_answer' END AS status",
-        )
-    )
+    ordered = (f"sort_array(collect_set(turn) FILTER (WHERE side = {place})).content" for place in range(len(tables)))
+    rows = reduce(DataFrame.union, map(labelled, range(len(tables)), tables.values()))
+    return rows.groupBy("pair").agg(*map(F.expr, ordered)).toDF(pair_id, *tables)
+
+
+def _content(role: Column, text: Column, template: ChatTemplate) -> list[Column]:
+    fields = {"role": (role, template.unknown_role), "text": (text, "")}
+    return [
+        F.make_valid_utf8(F.coalesce(given.cast("string"), F.lit(default))).alias(name)
+        for name, (given, default) in fields.items()
+    ]
+
+
+def _running_totals(values: Column) -> Column:
+    """Each pass adds the sum that lies twice as far back (Hillis and Steele, 1986). Appending would be quadratic."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+
+    def totals(given: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(given), F.lit(1))).cast("int"))
+        return F.aggregate(passes, given, add_earlier)
+
+    return let(values, totals)
