@@ -3,11 +3,13 @@
 A window network, trained on the corpus itself, predicts each word from the words on both sides. The sum
 of those log-probabilities is high for fluent text and low for noise. For all but the most frequent words
 the network predicts a class, and a table of every repeated word gives the word's share of that class.
+As context, those words are told apart by hashing.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import unused_name, whole_text
+from barloom.llm.skew import salted_lookup
 from barloom.llm.texts import (
     SPACE,
     WHITE_SPACE,
@@ -25,41 +28,64 @@ from barloom.llm.texts import (
     byte_table,
     flat_bytes,
     list_array,
+    offsets_of,
     owners_of,
     ranges,
+    release_memory,
     summarise_texts,
     with_text_fields,
 )
 from barloom.llm.window_network import Architecture, WindowNetwork
-from barloom.workspace import materialize
+from barloom.workspace import materialize, store
 
 _AS_WRITTEN = byte_table(WHITE_SPACE, lower=False)
-_ID_TYPE = np.dtype("<u2")
 # What a row of the corpus counts is about.
 _WORD, _LAST_BYTE, _ANY_BYTE = range(3)
 _COUNTS = "kind TINYINT, key BINARY, count LONG"
-# Changes of weights and of scores are summed as multiples of this, so that their order cannot matter.
+# So many bytes of counts are added up before they leave Python.
+_HELD_BYTES = 12 << 20
+# Changes of weights and of scores travel as multiples of this, so that the order of their sums cannot matter.
 _RESOLUTION = 2.0**-16
 # Counts have 63 bits, so their histogram has about a thousand bands at most.
 _BANDS_PER_DOUBLING = 16
+# So many consecutive words are masked in the same epoch and batch, one after the other, and share their lookups.
+_RUN_WORDS = 64
+# Changes of weights travel in parts of so many, and one task averages that part of so many shards.
+_PART_WEIGHTS = 1 << 15
+_FAN_IN = 64
+_CHANGES = "part LONG, shard LONG, words LONG, steps BINARY"
+# The shifts and multipliers of SplitMix64's finaliser.
+_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 @dataclass(frozen=True)
 class Training:
     """How the network is trained.
 
-    In each of the ``epochs``, the whole corpus is dealt into shards of about ``shard_words`` words. A task
-    trains a copy of the network on one shard, and the copies are averaged. The words of a text take turns:
+    The whole corpus is dealt into shards of about ``shard_words`` words. In each of the ``epochs``, a task
+    trains a copy of the network on one shard, and the copies are averaged. Runs of words take turns:
     each is masked in ``mask_rate`` of the epochs, rounded up, so every word is a target at least once.
     """
 
     epochs: int = 2
     mask_rate: float = 0.5
     shard_words: int = 4_000_000
-    batch_words: int = 2048
+    first_batch_words: int = 2048
+    batch_words: int = 32_768
     learning_rate: float = 0.1
     seed: int = 0
 
+    def batches(self, places: np.ndarray, epoch: int, shard: int) -> Iterator[np.ndarray]:
+        """The places whose turn it is, shuffled by runs. Batches grow as the gradient gets noisier (Smith, 2018)."""
+        runs = np.arange(math.ceil(len(places) / _RUN_WORDS))
+        runs = runs[(runs + epoch) % self.epochs < math.ceil(self.mask_rate * self.epochs)]
+        starts = np.random.default_rng([self.seed, epoch, shard]).permutation(runs) * _RUN_WORDS
+        masked, done = places[ranges(starts, np.minimum(len(places) - starts, _RUN_WORDS))], 0
+        while done < len(masked):
+            size = min(max(done // 16, self.first_batch_words), self.batch_words)
+            yield masked[done : done + size]
+            done += size
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -70,6 +96,8 @@ class Vocabulary:
     ``tail`` has its count's share of its class. The words that occurred once leave ``unseen`` counts per class
     to all other words, whose rest is spelled out at the log-probabilities ``byte_costs``, up to a space. So
     every possible word has a probability and unknown words are never cheap.
+
+    ``buckets`` has each token's number of hash buckets: none for a word, and for a class about its share of all.
     """
 
     words: pa.Array
@@ -77,6 +105,7 @@ class Vocabulary:
     counts: np.ndarray
     unseen: np.ndarray
     byte_costs: np.ndarray
+    buckets: np.ndarray
     tail: DataFrame | None
 
     def head(self) -> "Vocabulary":
@@ -90,6 +119,16 @@ class Vocabulary:
         known = pc.index_in(spellings, self.words).fill_null(-1).to_numpy()
         return self.ids[np.where(known >= 0, known, len(self.words) + last)], known < 0
 
+    def symbols(self, tokens: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """What the network sees of words with these tokens and :func:`word_keys`: a word's token, or a bucket."""
+        sizes, firsts = self.buckets[tokens], len(self.counts) + 1 + offsets_of(self.buckets)[tokens]
+        return np.where(sizes > 0, firsts + keys % np.maximum(sizes, 1), tokens).astype(self.symbol_type)
+
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The smallest type that holds every symbol."""
+        return np.min_scalar_type(len(self.counts) + self.buckets.sum())
+
     def spell(self, spellings: pa.Array) -> np.ndarray:
         """The logarithm of the count that each word has as an unseen one."""
         data, offsets = flat_bytes(spellings)
@@ -116,6 +155,7 @@ def fit_masked_model(
     docs: DataFrame,
     *,
     frequent_words: int = 8000,
+    context_buckets: int = 1 << 15,
     architecture: Architecture = Architecture(),
     training: Training = Training(),
     text: str = "text",
@@ -127,77 +167,113 @@ def fit_masked_model(
     tasks. Without any words, the model is the untrained one.
     """
     texts = docs.select(whole_text(text).alias("text"))
-    vocabulary = count_vocabulary(texts, frequent_words)
+    vocabulary = count_vocabulary(texts, frequent_words, context_buckets)
     head = vocabulary.head()
 
     def encode(batch: pa.RecordBatch) -> Iterator[Fields]:
         words = Words.of(batch["text"], _AS_WRITTEN)
         spellings, used = words.distinct()
-        yield {"ids": binary_array(head.encode(spellings)[0][used], words.firsts * _ID_TYPE.itemsize)}
+        symbols = head.symbols(head.encode(spellings)[0], word_keys(spellings))
+        yield {"symbols": binary_array(symbols[used], words.firsts * symbols.itemsize)}
 
-    passages = materialize(summarise_texts(texts, encode, "ids BINARY").distinct())
     shards = math.ceil(vocabulary.counts.sum() / training.shard_words)
-    network = WindowNetwork.initial(vocabulary.counts, architecture, training.seed)
+    passages = summarise_texts(texts, encode, "symbols BINARY").distinct()
+    passages = passages.withColumn("shard", F.pmod(F.xxhash64("symbols"), F.lit(shards)).cast("int"))
+    passages = materialize(passages.repartitionById(shards, "shard"))
+    network = WindowNetwork.initial(vocabulary.counts, architecture, training.seed, owners_of(vocabulary.buckets))
     for epoch in range(training.epochs):
-        network = _train_epoch(network, passages, shards, training, epoch)
+        changes = _average(_train_copies(network, passages, head.symbol_type, training, epoch), shards)
+        network = replace(network, weights=(network.weights + changes).astype(np.float32))
     return MaskedModel(vocabulary, network)
 
 
-def add_pseudo_likelihood(docs: DataFrame, model: MaskedModel, *, text: str = "text") -> DataFrame:
+def add_pseudo_likelihood(
+    docs: DataFrame, model: MaskedModel, *, text: str = "text", keep_text: bool = True, travelling_words: int = 1 << 19
+) -> DataFrame:
     """Add ``n_tokens``, and the sum and mean of their conditional log-probabilities, in nats.
 
     Every word of the whole text is masked in turn. NULL and empty texts have no tokens, a
-    ``log_likelihood`` of 0 and a NULL ``mean_log_likelihood``. Equal texts get equal scores. The network
-    runs where the texts are read, and only their less frequent words travel to meet the vocabulary's tail.
-    ``docs`` are read twice.
+    ``log_likelihood`` of 0 and a NULL ``mean_log_likelihood``. Equal texts get equal scores, repeated rows
+    stay and no rows give no rows.
+
+    The network runs where the texts are read, with the commonest ``travelling_words`` of the tail at 16 bytes
+    each. Only rarer words are shuffled to meet the rest, so no key of that join is hot, and the number changes
+    no score. The rows are stored and shuffled once, without their text unless it is to be kept.
     """
     head, network = model.vocabulary.head(), model.network
+    tail = store(_tail_gains(model.vocabulary), "vocabulary")
+    fitting = [least for least, rows in _rows_down_to(tail) if rows <= travelling_words]
+    travels = F.col("count") >= fitting[-1] if fitting else F.lit(False)
+    travelling = tail.where(travels).select("key", "gain").toArrow().sort_by("key")
+    known_keys, known_gains = (np.append(values.to_numpy(), np.iinfo(np.int64).max) for values in travelling.columns)
+    row, digest, length, total, rare, scores = (
+        unused_name(docs, name) for name in ("_row", "_digest", "_length", "_total", "_rare", "_scores")
+    )
 
-    def score_as_unseen(texts: pa.Array) -> Fields:
+    def score_but_for_rare(texts: pa.Array) -> Fields:
         words = Words.of(texts, _AS_WRITTEN)
         spellings, used = words.distinct()
-        ids, rare = head.encode(spellings)
-        in_class = np.where(rare, head.spell(spellings) - np.log(head.counts)[ids], 0.0)
-        total = words.per_text(network.log_probabilities(*network.pad(ids[used], words.owners)) + in_class[used])
-        asked = list_array(words.owners[rare[used]], spellings.take(used[rare[used]]), len(texts))
-        return {"n_tokens": words.counts, "total": total, "rare": pc.binary_join(asked, " ")}
-
-    digest, key = F.unhex(F.sha2(whole_text(text), 256)), unused_name(docs, "_key")
-    texts = docs.select(digest.alias("digest"), whole_text(text).alias("text"))
-    scored = with_text_fields(texts, "text", score_as_unseen, "n_tokens LONG, total DOUBLE, rare STRING")
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        (tokens, is_class), keys = head.encode(spellings), word_keys(spellings)
+        places, order = np.empty(len(keys), np.int64), np.argsort(keys)
+        places[order] = known_keys.searchsorted(keys[order])
+        is_known = known_keys[places] == keys
+        counted = head.spell(spellings) + is_known * known_gains[places] * _RESOLUTION
+        in_class = np.where(is_class, counted - np.log(head.counts)[tokens], 0.0)
+        predicted = network.log_probabilities(*network.pad(head.symbols(tokens, keys)[used], words.owners))
+        asked = np.flatnonzero((is_class & ~is_known)[used])
+        return {
+            length: words.counts,
+            total: words.per_text(predicted + in_class[used]),
+            rare: list_array(words.owners[asked], keys[used[asked]], len(texts)),
+        }
+
+    scored = with_text_fields(docs, text, score_but_for_rare, f"{length} LONG, {total} DOUBLE, {rare} ARRAY<LONG>")
+    scored = scored.withColumns({digest: F.unhex(F.sha2(whole_text(text), 256)), row: F.monotonically_increasing_id()})
+    scored = materialize(scored if keep_text else scored.drop(text))
     gains = (
-        scored.selectExpr("row", "explode(split(nullif(rare, ''), ' ')) AS word")
-        .join(_tail_gains(model.vocabulary).hint("shuffle_hash"), "word")
-        .groupBy("row")
+        scored.select(row, F.explode(rare).alias("key"))
+        .join(tail.where(~travels).hint("shuffle_hash"), "key")
+        .groupBy(row)
         .agg(F.sum("gain").alias("gain"))
     )
-    total, scores = F.col("total") + F.zeroifnull("gain") * _RESOLUTION, unused_name(docs, "_scores")
-    fields = {"n_tokens": F.col("n_tokens"), "log_likelihood": total}
-    fields["mean_log_likelihood"] = F.try_divide(total, "n_tokens")
-    # Stored apart from the join, so that Spark is free to split the partition of a large group of copies.
-    by_text = materialize(
-        scored.join(gains, "row", "left")
-        .groupBy(F.col("digest").alias(key))
+    whole = F.col(total) + F.zeroifnull("gain") * _RESOLUTION
+    fields = {"n_tokens": F.col(length), "log_likelihood": whole, "mean_log_likelihood": F.try_divide(whole, length)}
+    # Rounding depends on a text's place in its batch, so all copies of a text take the least of their scores.
+    by_text = (
+        scored.select(row, digest, length, total)
+        .join(gains, row, "left")
+        .groupBy(digest)
         .agg(F.min(F.struct(*(value.alias(name) for name, value in fields.items()))).alias(scores))
     )
-    joined = docs.withColumn(key, digest).join(by_text, key, "left")
-    return joined.withColumns({name: F.col(scores)[name] for name in fields}).drop(key, scores)
+    joined = salted_lookup(scored.drop(length, total, rare), by_text, digest, row)
+    return joined.withColumns({name: F.col(scores)[name] for name in fields}).drop(row, digest, scores)
 
 
-def count_vocabulary(texts: DataFrame, frequent_words: int, max_word_bytes: int = 64) -> Vocabulary:
+def word_keys(spellings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, by which the tail is looked up: the sum of a mix of every byte with its place."""
+    data, offsets = flat_bytes(spellings)
+    mixed = (ranges(np.ones(len(spellings), np.int64), np.diff(offsets)) << 8 | data).view(np.uint64)
+    for shift, multiplier in _MIXERS:
+        mixed ^= mixed >> shift
+        mixed *= multiplier
+    return np.add.reduceat(mixed, offsets[:-1]).view(np.int64)
+
+
+def count_vocabulary(
+    texts: DataFrame, frequent_words: int, context_buckets: int = 0, max_word_bytes: int = 64
+) -> Vocabulary:
     """The vocabulary of all ``texts``, from exact counts. Ties go to the word that sorts first.
 
     Every word that occurs more than once is kept. The ``frequent_words`` commonest of at most
-    ``max_word_bytes`` get tokens of their own, and all others form the tail.
+    ``max_word_bytes`` get tokens of their own, and all others form the tail. Each class has one hash bucket
+    and its share of the ``context_buckets``.
     """
-    if frequent_words + 256 > np.iinfo(_ID_TYPE).max:
-        raise ValueError(f"{frequent_words} words are too many for ids of {_ID_TYPE.itemsize} bytes.")
-    totals = materialize(
-        summarise_texts(texts, _count, _COUNTS)
+    totals = store(
+        summarise_texts(texts, _count, _COUNTS, _add_up)
         .groupBy("kind", "key")
         .agg(F.sum("count").alias("count"))
-        .where(f"kind <> {_WORD} OR count > 1")
+        .where(f"kind <> {_WORD} OR count > 1"),
+        "word-counts",
     )
     repeated = totals.where(f"kind = {_WORD}").selectExpr("string(key) AS key", "count")
     frequent = most_frequent(repeated.where(F.octet_length("key") <= max_word_bytes), frequent_words).toArrow()
@@ -216,10 +292,12 @@ def count_vocabulary(texts: DataFrame, frequent_words: int, max_word_bytes: int
     once_last = all_last - repeated_last
     spelled = all_any - repeated_any - once_last + 1
     spelled[SPACE] += once_last.sum()
-    counts = np.concatenate([word_counts, all_last - _byte_counts(words, word_counts)[0] + 1])
-    order = np.argsort(-counts, kind="stable")
-    ids, tail = np.argsort(order).astype(_ID_TYPE), summarise_texts(repeated, infrequent, "word STRING, count LONG")
-    return Vocabulary(words, ids, counts[order], once_last + 1, np.log(spelled / spelled.sum()), tail)
+    class_counts = all_last - _byte_counts(words, word_counts)[0] + 1
+    counts = np.concatenate([word_counts, class_counts])
+    buckets = np.concatenate([0 * word_counts, 1 + (context_buckets * class_counts / class_counts.sum()).astype(int)])
+    order, tail = np.argsort(-counts, kind="stable"), summarise_texts(repeated, infrequent, "word STRING, count LONG")
+    byte_costs = np.log(spelled / spelled.sum())
+    return Vocabulary(words, np.argsort(order), counts[order], once_last + 1, byte_costs, buckets[order], tail)
 
 
 def most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
@@ -228,24 +306,26 @@ def most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
     A plain limit would merge that many rows of every partition in one task. So a histogram of the counts
     first tells how low the cut can lie, and only the rows above it are ranked. ``totals`` are read twice.
     """
-    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
-    floor, above = 0, 0
-    for _, least, rows in sorted(totals.groupBy(band).agg(F.min("count"), F.count("*")).collect(), reverse=True):
-        floor, above = least, above + rows
-        if above >= wanted:
-            break
+    floor = next((least for least, rows in _rows_down_to(totals) if rows >= wanted), 0)
     return totals.where(F.col("count") >= floor).orderBy(F.desc("count"), "key").limit(wanted)
 
 
+def _rows_down_to(totals: DataFrame) -> list[tuple[int, int]]:
+    """A falling ladder of counts, each with the number of rows whose ``count`` is at least that."""
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    bands = sorted(totals.groupBy(band).agg(F.min("count"), F.count("*")).collect(), reverse=True)
+    return list(zip((least for _, least, _ in bands), accumulate(rows for *_, rows in bands)))
+
+
 def _tail_gains(vocabulary: Vocabulary) -> DataFrame:
-    """What each ``word`` of the tail gains in log-probability by being counted rather than spelled out."""
+    """What each word of the tail, by its ``key``, gains in log-probability by being counted rather than spelled out."""
     head = vocabulary.head()
 
     def gain(batch: pa.RecordBatch) -> Iterator[Fields]:
-        gains = np.log(batch["count"].to_numpy()) - head.spell(batch["text"])
-        yield {"word": batch["text"], "gain": np.rint(gains / _RESOLUTION).astype(np.int64)}
+        gains = np.rint((np.log(batch["count"].to_numpy()) - head.spell(batch["text"])) / _RESOLUTION)
+        yield {"key": word_keys(batch["text"]), "count": batch["count"], "gain": gains.astype(np.int64)}
 
-    return summarise_texts(vocabulary.tail.withColumnRenamed("word", "text"), gain, "word STRING, gain LONG")
+    return summarise_texts(vocabulary.tail.withColumnRenamed("word", "text"), gain, "key LONG, count LONG, gain LONG")
 
 
 def _count(batch: pa.RecordBatch) -> Iterator[Fields]:
@@ -255,6 +335,27 @@ def _count(batch: pa.RecordBatch) -> Iterator[Fields]:
     yield from _byte_rows(spellings, counts)
 
 
+def _add_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        words = table.filter(is_word := pc.equal(table["kind"], _WORD))
+        keys = words["key"].combine_chunks().dictionary_encode()
+        totals = np.bincount(keys.indices.to_numpy(), words["count"].to_numpy()).astype(np.int64)
+        yield pa.record_batch([np.full(len(totals), _WORD, np.int8), keys.dictionary, totals], schema=table.schema)
+        yield from table.filter(pc.invert(is_word)).combine_chunks().to_batches()
+
+    held = []
+    for batch in counts:
+        held.append(batch)
+        if sum(part.get_total_buffer_size() for part in held) >= _HELD_BYTES:
+            yield from added(held)
+            held = []
+    if held:
+        yield from added(held)
+    held.clear()
+    release_memory()
+
+
 def _byte_rows(spellings: pa.Array, counts: np.ndarray) -> Iterator[Fields]:
     single_bytes = [bytes([byte]) for byte in range(256)]
     for kind, totals in zip((_LAST_BYTE, _ANY_BYTE), _byte_counts(spellings, counts)):
@@ -275,30 +376,45 @@ def _byte_counts(spellings: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, n
     return np.bincount(data[offsets[1:] - 1], counts, 256), np.bincount(data, np.repeat(counts, np.diff(offsets)), 256)
 
 
-def _train_epoch(network: WindowNetwork, passages: DataFrame, shards: int, plan: Training, epoch: int) -> WindowNetwork:
-    """Train a copy on every shard, and average the changes by the number of words that each has seen."""
-    size, turns = len(network.weights), math.ceil(plan.mask_rate * plan.epochs)
-
-    def train(shard: pa.Table) -> pa.Table:
-        data, offsets = flat_bytes(shard.sort_by("ids")["ids"].combine_chunks())
-        lengths = np.diff(offsets) // _ID_TYPE.itemsize
-        sequence, places = network.pad(data.view(_ID_TYPE), owners_of(lengths))
-        random = np.random.default_rng([plan.seed, epoch, shard["shard"][0].as_py()])
-        masked = random.permutation(places[ranges(np.full(len(lengths), epoch), lengths) % plan.epochs < turns])
-        batches = (masked[start : start + plan.batch_words] for start in range(0, len(masked), plan.batch_words))
-        changes = network.trained(sequence, batches, plan.learning_rate).weights - network.weights
-        # One more entry, a constant, sums to the weight of all shards.
-        steps = np.append(np.rint(changes / _RESOLUTION), 1).astype(np.int64)
-        return pa.table({"index": np.flatnonzero(steps), "change": steps[steps != 0] * len(masked)})
-
-    totals = (
-        passages.withColumn("shard", F.pmod(F.xxhash64(F.lit(epoch), "ids"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(train, "index LONG, change LONG")
-        .groupBy("index")
-        .agg(F.sum("change").alias("change"))
-        .toArrow()
-    )
-    summed = np.bincount(totals["index"].to_numpy(), totals["change"].to_numpy(), size + 1)
-    mean_changes = summed[:size] * _RESOLUTION / max(summed[size], 1)
-    return replace(network, weights=(network.weights + mean_changes).astype(np.float32))
+def _train_copies(
+    network: WindowNetwork, passages: DataFrame, symbol_type: np.dtype, plan: Training, epoch: int
+) -> DataFrame:
+    """Train a copy on every shard, which is one partition, and give its changes as ``_CHANGES``."""
+
+    def train_on(texts: pa.Array, shard: int) -> Iterator[pa.RecordBatch]:
+        data, offsets = flat_bytes(texts)
+        owners = np.arange(len(texts), dtype=np.int32).repeat(np.diff(offsets) // symbol_type.itemsize)
+        sequence, places = network.pad(data.view(symbol_type), owners)
+        masked = list(plan.batches(places, epoch, shard))
+        changes = network.trained(sequence, masked, plan.learning_rate).weights - network.weights
+        steps, words = np.rint(changes / _RESOLUTION).astype("<i4"), sum(map(len, masked))
+        for start in range(0, len(steps), _PART_WEIGHTS):
+            yield _changes_row(start // _PART_WEIGHTS, shard, words, steps[start : start + _PART_WEIGHTS])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            texts = pa.concat_arrays([batch["symbols"] for batch in batches]).sort()
+            yield from train_on(texts, batches[0]["shard"][0].as_py())
+            release_memory()
+
+    return passages.mapInArrow(train, _CHANGES)
+
+
+def _average(changes: DataFrame, shards: int) -> np.ndarray | float:
+    """The mean change of each weight, by the words behind it. It is taken up a fixed tree, a few shards at a time."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        rows = group.sort_by("shard").to_pylist()
+        words = sum(row["words"] for row in rows)
+        mean = sum(np.frombuffer(row["steps"], "<i4") * (row["words"] / max(words, 1)) for row in rows)
+        return pa.table(_changes_row(rows[0]["part"], rows[0]["shard"] // _FAN_IN, words, np.rint(mean).astype("<i4")))
+
+    while shards > _FAN_IN:
+        branches = changes.withColumn("branch", F.expr(f"shard DIV {_FAN_IN}")).groupBy("part", "branch")
+        changes, shards = branches.applyInArrow(merge, _CHANGES), math.ceil(shards / _FAN_IN)
+    parts = changes.groupBy("part").applyInArrow(merge, _CHANGES).toArrow().sort_by("part")["steps"].to_pylist()
+    return np.frombuffer(b"".join(parts), "<i4") * _RESOLUTION if parts else 0.0
+
+
+def _changes_row(part: int, shard: int, words: int, steps: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"part": [part], "shard": [shard], "words": [words], "steps": [steps.tobytes()]})

@@ -105,7 +105,7 @@ def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked language model of the corpus predicts each document."""
     docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
-    return add_pseudo_likelihood(docs, fit_masked_model(docs)).drop("text")
+    return add_pseudo_likelihood(docs, fit_masked_model(docs), keep_text=False)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,16 @@ def with_text_fields(rows: DataFrame, text: str, function: Callable[[pa.Array],
     return with_fields(rows, F.arrow_udf(apply, returns)(whole_text(text)))
 
 
-def summarise_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Fields]], returns: str) -> DataFrame:
-    """Whatever rows ``function`` makes of each slice of ``rows``, which have a ``text`` that is never NULL."""
+def summarise_texts(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[Fields]],
+    returns: str,
+    combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
+    """Whatever rows ``function`` makes of each slice of ``rows``, which have a ``text`` that is never NULL.
+
+    A task's rows pass through ``combine`` before they leave Python.
+    """
     schema = arrow_schema(returns)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +57,7 @@ def summarise_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterab
             for part in _slices(batch["text"]):
                 yield from (pa.record_batch(fields, schema=schema) for fields in function(batch[part]))
 
-    return rows.mapInArrow(summarise, returns)
+    return rows.mapInArrow(lambda batches: combine(summarise(batches)), returns)
 
 
 def byte_table(separators: bytes, *, lower: bool) -> bytes:
@@ -156,9 +164,14 @@ def list_array(owners: np.ndarray, values: Any, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
 
 
+def release_memory() -> None:
+    """Hand back what the allocators have freed. A worker outlives its tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
-    """A worker outlives its tasks, so what the allocators have freed is handed back as the work goes on."""
     for part in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         pa.default_memory_pool().release_unused()
         yield part
-    pa.system_memory_pool().release_unused()
+    release_memory()

@@ -1,4 +1,7 @@
-"""A small network that predicts a token from the tokens on both sides of it.
+"""A small network that predicts a token from the symbols on both sides of it.
+
+A *symbol* is a token, the edge of a text, or a hash bucket of the words that share a token. A bucket's embedding
+is its token's plus a nuance of its own, so words that are predicted alike still differ as context.
 
 The neighbours' embeddings are laid side by side and pass one tanh layer. The output is factored: first
 a family, then a class of that family, then a token of that class. Family or class ``n`` has the members
@@ -9,124 +12,237 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from barloom.llm.texts import ranges
 
 _SCORED_AT_ONCE = 1 << 15
+# The rows whose inputs fit a core's cache.
+_BLOCK_ROWS = 1 << 10
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The tokens seen on each side, and the widths of an embedding and of the hidden layer."""
+    """The symbols seen on each side, and the widths of an embedding and of the hidden layer."""
 
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
 
 
+class Gradient(NamedTuple):
+    """The slopes of the ``shared`` weights, and of the ``nuances`` of those ``buckets`` that a batch has touched."""
+
+    shared: np.ndarray
+    buckets: np.ndarray
+    nuances: np.ndarray
+
+
+class Layers(NamedTuple):
+    """Views of the weights, or of their slopes. The outputs are those of families, classes and tokens."""
+
+    embeddings: np.ndarray
+    mixing: np.ndarray
+    shifts: np.ndarray
+    outputs: list[np.ndarray]
+    biases: list[np.ndarray]
+    nuances: np.ndarray
+
+
+class _Passage(NamedTuple):
+    """The windows around some places, end to end, with each symbol once where windows overlap.
+
+    ``symbols`` are the different ones, in order, and ``slots`` say which stands where. The places' windows
+    begin at ``starts``.
+    """
+
+    symbols: np.ndarray
+    slots: np.ndarray
+    embedded: np.ndarray
+    starts: np.ndarray
+    reach: int
+
+    @property
+    def windows(self) -> int:
+        return len(self.slots) - 2 * self.reach
+
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of windows, with the embeddings on either side of their middles side by side."""
+        width = self.embedded.shape[1]
+        sides = sliding_window_view(self.embedded.ravel(), self.reach * width)[::width]
+        for start in range(0, self.windows, _BLOCK_ROWS):
+            rows = slice(start, min(start + _BLOCK_ROWS, self.windows))
+            yield rows, np.hstack([sides[rows], sides[self.reach + 1 :][rows]])
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
-    """A network over the ids below ``tokens``. The id ``tokens`` itself stands for the edge of a text."""
+    """A network over the ids below ``tokens``. That id itself is the edge, and the symbols above it are buckets.
+
+    ``token_of`` has every symbol's token.
+    """
 
     tokens: int
     architecture: Architecture
     weights: np.ndarray
+    token_of: np.ndarray
 
     @classmethod
-    def initial(cls, counts: np.ndarray, architecture: Architecture, seed: int) -> "WindowNetwork":
+    def initial(
+        cls, counts: np.ndarray, architecture: Architecture, seed: int, bucket_tokens: Iterable[int] = ()
+    ) -> "WindowNetwork":
         """A network that starts out predicting about the frequencies of ``counts``, which must be positive."""
+        token_of = np.array([*range(len(counts) + 1), *bucket_tokens], np.int64)
         size = sum(map(math.prod, _shapes(len(counts), architecture)))
-        network = cls(len(counts), architecture, np.zeros(size, np.float32))
-        embeddings, mixing, _, outputs, biases = network.layers(network.weights)
+        size += (len(token_of) - len(counts) - 1) * architecture.embedding
+        network = cls(len(counts), architecture, np.zeros(size, np.float32), token_of)
+        embeddings, mixing, _, outputs, biases, nuances = network.layers(network.weights)
         random = np.random.default_rng(seed)
-        for layer, spread in ((embeddings, 0.1), (mixing, len(mixing) ** -0.5), (outputs, 0.1)):
+        spreads = [(embeddings, 0.1), (mixing, len(mixing) ** -0.5), (nuances, 0.01), *((out, 0.1) for out in outputs)]
+        for layer, spread in spreads:
             layer[:] = random.normal(0, spread, layer.shape)
-        of_classes = np.bincount(_parents(np.arange(len(counts))), counts)
-        of_families = np.bincount(_parents(np.arange(len(of_classes))), of_classes)
-        biases[:] = np.log(np.concatenate([of_families, of_classes, counts]))
+        for level in reversed(biases):
+            level[:], counts = np.log(counts), np.bincount(_parents(np.arange(len(counts))), counts)
         return network
 
-    def layers(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of the weights, or of a gradient: embeddings, hidden weights and biases, output weights and biases."""
+    def layers(self, flat: np.ndarray) -> Layers:
+        """The layers of all weights. Those of a gradient's ``shared`` part have no nuances."""
         shapes = _shapes(self.tokens, self.architecture)
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
-        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        *parts, nuances = np.split(flat, list(accumulate(map(math.prod, shapes))))
+        views = [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        return Layers(*views[:3], views[3:6], views[6:], nuances.reshape(-1, self.architecture.embedding))
 
-    def pad(self, ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lay out the ids of several texts with edges between them. Gives that sequence and the ids' places in it."""
+    def pad(self, symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lay out the symbols of several texts with edges between them. Gives that sequence and their places in it."""
         reach = self.architecture.reach
-        places = np.arange(len(ids)) + reach * (owners + 1)
-        sequence = np.full(places.max(initial=0) + reach + 1, self.tokens, np.int32)
-        sequence[places] = ids
+        places = np.arange(len(symbols), dtype=owners.dtype) + reach * (owners + 1)
+        sequence = np.full(places.max(initial=0) + reach + 1, self.tokens, np.min_scalar_type(len(self.token_of)))
+        sequence[places] = symbols
         return sequence, places
 
     def log_probabilities(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each place, given its neighbours and not itself."""
-        *_, outputs, biases = self.layers(self.weights)
-        result = np.zeros(len(places))
+        layers, result = self.layers(self.weights), np.zeros(len(places))
         for start in range(0, len(places), _SCORED_AT_ONCE):
-            order = start + _by_class(sequence[places[start : start + _SCORED_AT_ONCE]])
-            *_, hidden = self._activate(sequence, places[order])
-            totals = np.zeros(len(order))
-            for rows, options, right in self._choices(sequence[places[order]]):
-                logits = _logits(outputs[options], biases[options], hidden[rows])
-                chosen = logits[right, np.arange(len(right))]
+            batch = places[start : start + _SCORED_AT_ONCE]
+            passage, (order, targets) = self._read(sequence, batch), self._by_class(sequence, batch)
+            hidden = self._activate(passage).take(passage.starts.take(order), axis=0)
+            totals = np.zeros(len(batch), hidden.dtype)
+            for level, rows, options, right in self._choices(targets):
+                logits = _logits(layers.outputs[level][options], layers.biases[level][options], hidden[rows])
+                chosen = logits.take(right)
                 totals[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-            result[order] = totals
+            result[start + order] = totals
         return result
 
-    def gradient(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative :meth:`log_probabilities`."""
-        places = places[_by_class(sequence[places])]
-        neighbours, inputs, hidden = self._activate(sequence, places)
-        _, mixing, _, outputs, biases = self.layers(self.weights)
-        gradient, at_hidden = np.zeros_like(self.weights), np.zeros_like(hidden)
-        at_embeddings, at_mixing, at_shifts, at_outputs, at_biases = self.layers(gradient)
-        for rows, options, right in self._choices(sequence[places]):
-            errors = np.exp(_logits(outputs[options], biases[options], hidden[rows]))
-            errors /= errors.sum(axis=0)
-            errors[right, np.arange(len(right))] -= 1
-            at_outputs[options], at_biases[options] = errors @ hidden[rows], errors.sum(axis=1)
-            at_hidden[rows] += errors.T @ outputs[options]
-        at_hidden *= 1 - hidden * hidden
-        at_mixing[:], at_shifts[:] = inputs.T @ at_hidden, at_hidden.sum(axis=0)
-        at_inputs = (at_hidden @ mixing.T).reshape(neighbours.size, -1)
-        for dimension, values in enumerate(at_inputs.T):
-            at_embeddings[:, dimension] = np.bincount(neighbours.ravel(), values, self.tokens + 1)
-        return gradient
+    def gradient(self, sequence: np.ndarray, places: np.ndarray) -> Gradient:
+        """The gradient of the summed negative :meth:`log_probabilities`. Consecutive places cost the least."""
+        layers = self.layers(self.weights)
+        shared = np.zeros(len(self.weights) - layers.nuances.size, self.weights.dtype)
+        passage, (order, targets) = self._read(sequence, places), self._by_class(sequence, places)
+        at, activations, windows = self.layers(shared), self._activate(passage), passage.starts.take(order)
+
+        # One more row, which stays 0, serves the windows that are not around a place.
+        hidden, at_hidden = activations.take(windows, axis=0), np.zeros((len(places) + 1, len(at.shifts)), shared.dtype)
+        for level, rows, options, right in self._choices(targets):
+            outputs = layers.outputs[level][options]
+            errors = _logits(outputs, layers.biases[level][options], hidden[rows])
+            np.exp(errors, out=errors)
+            errors *= 1 / errors.sum(axis=0)
+            errors.ravel()[right] -= 1
+            at.outputs[level][options] += errors @ hidden[rows]
+            at.biases[level][options] += errors.sum(axis=1)
+            at_hidden[rows] += errors.T @ outputs
+
+        row_of, at_embedded = np.full(passage.windows, len(places)), np.zeros_like(passage.embedded)
+        row_of[windows] = np.arange(len(places))
+        offsets = np.delete(np.arange(2 * passage.reach + 1), passage.reach)
+        unmixing = [part.T.copy() for part in np.split(layers.mixing, len(offsets))]
+        for rows, inputs in passage.blocks():
+            slopes = at_hidden.take(row_of[rows], axis=0)
+            slopes *= 1 - np.square(activations[rows])
+            at.mixing[:] += inputs.T @ slopes
+            at.shifts[:] += np.ones(len(slopes), slopes.dtype) @ slopes
+            for offset, part in zip(offsets, unmixing):
+                at_embedded[offset:][rows] += slopes @ part
+
+        at_symbols = _sum_rows(at_embedded, passage.slots, len(passage.symbols))
+        first = passage.symbols.searchsorted(self.tokens + 1)
+        at.embeddings[:] = _sum_rows(at_symbols[first:], self.token_of[passage.symbols[first:]], self.tokens + 1)
+        at.embeddings[passage.symbols[:first]] += at_symbols[:first]
+        return Gradient(shared, passage.symbols[first:] - (self.tokens + 1), at_symbols[first:])
 
     def trained(self, sequence: np.ndarray, batches: Iterable[np.ndarray], learning_rate: float) -> "WindowNetwork":
-        """The network after one AdaGrad step for each batch of masked places."""
+        """The network after one AdaGrad step for each batch of masked places. A step visits only its own buckets."""
+
+        def step(slopes: np.ndarray, squares: np.ndarray) -> np.ndarray:
+            squares += slopes * slopes
+            return learning_rate * slopes / np.sqrt(squares)
+
         network, squares = replace(self, weights=self.weights.copy()), np.ones_like(self.weights)
+        nuances, nuance_squares = self.layers(network.weights).nuances, self.layers(squares).nuances
         for places in batches:
-            gradient = network.gradient(sequence, places)
-            squares += gradient * gradient
-            network.weights[:] -= learning_rate * gradient / np.sqrt(squares)
+            shared, buckets, slopes = network.gradient(sequence, places)
+            network.weights[: len(shared)] -= step(shared, squares[: len(shared)])
+            touched_squares = nuance_squares.take(buckets, axis=0)
+            nuances[buckets] = nuances.take(buckets, axis=0) - step(slopes, touched_squares)
+            nuance_squares[buckets] = touched_squares
         return network
 
-    def _activate(self, sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, mixing, shifts, *_ = self.layers(self.weights)
-        reach = self.architecture.reach
-        neighbours = sequence[places[:, None] + np.r_[-reach:0, 1 : reach + 1]]
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)
-        return neighbours, inputs, np.tanh(inputs @ mixing + shifts)
-
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For targets sorted by class: the rows that face a choice, its outputs, and each row's right one."""
-        classes, sizes = _parents(targets), _level_sizes(self.tokens)
-        path = [_parents(classes), classes, targets]
-        yield slice(None), slice(sizes[0]), path[0]
-        for (parents, members), (groups, size), first in zip(pairwise(path), pairwise(sizes), accumulate(sizes)):
-            # Group 0 has a single member, so it offers no choice.
-            for group, (start, stop) in enumerate(pairwise(parents.searchsorted(np.arange(1, groups + 1)).tolist()), 1):
-                if start < stop:
-                    rows, options = slice(start, stop), slice(first + group**2, first + min((group + 1) ** 2, size))
-                    yield rows, options, members[rows] - group**2
+    def _read(self, sequence: np.ndarray, places: np.ndarray) -> _Passage:
+        layers, reach = self.layers(self.weights), self.architecture.reach
+        opens_run = np.diff(places, prepend=places[0]) != 1
+        firsts, starts = np.flatnonzero(opens_run), np.arange(len(places)) + 2 * reach * (opens_run.cumsum() - 1)
+        laid_out = sequence.take(ranges(places[firsts] - reach, np.diff(firsts, append=len(places)) + 2 * reach))
+        slot_of = np.bincount(laid_out, minlength=len(self.token_of))
+        symbols = np.flatnonzero(slot_of)
+        slot_of[symbols] = np.arange(len(symbols))
+        table, first = layers.embeddings.take(self.token_of[symbols], axis=0), symbols.searchsorted(self.tokens + 1)
+        table[first:] += layers.nuances.take(symbols[first:] - (self.tokens + 1), axis=0)
+        slots = slot_of.take(laid_out)
+        return _Passage(symbols, slots, table.take(slots, axis=0), starts, reach)
+
+    def _activate(self, passage: _Passage) -> np.ndarray:
+        """The hidden layer of every window."""
+        _, mixing, shifts, *_ = self.layers(self.weights)
+        activations = np.empty((passage.windows, len(shifts)), self.weights.dtype)
+        shifts = np.tile(shifts, (_BLOCK_ROWS, 1))
+        for rows, inputs in passage.blocks():
+            np.tanh(inputs @ mixing + shifts[: len(inputs)], out=activations[rows])
+        return activations
+
+    def _by_class(self, sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts the places by class, and their tokens in that order."""
+        targets = self.token_of.take(sequence.take(places))
+        order = np.argsort(_parents(targets), kind="stable")
+        return order, targets.take(order)
+
+    def _choices(self, targets: np.ndarray) -> list[tuple[int, slice, slice, np.ndarray]]:
+        """For targets sorted by class: a level, the rows that face a choice, its options, and the right logits."""
+        classes, sizes, columns = _parents(targets), _level_sizes(self.tokens), np.arange(len(targets))
+        path = [np.zeros_like(columns), _parents(classes).astype(np.intp), classes.astype(np.intp), targets]
+        choices = []
+        for level, (parents, members) in enumerate(pairwise(path)):
+            groups = parents.searchsorted(np.arange(math.isqrt(sizes[level]) + 2))
+            cuts = np.union1d(groups, columns[::_BLOCK_ROWS])
+            widths = np.diff(cuts)
+            right = (members - parents * parents) * widths.repeat(widths) + columns - cuts[:-1].repeat(widths)
+            for group, (start, stop) in zip(parents[cuts[:-1]].tolist(), pairwise(cuts.tolist())):
+                # Below the top, group 0 has a single member, so it offers no choice.
+                if group or not level:
+                    options = slice(group**2, (group + 1) ** 2) if level else slice(None)
+                    choices.append((level, slice(start, stop), options, right[start:stop]))
+        return sorted(choices, key=lambda choice: choice[1].start)
 
 
 def _shapes(tokens: int, sizes: Architecture) -> list[tuple[int, ...]]:
-    inputs, outputs = 2 * sizes.reach * sizes.embedding, sum(_level_sizes(tokens))
-    return [(tokens + 1, sizes.embedding), (inputs, sizes.hidden), (sizes.hidden,), (outputs, sizes.hidden), (outputs,)]
+    """The shapes of all layers but the nuances."""
+    inputs, levels = 2 * sizes.reach * sizes.embedding, _level_sizes(tokens)
+    outputs = [(size, sizes.hidden) for size in levels]
+    return [(tokens + 1, sizes.embedding), (inputs, sizes.hidden), (sizes.hidden,), *outputs, *zip(levels)]
 
 
 def _level_sizes(tokens: int) -> tuple[int, int, int]:
@@ -140,8 +256,13 @@ def _parents(members: np.ndarray) -> np.ndarray:
     return np.sqrt(members).astype(np.int16)
 
 
-def _by_class(ids: np.ndarray) -> np.ndarray:
-    return np.argsort(_parents(ids), kind="stable")
+def _sum_rows(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sum of each group's rows. NumPy goes element by element, so two columns go as one complex number."""
+    paired = values.view(np.result_type(values, 1j)) if values.shape[1] % 2 == 0 else values
+    totals = np.zeros((count, paired.shape[1]), paired.dtype)
+    cells = np.arange(totals.size).reshape(totals.shape).take(groups, axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), paired.ravel())
+    return totals.view(values.dtype)
 
 
 def _logits(outputs: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barloom.llm import pseudo_likelihood, queries
 from barloom.llm.pseudo_likelihood import (
     Training,
     add_pseudo_likelihood,
@@ -14,6 +15,7 @@ from barloom.llm.pseudo_likelihood import (
     most_frequent,
 )
 from barloom.llm.window_network import Architecture, WindowNetwork
+from tests.llm import plain_scores
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose
 from tests.llm.plain_versions import spaced_words
 
@@ -30,9 +32,11 @@ def model(spark):
     return fit_masked_model(documents(spark, [paired_words(seed) for seed in range(200)]), training=THOROUGH)
 
 
-@pytest.fixture
-def network() -> WindowNetwork:
-    small = WindowNetwork.initial(np.arange(11, 0, -1), Architecture(reach=2, embedding=3, hidden=4), seed=0)
+@pytest.fixture(params=[3, 4], ids=["odd embedding", "even embedding"])
+def network(request) -> WindowNetwork:
+    """Eleven tokens, the edge, and the buckets 12 to 14."""
+    sizes = Architecture(reach=2, embedding=request.param, hidden=4)
+    small = WindowNetwork.initial(np.arange(11, 0, -1), sizes, seed=0, bucket_tokens=[4, 4, 9])
     return replace(small, weights=np.random.default_rng(0).normal(size=len(small.weights)))
 
 
@@ -43,14 +47,19 @@ def test_the_probabilities_of_all_tokens_at_a_place_add_up_to_one(network):
     assert np.exp(list(map(middle, range(11)))).sum() == pytest.approx(1)
 
 
-def test_the_gradient_is_that_of_the_loss(network):
-    sequence, places = network.pad(np.array([0, 10, 4, 4, 9, 1, 2]), np.array([0, 0, 0, 0, 1, 1, 3]))
+@pytest.mark.parametrize("chosen", [range(8), [5, 6, 0, 2, 3, 2]], ids=["all in order", "scattered runs"])
+def test_the_gradient_is_that_of_the_loss(network, chosen):
+    sequence, places = network.pad(np.array([0, 10, 12, 4, 12, 14, 1, 2]), np.array([0, 0, 0, 0, 0, 1, 1, 3]))
+    places = places[list(chosen)]
 
     def loss(nudge: np.ndarray) -> float:
         return -replace(network, weights=network.weights + nudge).log_probabilities(sequence, places).sum()
 
     slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(network.weights))]
-    np.testing.assert_allclose(network.gradient(sequence, places), slopes, atol=1e-6)
+    gradient, nuances = network.gradient(sequence, places), np.zeros((3, network.architecture.embedding))
+    nuances[gradient.buckets] = gradient.nuances
+    assert list(gradient.buckets) == [0, 2]
+    np.testing.assert_allclose(np.append(gradient.shared, nuances), slopes, atol=1e-6)
 
 
 def test_the_vocabulary_counts_every_word(spark):
@@ -96,7 +105,8 @@ def test_a_repeated_word_without_a_token_of_its_own_is_scored_by_its_count(spark
     common, scarce, once, unseen, long = "stone", "tonse", "notse", "tsnoe", "ston" * 20 + "e"
     counts = {common: 12, scarce: 3, long: 2, once: 1}
     corpus = documents(spark, [f"a a {word} a a" for word, count in counts.items() for _ in range(count)])
-    model = fit_masked_model(corpus, frequent_words=1)
+    # With one bucket per class these words are the same context, so only their own chances differ.
+    model = fit_masked_model(corpus, frequent_words=1, context_buckets=0)
     texts = [f"a a {word} a a {word} a a" for word in (common, scarce, long, once, unseen)]
     scores = np.array(in_order(add_pseudo_likelihood(documents(spark, texts), model), "log_likelihood")) / 2
     assert np.exp(scores[:3] - scores[0]) == pytest.approx([1, 3 / 12, 2 / 12], rel=1e-3)
@@ -115,8 +125,45 @@ def test_every_position_is_a_target(spark, monkeypatch, training):
             targets = sequence[[place for batch in batches for place in batch]]
             return replace(self, weights=self.weights + np.bincount(targets, minlength=len(self.weights)))
 
-    monkeypatch.setattr(WindowNetwork, "initial", lambda counts, sizes, _: Tally(len(counts), sizes, counts * 0))
-    texts = [" ".join(f"w{length}x{place}" for place in range(length)) for length in (1, 2, 7, 19, 31)]
+    def blank(counts, sizes, *_):
+        return Tally(len(counts), sizes, counts * 0, np.arange(len(counts) + 1))
+
+    monkeypatch.setattr(WindowNetwork, "initial", blank)
+    texts = [" ".join(f"w{length}x{place}" for place in range(length)) for length in (1, 2, 7, 19, 31, 340)]
     model = fit_masked_model(documents(spark, texts * 2), training=training)
     tokens, _ = model.vocabulary.encode(pa.array(" ".join(texts).split()))
-    assert len(set(tokens)) == 60 and (model.network.weights[tokens] > 0).all()
+    assert len(set(tokens)) == 400 and (model.network.weights[tokens] > 0).all()
+
+
+def test_words_of_one_class_are_told_apart_as_context(spark):
+    # Made-up words with the same last byte, each of which foretells its own follower.
+    draw, phrases = random.Random(0), [f"{letter}{index}x {letter}" for letter in "ab" for index in range(4)]
+    corpus = documents(spark, [" ".join(draw.choices(phrases, k=40)) for _ in range(100)])
+    model = fit_masked_model(corpus, frequent_words=2, training=THOROUGH)
+    assert sorted(model.vocabulary.words.to_pylist()) == ["a", "b"]
+    right, swapped = model.score(pa.array(["a0x a b0x b a1x a", "b0x a a0x b a1x a"]))["log_likelihood"]
+    assert right > swapped + 4
+
+
+def test_scores_do_not_depend_on_how_much_of_the_tail_travels(spark):
+    docs = documents(spark, [prose(seed, 300) for seed in range(20)])
+    model = fit_masked_model(docs, frequent_words=5, training=Training(epochs=1))
+    nothing, some, everything = (
+        in_order(add_pseudo_likelihood(docs, model, travelling_words=size), "log_likelihood") for size in (0, 99, 10**6)
+    )
+    assert nothing == pytest.approx(everything, rel=1e-12) and some == pytest.approx(everything, rel=1e-12)
+
+
+def test_averaging_up_a_tree_gives_the_same_network(spark, monkeypatch):
+    docs, plan = documents(spark, [paired_words(seed) for seed in range(50)]), Training(epochs=1, shard_words=900)
+    at_once = fit_masked_model(docs, context_buckets=4000, training=plan).network.weights
+    monkeypatch.setattr(pseudo_likelihood, "_FAN_IN", 2)
+    by_pairs = fit_masked_model(docs, context_buckets=4000, training=plan).network.weights
+    np.testing.assert_allclose(by_pairs, at_once, atol=2.0**-14)
+
+
+def test_the_query_gives_the_scores_of_a_plain_version(spark, corpus_dir, corpus):
+    network = fit_masked_model(queries.read_text_table(spark, corpus_dir, "documents")).network
+    expected = plain_scores.log_likelihoods(list(corpus.values()), network.layers(network.weights.astype(float)))
+    found = dict(queries.pseudo_likelihoods(spark, corpus_dir).select("doc_id", "log_likelihood").collect())
+    assert found == pytest.approx(dict(zip(corpus, expected)), rel=1e-5)
