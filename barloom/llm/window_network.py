@@ -11,7 +11,7 @@ from ``n * n`` up to the next square, so with frequent tokens first, most predic
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -55,13 +55,13 @@ class Layers(NamedTuple):
 class _Passage(NamedTuple):
     """The windows around some places, end to end, with each symbol once where windows overlap.
 
-    ``symbols`` are the different ones, in order, and ``slots`` say which stands where. The places' windows
-    begin at ``starts``.
+    ``symbols`` are the different ones, in order and with their ``embeddings``, and ``slots`` say which stands
+    where. The places' windows begin at ``starts``.
     """
 
     symbols: np.ndarray
+    embeddings: np.ndarray
     slots: np.ndarray
-    embedded: np.ndarray
     starts: np.ndarray
     reach: int
 
@@ -71,11 +71,13 @@ class _Passage(NamedTuple):
 
     def blocks(self) -> Iterator[tuple[slice, np.ndarray]]:
         """Runs of windows, with the embeddings on either side of their middles side by side."""
-        width = self.embedded.shape[1]
-        sides = sliding_window_view(self.embedded.ravel(), self.reach * width)[::width]
+        width = self.embeddings.shape[1]
+        embedded = np.empty((_BLOCK_ROWS + 2 * self.reach, width), self.embeddings.dtype)
+        sides = sliding_window_view(embedded.ravel(), self.reach * width)[::width]
         for start in range(0, self.windows, _BLOCK_ROWS):
-            rows = slice(start, min(start + _BLOCK_ROWS, self.windows))
-            yield rows, np.hstack([sides[rows], sides[self.reach + 1 :][rows]])
+            slots, count = self.slots[start : start + len(embedded)], min(_BLOCK_ROWS, self.windows - start)
+            self.embeddings.take(slots, axis=0, out=embedded[: len(slots)], mode="clip")
+            yield slice(start, start + count), np.hstack([sides[:count], sides[self.reach + 1 :][:count]])
 
 
 @dataclass(frozen=True)
@@ -129,10 +131,9 @@ class WindowNetwork:
         for start in range(0, len(places), _SCORED_AT_ONCE):
             batch = places[start : start + _SCORED_AT_ONCE]
             passage, (order, targets) = self._read(sequence, batch), self._by_class(sequence, batch)
-            hidden = self._activate(passage).take(passage.starts.take(order), axis=0)
-            totals = np.zeros(len(batch), hidden.dtype)
-            for level, rows, options, right in self._choices(targets):
-                logits = _logits(layers.outputs[level][options], layers.biases[level][options], hidden[rows])
+            windows, totals = passage.starts.take(order), np.zeros(len(batch), self.weights.dtype)
+            for level, rows, options, right, hidden in self._face(targets, self._activate(passage), windows):
+                logits = _logits(layers.outputs[level][options], layers.biases[level][options], hidden)
                 chosen = logits.take(right)
                 totals[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
             result[start + order] = totals
@@ -146,19 +147,20 @@ class WindowNetwork:
         at, activations, windows = self.layers(shared), self._activate(passage), passage.starts.take(order)
 
         # One more row, which stays 0, serves the windows that are not around a place.
-        hidden, at_hidden = activations.take(windows, axis=0), np.zeros((len(places) + 1, len(at.shifts)), shared.dtype)
-        for level, rows, options, right in self._choices(targets):
+        at_hidden = np.zeros((len(places) + 1, len(at.shifts)), shared.dtype)
+        for level, rows, options, right, hidden in self._face(targets, activations, windows):
             outputs = layers.outputs[level][options]
-            errors = _logits(outputs, layers.biases[level][options], hidden[rows])
+            errors = _logits(outputs, layers.biases[level][options], hidden)
             np.exp(errors, out=errors)
             errors *= 1 / errors.sum(axis=0)
             errors.ravel()[right] -= 1
-            at.outputs[level][options] += errors @ hidden[rows]
+            at.outputs[level][options] += errors @ hidden
             at.biases[level][options] += errors.sum(axis=1)
             at_hidden[rows] += errors.T @ outputs
 
-        row_of, at_embedded = np.full(passage.windows, len(places)), np.zeros_like(passage.embedded)
+        row_of = np.full(passage.windows, len(places))
         row_of[windows] = np.arange(len(places))
+        at_embedded = np.zeros((len(passage.slots), self.architecture.embedding), shared.dtype)
         offsets = np.delete(np.arange(2 * passage.reach + 1), passage.reach)
         unmixing = [part.T.copy() for part in np.split(layers.mixing, len(offsets))]
         for rows, inputs in passage.blocks():
@@ -202,8 +204,7 @@ class WindowNetwork:
         slot_of[symbols] = np.arange(len(symbols))
         table, first = layers.embeddings.take(self.token_of[symbols], axis=0), symbols.searchsorted(self.tokens + 1)
         table[first:] += layers.nuances.take(symbols[first:] - (self.tokens + 1), axis=0)
-        slots = slot_of.take(laid_out)
-        return _Passage(symbols, slots, table.take(slots, axis=0), starts, reach)
+        return _Passage(symbols, table, slot_of.take(laid_out), starts, reach)
 
     def _activate(self, passage: _Passage) -> np.ndarray:
         """The hidden layer of every window."""
@@ -220,6 +221,14 @@ class WindowNetwork:
         order = np.argsort(_parents(targets), kind="stable")
         return order, targets.take(order)
 
+    def _face(self, targets: np.ndarray, activations: np.ndarray, windows: np.ndarray) -> Iterator[tuple]:
+        """Each of the :meth:`_choices` with its rows' hidden layer, which is fetched a block at a time."""
+        for block, choices in groupby(self._choices(targets), lambda choice: choice[1].start // _BLOCK_ROWS):
+            first = block * _BLOCK_ROWS
+            hidden = activations.take(windows[first : first + _BLOCK_ROWS], axis=0)
+            for level, rows, options, right in choices:
+                yield level, rows, options, right, hidden[rows.start - first : rows.stop - first]
+
     def _choices(self, targets: np.ndarray) -> list[tuple[int, slice, slice, np.ndarray]]:
         """For targets sorted by class: a level, the rows that face a choice, its options, and the right logits."""
         classes, sizes, columns = _parents(targets), _level_sizes(self.tokens), np.arange(len(targets))
