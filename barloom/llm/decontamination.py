@@ -1,8 +1,6 @@
 """Finding the passages of a benchmark in training documents."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,74 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import column, unused_name, whole_text
-from barloom.llm.texts import (
-    NOT_ALPHANUMERIC,
-    Fields,
-    Words,
-    byte_table,
-    distinct_pairs,
-    flat_bytes,
-    list_array,
-    owners_of,
-    ranges,
-    with_text_fields,
-)
-from barloom.llm.wu_manber import PatternSet
-from barloom.operators.slices import cut_into_slices, running_sums
-from barloom.workspace import materialize
-
-_NORMAL_FORM = byte_table(NOT_ALPHANUMERIC, lower=True)
-
-
-@dataclass(frozen=True)
-class BenchmarkIndex:
-    """The different windows of some items, as patterns with a space at either end.
-
-    A window is a stretch of the first item that has it, so each word is held once, not once per window.
-    ``items[w]`` lists the indexes in ``item_ids`` of all items with window ``w``.
-    """
+from barloom.llm.benchmark_index import NORMAL_FORM, BenchmarkIndex, StoredIndexes, index_benchmark
+from barloom.llm.columns import whole_text, with_fields
+from barloom.llm.texts import SPACE, Words, distinct_pairs, list_array, text_slices
+from barloom.operators.grouped import arrow_schema
 
-    windows: PatternSet
-    items: pa.Array
-    item_ids: pa.Array
-
-    @classmethod
-    def of(cls, items: pa.Table, window: int) -> "BenchmarkIndex":
-        """From a table of ``item_id`` and ``text``."""
-        items = items.sort_by("item_id")
-        words = Words.of(items["text"].combine_chunks(), _NORMAL_FORM)
-        sizes = np.minimum(words.counts, window)
-        counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
-        owners, firsts = owners_of(counts), ranges(words.firsts[:-1], counts)
-        starts, ends = words.gaps[firsts], words.gaps[firsts + sizes[owners]] + 1
-        patterns = _number_by_content(words.data.tobytes(), starts, ends)
-        _, earliest = np.unique(patterns, return_index=True)
-        windows = PatternSet.of(words.data, starts[earliest], (ends - starts)[earliest])
-
-        ids = items["item_id"].combine_chunks().dictionary_encode()
-        indexes = ids.indices.fill_null(-1).to_numpy()[owners]
-        patterns, indexes, _ = distinct_pairs(patterns[indexes >= 0], indexes[indexes >= 0])
-        return cls(windows, list_array(patterns, indexes.astype(np.int32), len(earliest)), ids.dictionary)
-
-    def search(self, texts: pa.Array) -> Fields:
-        """Per text, its number of words, those that lie in a window, and the items of those windows."""
-        words = Words.of(texts, _NORMAL_FORM)
-        positions, patterns = self.windows.find(words.data)
-        firsts, ends = words.gaps.searchsorted([positions, positions + self.windows.lengths[patterns] - 1])
-        in_one_text = words.owners[firsts] == words.owners[ends - 1]
-        firsts, ends, patterns = firsts[in_one_text], ends[in_one_text], patterns[in_one_text]
+# An index that a task cannot keep is fetched once for this much text.
+BYTES_PER_FETCH = 64 << 20
 
-        size = len(words.gaps)
-        hit = np.flatnonzero(np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(ends, minlength=size)))
-        holders, patterns, _ = distinct_pairs(words.owners[firsts], patterns)
-        items = self.items.take(patterns)
-        holders, items, _ = distinct_pairs(holders[pc.list_parent_indices(items)], items.flatten().to_numpy())
-        return {
-            "n_words": words.counts,
-            "hit_words": list_array(words.owners[hit], hit - words.firsts[words.owners[hit]], len(texts)),
-            "item_ids": list_array(holders, self.item_ids.take(items), len(texts)),
-        }
+_FOUND = "n_words LONG, hit_words ARRAY<INT>, item_ids ARRAY<STRING>"
+_NAMED = pa.schema({"text": pa.int64(), "item_id": pa.string()})
 
 
 def find_contamination(
@@ -86,7 +26,7 @@ def find_contamination(
     *,
     window: int = 10,
     block_bytes: int = 4 << 20,
-    doc_id: str = "doc_id",
+    resident_bytes: int = 128 << 20,
     text: str = "text",
 ) -> DataFrame:
     """Search every whole text for every ``window`` consecutive words of a benchmark of ``item_id`` and ``text``.
@@ -95,9 +35,9 @@ def find_contamination(
     with fewer words, but not none, is one window. Adds ``n_words``, ``hit_words`` (the places, from 0, of
     the words inside an occurrence), ``item_ids`` (as sorted strings) and ``contaminated``.
 
-    The index of a benchmark travels to the tasks and the documents stay where they are. It never covers
-    more than ``block_bytes`` and one item: a larger benchmark takes a scan for each such block, and the
-    findings are joined by id and text, with the same result.
+    The documents are read once and never shuffled, however large the benchmark is. It has an index for every
+    ``block_bytes``, and a task keeps ``resident_bytes`` of those. Any others pass over its texts one at a time.
+    Neither size changes the result.
 
     NULL and empty texts have no words. Items that share an id are one item, and an item without an id
     hits words but is not named. Repeated documents each keep their row, and no documents give no rows.
@@ -105,43 +45,75 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}.")
+    indexes, schema = index_benchmark(benchmark, window, block_bytes, resident_bytes), arrow_schema(_FOUND)
+    held_bytes = BYTES_PER_FETCH if isinstance(indexes, StoredIndexes) and indexes.passing else 0
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for findings in search_texts(batches, indexes, held_bytes):
+            yield pa.record_batch(findings.columns(), schema=schema).to_struct_array()
 
-    def search(rows: DataFrame, items: DataFrame) -> DataFrame:
-        index = BenchmarkIndex.of(items.toArrow(), window)
-        return with_text_fields(rows, text, index.search, "n_words LONG, hit_words ARRAY<INT>, item_ids ARRAY<STRING>")
-
-    first, *others = _blocks(benchmark, block_bytes)
-    found = search(docs, first)
-    if others:
-        key, more = unused_name(found, "_key"), unused_name(found, "_more")
-        identity = F.struct(column(doc_id).alias("id"), F.sha2(whole_text(text), 256).alias("digest")).alias(key)
-        lists = ("hit_words", "item_ids")
-        hits = (search(docs, items).where("size(hit_words) > 0").select(identity, *lists) for items in others)
-        gathered = (
-            reduce(DataFrame.unionByName, map(materialize, hits))
-            .groupBy(key)
-            .agg(F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists)).alias(more))
-        )
-        united = {name: F.coalesce(F.sort_array(F.array_union(name, F.col(more)[name])), name) for name in lists}
-        found = found.select("*", identity).join(gathered, key, "left").withColumns(united).drop(key, more)
+    found = with_fields(docs, F.arrow_udf(search, _FOUND)(whole_text(text)))
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 
-def _number_by_content(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Number stretches of ``data`` from 0, with the same number for equal ones."""
-    spelled = pa.array((data[start:end] for start, end in zip(starts, ends)), pa.large_binary())
-    return spelled.dictionary_encode().indices.to_numpy()
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
-    """The different items, in one or more blocks."""
-    size = "octet_length(text) + coalesce(octet_length(item_id), 0) + 8"
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text")).distinct()
-    if items.selectExpr(f"coalesce(sum({size}), 0)").first()[0] <= block_bytes:
-        yield items
-        return
-    order = ["item_id", "text"]
-    sized = running_sums(cut_into_slices(items, order), [], order, {"before": size}, inclusive=False)
-    blocks = materialize(sized.selectExpr("item_id", "text", f"before DIV {block_bytes} AS block"))
-    for (block,) in sorted(blocks.select("block").distinct().collect()):
-        yield blocks.where(F.col("block") == block).drop("block")
+class Findings:
+    """What the indexes so far have found in some texts, of which only the normal form and a flag per word are held."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = Words.of(texts, NORMAL_FORM)
+        self._data, self._firsts, self._hit = words.data, words.firsts, np.zeros(len(words.gaps), bool)
+        self._named = [_NAMED.empty_table()]
+        self.nbytes = self._data.nbytes + self._firsts.nbytes + self._hit.nbytes
+
+    def search(self, index: BenchmarkIndex) -> None:
+        """Add the occurrences of one index's windows."""
+        positions, patterns = index.windows.find(self._data)
+        if not len(positions):
+            return
+        gaps = np.flatnonzero(self._data == SPACE)
+        firsts, ends = gaps.searchsorted([positions, positions + index.windows.lengths[patterns] - 1])
+        in_one_text = self._owners(firsts) == self._owners(ends - 1)
+        firsts, ends, patterns = firsts[in_one_text], ends[in_one_text], patterns[in_one_text]
+
+        self._hit |= np.cumsum(np.bincount(firsts, minlength=len(gaps)) - np.bincount(ends, minlength=len(gaps))) > 0
+        holders, patterns, _ = distinct_pairs(self._owners(firsts), patterns)
+        items = index.items.take(patterns)
+        holders, items, _ = distinct_pairs(holders[pc.list_parent_indices(items)], items.flatten().to_numpy())
+        self._named.append(pa.table([holders, index.item_ids.take(items)], schema=_NAMED))
+
+    def columns(self) -> list[pa.Array]:
+        """Per text, its number of words, those that lie in a window, and the items of those windows."""
+        hit, named, count = np.flatnonzero(self._hit), pa.concat_tables(self._named), len(self._firsts) - 1
+        owners, ids = self._owners(hit), named["item_id"].unique().sort()
+        holders, items, _ = distinct_pairs(named["text"].to_numpy(), pc.index_in(named["item_id"], ids).to_numpy())
+        return [
+            pa.array(np.diff(self._firsts)),
+            list_array(owners, hit - self._firsts[owners], count),
+            list_array(holders, ids.take(items), count),
+        ]
+
+    def _owners(self, words: np.ndarray) -> np.ndarray:
+        return self._firsts.searchsorted(words, "right") - 1
+
+
+def search_texts(batches: Iterable[pa.Array], indexes: Iterable[BenchmarkIndex], held_bytes: int) -> Iterator[Findings]:
+    """The findings of all texts in order, going through the ``indexes`` once for every ``held_bytes`` of them."""
+    for held in _gathered(batches, held_bytes):
+        for index in indexes:
+            for findings in held:
+                findings.search(index)
+        while held:
+            yield held.pop(0)
+
+
+def _gathered(batches: Iterable[pa.Array], held_bytes: int) -> Iterator[list[Findings]]:
+    held, size = [], 0
+    for texts in batches:
+        for part in text_slices(texts):
+            held.append(Findings(texts[part]))
+            size += held[-1].nbytes
+            if size >= held_bytes:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held

@@ -34,7 +34,7 @@ def with_text_fields(rows: DataFrame, text: str, function: Callable[[pa.Array],
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in _slices(texts):
+            for part in text_slices(texts):
                 yield pa.record_batch(function(texts[part]), schema=schema).to_struct_array()
 
     return with_fields(rows, F.arrow_udf(apply, returns)(whole_text(text)))
@@ -54,7 +54,7 @@ def summarise_texts(
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch["text"]):
+            for part in text_slices(batch["text"]):
                 yield from (pa.record_batch(fields, schema=schema) for fields in function(batch[part]))
 
     return rows.mapInArrow(lambda batches: combine(summarise(batches)), returns)
@@ -170,7 +170,8 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of about ``SLICE_BYTES``. What the work on one has freed is handed back before the next."""
     for part in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         pa.default_memory_pool().release_unused()
         yield part

@@ -5,8 +5,9 @@ how far it may move without passing a match. Where it may not move, the hashes o
 block select a bucket of patterns, and those are compared with the text byte by byte.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
+from itertools import batched
 
 import numpy as np
 
@@ -107,6 +108,19 @@ class PatternSet:
         tables = [ShiftTables.of(words, starts, lengths, patterns) for patterns in members]
         return cls(data, starts.astype(np.int32), lengths.astype(np.int32), tables)
 
+    @classmethod
+    def from_arrays(cls, arrays: Sequence[np.ndarray]) -> "PatternSet":
+        """The inverse of :meth:`arrays`. Nothing is copied or built again."""
+        data, starts, lengths, *rest = arrays
+        groups = [ShiftTables(_Hashing(*hashing.tolist()), *tables) for hashing, *tables in batched(rest, 4)]
+        return cls(data, starts, lengths, groups)
+
+    def arrays(self) -> Iterator[np.ndarray]:
+        """The patterns and their tables, as flat arrays to be stored."""
+        yield from (self.data, self.starts, self.lengths)
+        for group in self.groups:
+            yield from (np.array(astuple(group.hashing)), group.shifts, group.buckets, group.members)
+
     def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and the pattern of every occurrence in ``text``, overlapping ones included."""
         words, lengths, found = _machine_words(text), self.lengths, [np.empty((2, 0), np.int64)]

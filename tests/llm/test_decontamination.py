@@ -1,5 +1,5 @@
 import random
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.decontamination import BenchmarkIndex, find_contamination
+from barloom.llm.benchmark_index import BenchmarkIndex, index_benchmark
+from barloom.llm.decontamination import find_contamination, search_texts
 from barloom.llm.texts import flat_bytes
 from barloom.llm.wu_manber import PatternSet
 from tests.llm import plain_versions
@@ -34,6 +35,12 @@ def pattern_set(patterns: list[str]) -> PatternSet:
     return PatternSet.of(data, offsets[:-1], np.diff(offsets))
 
 
+def index_of(items: list[tuple[int | None, str | None]], window: int) -> BenchmarkIndex:
+    ids = pa.array([item_id for item_id, _ in items], pa.int64()).cast(pa.string())
+    texts = pa.array([text or "" for _, text in items], pa.string())
+    return BenchmarkIndex.of(pa.table({"item_id": ids, "text": texts}), window)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.sets(st.text("ab", min_size=1, max_size=40), max_size=8), st.lists(st.text("ab", max_size=150), max_size=6))
 def test_every_occurrence_of_every_pattern_is_found(patterns, fillers):
@@ -56,8 +63,43 @@ def test_the_index_holds_a_word_once_however_many_windows_it_is_in():
     assert windows.data.nbytes <= items.nbytes < windows.lengths.sum() / 9
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 250])
-def test_hits_are_those_of_a_plain_search_in_one_block_or_several(spark, block_bytes):
+@settings(max_examples=100, deadline=None)
+@given(
+    st.lists(st.lists(st.tuples(st.sampled_from([None, 1, 2, 10]), st.text("ab ", max_size=12)), max_size=3), max_size=4),
+    st.lists(st.lists(st.text("aB ,", max_size=30), max_size=4), max_size=4),
+    st.integers(0, 200),
+)
+def test_packed_indexes_find_the_same_however_items_and_texts_are_divided(blocks, batches, held_bytes):
+    indexes = [BenchmarkIndex.unpack(index_of(block, 2).pack()) for block in blocks]
+    found = search_texts((pa.array(texts, pa.string()) for texts in batches), indexes, held_bytes)
+    rows = [row for findings in found for row in zip(*(values.to_pylist() for values in findings.columns()))]
+    assert rows == [plain_versions.contamination(text, list(chain(*blocks)), 2) for text in chain(*batches)]
+
+
+def test_the_indexes_pass_once_over_many_small_batches():
+    class Counted(list):
+        passes = 0
+
+        def __iter__(self):
+            self.passes += 1
+            return super().__iter__()
+
+    indexes = Counted([index_of(ITEMS, 10)])
+    found = list(search_texts([pa.array(["one " * 200])] * 100, indexes, 25_000))
+    assert len(found) == 100 and indexes.passes == 4
+
+
+def test_a_task_keeps_only_the_indexes_that_fit(spark):
+    benchmark = spark.createDataFrame([(seed, prose(seed, 200)) for seed in range(6)], "item_id LONG, text STRING")
+    indexes = index_benchmark(benchmark, 10, 500, 200_000)
+    sizes = [len(index.pack()) for index in indexes]
+    kept = len(indexes.resident)
+    assert len(sizes) == 6 and 0 < sum(sizes[:kept]) <= 200_000 < sum(sizes[: kept + 1])
+    assert [one is again for one, again in zip(indexes, indexes)] == [True] * kept + [False] * (6 - kept)
+
+
+@pytest.mark.parametrize(("block_bytes", "resident_bytes"), [(1 << 20, 0), (250, 1 << 30), (40, 300_000)])
+def test_one_scan_gives_the_hits_of_a_plain_search_in_one_block_or_several(spark, block_bytes, resident_bytes):
     passage = ITEMS[0][1].split()
     texts = [
         *AWKWARD_TEXTS,
@@ -72,7 +114,10 @@ def test_hits_are_those_of_a_plain_search_in_one_block_or_several(spark, block_b
     ]
     docs = documents(spark, texts).union(documents(spark, texts).selectExpr("nullif(doc_id, 3)", "text"))
     benchmark = spark.createDataFrame(ITEMS, "item_id LONG, text STRING")
-    rows = find_contamination(docs, benchmark, block_bytes=block_bytes).collect()
+    found = find_contamination(docs, benchmark, block_bytes=block_bytes, resident_bytes=resident_bytes)
+    given, planned = (frame._jdf.queryExecution().executedPlan().toString() for frame in (docs, found))
+    assert all(planned.count(step) == given.count(step) for step in ("Scan", "Exchange", "Join"))
+    rows = found.collect()
     assert len(rows) == 2 * len(texts)
     for row in rows:
         assert (row.n_words, row.hit_words, row.item_ids) == plain_versions.contamination(row.text, ITEMS, 10)
