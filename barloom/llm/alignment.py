@@ -5,7 +5,7 @@ Any two tokens that share a byte are *linked*, and the corpus tells which id of
 linked to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from barloom.llm.columns import unused_name
 from barloom.llm.galloping import intersect
 from barloom.llm.skew import lookup_by_frequency
-from barloom.llm.subwords import SegmentEncoder, SubwordTokenizer, prefixed
+from barloom.llm.subwords import SegmentEncoder, SubwordTokenizer, cut_into_parts, prefixed
 from barloom.llm.texts import Fields, binary_array, flat_bytes, list_array, offsets_of, owners_of, with_text_fields
+from barloom.operators.grouped import arrow_schema
 from barloom.workspace import materialize, store
 
 # The columns that an alignment can add. Places count a text's tokens from 0.
@@ -47,6 +48,7 @@ def align_tokens(
     *,
     fields: Sequence[str] = tuple(FIELDS),
     text: str = "text",
+    part_bytes: int = 1 << 19,
 ) -> DataFrame:
     """Encode a space and the whole text by both tokenizers, and add the ``fields`` asked for:
 
@@ -55,16 +57,29 @@ def align_tokens(
     - ``links``, the places of all linked tokens in order, and ``id_pairs``, how many links each pair of ids has.
 
     A NULL or empty text has no tokens, nor has one that either tokenizer does not spell byte for byte. Rows
-    are aligned one by one, without a shuffle, so repeated rows stay and no rows give no rows. A task needs
-    about a hundred times the longest text in memory.
+    are aligned one by one, without a shuffle, so repeated rows stay and no rows give no rows.
+
+    Aligning takes about a hundred times the text in memory. So a text of more than ``part_bytes`` is aligned in
+    parts, cut at spaces where tokens of both sides end anyway. That changes no result.
     """
-    sides = _Side(a), _Side(b)
+    if part_bytes < 1:
+        raise ValueError(f"A part must have at least one byte, not {part_bytes}.")
+    sides, returns = (_Side(a), _Side(b)), ", ".join(f"{name} {FIELDS[name]}" for name in fields)
+    schema = arrow_schema(returns)
 
     def align(texts: pa.Array) -> Fields:
-        aligned = _Alignment(texts, *sides)
-        return {name: getattr(aligned, name) for name in fields}
+        is_long = pc.binary_length(texts).to_numpy() > part_bytes
+        # A long text stands in as the empty one, and keeps that result unless all of its parts are spelled.
+        batches = [_Alignment(pc.if_else(is_long, "", texts), *sides).batch(schema)]
+        order = np.arange(len(texts))
+        for index in np.flatnonzero(is_long):
+            if parts := _align_parts(cut_into_parts(texts[index : index + 1], part_bytes), sides, schema):
+                order[index] = len(texts) + len(batches) - 1
+                batches.append(_merge_parts(pa.concat_batches(parts)))
+        aligned = pa.concat_batches(batches).take(order) if len(batches) > 1 else batches[0]
+        return dict(zip(fields, aligned.columns))
 
-    return with_text_fields(docs, text, align, ", ".join(f"{name} {FIELDS[name]}" for name in fields))
+    return with_text_fields(docs, text, align, returns)
 
 
 def count_id_pairs(aligned: DataFrame) -> DataFrame:
@@ -125,9 +140,13 @@ class _Side:
 
 
 class _Alignment:
-    """The ``FIELDS`` of some texts, the costly ones worked out when they are asked for."""
+    """The ``FIELDS`` of some texts, the costly ones worked out when they are asked for.
+
+    For a part of a text, places count on from the numbers of A's and B's tokens ``before`` it.
+    """
 
-    def __init__(self, texts: pa.Array, a: _Side, b: _Side) -> None:
+    def __init__(self, texts: pa.Array, a: _Side, b: _Side, before: tuple[int, int] = (0, 0)) -> None:
+        self._before = before
         (a_ids, a_counts, a_spells), (b_ids, b_counts, b_spells) = a.encode(texts), b.encode(texts)
         spelled = a_spells & b_spells
         self._wider = max(a, b, key=lambda side: len(side.token_bytes))
@@ -139,6 +158,9 @@ class _Alignment:
         self.n_groups = np.diff(self._overlaps.last_a.searchsorted(self._a_firsts))
         self.n_links = np.diff(self._overlaps.linked_a.searchsorted(self._a_firsts))
 
+    def batch(self, schema: pa.Schema) -> pa.RecordBatch:
+        return pa.record_batch({name: getattr(self, name) for name in schema.names}, schema=schema)
+
     @property
     def a_ids(self) -> pa.Array:
         return pa.ListArray.from_arrays(self._a_firsts, self._a)
@@ -179,10 +201,46 @@ class _Alignment:
         return list_array(pairs >> 2 * bits, values, len(self.n_links))
 
     def _places(self, in_a: np.ndarray, in_b: np.ndarray, counts: np.ndarray) -> pa.Array:
-        places = _structs(a=in_a - self._a_firsts[:-1].repeat(counts), b=in_b - self._b_firsts[:-1].repeat(counts))
+        a_origins, b_origins = self._a_firsts[:-1] - self._before[0], self._b_firsts[:-1] - self._before[1]
+        places = _structs(a=in_a - a_origins.repeat(counts), b=in_b - b_origins.repeat(counts))
         return pa.ListArray.from_arrays(offsets_of(counts), places)
 
 
+def _align_parts(parts: Iterable[pa.Array], sides: tuple[_Side, _Side], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """A row for each part of one text, or none if any part is not spelled."""
+    rows, before = [], (0, 0)
+    for part in parts:
+        aligned = _Alignment(part, *sides, before)
+        if not aligned.n_groups[0]:
+            return []
+        rows.append(aligned.batch(schema))
+        before = before[0] + aligned.n_a[0], before[1] + aligned.n_b[0]
+    return rows
+
+
+def _merge_parts(parts: pa.RecordBatch) -> pa.RecordBatch:
+    """The one row of a text, from the rows of its parts."""
+
+    def merged(name: str, values: pa.Array) -> pa.Array:
+        if pa.types.is_integer(values.type):
+            return pa.array([values.sum()])
+        if name == "groups":
+            return pc.binary_join(_one_list(values), ";")
+        return _one_list(_sum_id_pairs(values.flatten()) if name == "id_pairs" else values.flatten())
+
+    return pa.record_batch(list(map(merged, parts.column_names, parts.columns)), schema=parts.schema)
+
+
+def _sum_id_pairs(pairs: pa.Array) -> pa.Array:
+    sums = pa.Table.from_struct_array(pairs).group_by(["a_id", "b_id"], use_threads=False).aggregate([("links", "sum")])
+    sums = sums.sort_by([("a_id", "ascending"), ("b_id", "ascending")])
+    return _structs(a_id=sums["a_id"].to_numpy(), b_id=sums["b_id"].to_numpy(), links=sums["links_sum"].to_numpy())
+
+
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _joined(pieces: pa.Array, firsts: np.ndarray) -> pa.Array:
     data, offsets = flat_bytes(pieces)
     return binary_array(data, offsets[firsts])

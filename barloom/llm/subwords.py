@@ -235,6 +235,19 @@ def prefixed(texts: pa.Array, prefix: str) -> pa.Array:
     return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, prefix)) if prefix else texts
 
 
+def cut_into_parts(text: pa.Array, part_bytes: int) -> Iterator[pa.Array]:
+    """An array of one text as runs of whole segments of about ``part_bytes``, without the space between two runs.
+
+    Each part with a space before it has the tokens that it has within the text. A final space stays with
+    the last part, so that none is empty.
+    """
+    data, _ = flat_bytes(text)
+    cuts = np.append(_segment_cuts(data[:-1], np.array([0])), len(data))
+    for run in bounded_runs(np.diff(cuts), part_bytes):
+        part = data[cuts[run.start] + (run.start > 0) : cuts[run.stop]]
+        yield binary_array(part, np.array([0, len(part)])).cast(pa.string())
+
+
 def _segment_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The edges of the texts, and the spaces that follow a visible character."""
     is_cut = np.zeros(len(data) + 1, bool)

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -12,7 +13,7 @@ from barloom.llm import queries
 from barloom.llm.alignment import add_link_agreement, align_tokens, count_id_pairs
 from barloom.llm.galloping import gallop
 from barloom.llm.queries import BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE, tokenizer_path
-from barloom.llm.subwords import read_tokenizer
+from barloom.llm.subwords import cut_into_parts, read_tokenizer
 from barloom.operators import distribution
 from tests.llm import plain_versions
 from tests.llm.corpus import AWKWARD_TEXTS, TRICKY_PARTS, documents, in_order, prose
@@ -77,6 +78,28 @@ def test_groups_and_links_are_those_of_a_walk_over_the_bytes(spark, both, plainl
         assert [tuple(pair.values()) for pair in row["id_pairs"]] == [(*pair, pairs[pair]) for pair in sorted(pairs)]
 
 
+@given(st.lists(st.sampled_from(TRICKY_PARTS), min_size=1).map("".join), st.integers(1, 20))
+def test_the_parts_of_a_text_give_it_back_and_none_is_empty(text, part_bytes):
+    parts = [part[0].as_py() for part in cut_into_parts(pa.array([text]), part_bytes)]
+    assert " ".join(parts) == text and all(parts)
+
+
+def test_a_part_outgrows_its_size_by_one_word_at_most():
+    text = prose(0, 20_000)
+    sizes = [len(part[0].as_buffer()) for part in cut_into_parts(pa.array([text]), 1000)]
+    assert max(sizes) <= 1000 + max(map(len, text.encode().split(b" ")))
+
+
+@pytest.mark.parametrize("part_bytes", [1, 25])
+def test_aligning_in_parts_changes_no_field(spark, both, part_bytes):
+    draw = random.Random(1)
+    texts = [None, "", " ", "a ", " a  b ", "12 12 12 12 12 12 12 12 12 12", "spelled but for its last word a▁b"]
+    texts += ["".join(draw.choices(TRICKY_PARTS, k=draw.randrange(30))) for _ in range(100)] + [prose(0, 100)] * 2
+    docs = documents(spark, texts).coalesce(1)
+    in_parts = align_tokens(docs, *both, part_bytes=part_bytes)
+    assert sorted(in_parts.collect()) == sorted(align_tokens(docs, *both).collect())
+
+
 def test_texts_that_a_tokenizer_does_not_spell_have_no_tokens(spark, both):
     aligned = align_tokens(documents(spark, [None, "", "a▁b"]), *both, fields=["n_a", "n_b", "groups", "id_pairs"])
     assert {row[2:] for row in add_link_agreement(aligned).collect()} == {(0, 0, "", 0, 0)}
