@@ -1,38 +1,25 @@
 """The hand-kept watch list and the exchanges' company lists, as headered CSV files.
 
 A list is one file or a folder of parts, and parts that were kept by different hands need not agree on their
-columns. Spark would apply one part's header to all. So every part's header is checked first, and each is
-then read under a schema declared for its layout.
+columns. Spark would apply one part's header to all. So tasks first check every part's header and find the
+wanted column in it. All parts are then read in one scan, under a schema declared for the widest of them.
 """
 
-import csv
-import io
-from collections import defaultdict
-from functools import reduce
-from typing import NamedTuple
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.errors import InputError
+from barloom.operators.distribution import join_by_key
 from barloom.sources.csv_format import READ_OPTIONS
+from barloom.workspace import materialize
 
-_PART = "_metadata.file_path"
+_PART = "_metadata.file_path AS part"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
 # The first record, after any byte-order mark and blank lines. A quoted name may hold commas and line ends.
 _HEADER = rf"^\uFEFF?[\r\n]*+({_FIELD}(?:,{_FIELD})*+)"
-
-
-class _Layout(NamedTuple):
-    """Where the wanted column stands, among how many."""
-
-    place: int
-    width: int
-
-    def schema(self, column: str) -> str:
-        """All columns are text, so that a symbol such as 0700 or 1E5 keeps its spelling."""
-        return ", ".join(f"{column if place == self.place else f'other_{place}'} STRING" for place in range(self.width))
+# What a part's place takes up in a broadcast, beside its path.
+_PLACE_BYTES = 64
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
@@ -50,30 +37,50 @@ def read_list(spark: SparkSession, path: str, column: str, role: str) -> DataFra
 
     Blank parts are passed over. A missing list, one without any header, or a part that does not name the
     column exactly once raises an :class:`InputError` that says which, before any job has used the list.
+
+    Only one row that sums up the headers is collected. Where the parts disagree on the column's place,
+    each entry finds its part's by a join, so the plan grows with neither the parts nor their layouts.
     """
-    layouts: defaultdict[_Layout, list[str]] = defaultdict(list)
-    for header, parts in _headers(spark, path, role):
-        names = [name.strip().lower() for name in next(csv.reader(io.StringIO(header, newline="")))]
-        if names.count(column) != 1:
-            fault = "repeats" if column in names else "lacks"
-            raise InputError(f"The {role} input at {path} {fault} the required column {column} in {min(parts)}.")
-        layouts[_Layout(names.index(column), len(names))] += parts
-    if not layouts:
+    layouts = _layouts(spark, path, column, role)
+    found = layouts.selectExpr(
+        "min(struct(part, mentions)) FILTER (WHERE mentions != 1) AS faulty",
+        "min(place) AS first_place",
+        "max(place) AS last_place",
+        "max(width) AS width",
+        f"sum(octet_length(part) + {_PLACE_BYTES}) AS size",
+    ).first()
+    if found.faulty:
+        fault = "repeats" if found.faulty.mentions else "lacks"
+        raise InputError(f"The {role} input at {path} {fault} the required column {column} in {found.faulty.part}.")
+    if not found.width:
         raise InputError(f"The {role} input at {path} lacks a header with the required column {column}.")
 
-    def read(layout: _Layout) -> DataFrame:
-        rows = spark.read.schema(layout.schema(column)).options(**READ_OPTIONS).csv(path)
-        # Spark applies this filter to its listing, so each part is opened under one schema only.
-        return (rows.where(F.col(_PART).isin(layouts[layout])) if len(layouts) > 1 else rows).select(column)
+    # All fields are text, so that a symbol such as 0700 or 1E5 keeps its spelling.
+    fields = [f"field_{place}" for place in range(found.width)]
+    rows = spark.read.schema(", ".join(f"{field} STRING" for field in fields)).options(**READ_OPTIONS).csv(path)
+    if found.first_place == found.last_place:
+        return rows.select(F.col(fields[found.first_place]).alias(column))
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = rows.selectExpr(_PART, "array(*) AS fields", f"pmod(hash(*), {shares}) AS share")
+    placed = join_by_key(entries, materialize(layouts.select("part", "place")), "part", "share", found.size)
+    return placed.select(F.get("fields", "place").alias(column))
 
-    return reduce(DataFrame.union, map(read, sorted(layouts)))
 
-
-def _headers(spark: SparkSession, path: str, role: str) -> list[tuple[str, list[str]]]:
-    """The different headers, each with the parts that have it."""
+def _layouts(spark: SparkSession, path: str, column: str, role: str) -> DataFrame:
+    """For each ``part`` with a header, its ``width``, its ``mentions`` of the column and the ``place`` of the first."""
     try:
         parts = spark.read.text(path, wholetext=True)
     except AnalysisException as error:
         raise InputError(f"The {role} input at {path} is missing or unreadable.") from error
-    headed = parts.select(F.regexp_extract("value", _HEADER, 1).alias("header"), F.col(_PART).alias("part"))
-    return sorted(headed.where("header != ''").groupBy("header").agg(F.collect_list("part")).collect())
+
+    def names_column(field: Column) -> Column:
+        return F.regexp_replace(field, '^"([^"]*)"', "$1").rlike(rf"(?iU)\A\s*\Q{column}\E\s*\z")
+
+    headed = parts.select(F.expr(_PART), F.regexp_extract("value", _HEADER, 1).alias("header")).where("header != ''")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "header"), F.lit(f",({_FIELD})"), 1)
+    return headed.withColumn("named", F.transform(fields, names_column)).selectExpr(
+        "part",
+        "size(named) AS width",
+        "size(array_remove(named, false)) AS mentions",
+        "int(array_position(named, true)) - 1 AS place",
+    )

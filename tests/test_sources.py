@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from barloom.errors import InputError
+from barloom.operators import distribution
 from barloom.plans import transfers
 from barloom.plans.universe import listed_files
 from barloom.sources import folders, inventory, lists, reports, tables, ticker_files
@@ -59,6 +60,24 @@ def test_each_part_of_a_list_is_read_by_its_own_header(spark, tmp_path):
     assert set(tuples(watchlist)) == {("0700",), ("1E5",), ("NA",), (None,), ("LATE",)}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [distribution.BROADCAST_LIMIT_BYTES, 0], ids=["few parts", "many parts"])
+def test_the_plan_of_a_list_grows_with_neither_parts_nor_layouts(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(distribution, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    draw, expected = random.Random(0), []
+    for number in range(40):
+        header = draw.sample(["ticker", *"abcde"[: number % 6]], number % 6 + 1)
+        tickers = draw.choices(["0700", " ab", 'A,"B', "two\nlines", f"T{number}"], k=number % 5)
+        with open(tmp_path / f"desk-{number}.csv", "w", newline="") as part:
+            writer = csv.DictWriter(part, header, restval="other")
+            writer.writeheader()
+            writer.writerows({"ticker": ticker} for ticker in tickers)
+        expected += tickers
+    watchlist = lists.read_watchlist(spark, str(tmp_path))
+    plan = watchlist._jdf.queryExecution().sparkPlan().toString()
+    assert "desk-" not in plan and plan.count("FileScan csv") == (1 if broadcast_bytes else 2)
+    assert sorted(row.ticker for row in watchlist.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize(("header", "fault"), [("note,name", "lacks"), ("ticker,Ticker", "repeats")])
 def test_a_part_that_does_not_name_the_column_once_is_refused(spark, tmp_path, header, fault):
     (tmp_path / "good.csv").write_text("ticker,note\nAB,a long note that makes this the largest part\n")
