@@ -1,5 +1,7 @@
 """Strict readings of file names and CSV fields. Text that does not fit gives NULL."""
 
+from barloom.functions.numeric import finite
+
 DATA_FILE_ENDING = ".csv"
 SUBSTITUTE_ENDING = ".substitute"
 
@@ -33,5 +35,5 @@ def parse_date(field: str) -> str:
 
 def parse_number(field: str) -> str:
     """A finite decimal number, with optional sign and exponent."""
-    number = f"IF({field} RLIKE r'{NUMBER_PATTERN}', try_cast({field} AS DOUBLE), NULL)"
-    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+    number = finite(f"try_cast({field} AS DOUBLE)")
+    return f"IF({field} RLIKE r'{NUMBER_PATTERN}', {number}, NULL)"

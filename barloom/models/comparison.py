@@ -1,20 +1,28 @@
 """Both classifiers, trained and tested on the same split in one pass over each series."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
 from barloom.functions.scores import COUNTS
-from barloom.functions.sql import named, one_row_each
+from barloom.functions.sql import named, one_row_each, quoted, with_columns
 from barloom.models import neighbours, newton
-from barloom.models.samples import ModelSpec
+from barloom.models.samples import ModelSpec, as_matrix
 from barloom.operators.grouped import map_series
-from barloom.operators.metrics import confusion_counts, with_scores
+from barloom.operators.metrics import CELLS, with_scores
 
 # The models' names in reports.
 LOGISTIC = "Logistic_reg"
 KNN = "KNN"
 
+_VECTOR = "_features"
+_NO_CALL = -1
+
 
 def compare_classifiers(split: DataFrame, spec: ModelSpec, k: int | None = None) -> DataFrame:
     """Two results per series: the ``model``, its ``best_hyperparameter`` and its confusion counts.
@@ -23,24 +31,26 @@ def compare_classifiers(split: DataFrame, spec: ModelSpec, k: int | None = None)
     The counts are NULL if the training or test rows lack a class, if the logistic fit does not
     converge, or if tuning accepts no k.
     """
+    packed = replace(spec, features=(_VECTOR,))
 
-    def classify(table: pa.Table) -> dict:
-        training, test = spec.split(table)
-        logistic = pa.nulls(test.size, pa.int32())
+    def classify(table: pa.Table) -> dict | None:
+        training, test = packed.split(table)
+        if not test.size:
+            return None
+        logistic = np.full(test.size, _NO_CALL)
         if training.has_both_classes:
             coefficients, _ = newton.minimise(training.features, training.labels)
             margins = newton.margins(test.features, coefficients)
-            logistic = pa.array((margins > 0).astype("int32"), mask=np.isnan(margins))
-        votes = neighbours.running_votes(test, training, k or neighbours.MAX_K)
-        return {"actual": test.labels, "logistic": logistic, "votes": votes}
+            logistic = np.where(np.isnan(margins), _NO_CALL, margins > 0)
+        votes = as_matrix(neighbours.running_votes(test, training, k or neighbours.MAX_K))
+        # The logistic call is counted along with the neighbours' as k = 0.
+        every_k = np.arange(votes.shape[1] + 1)
+        return {"k": every_k, **_count_calls(test.labels, np.column_stack([logistic, 2 * votes > every_k[1:]]))}
 
     keys = spec.series.keys
-    returns = "actual INT, logistic INT, votes ARRAY<INT>"
-    calls = map_series(split, [*spec.columns, "is_test"], classify, returns, spec.series)
-
-    # The logistic call is counted along with the neighbours' as k = 0, where one vote is a majority.
-    ballots = calls.selectExpr("*", "posexplode(concat(array(logistic), votes)) AS (k, up_votes)")
-    sweep = with_scores(confusion_counts(ballots, [*keys, "k"], predicted=neighbours.MAJORITY), "f1", "auc")
+    returns = ", ".join(["k INT", *(f"{count} LONG" for count in COUNTS)])
+    rows = with_columns(split, {_VECTOR: _as_one_array(split, spec.features)})
+    sweep = with_scores(map_series(rows, [*packed.columns, "is_test"], classify, returns, spec.series), "f1", "auc")
 
     voted = f"IF(k > 0, {neighbours.CANDIDATE}, NULL)"
     choices = {
@@ -56,3 +66,20 @@ def compare_classifiers(split: DataFrame, spec: ModelSpec, k: int | None = None)
         .selectExpr("*", one_row_each(results, "model", "result"))
         .select("model", *named({"best_hyperparameter": "nullif(result.k, 0)"}), *keys, *counts)
     )
+
+
+def _as_one_array(rows: DataFrame, features: Sequence[str]) -> str:
+    """SQL for all features in order. One array reaches Python much faster than a column for each."""
+    parts = []
+    for are_arrays, names in groupby(features, lambda name: isinstance(rows.schema[name].dataType, ArrayType)):
+        if are_arrays:
+            parts += map(quoted, names)
+        else:
+            numbers = (f"double({quoted(name)})" for name in names)
+            parts.append(f"array({', '.join(numbers)})")
+    return f"concat({', '.join(parts)})"
+
+
+def _count_calls(actual: np.ndarray, calls: np.ndarray) -> dict[str, np.ndarray]:
+    """The confusion counts of each column of ``calls``. Only these leave the task, however long the series is."""
+    return {cell: (calls[actual == outcome] == call).sum(axis=0) for cell, (outcome, call) in CELLS.items()}

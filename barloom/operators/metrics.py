@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from barloom.functions.scores import COUNTS, SCORES, scores
 from barloom.functions.sql import named, with_columns
 
+# The actual outcome and the call that each confusion count stands for.
+CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+
 
 def confusion_counts(
     calls: DataFrame, keys: Sequence[str], actual: str = "actual", predicted: str = "predicted"
 ) -> DataFrame:
     """Count ``tn``, ``fp``, ``fn`` and ``tp`` per key. ``actual`` and ``predicted`` are SQL giving 0 or 1."""
-    cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
     counts = {
-        cell: f"count_if({actual} = {outcome} AND {predicted} = {call})" for cell, (outcome, call) in cells.items()
+        cell: f"count_if({actual} = {outcome} AND {predicted} = {call})" for cell, (outcome, call) in CELLS.items()
     }
     return calls.groupBy(*keys).agg(*named(counts))
 

@@ -117,11 +117,12 @@ def with_content(files: DataFrame) -> DataFrame:
     return dealt.withColumn("content", content).drop("folder", "stored_as")
 
 
-def stream_file_names(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def stream_file_names(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """The ``file_name`` and ``length`` of files as they land, however old, unless a name :func:`is_overlooked`."""
     require_folder(spark, path)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).load(path)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    files = reader.options(**limit, maxFileAge=ANY_AGE).load(path)
     openable = files.where("NOT contains(_metadata.file_name, ':')")
     return openable.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
 

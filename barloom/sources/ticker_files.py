@@ -25,6 +25,8 @@ BAR_SCHEMA = "ticker STRING, date DATE, " + ", ".join(f"{measure} DOUBLE" for me
 NAMEABLE = r"octet_length(ticker) BETWEEN 1 AND 200 AND NOT ticker RLIKE r'[/\p{Cc}]'"
 
 _LINE_END = r"r'\r?\n'"
+# The usual line: a date's form, then unsigned decimals too short to overflow. Its fields need no checks of their own.
+_PLAIN_LINE = r"r'^(?!0000)\d{4}-\d\d-\d\d(?:,\d{1,300}+(?:\.\d*+)?+)*+\z'"
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -87,12 +89,17 @@ def format_files(bars: DataFrame) -> DataFrame:
 
 
 def _parse(files: DataFrame) -> DataFrame:
-    lines = with_columns_once(_data_lines(opened(files, "ticker")), {"fields": "split(line, ',')"})
+    def number(place: str) -> str:
+        field = f"get(fields, {place})"
+        return f"IF(plain, try_cast({field} AS DOUBLE), {parse_number(field)})"
+
+    taken_apart = {"fields": "split(line, ',')", "plain": f"line RLIKE {_PLAIN_LINE}"}
+    lines = with_columns_once(_data_lines(opened(files, "ticker")), taken_apart)
     values = {
         "complete": "size(fields) = width",
-        "date": f"IF(size(fields) = width, {parse_date('fields[0]')}, NULL)",
-        **{measure: parse_number(f"get(fields, {measure}_at)") for measure in MEASURES},
-        "further": f"transform(further_at, at -> {parse_number('get(fields, at)')})",
+        "date": f"IF(size(fields) = width, IF(plain, try_cast(fields[0] AS DATE), {parse_date('fields[0]')}), NULL)",
+        **{measure: number(f"{measure}_at") for measure in MEASURES},
+        "further": f"transform(further_at, at -> {number('at')})",
     }
     reason = """CASE
         WHEN file_fault IS NOT NULL THEN file_fault

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from barloom.functions.text import DATA_FILE_ENDING, SUBSTITUTE_ENDING
+from barloom.operators.distribution import spread
 from barloom.operators.ranking import rank_results
 from barloom.operators.series import DAILY
 from barloom.plans.studies import RANKED_RECORD_SCHEMA, RESULT_SCHEMA, ranked_records, universe_results
@@ -33,9 +34,13 @@ def live_file_bars(
 
 
 def live_leaderboard(
-    folder: str, listings: DataFrame, market: DataFrame, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+    folder: str, listings: DataFrame, market: DataFrame, state_dir: str, files_per_batch: int | None = None
 ) -> LiveTable:
-    """The universe study's ranked records over the files so far. Each batch trains only its own tickers."""
+    """The universe study's ranked records over the files so far. Each batch trains only its own tickers.
+
+    Every batch ranks and writes all records again, so by default a batch takes all files that are waiting.
+    With ``files_per_batch``, a backlog shows first results sooner, but that work grows with its square.
+    """
     spark = listings.sparkSession
     results = KeyedTable(spark, f"{state_dir}/results", RESULT_SCHEMA, ("ticker",))
     leaderboard = KeyedTable(spark, f"{state_dir}/leaderboard", RANKED_RECORD_SCHEMA, ("model", "ticker"))
@@ -44,13 +49,15 @@ def live_leaderboard(
         trained = materialize(universe_results(under_own_names(files, listings), listings, market))
         if not trained.isEmpty():
             results.upsert(trained)
-            leaderboard.replace(ranked_records(rank_results(results.read())))
+            # Exact ranks and p-values are much work for so few bytes, which Spark would leave to one task.
+            ranked = rank_results(spread(results.read(), "ticker"))
+            leaderboard.replace(ranked_records(spread(ranked, "ticker")))
 
     return _watch(folder, state_dir, files_per_batch, train_and_rank, leaderboard)
 
 
 def _watch(
-    folder: str, state_dir: str, files_per_batch: int, handle: Callable[[DataFrame], None], table: KeyedTable
+    folder: str, state_dir: str, files_per_batch: int | None, handle: Callable[[DataFrame], None], table: KeyedTable
 ) -> LiveTable:
     """Pass each data file to ``handle`` once, unopened.
 
@@ -64,7 +71,9 @@ def _watch(
     def take_new_files(batch: DataFrame) -> None:
         nonlocal digest_taken
         endings = (f"endswith(file_name, '{ending}')" for ending in (DATA_FILE_ENDING, SUBSTITUTE_ENDING))
-        landed = batch.where(" OR ".join(endings)).selectExpr("*", "false AS overlooked")
+        # Spark plans a task for every few files, as if they were to be opened. Only their names are read here.
+        reported = batch.coalesce(spark.sparkContext.defaultParallelism)
+        landed = reported.where(" OR ".join(endings)).selectExpr("*", "false AS overlooked")
         digest = digest_of_names(spark, folder, _is_overlooked_data_file)
         if digest != digest_taken:
             present = take_inventory(spark, folder, _is_overlooked_data_file).names.where("length > 0")

@@ -139,6 +139,17 @@ def test_without_an_accepted_k_only_the_neighbour_result_is_empty(spark):
     assert {name for name, value in results["KNN"].items() if value is not None} == {"model", "ticker"}
 
 
+def test_calls_are_counted_within_their_series_and_agree_with_the_sweep(spark):
+    one_sided = [(f"ONLY {is_test}", day(n), n, n, n % 2, is_test) for is_test in (False, True) for n in range(4)]
+    split = frame(spark, SPLIT, noisy_rows("A", 200, seed=3) + one_sided)
+    compared = compare_classifiers(split, SPEC, k=6)
+    results = {(row["model"], row["ticker"]): row for row in rows_of(compared)}
+    (swept,) = rows_of(neighbours.sweep_k(split, SPEC).where("k = 6"))
+    assert all(results["KNN", "A"][cell] == swept[cell] for cell in ("tn", "fp", "fn", "tp"))
+    assert {ticker for _, ticker in results} == {"A", "ONLY True"} and results["KNN", "ONLY True"]["tp"] is None
+    assert "posexplode" not in compared._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_cell_search_over_several_levels_with_a_third_of_the_rows_identical(spark):
     rows = noisy_rows("A", 2000, seed=8) + [("COPIES", day(n), 0.5, 0.5, 0, n % 3 == 0) for n in range(1000)]
     search = CellSearch(cell_rows=40, max_branches=8, shard_rows=200)

@@ -324,3 +324,16 @@ def test_reading_one_key_opens_one_bucket(spark, tmp_path):
         part.write_text("corrupt on purpose")
     assert len(others) == 7
     assert tuples(table.read(matching=wanted)) == tuples(table.read_around(wanted)) == [(42,)]
+
+
+def test_a_number_is_checked_once_and_reads_alike_in_plain_and_other_lines(spark):
+    numbers = {"7": 7.0, "007.50": 7.5, "3.": 3.0, ".5": 0.5, "-2e1": -20.0, "1" + "0" * 305: 1e305}
+    numbers |= dict.fromkeys(["9" * 400, "1e999", "-1e999", "1d", "1.2.3", " 1", "NaN", ""])
+    cases = [(text, volume) for text in numbers for volume in ("1", "N/A")]
+    days = ("2015-01-02", "2015-02-30", "0000-01-01")
+    texts = ["".join(f"\n{day},1,1,1,{text},{volume}" for day in days) for text, volume in cases]
+    files = frame(spark, "ticker_files", [(f"{n}.csv", ticker_files.HEADER + text) for n, text in enumerate(texts)])
+    closes = ticker_files.parse_bars(files).select("ticker", "date", "close")
+    expected = [(str(n), date(2015, 1, 2), numbers[text]) for n, (text, _) in enumerate(cases)]
+    assert tuples(closes) == sorted(expected, key=repr)
+    assert closes._jdf.queryExecution().sparkPlan().toString().count("[eE]") == 1

@@ -18,8 +18,8 @@ from barloom.plans.features import VENDOR_FEATURES
 from barloom.queries.data_folder import DataFolder
 from barloom.sources.tables import SCHEMAS, table_path
 from barloom.streaming import downloads, files, online, rollups, scoring
-from barloom.streaming.live_table import LiveTable, stream_parquet
-from barloom.workspace import shared_folder
+from barloom.streaming.live_table import FILES_PER_BATCH, LiveTable, stream_parquet
+from barloom.workspace import materialize, shared_folder
 from tests import brute_force as plain
 from tests.awkward_data import daily_rows, file_text
 from tests.comparing import assert_same_rows, rows_of
@@ -181,6 +181,34 @@ def test_the_leaderboard_ranks_across_batches(spark, feed, data_dir, sql):
     assert set(Path(feed.state, "leaderboard").iterdir()) == written
 
 
+def test_the_leaderboard_takes_a_whole_backlog_in_one_batch(spark, feed):
+    for number in range(FILES_PER_BATCH + 1):
+        (feed.landing / f"{number}.txt").write_text("-")
+    listings, market = frame(spark, "symbol STRING", [("A",)]), frame(spark, "date DATE", [])
+    stream = files.live_leaderboard(str(feed.landing), listings, market, feed.state).start(availableNow=True)
+    stream.awaitTermination()
+    (taken,) = Path(feed.state, "checkpoint", "sources", "0").glob("[0-9]*")
+    assert taken.read_text().count(".txt") == FILES_PER_BATCH + 1
+
+
+def test_the_tasks_that_read_names_do_not_grow_with_the_files(spark, feed, setting, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", "512k")
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def count_tasks(names):
+        tasks.append(names.rdd.getNumPartitions())
+        return materialize(names)
+
+    monkeypatch.setattr(files, "materialize", count_tasks)
+    tickers = [f"T{number}" for number in range(5 * cores)]
+    for ticker in tickers:
+        (feed.landing / f"{ticker}.csv").write_text(file_text([1.0]))
+    live = files.live_file_bars(str(feed.landing), frame(spark, "symbol STRING", list(zip(tickers))), feed.state)
+    live.catch_up()
+    assert sorted(row["ticker"] for row in rows_of(live.read())) == sorted(tickers)
+    assert 0 < max(tasks) <= cores
+
+
 def test_saved_models_score_each_row_once(spark, feed, sql, tmp_path):
     split = sql.result("watchlist_split")
     training = spark.createDataFrame(split).where("NOT is_test")
