@@ -3,9 +3,13 @@
 The training rows are divided into cells by k-means, level by level, until cells are small. A test
 row descends into the few cells whose centres are nearest and is compared with their rows alone.
 The work grows as n log n, and no group is larger than two shards of one cell.
+
+There is about one centre per thousand training rows, so the centres travel to the rows, and the vectors stay
+where they are until the search. Only a level with too many centres to broadcast shuffles the rows instead.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +21,19 @@ from pyspark.sql import functions as F
 from barloom.functions.sql import name_list, named, quoted, with_columns
 from barloom.models.neighbours import DEFAULT_K, nearest
 from barloom.models.samples import ModelSpec, as_lists, as_matrix
-from barloom.operators.distribution import broadcast_if_small
+from barloom.operators.distribution import BROADCAST_LIMIT_BYTES, broadcast_if_small, spread
 from barloom.operators.grouped import arrow_schema, field_list, map_series
 from barloom.operators.ranking import top_rows_by_key
 from barloom.operators.series import Series
-from barloom.workspace import materialize
+from barloom.workspace import materialize, store
 
 # A cell's new centres are placed from about this many of its rows. All its rows are then assigned to them.
 _SAMPLE_ROWS = 2048
 _KMEANS_ITERATIONS = 8
+_CROWD_ROW_BYTES = 128
+
+# The centres of each cell's branches, one per row of a matrix.
+_Level = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -44,13 +52,16 @@ def approximate_neighbours(
     """For every test row, ``k`` near training rows of any series, by ``rank`` and with their true ``distance``."""
     row_key = spec.series.row_key
     points = split.selectExpr(
-        f"struct({name_list(row_key)}) AS id", f"array({name_list(spec.features)}) AS vector", "is_test", "0L AS cell"
+        f"struct({name_list(row_key)}) AS id", f"array({name_list(spec.features)}) AS vector", "is_test"
     )
-    points = materialize(_without_surplus_copies(points, k))
+    points = _without_surplus_copies(store(points, "points"), k)
 
-    training_rows = points.where("NOT is_test").count()
+    training = points.where("NOT is_test")
+    training_rows = training.count()
     levels = math.ceil(math.log(max(1, training_rows / search.cell_rows), search.max_branches))
-    for level in range(levels):
+    tree = _upper_levels(training, training_rows, levels, len(spec.features), k, search)
+    points = _in_cells(points, tree, search)
+    for level in range(len(tree), levels):
         points = _descend(points, search.max_branches**level, levels - level, k, search)
         if level:
             points = top_rows_by_key(points, "id", ["distance", "cell"], search.probes)
@@ -65,14 +76,83 @@ def approximate_neighbours(
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Keep ``k`` of any identical training vectors. No cell could part them, and no answer needs more.
 
-    Every test row stays, and so starts out with ``position`` 1: the place of its cell among those it follows.
+    Only hashes and ids are shuffled to find them.
+    """
+    hashed = with_columns(points, {"copies": "xxhash64(vector)"}).where("NOT is_test").select("copies", "id")
+    ranked = top_rows_by_key(hashed, "copies", ["id"], k + 1)
+    crowded = materialize(ranked.where(f"position > {k:d}").selectExpr("copies", "id AS first_surplus"))
+    groups = crowded.count()
+    if not groups:
+        return points
+    keyed = with_columns(points, {"copies": "xxhash64(vector, IF(is_test, id, NULL))"})
+    marked = keyed.join(broadcast_if_small(crowded, groups, _CROWD_ROW_BYTES), "copies", "left")
+    kept = marked.where("is_test OR first_surplus IS NULL OR id < first_surplus").select(*points.columns)
+    return kept if groups * _CROWD_ROW_BYTES <= BROADCAST_LIMIT_BYTES else store(kept, "points")
+
+
+def _upper_levels(training: DataFrame, rows: int, levels: int, width: int, k: int, search: CellSearch) -> list[_Level]:
+    """Place the centres of as many of the ``levels`` as are sure to fit a broadcast together."""
+    tree, cells, held = [], 1, 0
+    for level in range(levels):
+        most_centres = min(cells * search.max_branches, cells + rows // search.cell_rows)
+        if (held + most_centres) * width * 8 > BROADCAST_LIMIT_BYTES:
+            break
+        placed = _with_layout(_in_cells(training, tree, search), cells, levels - level, search)
+        centres = _new_centres(placed, k).toArrow().sort_by([("cell", "ascending"), ("branch", "ascending")])
+        parents, starts = np.unique(centres["cell"].to_numpy(), return_index=True)
+        tree.append(dict(zip(parents.tolist(), np.split(as_matrix(centres["centre"]), starts[1:]))))
+        cells, held = centres.num_rows, held + centres.num_rows
+    return tree
+
+
+def _in_cells(points: DataFrame, tree: list[_Level], search: CellSearch) -> DataFrame:
+    """Each row once for every ``cell`` that it reaches in ``tree``, with that cell's ``position`` among them."""
+    if not tree:
+        return with_columns(points, {"position": "1", "cell": "0L"})
+    shared = points.sparkSession.sparkContext.broadcast(tuple(tree))
+
+    def walk(vectors: pa.Array, is_test: pa.Array) -> pa.Array:
+        return _walk(as_matrix(vectors), is_test.to_numpy(zero_copy_only=False), shared.value, search)
+
+    cells = F.arrow_udf(walk, "ARRAY<LONG>")("vector", "is_test")
+    return with_columns(points.select("*", F.posexplode(cells).alias("position", "cell")), {"position": "position + 1"})
+
+
+def _walk(vectors: np.ndarray, is_test: np.ndarray, tree: Sequence[_Level], search: CellSearch) -> pa.ListArray:
+    """For each vector, the cells that it reaches at the foot of ``tree``, the nearest first."""
+    row = np.arange(len(vectors))
+    cell, position = np.zeros_like(row), np.ones_like(row)
+    for level in tree:
+        by_cell, moves = np.argsort(cell, kind="stable"), []
+        for members in np.split(by_cell, np.flatnonzero(np.diff(cell[by_cell])) + 1):
+            parent, rows = cell[members[0]], row[members]
+            moved, _, branch, distance = _follow(vectors[rows], is_test[rows], position[members], level[parent], search)
+            moves.append((rows[moved], parent * search.max_branches + branch, distance))
+        row, cell, distance = map(np.concatenate, zip(*moves))
+        ranked = np.lexsort((cell, distance, row))
+        row, cell = row[ranked], cell[ranked]
+        position = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        kept = position <= search.probes
+        row, cell, position = row[kept], cell[kept], position[kept]
+    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(vectors) + 1)), cell)
+
+
+def _follow(
+    vectors: np.ndarray, is_test: np.ndarray, position: np.ndarray, centres: np.ndarray, search: CellSearch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The moves out of one cell, as their row, place on its list, branch and distance.
+
+    A training row moves to the nearest of the ``centres``, a test row to several.
     """
-    grouped = with_columns(points, {"copies": "xxhash64(vector, IF(is_test, id, NULL))"})
-    return top_rows_by_key(grouped, "copies", ["id"], k).drop("copies")
+    # The further a cell was down a test row's list, the fewer of its branches are worth following.
+    followed = np.where(is_test, np.ceil(search.probes / position), 1)
+    indices, distances = nearest(vectors, centres, int(followed.max()))
+    row, place = np.nonzero(np.arange(indices.shape[1]) < followed[:, None])
+    return row, place, indices[row, place], distances[row, place]
 
 
-def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search: CellSearch) -> DataFrame:
-    """Divide every cell. A training row moves to the nearest new centre, a test row to several."""
+def _with_layout(points: DataFrame, max_cells: int, levels_left: int, search: CellSearch) -> DataFrame:
+    """Add how each row's cell is to be divided, and the row's ``lot`` in it."""
     wanted_cells = f"count_if(NOT is_test) / {search.cell_rows}"
     layout = {
         "shards": f"ceil(count(*) / {search.shard_rows})",
@@ -80,7 +160,12 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
         "branches": f"least({search.max_branches}, ceil(pow({wanted_cells}, 1 / {levels_left})))",
     }
     cells = broadcast_if_small(points.groupBy("cell").agg(*named(layout)), max_cells, row_bytes=64)
-    placed = with_columns(points.join(cells, "cell"), {"lot": "xxhash64(id, cell)"})
+    return with_columns(points.join(cells, "cell"), {"lot": "xxhash64(id, cell)"})
+
+
+def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search: CellSearch) -> DataFrame:
+    """Divide every cell, by shuffling its rows to its new centres."""
+    placed = _with_layout(points, max_cells, levels_left, search)
     fields = f"{field_list(points, 'id', 'vector', 'is_test', 'cell', 'position')}, distance DOUBLE"
     schema = arrow_schema(fields)
 
@@ -88,13 +173,11 @@ def _descend(points: DataFrame, max_cells: int, levels_left: int, k: int, search
         if not rows.num_rows:
             return schema.empty_table()
         targets = as_matrix(branches.sort_by("branch")["centre"])
-        indices, distances = nearest(as_matrix(rows["vector"]), targets, search.probes)
-        # The further a cell was down a test row's list, the fewer of its branches are worth following.
-        followed = np.where(rows["is_test"].to_numpy(), np.ceil(search.probes / rows["position"].to_numpy()), 1)
-        row, place = np.nonzero(np.arange(indices.shape[1]) < followed[:, None])
+        is_test, position = rows["is_test"].to_numpy(), rows["position"].to_numpy()
+        row, place, branch, distance = _follow(as_matrix(rows["vector"]), is_test, position, targets, search)
         moved = {name: rows[name].take(row) for name in ("id", "vector", "is_test")}
-        moved["cell"] = rows["cell"][0].as_py() * search.max_branches + indices[row, place]
-        return pa.table({**moved, "position": place + 1, "distance": distances[row, place]}, schema=schema)
+        moved["cell"] = rows["cell"][0].as_py() * search.max_branches + branch
+        return pa.table({**moved, "position": place + 1, "distance": distance}, schema=schema)
 
     sharded = placed.selectExpr("cell", "pmod(lot, shards) AS shard", "id", "vector", "is_test", "position")
     centres = _new_centres(placed, k).selectExpr("* EXCEPT (shards)", "explode(sequence(0L, shards - 1)) AS shard")
@@ -146,5 +229,8 @@ def _search_cells(points: DataFrame, max_cells: int, k: int, search: CellSearch)
         row = np.indices(indices.shape)[0].ravel()
         return pa.table([test["id"].take(row), training["id"].take(indices.ravel()), distances.ravel()], schema=schema)
 
-    tile_key = ["cell", "test_shard", "training_shard"]
-    return tiled.select(*tile_key, "id", "vector", "is_test").groupBy(*tile_key).applyInArrow(search_tile, fields)
+    # A test row's cells are mostly siblings. In one task, its copies compress and its surplus finds are dropped.
+    family = f"cell DIV {search.max_branches}" if max_cells > search.max_branches else "cell"
+    task_key = ["family", "test_shard", "training_shard"]
+    rows = with_columns(tiled, {"family": family}).select(*task_key, "cell", "id", "vector", "is_test")
+    return spread(rows, *task_key).groupBy(*task_key, "cell").applyInArrow(search_tile, fields)

@@ -11,6 +11,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from barloom.models import approximate_neighbours as cell_search
 from barloom.models import logistic, neighbours, newton
 from barloom.models.approximate_neighbours import CellSearch, approximate_neighbours
 from barloom.models.block_logistic import fit_logistic_in_blocks
@@ -160,3 +161,22 @@ def test_cell_search_over_several_levels_with_a_third_of_the_rows_identical(spar
     distances = found.sort_values(["ticker", "date", "rank"]).distance.to_numpy().reshape(len(asked), 5)
     true = np.sort(np.linalg.norm(asked[:, None] - known, axis=2), axis=1)[:, :5]
     assert np.isclose(distances, true).mean() > 0.99
+
+
+def test_rows_are_shuffled_to_centres_only_if_those_fit_no_broadcast_and_find_the_same(spark, monkeypatch):
+    copies = [("COPIES", day(n), 0.5, 0.5, 0, n == 0) for n in range(30)]
+    split = frame(spark, SPLIT, noisy_rows("A", 900, seed=9) + copies)
+    search, descend, shuffled_levels = CellSearch(cell_rows=20, max_branches=4), cell_search._descend, []
+
+    def note_and_descend(points, max_cells, levels_left, *arguments):
+        shuffled_levels.append(levels_left)
+        return descend(points, max_cells, levels_left, *arguments)
+
+    monkeypatch.setattr(cell_search, "_descend", note_and_descend)
+    in_place = sorted(approximate_neighbours(split, SPEC, search=search).collect())
+    assert len(in_place) == 301 * 5 and not shuffled_levels
+    assert [row.neighbour_date for row in in_place if row.ticker == "COPIES"] == [day(n) for n in range(1, 6)]
+
+    monkeypatch.setattr(cell_search, "BROADCAST_LIMIT_BYTES", 100)
+    assert sorted(approximate_neighbours(split, SPEC, search=search).collect()) == in_place
+    assert shuffled_levels == [2, 1]
