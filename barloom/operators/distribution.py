@@ -1,6 +1,6 @@
 """Hints on where rows should go that are safe at any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 << 20
@@ -36,8 +36,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark merges partitions that are small in bytes. If the session has hardly more partitions than
     cores, that can only leave cores idle, so their number is then fixed.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get(_INITIAL_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     if partitions <= 2 * rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(partitions, *keys)
     return rows.repartition(*keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have before Spark merges any."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows for ``rows``, which for a table goes by its files. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

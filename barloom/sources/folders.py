@@ -8,6 +8,7 @@ Jobs take files with or without their content. They choose among them by name fi
 left, so an unwanted file is never read. :mod:`barloom.sources.inventory` finds the names.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.errors import InputError
-from barloom.operators.distribution import spread
+from barloom.operators.distribution import estimated_bytes, shuffle_partitions, spread
 
 DRAFTS_PREFIX = "_drafts-"
 # By default, a file stream ignores files that are a week older than the newest it has seen.
@@ -28,6 +29,10 @@ ANY_AGE = "3650000d"
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _BYTES_PER_TASK = 32 << 20
+# Parsed lines, with their features and sorts, take tens of times the memory of their text.
+_PARSED_BYTES_PER_TASK = 16 << 20
+# About how much larger CSV text is than the table that archives it.
+_TEXT_PER_STORED_BYTE = 3
 _PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -92,8 +97,23 @@ def opened(files: DataFrame, key: str) -> DataFrame:
 
     Spark forgets a partitioning across a Python function, so the text is placed after it has been read.
     Otherwise its parsed lines would be shuffled, which are larger.
+
+    More text gets more partitions, in whole rounds of the cores. Left to itself, Spark would size them by
+    the compressed text, and not by the rows that it becomes.
     """
-    return spread(with_content(files) if "folder" in files.columns else files, key)
+    spark = files.sparkSession
+    if "folder" in files.columns:
+        texts, tasks = with_content(files), _folder_bytes(files) / _PARSED_BYTES_PER_TASK
+    else:
+        # An estimate is boundless where Spark knows no size.
+        text_bytes = _TEXT_PER_STORED_BYTE * estimated_bytes(files)
+        texts, tasks = files, min(text_bytes // _PARSED_BYTES_PER_TASK, shuffle_partitions(spark))
+    cores = spark.sparkContext.defaultParallelism
+    return texts.repartition(cores * math.ceil(tasks / cores), key) if tasks > cores else spread(texts, key)
+
+
+def _folder_bytes(files: DataFrame) -> int:
+    return files.schema["folder"].metadata.get("bytes", 0)
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -111,7 +131,7 @@ def with_content(files: DataFrame) -> DataFrame:
             for uri, name in zip(uris.to_pylist(), names.to_pylist()):
                 yield pa.array([uri and text(uri, name)], pa.string())
 
-    size, cores = files.schema["folder"].metadata.get("bytes", 0), files.sparkSession.sparkContext.defaultParallelism
+    size, cores = _folder_bytes(files), files.sparkSession.sparkContext.defaultParallelism
     content = F.coalesce("content", F.arrow_udf(read, "STRING")("folder", "stored_as"))
     dealt = files.repartition(max(cores, size // _BYTES_PER_TASK), "file_name")
     return dealt.withColumn("content", content).drop("folder", "stored_as")

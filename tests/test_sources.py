@@ -337,3 +337,22 @@ def test_a_number_is_checked_once_and_reads_alike_in_plain_and_other_lines(spark
     expected = [(str(n), date(2015, 1, 2), numbers[text]) for n, (text, _) in enumerate(cases)]
     assert tuples(closes) == sorted(expected, key=repr)
     assert closes._jdf.queryExecution().sparkPlan().toString().count("[eE]") == 1
+
+
+def test_a_larger_folder_is_parsed_in_more_tasks(spark, tmp_path):
+    (tmp_path / "A.csv").write_text(file_text([1.0, 2.0]))
+    names, cores = frame(spark, "file_name STRING", [("A.csv",)]), spark.sparkContext.defaultParallelism
+    for rounds in (2, 5):
+        bars = ticker_files.parse_wide_bars(folders.unopened_files(names, str(tmp_path), rounds * cores * (16 << 20)))
+        assert bars.rdd.getNumPartitions() == rounds * cores and bars.count() == 2
+
+
+def test_a_larger_table_of_files_is_parsed_in_more_tasks(spark, tmp_path, setting, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", 3 * cores)
+    frame(spark, "ticker_files", [("A.csv", file_text([1.0, 2.0]))]).write.parquet(f"{tmp_path}/files")
+    files = spark.read.parquet(f"{tmp_path}/files")
+    assert ticker_files.parse_bars(files).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(folders, "_PARSED_BYTES_PER_TASK", 1)
+    bars = ticker_files.parse_bars(files)
+    assert bars.rdd.getNumPartitions() == 3 * cores and bars.count() == 2
