@@ -50,3 +50,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for ``rows``, which for a table goes by its files. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcastable(side: DataFrame) -> bool:
+    """Whether Spark, going by its estimate, plans a join with ``side`` without shuffling the other."""
+    settings = side.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(side) <= settings.autoBroadcastJoinThreshold()

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.sql import name_list
+from barloom.functions.sql import name_list, quoted
 from barloom.operators.cleaning import latest_version
+from barloom.operators.distribution import broadcast_if_small, is_broadcastable
 from barloom.sources.folders import Folder
+from barloom.workspace import materialize
 
 # The buckets of the tables from which streams read single tickers.
 TICKER_BUCKETS = 32
@@ -70,11 +72,13 @@ class KeyedTable:
         """The table as it is now. The next ``grace_writes`` writes do not disturb the returned rows.
 
         With ``matching``, whose columns are the first key and perhaps others, only those keys' rows are read.
+        It is computed once, and then both chooses the buckets and filters each segment.
         """
         if matching is None:
             return self._current(lambda segment: segment)
-        nearby = self._in_buckets_of(matching)
-        return self._current(lambda segment: segment.where(nearby).join(matching, matching.columns, "left_semi"))
+        keys = materialize(matching)
+        nearby, wanted = self._in_buckets_of(keys), broadcast_if_small(keys, keys.count(), 64 * len(keys.columns))
+        return self._current(lambda segment: segment.where(nearby).join(wanted, keys.columns, "left_semi"))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of these values of the first key, and of any others that share their files. Nothing is joined."""
@@ -159,9 +163,17 @@ class KeyedTable:
         return rows.select(*self._fields.names).selectExpr("*", "false AS _removed", f"{number}L AS _write")
 
     def _overlay(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
-        """Settle only the keys that ``newer`` has. While those are few, the bulk of the table is not shuffled."""
+        """Settle only the keys that ``newer`` has. While those are few, the bulk of the table is not shuffled.
+
+        Versions of more keys than Spark broadcasts are settled in one pass, where joins would read everything twice.
+        """
         keys = list(self.keys)
         touched = newer.select(*keys).distinct()
+        if self.version and not is_broadcastable(touched):
+            # As in the joins, a key with a NULL in it has no rival among the newer rows.
+            unrivalled = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
+            parts = [oldest.withColumn("_unrivalled", unrivalled), newer.withColumn("_unrivalled", F.lit(False))]
+            return latest_version(_union(parts), [*keys, "_unrivalled"], self.version)
         rivals = newer.unionByName(oldest.join(touched, keys, "left_semi")) if self.version else newer
         return oldest.join(touched, keys, "left_anti").unionByName(self._settle(rivals))
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from barloom.errors import InputError
 from barloom.operators import distribution
@@ -280,6 +281,30 @@ class TestKeyedTable:
         assert len(table.superseded()) == (1 if rewrite_below else 0)
 
 
+@pytest.mark.parametrize("few_new_keys", [True, False], ids=["few new keys", "many new keys"])
+def test_segments_are_read_once_unless_joins_spare_a_shuffle(spark, tmp_path, setting, few_new_keys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10MB" if few_new_keys else -1)
+    schema = "id STRING, version INT, x DOUBLE"
+    table = KeyedTable(spark, str(tmp_path), schema, ("id",), "version", rewrite_below=0)
+    table.upsert(frame(spark, schema, [("a", 2, 1.0), ("b", 1, 1.0), ("", 1, 1.0), (None, 1, 1.0), ("c", None, 1.0)]))
+    table.upsert(frame(spark, schema, [("a", 1, 9.0), ("b", 3, None), (None, 2, 2.0), ("d", 1, 4.0)] * 2))
+    rows = table.read()
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan if few_new_keys else plan.count("FileScan") == 2
+    settled = [("", 1, 1.0), ("a", 2, 1.0), ("b", 3, None), ("d", 1, 4.0)]
+    assert tuples(rows) == [*settled, (None, 1, 1.0), (None, 2, 2.0)]
+    assert tuples(table.read(matching=frame(spark, "id STRING", [("b",), ("b",), (None,)]))) == [("b", 3, None)]
+    assert tuples(table.read(matching=frame(spark, "id STRING", []))) == []
+
+
+def test_the_keys_to_match_are_computed_once(spark, tmp_path):
+    table, computed = KeyedTable(spark, str(tmp_path), "id LONG", ("id",), buckets=4), spark.sparkContext.accumulator(0)
+    table.upsert(spark.range(100))
+    counted = F.udf(lambda key: computed.add(1) or key, "LONG")
+    assert tuples(table.read(matching=spark.range(3).select(counted("id").alias("id")))) == [(0,), (1,), (2,)]
+    assert computed.value == 3
+
+
 def test_an_interrupted_write_does_not_count_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id LONG", ("id",))
     table.upsert(spark.range(1))
