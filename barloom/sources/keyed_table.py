stream_scaling_bounds: find a batch's tickers in fewer passes

Symptom: The stream read 12,113,289 rows in 46 stages for a table of 2,000,205 rows.
Evidence: Every batch was scanned again for its tickers, even the first, whose tickers are all that the store holds. That list was then read twice more, for its buckets and for its count.
Fix: The first batch is computed from the whole new store, without a list or a join. Later batches get the list's count, range and buckets from one aggregate.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1059 -> 819 s, shuffle 5.35 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.14 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 4176 -> 3036 s, shuffle 35.60 -> 24.02 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 14.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 709 -> 742 MB; with hot keys, at 1 GB of input CPU 1072 -> 778 s, shuffle 5.35 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.14 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,14 +77,19 @@ class KeyedTable:
         if matching is None:
             return self._current(lambda segment: segment)
         keys = materialize(matching)
-        nearby, wanted = self._in_buckets_of(keys), broadcast_if_small(keys, keys.count(), 64 * len(keys.columns))
+        extent = self._extent(keys)
+        nearby, wanted = self._in_buckets_of(extent), broadcast_if_small(keys, extent.rows, 64 * len(keys.columns))
         return self._current(lambda segment: segment.where(nearby).join(wanted, keys.columns, "left_semi"))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of these values of the first key, and of any others that share their files. Nothing is joined."""
-        nearby = self._in_buckets_of(keys)
+        nearby = self._in_buckets_of(self._extent(keys))
         return self._current(lambda segment: segment.where(nearby))
 
+    def is_new(self) -> bool:
+        """Whether no write has been completed yet. No job is run."""
+        return not self._live_segments()
+
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
         """Insert and replace rows. The keys in ``removing`` lose their stored rows even if ``rows`` has none."""
         if removing is not None and self.version:
@@ -127,13 +132,20 @@ class KeyedTable:
         """Named after the count, so that it is NULL in a segment that was written with another."""
         return f"bucket_of_{self.buckets}"
 
-    def _in_buckets_of(self, keys: DataFrame) -> Column:
-        """A filter that Spark can apply to folders and row groups, and that all rows of ``keys`` pass."""
+    def _extent(self, keys: DataFrame) -> Row:
+        """In one pass: the ``rows`` of ``keys``, their ``least`` and ``greatest`` first key, and any ``buckets``."""
+        key = F.col(self.keys[0])
+        figures = [F.count("*").alias("rows"), F.min(key).alias("least"), F.max(key).alias("greatest")]
+        if self.buckets:
+            figures.append(F.collect_set(self._bucket).alias("buckets"))
+        return keys.agg(*figures).first()
+
+    def _in_buckets_of(self, extent: Row) -> Column:
+        """A filter that Spark can apply to folders and row groups, and that all keys within ``extent`` pass."""
         if not self.buckets:
             return F.lit(True)
         key, bucket = F.col(self.keys[0]), F.col(self._bucket_column)
-        buckets, least, greatest = keys.agg(F.collect_set(self._bucket), F.min(key), F.max(key)).first()
-        return (bucket.isin(buckets) | bucket.isNull()) & key.between(least, greatest)
+        return (bucket.isin(extent.buckets) | bucket.isNull()) & key.between(extent.least, extent.greatest)
 
     def _current(self, select: _Selection) -> DataFrame:
         segments = [self._read_segment(segment, select) for segment in self._live_segments()]

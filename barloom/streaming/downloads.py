@@ -41,12 +41,14 @@ def _board(downloads: DataFrame, state_dir: str, schema: str, compute: Callable[
 
     A correction can undo anything learned about a ticker, so its bars are kept. Each batch
     recomputes the tickers that it touches, from their buckets alone, and leaves the others as stored.
+    The first batch, which brings any backlog, touches all of them, so it is not read again for their names.
     """
     bars = bar_store(downloads.sparkSession, f"{state_dir}/bars", TICKER_BUCKETS)
     board = KeyedTable(downloads.sparkSession, f"{state_dir}/board", schema, DAILY.keys)
 
     def update(batch: DataFrame) -> None:
+        touched = None if bars.is_new() else batch.select("ticker").distinct()
         merge_delivery(bars, batch)
-        board.upsert(compute(bars.read(matching=batch.select("ticker").distinct())))
+        board.upsert(compute(bars.read(matching=touched).where("ticker IS NOT NULL")))
 
     return LiveTable(for_each_batch(downloads, state_dir, update), board.read)

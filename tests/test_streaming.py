@@ -99,6 +99,26 @@ def test_a_corrected_extreme_is_withdrawn(feed):
     assert close_bounds(feed.deliver(live, corrections)) == {("A", 2, 5, 6), ("B", 0, None, None)}
 
 
+def test_a_backlog_is_read_once(feed):
+    live = downloads.live_scaling_bounds(feed.stream("daily_bars"), feed.state)
+    pq.write_table(arrow_table("daily_bars", daily_rows("A", [1.0, 2.0, 3.0])), feed.landing / "backlog.parquet")
+    query = live.start(availableNow=True)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_empty_repeated_and_nameless_downloads_count_alike_in_first_and_later_batches(spark, tmp_path_factory):
+    rows = daily_rows("A", [1.0, 2.0]) * 2 + daily_rows(None, [3.0]) + daily_rows("", [4.0])
+    rows += [daily_rows("A", [5.0])[0] | {"date": None}, daily_rows("B", [6.0])[0] | {"fetched_at": None}]
+    for deliveries in ([rows, []], [[], rows]):
+        feed = Feed(spark, tmp_path_factory.mktemp("feed"))
+        live = downloads.live_scaling_bounds(feed.stream("daily_bars"), feed.state)
+        for delivery in deliveries:
+            board = feed.deliver(live, arrow_table("daily_bars", delivery))
+        closes = [tuple(row.values()) for row in board if row.pop("measure") == "adj_close"]
+        assert sorted(closes) == [("", 1, 4, 4), ("A", 3, 1, 5)]
+
+
 def test_a_late_intraday_bar_joins_its_day_and_a_repeat_does_not(feed):
     def bars(*hours_and_prices: tuple) -> pa.Table:
         rows = [("A", datetime(2019, 1, 1) + timedelta(hours=hour), *[price] * 5) for hour, price in hours_and_prices]
