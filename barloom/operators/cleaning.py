point_in_time_features: shuffle an ordinary ticker's bars once

Symptom: The job wrote and read 186 MB of shuffle for 0.07 GB of input.
Evidence: Every watched version crossed three shuffles (64, 67 and 53 MB) with three market columns attached. The first two only protect against a ticker that is downloaded again and again.
Fix: Only tickers with over 366 versions of a year's bars, or with several eras, take those two. The others go straight to their task and lose their repeats in its one sort. The market series are joined after the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1230 -> 1192 s, shuffle 2.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.91 GB, longest task 70 -> 69 s, peak JVM execution memory of a task 303 -> 168 MB; at 6 GB of input CPU 4873 -> 4900 s, shuffle 11.97 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 6.09 GB, longest task 88 -> 119 s, peak JVM execution memory of a task 407 -> 269 MB; with hot keys, at 1 GB of input CPU 1112 -> 1201 s, shuffle 2.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.91 GB, longest task 59 -> 71 s, peak JVM execution memory of a task 303 -> 168 MB.

@@ -25,6 +25,16 @@ def latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return rows.groupBy(*keys).agg(*named(latest))
 
 
+def drop_superseded(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """:func:`latest_version` by the column ``version``, for rows that are already partitioned by some of ``keys``.
+
+    This is a window, so it shares its sort with later ones, where the aggregate would add two hash tables to a task.
+    """
+    marked = with_columns(rows, {"_superseded": Series(tuple(keys), version).following("true")})
+    values = {name: f"IF({quoted(version)} IS NULL, NULL, {quoted(name)})" for name in rows.columns if name not in keys}
+    return marked.where("_superseded IS NULL").select(*keys, *named(values))
+
+
 def forward_fill(rows: DataFrame, columns: Sequence[str], series: Series = DAILY) -> DataFrame:
     """Replace each NULL by the latest earlier value of its series. Leading NULLs stay."""
     return with_columns(rows, {column: padded(quoted(column), series) for column in columns})

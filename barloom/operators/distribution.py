@@ -30,6 +30,17 @@ def join_by_key(
     return rows.join(rows.select(key, within).distinct().join(side, key), [key, within], how)
 
 
+def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows to treat as skewed, because ``hot`` lists their string ``key``, and the others. Neither is shuffled.
+
+    If the list is too long to broadcast, all rows are treated as skewed.
+    """
+    hot_bytes = hot.agg(F.sum(32 + F.octet_length(key))).first()[0] or 0
+    if hot_bytes > BROADCAST_LIMIT_BYTES:
+        return rows, rows.where("false")
+    return rows.join(F.broadcast(hot), key, "left_semi"), rows.join(F.broadcast(hot), key, "left_anti")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys``, ahead of work that is heavy for its number of bytes.
 

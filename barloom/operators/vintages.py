@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import name_list, with_columns
-from barloom.operators.cleaning import latest_version
-from barloom.operators.distribution import join_by_key, spread
+from barloom.operators.cleaning import drop_superseded, latest_version
+from barloom.operators.crowding import count_versions, crowded_tickers
+from barloom.operators.distribution import join_by_key, split_hot_keys, spread
 from barloom.operators.grouped import map_series
 from barloom.operators.series import DAILY, Series
 from barloom.workspace import materialize
@@ -20,7 +21,9 @@ Describe = Callable[[Mapping[str, np.ndarray], int], Mapping[str, np.ndarray]]
 
 VERSIONS_PER_ERA = 250_000
 
+_KNOWN_ON = {"known_on": "greatest(date, to_date(fetched_at))"}
 _VERSIONS_OF_BAR = Series(DAILY.row_key, "known_on")
+_VERSIONS_IN_ERA = Series(("ticker", "era", "date"), "known_on")
 _MONTHS = Series(("ticker",), "month")
 _ERA = Series(("ticker", "era"), "arrival")
 
@@ -31,21 +34,22 @@ def describe_as_known(
     describe: Describe,
     returns: str,
     versions_per_era: int = VERSIONS_PER_ERA,
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Describe each bar that was there on its own date, from its ticker's history as known on that date.
 
     ``versions`` has ``ticker``, ``date``, ``fetched_at`` and the DOUBLE ``columns``. A version is known from
     the later of its date and the day of its fetch. The result has ``ticker``, ``date`` and the fields of the
-    schema string ``returns``.
+    schema string ``returns``. Those ``columns`` that depend on the date alone may be left to ``enrich``, which
+    adds them after the last shuffle.
 
-    Repeats and versions that restate nothing are dropped before a ticker's rows meet. A ticker that is
-    downloaded very often is cut into eras of whole months, each with about ``versions_per_era`` versions.
-    A task holds one era: the history at its start and the changes within it.
+    A task holds one era of a ticker: the history at its start and the changes within it. Most tickers are one
+    era, and are shuffled once. One that is downloaded very often first loses its repeats and the versions that
+    restate nothing, and is cut into eras of whole months, each with about ``versions_per_era`` versions.
     """
-    dated = versions.select(*DAILY.row_key, *columns, "fetched_at").withColumn(
-        "known_on", F.greatest("date", F.to_date("fetched_at"))
-    )
-    eras = _into_eras(_changes(dated, columns), _era_starts(dated, versions_per_era))
+    versioned = [name for name in columns if name in versions.columns]
+    dated = with_columns(versions.select(*DAILY.row_key, *versioned, "fetched_at"), _KNOWN_ON)
+    eras = enrich(_gather_eras(dated, versioned, versions_per_era))
 
     def replay(era: pa.Table) -> dict[str, pa.Array] | None:
         values = {name: era[name].to_numpy() for name in columns}
@@ -58,21 +62,40 @@ def describe_as_known(
         joined = {name: pa.Array.from_pandas(np.concatenate([part[name] for part in parts])) for name in parts[0]}
         return {"date": era["date"].filter(era["due"]), **joined}
 
-    described = map_series(spread(eras, *_ERA.keys), ["date", "due", *columns], replay, f"date DATE, {returns}", _ERA)
-    return described.drop("era")
+    return map_series(eras, ["date", "due", *columns], replay, f"date DATE, {returns}", _ERA).drop("era")
+
+
+def _gather_eras(dated: DataFrame, columns: Sequence[str], versions_per_era: int) -> DataFrame:
+    """The changes that each era replays, partitioned by ticker and ``era``, with their order of ``arrival``."""
+    counts = count_versions(dated, F.trunc("known_on", "month").alias("month"))
+    starts = _era_starts(counts, versions_per_era)
+    crowded, ordinary = split_hot_keys(dated, crowded_tickers(counts).union(starts.select("ticker")), "ticker")
+
+    shuffled = (*_VERSIONS_IN_ERA.keys, *columns, "fetched_at", "due")
+    cut = _into_eras(_changes(crowded, columns), starts).select(*shuffled)
+    whole = with_columns(ordinary, {"era": "0", "due": "known_on = date"}).select(*shuffled)
+    gathered = with_columns(spread(whole.union(cut), *_ERA.keys), _KNOWN_ON)
+
+    daily = drop_superseded(gathered, (*_VERSIONS_IN_ERA.row_key, "due"), "fetched_at")
+    arrival = "shiftleft(bigint(unix_date(known_on)), 32) + unix_date(date)"
+    return with_columns(_drop_unchanged(daily, columns, _VERSIONS_IN_ERA), {"arrival": arrival})
 
 
 def _changes(dated: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each day's last version of a bar if it differs from the one before, and the day it was ``replaced_on``."""
-    values = f"struct({name_list(columns)})"
     daily = latest_version(dated, _VERSIONS_OF_BAR.row_key, "fetched_at")
-    changed = with_columns(daily, {"same": f"{values} <=> {_VERSIONS_OF_BAR.lag(values, 1)}"}).where("NOT same")
+    changed = _drop_unchanged(daily, columns, _VERSIONS_OF_BAR)
     return with_columns(changed, {"replaced_on": _VERSIONS_OF_BAR.following("known_on")})
 
 
-def _era_starts(dated: DataFrame, versions_per_era: int) -> DataFrame:
+def _drop_unchanged(daily: DataFrame, columns: Sequence[str], versions_of_bar: Series) -> DataFrame:
+    values = f"struct({name_list(columns)})"
+    return with_columns(daily, {"same": f"{values} <=> {versions_of_bar.lag(values, 1)}"}).where("NOT same")
+
+
+def _era_starts(counts: DataFrame, versions_per_era: int) -> DataFrame:
     """For the tickers that need more than one era, the ``starts`` of all but the first."""
-    months = dated.groupBy("ticker", F.trunc("known_on", "month").alias("month")).agg(F.count("*").alias("versions"))
+    months = counts.groupBy(*_MONTHS.row_key).agg(F.sum("versions").alias("versions"))
     numbered = with_columns(months, {"era": f"sum(versions) {_MONTHS.before} DIV {versions_per_era:d}"})
     starts = numbered.where("era > 0").groupBy("ticker", "era").agg(F.min("month").alias("start"))
     return materialize(starts.groupBy("ticker").agg(F.collect_list("start").alias("starts")))
@@ -89,13 +112,8 @@ def _into_eras(changes: DataFrame, starts: DataFrame) -> DataFrame:
         join_by_key(changes, starts, "ticker", "date", starts_bytes, "left"),
         {"first_era": era_on("known_on"), "last_era": era_on("date_sub(replaced_on, 1)")},
     )
-    return with_columns(
-        spans.withColumn("era", F.explode(F.sequence("first_era", "last_era"))),
-        {
-            "due": "known_on = date AND era = first_era",
-            "arrival": "shiftleft(bigint(unix_date(known_on)), 32) + unix_date(date)",
-        },
-    )
+    in_each = spans.withColumn("era", F.explode(F.sequence("first_era", "last_era")))
+    return with_columns(in_each, {"due": "known_on = date AND era = first_era"})
 
 
 def _vintages(dates: np.ndarray, due: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -46,9 +47,9 @@ def features_as_known(
     list_bytes = tickers.selectExpr("coalesce(sum(32 + octet_length(ticker)), 0)").first()[0]
     in_time = period.select(downloads).where(f"fetched_at < TIMESTAMP_NTZ '{period.end + timedelta(days=1)}'")
     watched = join_by_key(bar_versions(in_time), tickers, "ticker", "date", list_bytes, "left_semi")
-    versions = attach_market(watched, unscaled_context(index_quotes, rate_quotes, period))
+    with_market = partial(attach_market, market=unscaled_context(index_quotes, rate_quotes, period))
 
-    described = describe_as_known(versions, _INPUTS, _describe, _DESCRIBED, versions_per_era)
+    described = describe_as_known(watched, _INPUTS, _describe, _DESCRIBED, versions_per_era, enrich=with_market)
     finished = {
         **{series: numeric.unit_scale(series, f"{series}_low", f"{series}_high") for series in MARKET_SERIES},
         # There is no return from the lowest price. The latest one before that is the fall to it, which is -1.
