export_ticker_files: shuffle bars once, and never their text

Symptom: The export wrote and read 207 MB of shuffle for 0.07 GB of input.
Evidence: The bars moved three times: by ticker and date to drop old versions (89 MB), as CSV lines by ticker (72 MB), and as whole files to be described (46 MB).
Fix: Bars go straight to their ticker's task, which drops old versions and formats the file. Only tickers with over 366 versions of a year's bars are reduced beforehand. Files are described in the task that reads them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 615 -> 462 s, shuffle 2.13 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2119 -> 1857 s, shuffle 13.77 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 5.96 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 503 -> 559 s, shuffle 2.13 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.89 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from barloom.operators.cleaning import latest_version, nonfinite_to_null
+from barloom.operators.cleaning import drop_superseded, latest_version, nonfinite_to_null
+from barloom.operators.distribution import split_hot_keys, spread
 from barloom.operators.series import DAILY
 
 ADJUSTED_PRICES = ("adj_open", "adj_high", "adj_low", "adj_close")
@@ -42,6 +43,18 @@ def current_bars(downloads: DataFrame) -> DataFrame:
     return latest_version(bar_versions(downloads), DAILY.row_key, "fetched_at").drop("fetched_at")
 
 
+def gather_current_bars(downloads: DataFrame, crowded_tickers: DataFrame) -> DataFrame:
+    """The :func:`current_bars`, partitioned by ticker.
+
+    Only the ``crowded_tickers`` lose their old versions in a shuffle of their own. The others are shuffled once.
+    """
+    crowded, ordinary = split_hot_keys(downloads, crowded_tickers, "ticker")
+    # These bars have no rivals left, so any time of fetch will do.
+    settled = current_bars(crowded).selectExpr("*", "TIMESTAMP_NTZ '1970-01-01' AS fetched_at")
+    gathered = spread(bar_versions(ordinary).unionByName(settled), "ticker")
+    return drop_superseded(gathered, DAILY.row_key, "fetched_at").drop("fetched_at")
+
+
 def watched_bars(downloads: DataFrame, watchlist: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """The current bars of ``period`` whose ticker is spelled exactly like an entry of ``watchlist``.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import with_columns
-from barloom.plans.bars import ADJUSTED_MEASURES, current_bars
+from barloom.operators.crowding import count_versions, crowded_tickers
+from barloom.plans.bars import ADJUSTED_MEASURES, gather_current_bars
 from barloom.sources.folders import opened, write_files
 from barloom.sources.inventory import list_files
 from barloom.sources.keyed_table import KeyedTable
@@ -47,8 +48,9 @@ def export_files(downloads: DataFrame, folder: str, skipped_report: str) -> None
     replaced by one with only the header. Files that no export wrote, or that were changed since, are left alone.
     """
     spark = downloads.sparkSession
-    bars = current_bars(downloads.where(NAMEABLE)).withColumnsRenamed(dict(zip(ADJUSTED_MEASURES, MEASURES)))
-    files = materialize(format_files(bars))
+    counts = count_versions(downloads)
+    bars = gather_current_bars(downloads.where(NAMEABLE), crowded_tickers(counts.where(NAMEABLE)))
+    files = materialize(format_files(bars.withColumnsRenamed(dict(zip(ADJUSTED_MEASURES, MEASURES)))))
     record = KeyedTable(spark, f"{folder}/{EXPORT_RECORD}", "file_name STRING, digest STRING", ("file_name", "digest"))
     dropped = materialize(record.read().join(files.select("file_name"), "file_name", "left_anti"))
     # Noted before they are written, so that the next export also knows the files of one that failed.
@@ -59,7 +61,7 @@ def export_files(downloads: DataFrame, folder: str, skipped_report: str) -> None
         stale = materialize(_digests(present).intersect(dropped))
         write_files(stale.withColumn("content", F.lit(f"{HEADER}\n")), folder)
     record.replace(_digests(files))
-    write_report(downloads.select("ticker").where(f"NOT ({NAMEABLE})").distinct(), skipped_report)
+    write_report(counts.select("ticker").where(f"NOT ({NAMEABLE})").distinct(), skipped_report)
 
 
 def _digests(files: DataFrame) -> DataFrame:

@@ -92,8 +92,8 @@ def unopened_files(names: DataFrame, path: str, total_bytes: int) -> DataFrame:
     return names.select("file_name", content, folder, F.col("file_name").alias("stored_as"))
 
 
-def opened(files: DataFrame, key: str) -> DataFrame:
-    """Files with their ``content``, partitioned by ``key``.
+def opened(files: DataFrame, key: str | None) -> DataFrame:
+    """Files with their ``content``, partitioned by ``key``. Without one, the text stays in the task that reads it.
 
     Spark forgets a partitioning across a Python function, so the text is placed after it has been read.
     Otherwise its parsed lines would be shuffled, which are larger.
@@ -101,6 +101,8 @@ def opened(files: DataFrame, key: str) -> DataFrame:
     More text gets more partitions, in whole rounds of the cores. Left to itself, Spark would size them by
     the compressed text, and not by the rows that it becomes.
     """
+    if key is None:
+        return with_content(files) if "folder" in files.columns else files
     spark = files.sparkSession
     if "folder" in files.columns:
         texts, tasks = with_content(files), _folder_bytes(files) / _PARSED_BYTES_PER_TASK

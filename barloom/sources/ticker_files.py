@@ -39,14 +39,15 @@ def data_files(files: DataFrame) -> DataFrame:
     return with_columns(files, {"ticker": ticker_of_file("file_name")}).where("ticker IS NOT NULL")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *, by_ticker: bool = True) -> DataFrame:
     """One row per non-empty data line, or a single row with ``line_no`` 0 for a file that is rejected whole.
 
-    A row has the columns of a bar, or else the ``reason`` why it is none.
+    A row has the columns of a bar, or else the ``reason`` why it is none. Only that column needs the text
+    to be shuffled ``by_ticker``, so a caller that does not use it can turn the shuffle off.
     """
     # A file without a ticker goes by its name, so that such files do not all meet in one task.
     keyed = with_columns(files, {"ticker": f"coalesce({ticker_of_file('file_name')}, file_name)"})
-    return _parse(keyed).drop("further")
+    return _parse(keyed, by_ticker=by_ticker).drop("further")
 
 
 def parse_bars(files: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def describe_files(files: DataFrame) -> DataFrame:
         "last_close": "max_by(close, line_no)",
         "empty_fields": total(f"count_if({measure} IS NULL)" for measure in MEASURES),
     }
-    return parse_files(files).where("line_no > 0").groupBy("ticker", "file_name").agg(*named(summary)).drop("ticker")
+    lines = parse_files(files, by_ticker=False).where("line_no > 0")
+    return lines.groupBy("ticker", "file_name").agg(*named(summary)).drop("ticker")
 
 
 def format_files(bars: DataFrame) -> DataFrame:
@@ -88,13 +90,13 @@ def format_files(bars: DataFrame) -> DataFrame:
     return files.selectExpr(f"{file_of_ticker('ticker')} AS file_name", "content")
 
 
-def _parse(files: DataFrame) -> DataFrame:
+def _parse(files: DataFrame, *, by_ticker: bool = True) -> DataFrame:
     def number(place: str) -> str:
         field = f"get(fields, {place})"
         return f"IF(plain, try_cast({field} AS DOUBLE), {parse_number(field)})"
 
     taken_apart = {"fields": "split(line, ',')", "plain": f"line RLIKE {_PLAIN_LINE}"}
-    lines = with_columns_once(_data_lines(opened(files, "ticker")), taken_apart)
+    lines = with_columns_once(_data_lines(opened(files, "ticker" if by_ticker else None)), taken_apart)
     values = {
         "complete": "size(fields) = width",
         "date": f"IF(size(fields) = width, IF(plain, try_cast(fields[0] AS DATE), {parse_date('fields[0]')}), NULL)",

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from barloom.errors import InputError
 from barloom.operators import distribution
+from barloom.operators.crowding import count_versions, crowded_tickers
 from barloom.plans import transfers
+from barloom.plans.bars import current_bars, gather_current_bars
 from barloom.plans.universe import listed_files
 from barloom.sources import folders, inventory, lists, reports, tables, ticker_files
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.outputs import write_parquet
 from tests.awkward_data import AWKWARD_NAMES, HEADER, MEASURES, daily_rows, file_text
 from tests.comparing import rows_of
-from tests.frames import frame
+from tests.frames import arrow_table, frame
+from tests.shuffles import rows_shuffled_with
 
 
 def tuples(rows) -> list[tuple]:
@@ -207,6 +210,51 @@ def test_a_smaller_export_leaves_no_bars_of_the_last_and_other_files_alone(spark
     assert tuples(bars.select("ticker", "close")) == [("EDITED", 2), ("FOREIGN", 2), ("KEPT", 1)]
 
 
+def test_an_export_shuffles_an_ordinary_version_once_and_no_text(spark, tmp_path, monkeypatch):
+    stored, materialize = [], transfers.materialize
+    monkeypatch.setattr(transfers, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    rows = daily_rows("A", [1.0, 2.0, 3.0]) + daily_rows("A", [4.0], delay_days=9) + daily_rows("BUSY", [5.0]) * 1000
+    pq.write_table(arrow_table("daily_bars", rows), tables.table_path(str(tmp_path), "daily_bars"))
+    downloads = tables.read_table(spark, str(tmp_path), "daily_bars")
+    transfers.export_files(downloads, f"{tmp_path}/files", f"{tmp_path}/skipped")
+    (files,) = (rows for rows in stored if "content" in rows.columns)
+    # A's four versions are shuffled once. BUSY's copies become one row before the first of its two shuffles.
+    assert rows_shuffled_with(files, "ticker", "adj_close") == [4 + 2, 4 + 1]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20], ids=["many crowded tickers", "few"])
+def test_gathered_bars_are_the_current_ones_with_repeats_and_missing_keys(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(distribution, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    versions = daily_rows("A", [1.0, 2.0, math.inf]) + daily_rows("A", [None, 4.0], delay_days=9)
+    versions += [row | {"fetched_at": None} for row in daily_rows("A", [5.0] * 4)]
+    versions += [row | {"date": None} for row in daily_rows("A", [6.0, 7.0])]
+    copies = {"A": 1, "": 2, "BUSY": 400, None: 400}
+    rows = [row | {"ticker": ticker} for ticker, times in copies.items() for row in versions * times]
+    downloads = frame(spark, "daily_bars", rows)
+    crowded = crowded_tickers(count_versions(downloads))
+    assert tuples(crowded) == [("BUSY",), (None,)]
+    assert tuples(gather_current_bars(downloads, crowded)) == tuples(current_bars(downloads))
+
+
+@pytest.mark.parametrize("tickers", [[], [None, "", ""]], ids=["no rows", "no usable ticker"])
+def test_an_export_without_bars_writes_no_files(spark, tmp_path, tickers):
+    downloads = frame(spark, "daily_bars", [row for ticker in tickers for row in daily_rows(ticker, [1.0])])
+    transfers.export_files(downloads, f"{tmp_path}/files", f"{tmp_path}/skipped")
+    assert ticker_files.describe_files(inventory.list_files(spark, f"{tmp_path}/files")).isEmpty()
+    skipped = reports.read_report(spark, f"{tmp_path}/skipped", downloads.select("ticker").schema)
+    assert tuples(skipped) == ([("",)] if tickers else [])
+
+
+def test_files_are_described_without_shuffling_their_text_or_lines(spark, tmp_path):
+    texts = {"A.csv": file_text([1.0, None, 3.0]), "EMPTY.csv": "", "HEADED.csv": HEADER, "notes.txt": "a\nb"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    described = ticker_files.describe_files(inventory.list_files(spark, str(tmp_path)))
+    assert rows_shuffled_with(described, "content", "line_no") == [0, 0]
+    archived = ticker_files.describe_files(frame(spark, "ticker_files", list(texts.items())))
+    assert tuples(described) == tuples(archived) == [("A.csv", 3, date(2014, 11, 1), date(2014, 11, 3), 3.0, 1)]
+
+
 def test_a_half_replaced_report_is_refused_until_it_is_written_again(spark, tmp_path):
     records = spark.range(9, numPartitions=3)
     reports.write_report(records.limit(1), str(tmp_path))
