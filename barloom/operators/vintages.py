point_in_time_features: keep the market join out of the replay tasks

Symptom: On 22 million rows with a hot ticker, the single shuffle had raised the highest task peak.
Evidence: The replay tasks held the broadcast market table beside their sort. At 0.07 GB they peaked at 55 MB, against 38 MB originally.
Fix: The market series are joined just before the last shuffle, after crowded tickers have been reduced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1230 -> 1192 s, shuffle 2.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.91 GB, longest task 70 -> 69 s, peak JVM execution memory of a task 303 -> 168 MB; at 6 GB of input CPU 4873 -> 4900 s, shuffle 11.97 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 6.09 GB, longest task 88 -> 119 s, peak JVM execution memory of a task 407 -> 269 MB; with hot keys, at 1 GB of input CPU 1112 -> 1201 s, shuffle 2.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.91 GB, longest task 59 -> 71 s, peak JVM execution memory of a task 303 -> 168 MB.

@@ -41,7 +41,7 @@ def describe_as_known(
     ``versions`` has ``ticker``, ``date``, ``fetched_at`` and the DOUBLE ``columns``. A version is known from
     the later of its date and the day of its fetch. The result has ``ticker``, ``date`` and the fields of the
     schema string ``returns``. Those ``columns`` that depend on the date alone may be left to ``enrich``, which
-    adds them after the last shuffle.
+    adds them just before the last shuffle.
 
     A task holds one era of a ticker: the history at its start and the changes within it. Most tickers are one
     era, and are shuffled once. One that is downloaded very often first loses its repeats and the versions that
@@ -49,7 +49,7 @@ def describe_as_known(
     """
     versioned = [name for name in columns if name in versions.columns]
     dated = with_columns(versions.select(*DAILY.row_key, *versioned, "fetched_at"), _KNOWN_ON)
-    eras = enrich(_gather_eras(dated, versioned, versions_per_era))
+    eras = _gather_eras(enrich(_assign_eras(dated, versioned, versions_per_era)), versioned)
 
     def replay(era: pa.Table) -> dict[str, pa.Array] | None:
         values = {name: era[name].to_numpy() for name in columns}
@@ -65,8 +65,8 @@ def describe_as_known(
     return map_series(eras, ["date", "due", *columns], replay, f"date DATE, {returns}", _ERA).drop("era")
 
 
-def _gather_eras(dated: DataFrame, columns: Sequence[str], versions_per_era: int) -> DataFrame:
-    """The changes that each era replays, partitioned by ticker and ``era``, with their order of ``arrival``."""
+def _assign_eras(dated: DataFrame, columns: Sequence[str], versions_per_era: int) -> DataFrame:
+    """The versions to send to each ``era``, and whether they are ``due`` in it. Only crowded tickers are shuffled."""
     counts = count_versions(dated, F.trunc("known_on", "month").alias("month"))
     starts = _era_starts(counts, versions_per_era)
     crowded, ordinary = split_hot_keys(dated, crowded_tickers(counts).union(starts.select("ticker")), "ticker")
@@ -74,8 +74,12 @@ def _gather_eras(dated: DataFrame, columns: Sequence[str], versions_per_era: int
     shuffled = (*_VERSIONS_IN_ERA.keys, *columns, "fetched_at", "due")
     cut = _into_eras(_changes(crowded, columns), starts).select(*shuffled)
     whole = with_columns(ordinary, {"era": "0", "due": "known_on = date"}).select(*shuffled)
-    gathered = with_columns(spread(whole.union(cut), *_ERA.keys), _KNOWN_ON)
+    return whole.union(cut)
+
 
+def _gather_eras(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The changes that each era replays, partitioned by ticker and ``era``, with their order of ``arrival``."""
+    gathered = with_columns(spread(assigned, *_ERA.keys), _KNOWN_ON)
     daily = drop_superseded(gathered, (*_VERSIONS_IN_ERA.row_key, "due"), "fetched_at")
     arrival = "shiftleft(bigint(unix_date(known_on)), 32) + unix_date(date)"
     return with_columns(_drop_unchanged(daily, columns, _VERSIONS_IN_ERA), {"arrival": arrival})
